@@ -5,7 +5,7 @@ Each merge writes only the rows that its batch touches, each with an ``outcome``
 """
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -14,12 +14,22 @@ from pyspark.sql import functions as F
 from kithrank.functions.numbers import or_zero
 from kithrank.functions.text import or_empty
 from kithrank.operators.hashtags import drop_stop_hashtags
-from kithrank.schemas import LONG, TEXT_SEPARATOR
+from kithrank.schemas import LONG, SERVING_LAYOUTS, TEXT_SEPARATOR, ServingTables
 from kithrank.sources.batch_tables import DELETED, INSERTED, KEPT, UNCHANGED, UPDATED, KeyedTable
 
 Merge = Callable[[KeyedTable, DataFrame, str], None]
 
 
+def merge_tables(batch: ServingTables, stop: DataFrame, path: str, batch_id: str) -> ServingTables:
+    """Merge all four tables into the keyed tables under ``path``, and return those as they then stand."""
+    spark = stop.sparkSession
+    stored = [KeyedTable(spark, f"{path}/{layout.name}", layout) for layout in SERVING_LAYOUTS]
+    merges = (upsert_users, merge_contacts, merge_contact_tweets, partial(merge_user_hashtags, stop=stop))
+    for merge, table in zip(merges, stored):
+        merge(table, batch.rows(table.layout), batch_id)
+    return ServingTables(*(table.read() for table in stored))
+
+
 def upsert_users(table: KeyedTable, profiles: DataFrame, batch_id: str) -> None:
     """Replace or add profiles. The batch counts as newer than the table, even where its fields are empty."""
     same = reduce(and_, (F.col(name) == or_empty(_stored(name)) for name in table.layout.values))

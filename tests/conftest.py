@@ -37,13 +37,6 @@ def spark(tmp_path_factory):
     return session
 
 
-@pytest.fixture
-def all_keys_hot(spark):
-    """Treat every key with more than a few rows as hot, so that tiny inputs take the plans for skew."""
-    with temporary_settings(spark, {HOT_KEY_SETTING: 3}):
-        yield
-
-
 @pytest.fixture(scope="session")
 def folder_of(tmp_path_factory):
     @cache

@@ -47,6 +47,17 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     assert_rows(actual, rows(expected))
 
 
+def plan(result: DataFrame) -> str:
+    """The physical plan as text."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def executed_plan(result: DataFrame) -> str:
+    """The physical plan after adaptive execution has had its say."""
+    result.collect()
+    return plan(result)
+
+
 def _without_zones(result: DataFrame | pa.Table) -> pa.Table:
     table = result.toArrow() if isinstance(result, DataFrame) else result
     fields = [field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field for field in table.schema]

@@ -14,7 +14,6 @@ from kithrank.schemas import PAIR
 from kithrank.sources.scratch import materialize, snapshot
 
 _BASELINE_DAYS = 7
-_MIN_TOGETHER = 2
 
 
 def stop_list_impact(tweets: DataFrame, stop: DataFrame) -> DataFrame:
@@ -65,26 +64,39 @@ def hashtag_cooccurrence(tweets: DataFrame, stop: DataFrame) -> DataFrame:
     """The pairs of tags that share at least two tweets, with their lift over chance.
 
     Before any pair is formed, tweets with the same tags are reduced to one weighted basket, and tags that
-    are too rare to be in a result are left out. A very wide basket is then shared among several tasks.
+    are too rare to be in a result are left out.
     """
-    per_tweet = counted_hashtags(tweets, stop).groupBy("tweet_id").agg(F.sort_array(F.collect_set("hashtag")).alias("tags"))
+    tags = F.sort_array(F.collect_set("hashtag")).alias("tags")
+    per_tweet = counted_hashtags(tweets, stop).groupBy("tweet_id").agg(tags)
     baskets = snapshot(
         per_tweet.groupBy("tags").agg(*named(basket=F.min("tweet_id"), copies=F.count("*"))), tweets=F.sum("copies")
     )
-    members = baskets.rows.select("basket", "copies", F.size("tags").alias("width"), F.explode("tags").alias("hashtag"))
-    frequent = members.groupBy("hashtag").agg(F.sum("copies").alias("tweets")).where(F.col("tweets") >= _MIN_TOGETHER)
-    eligible = materialize(lookup_join(members.where(F.col("width") > 1), frequent, ["hashtag"]))
-    pairs = salted_join(
-        eligible.select("basket", "copies", *named(hashtag_a="hashtag", tweets_a="tweets")),
-        eligible.select("basket", *named(hashtag_b="hashtag", tweets_b="tweets")),
-        ["basket"],
-    ).where(F.col("hashtag_a") < F.col("hashtag_b"))
-    counted = pairs.groupBy("hashtag_a", "hashtag_b").agg(
-        *named(together=F.sum("copies"), tweets_a=F.max("tweets_a"), tweets_b=F.max("tweets_b"))
-    )
+    members = baskets.rows.select("basket", "copies", *named(width=F.size("tags"), hashtag=F.explode("tags")))
+    widest = F.max(F.when(F.col("copies") == 1, F.struct("width", "basket"))).basket
+    per_tag = members.groupBy("hashtag").agg(*named(tweets=F.sum("copies"), widest=widest))
+    eligible = lookup_join(members.where(F.col("width") > 1), per_tag.where(F.col("tweets") > 1), ["hashtag"])
+
     by_chance = F.col("tweets_a").cast("double") * F.col("tweets_b")
     lift = F.col("together").cast("double") * F.lit(baskets.metrics["tweets"]) / by_chance
-    return counted.where(F.col("together") >= _MIN_TOGETHER).withColumn("lift", lift)
+    repeated = _repeated_pairs(materialize(eligible))
+    return repeated.select("hashtag_a", "hashtag_b", "together", "tweets_a", "tweets_b", lift.alias("lift"))
+
+
+def _repeated_pairs(members: DataFrame) -> DataFrame:
+    """Count the pairs that stand in two tweets or more.
+
+    Such a pair also stands somewhere else than in its first tag's ``widest`` tweet. That tweet is therefore
+    not expanded, only looked up afterwards, and a tweet stuffed with thousands of tags forms no pairs.
+    """
+    firsts = members.where(~F.col("basket").eqNullSafe(F.col("widest")))
+    seconds = members.select("basket", *named(hashtag_b="hashtag", tweets_b="tweets"))
+    pairs = salted_join(firsts, seconds, ["basket"]).where(F.col("hashtag") < F.col("hashtag_b"))
+    counted = pairs.groupBy(*named(hashtag_a="hashtag", tweets_a="tweets"), "hashtag_b", "tweets_b", "widest").agg(
+        F.sum("copies").alias("elsewhere")
+    )
+    in_widest = members.select(*named(widest="basket", hashtag_b="hashtag"), "copies")
+    looked_up = counted.join(in_widest, ["widest", "hashtag_b"], "left")
+    return looked_up.withColumn("together", F.col("elsewhere") + or_zero("copies")).where(F.col("together") > 1)
 
 
 def top_users_per_hashtag(tags: DataFrame, limit: int = 5) -> DataFrame:

@@ -1,8 +1,16 @@
-"""Expressions on lines that should each be one JSON object, but may be anything."""
+"""Expressions on lines that should each be one JSON object, but may be anything.
+
+Spark's parser stops after the first value and so overlooks trailing junk. To notice it, a seal is appended
+to the line, which the parser reaches only if nothing is in between. The seal is the line's own hash, so no
+line can bring one along.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
+
+from kithrank.functions.rows import let
+from kithrank.schemas import STRING, struct
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
@@ -13,14 +21,23 @@ def parse(text: Column, schema: DataType | str) -> Column:
     return F.from_json(text, schema, _STRICT)
 
 
-def is_one_object(line: Column) -> Column:
-    """Whether the line is exactly one standard JSON object. Never null.
+def parse_if_tidy(line: Column, schema: StructType) -> Column:
+    """The line's object if nothing follows it and every member has its declared type, else null. One parse."""
+    seal = _seal(line)
+    reopened = F.left(line.cast("binary"), F.octet_length(line) - 1).cast("string")
+    sealed = F.concat(reopened, F.lit(',"_seal":"'), seal, F.lit('"}'))
+    extended = StructType([*schema, *struct(_seal=STRING, _mistyped=STRING)])
+
+    def accept(parsed: Column) -> Column:
+        tidy = line.endswith("}") & parsed["_mistyped"].isNull() & (parsed["_seal"] == seal)
+        return F.when(tidy, parsed.dropFields("_seal", "_mistyped"))
+
+    return let(F.from_json(sealed, extended, _STRICT | {"columnNameOfCorruptRecord": "_mistyped"}), accept)
 
-    Spark's parser stops after the first value and so overlooks trailing junk. The line is therefore
-    parsed as the first element of an array whose second element is the line's own hash: the parser
-    arrives at that seal, in that position, only if nothing else is in between.
-    """
-    seal = F.xxhash64(line).cast("string")
+
+def is_one_object(line: Column) -> Column:
+    """Whether the line is exactly one standard JSON object, whatever its members. Never null."""
+    seal = _seal(line)
     sealed = F.concat(F.lit("["), line, F.lit(',{"seal":"'), seal, F.lit('"}]'))
     elements = parse(sealed, "array<struct<seal: string>>")
     is_seal = F.transform(elements, lambda element: F.when(element.isNotNull(), element.seal.eqNullSafe(seal)))
@@ -39,6 +56,10 @@ def member_types(json_object: Column) -> Column:
     )
 
 
+def _seal(line: Column) -> Column:
+    return F.xxhash64(line).cast("string")
+
+
 def _marked_type(value: Column) -> Column:
     first = F.substring(value, 1, 1)
     return (

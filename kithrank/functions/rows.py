@@ -1,6 +1,6 @@
 """Expressions that shape rows."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,6 +26,11 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def first_that_applies(rules: Mapping[str, Column]) -> Column:
     """The name of the first rule whose condition holds, or null."""
     return F.coalesce(*(F.when(condition, name) for name, condition in rules.items()))

@@ -4,7 +4,7 @@ Every account starts with its degree as an upper ``bound``. A pass lowers that t
 neighbors have a bound of at least k. When a pass changes nothing, the bounds are the core numbers.
 """
 
-from itertools import count
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,29 +18,42 @@ from kithrank.sources.scratch import materialize, snapshot
 
 _PASSES_PER_JOB = 4
 _JOBS_PER_CASCADE = 8
+# Once fewer than this share of the bounds still fall, a large graph is only revisited around those.
+_QUIET_SHARE = 0.02
 
 
-def contact_core_numbers(contacts: DataFrame) -> DataFrame:
-    """For each account, the greatest k such that it lies in a group whose members all have k neighbors in it."""
+def contact_core_numbers(contacts: DataFrame, large_from: int = 500_000) -> DataFrame:
+    """For each account, the greatest k such that it lies in a group whose members all have k neighbors in it.
+
+    A graph with fewer than ``large_from`` accounts is always passed over whole, which takes fewer jobs.
+    """
     graph = materialize(both_ways(ties(links(contacts)).select(ENDS)))
     hot = hot_groups(graph, ["node"])
     degrees = graph.groupBy("node").agg(F.count("*").alias("degree"))
-    current = snapshot(degrees.toDF("node", "bound"), total=F.sum("bound"))
-    for job in count(1):
-        bounds = current.rows
-        for _ in range(_PASSES_PER_JOB):
-            bounds = _h_indices(graph, bounds, hot)
-        if job % _JOBS_PER_CASCADE == 0:
-            bounds = _cascade(graph, current.rows, materialize(bounds))
-        previous, current = current, snapshot(bounds, total=F.sum("bound"))
+    state = snapshot(degrees.select("node", *named(bound="degree", fell=F.lit(True))), fallen=F.count_if("fell"))
+    jobs = 0
+    while state.metrics["fallen"]:
+        jobs, bounds = jobs + 1, state.rows.drop("fell")
+        if state.count >= large_from and state.metrics["fallen"] < _QUIET_SHARE * state.count:
+            lowered = _pass_around(state.rows.where("fell"), graph, bounds)
+        else:
+            lowered = reduce(lambda known, _: _h_indices(graph, known, hot), range(_PASSES_PER_JOB), bounds)
+        if jobs % _JOBS_PER_CASCADE == 0:
+            lowered = _cascade(graph, bounds, materialize(lowered))
+        compared = bounds.join(lowered.toDF("node", "lowered"), "node", "left")
+        changes = named(bound=F.least("bound", "lowered"), fell=F.col("lowered") < F.col("bound"))
+        previous, state = state, snapshot(compared.select("node", *changes), fallen=F.count_if("fell"))
         previous.discard()
-        # Bounds never rise, so an unchanged total means that none has changed.
-        if current.metrics == previous.metrics:
-            break
-    cores = degrees.join(current.rows, "node")
+    cores = degrees.join(state.rows, "node")
     return cores.select(*named(user_id="node", degree="degree", core_number=F.col("bound").cast("int")))
 
 
+def _pass_around(fallen: DataFrame, graph: DataFrame, bounds: DataFrame) -> DataFrame:
+    """New bounds for just the neighbors of the accounts whose bounds fell."""
+    affected = materialize(graph.join(fallen, "node", "semi").select("neighbor").distinct())
+    return _h_indices(graph.join(affected, "neighbor", "semi"), bounds, HotKeys())
+
+
 def _h_indices(graph: DataFrame, bounds: DataFrame, hot: HotKeys) -> DataFrame:
     # Neighbors are counted per distinct bound, of which there are at most 2 * sqrt(ties).
     tallies = salted_join(bounds, graph, ["node"], hot).groupBy("neighbor", "bound").count()
@@ -66,4 +79,4 @@ def _cascade(graph: DataFrame, earlier: DataFrame, later: DataFrame) -> DataFram
     groups = final_labels(levels).join(earlier.toDF("node", "earlier"), "node")
     fallen = groups.join(later, "node").where(F.col("bound") < F.col("earlier")).select("label").distinct()
     doomed = lookup_join(groups, fallen, ["label"])
-    return later.join(doomed, "node", "left").select("node", F.least("bound", F.col("earlier") - 1).alias("bound"))
+    return later.join(doomed, "node", "full").select("node", F.least("bound", F.col("earlier") - 1).alias("bound"))

@@ -8,7 +8,7 @@ joined to the tweets like any other, and so the vocabulary can be of any size.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithrank.functions.rows import named
+from kithrank.functions.rows import computed_once, named
 from kithrank.functions.text import WHITE_SPACE
 from kithrank.learning.fitting import Evaluated, evaluated, is_held_out
 from kithrank.operators.hashtags import drop_stop_hashtags, folded_tags
@@ -25,14 +25,11 @@ _VOTES = 1_000_000
 
 def suggest_hashtags(tweets: DataFrame, stop: DataFrame, label_count: int = 200, limit: int = 3) -> Evaluated:
     """Learn the ``label_count`` most used tags from four fifths of the authors, and suggest for the rest."""
-    examples = materialize(
-        tweets.select(
-            "tweet_id",
-            *named(held_out=is_held_out(F.col("user_id")), words=_words(), tags=F.array_distinct(folded_tags())),
-        )
-    )
+    split = named(held_out=is_held_out(F.col("user_id")), tags=F.array_distinct(folded_tags()))
+    examples = materialize(tweets.select("tweet_id", "lang", "text", *split))
     labels = _most_used(examples.where(~F.col("held_out")), stop, label_count)
-    labelled = examples.withColumn("tags", F.array_intersect("tags", _strings(labels))).where(F.size("tags") > 0)
+    with_labels = examples.withColumn("tags", computed_once(F.array_intersect(_strings(labels), "tags")))
+    labelled = materialize(with_labels.where(F.size("tags") > 0))
     tests = labelled.where("held_out")
     suggested = apply_rules(tests, learn_rules(labelled.where(~F.col("held_out"))), labels[:limit])
 
@@ -48,18 +45,21 @@ def suggest_hashtags(tweets: DataFrame, stop: DataFrame, label_count: int = 200,
 
 
 def learn_rules(training: DataFrame) -> DataFrame:
-    """From rows of ``words`` and ``tags``: the ``votes`` that each ``word`` gives to each ``hashtag``."""
-    occurrences = training.select(F.explode("words").alias("word"), "tags")
-    together = occurrences.select("word", F.explode("tags").alias("hashtag")).groupBy("word", "hashtag").count()
+    """From rows of ``lang``, ``text`` and ``tags``: the ``votes`` that each ``word`` gives to each ``hashtag``."""
+    tag = F.col("hashtag")
+    # Every tweet also gets a null tag, whose count is then the number of all tweets with the word.
+    occurrences = training.select(F.explode(_words()).alias("word"), F.array_append("tags", F.lit(None)).alias("tags"))
+    counts = materialize(occurrences.withColumn("hashtag", F.explode("tags")).groupBy("word", "hashtag").count())
+    totals = counts.where(tag.isNull()).select("word", F.col("count").alias("tweets"))
+    rules = counts.where(tag.isNotNull()).join(totals, "word")
     confidence = F.col("count") / (F.col("tweets") + _SMOOTHING)
-    rules = together.join(occurrences.groupBy("word").agg(F.count("*").alias("tweets")), "word")
     votes = F.ceil(_VOTES * confidence * confidence).alias("votes")
     return rules.where(confidence >= _MIN_CONFIDENCE).select("word", "hashtag", votes)
 
 
 def apply_rules(tweets: DataFrame, rules: DataFrame, defaults: list[str]) -> DataFrame:
     """For each tweet, as many tags as there are ``defaults``, which fill in where too few rules fire."""
-    fired = lookup_join(tweets.select("tweet_id", F.explode("words").alias("word")), rules, ["word"]).drop("word")
+    fired = lookup_join(tweets.select("tweet_id", F.explode(_words()).alias("word")), rules, ["word"]).drop("word")
     fallback = tweets.select("tweet_id", F.posexplode(_strings(defaults[::-1])).alias("votes", "hashtag"))
     scores = fired.unionByName(fallback).groupBy("tweet_id", "hashtag").agg(F.sum("votes").alias("votes"))
     return top_per_group(scores, ["tweet_id"], [F.desc("votes"), "hashtag"], len(defaults)).drop("votes")
@@ -67,7 +67,7 @@ def apply_rules(tweets: DataFrame, rules: DataFrame, defaults: list[str]) -> Dat
 
 def _words() -> Column:
     """All that the model may see: the distinct words without a #, and the language as one more word."""
-    words = F.filter(F.split("text", f"[{WHITE_SPACE}]+"), lambda word: (word != "") & ~word.contains("#"))
+    words = F.regexp_extract_all("text", F.lit(f"(?<![^{WHITE_SPACE}])[^{WHITE_SPACE}#]++(?!#)"), 0)
     return F.array_append(F.array_distinct(words), F.concat(F.lit("#"), "lang"))
 
 

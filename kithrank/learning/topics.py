@@ -15,6 +15,9 @@ from kithrank.sources.scratch import materialize, snapshot
 
 _SPARSE = 0
 _SEED = 1
+# Each iteration learns from a random part of the accounts, large enough to see all of them about twice.
+_EPOCHS = 2
+_MIN_ACCOUNTS_PER_ITERATION = 5000
 
 
 class Topics(NamedTuple):
@@ -31,8 +34,8 @@ def hashtag_topics(
     user_hashtags: DataFrame,
     topics: int = 20,
     tags_per_topic: int = 10,
-    iterations: int = 20,
-    max_terms: int = 100_000,
+    iterations: int = 10,
+    max_terms: int = 50_000,
 ) -> Topics:
     """Learn ``topics`` topics, with accounts as documents and their uses of hashtags as words.
 
@@ -48,7 +51,8 @@ def hashtag_topics(
         return _topics(nothing, nothing)
 
     documents = _documents(tags.join(vocabulary.rows, "hashtag", "left").fillna(0, "term"), vocabulary.count + 1)
-    model = LDA(k=topics, maxIter=iterations, subsamplingRate=1.0, learningOffset=1.0, seed=_SEED).fit(documents)
+    part = min(max(_EPOCHS / iterations, _MIN_ACCOUNTS_PER_ITERATION / documents.count()), 1.0)
+    model = LDA(k=topics, maxIter=iterations, subsamplingRate=part, learningOffset=1.0, seed=_SEED).fit(documents)
 
     described = model.describeTopics(tags_per_topic)
     terms = described.select("topic", F.posexplode(F.arrays_zip("termIndices", "termWeights"))).select(

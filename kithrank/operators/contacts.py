@@ -11,6 +11,7 @@ from kithrank.functions.times import TimeOrder, recency
 from kithrank.operators.hashtags import folded_tags
 from kithrank.operators.skew import HotKeys, concat_in_order, first_per_group, hot_groups
 from kithrank.schemas import CONTACT_TWEETS, PAIR, REPLY, RETWEET, TEXT_SEPARATOR, TWEET_TYPES
+from kithrank.sources.scratch import materialize
 
 _RECIPIENT_COLUMN = {REPLY: "reply_to_user_id", RETWEET: "rt_user_id"}
 
@@ -79,8 +80,9 @@ def contact_tweets(edges: DataFrame, time_order: TimeOrder = "raw", hot: HotKeys
     ``hot`` is the result of ``busy_pairs``, if it is known without counting ``edges``.
     """
     hot = busy_pairs(edges) if hot is None else hot
-    texts = _texts(edges, time_order).withColumn("latest", F.struct("time", "tweet_id", "text")).drop("time")
-    joined = concat_in_order(texts, CONTACT_TWEETS.key, "tweet_id", "text", TEXT_SEPARATOR, hot)
+    texts = materialize(_texts(edges, time_order)) if hot else _texts(edges, time_order)
+    dated = texts.withColumn("latest", F.struct("time", "tweet_id", "text")).drop("time")
+    joined = concat_in_order(dated, CONTACT_TWEETS.key, "tweet_id", "text", TEXT_SEPARATOR, hot)
     return joined.select(*CONTACT_TWEETS.key, *named(tweet_text="latest.text", all_tweet_texts="text"))
 
 

@@ -4,41 +4,59 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
 from kithrank.functions import json_text
 from kithrank.functions.numbers import exact_id, float_id
-from kithrank.functions.rows import computed_once, record, rows_of
+from kithrank.functions.rows import computed_once, let, record, rows_of
 from kithrank.schemas import STRING, struct
 
 IdMode = Literal["exact", "float"]
 
 _ID_READERS = {"exact": exact_id, "float": float_id}
 
-# Every leaf is read as text, because collectors send IDs as numbers or strings and anything can be mistyped.
-_ACCOUNT = struct(id=STRING, id_str=STRING, screen_name=STRING, description=STRING)
-RAW_TWEET = struct(
-    id=STRING,
-    id_str=STRING,
-    created_at=STRING,
-    text=STRING,
-    lang=STRING,
-    in_reply_to_user_id=STRING,
-    in_reply_to_user_id_str=STRING,
-    user=_ACCOUNT,
-    entities=struct(hashtags=ArrayType(STRING)),
-    retweeted_status=struct(user=_ACCOUNT),
-)
+# Where each ID stands in the JSON: as a number, and again as a string.
+_ID_MEMBERS = {
+    "tweet_id": ("id", "id_str"),
+    "user_id": ("user.id", "user.id_str"),
+    "reply_to_user_id": ("in_reply_to_user_id", "in_reply_to_user_id_str"),
+    "rt_user_id": ("retweeted_status.user.id", "retweeted_status.user.id_str"),
+}
 
 # An ID sent as a bare number with a fraction or exponent. The JSON parser would round it to a float.
 _FRACTIONAL_ID = r'(id(?:_str)?"\s*:\s*)(-?\d++[.eE][-+.eE\d]*)'
 
 
+def _raw_tweet(hashtag: DataType) -> StructType:
+    """The members that are read. Every leaf is text, because collectors send IDs as numbers or as strings."""
+    account = struct(id=STRING, id_str=STRING, screen_name=STRING, description=STRING)
+    return struct(
+        id=STRING,
+        id_str=STRING,
+        created_at=STRING,
+        text=STRING,
+        lang=STRING,
+        in_reply_to_user_id=STRING,
+        in_reply_to_user_id_str=STRING,
+        user=account,
+        entities=struct(hashtags=ArrayType(hashtag)),
+        retweeted_status=struct(user=account),
+    )
+
+
+RAW_TWEET = _raw_tweet(hashtag=struct(text=STRING))
+
+
 def decode_lines(lines: DataFrame) -> DataFrame:
-    """Add ``raw``: the ``RAW_TWEET`` members of ``line``, or null unless it is exactly one JSON object."""
-    line = F.col("line")
-    raw = json_text.parse(F.regexp_replace(line, _FRACTIONAL_ID, '$1"$2"'), RAW_TWEET)
-    return lines.withColumn("raw", computed_once(F.when(json_text.is_one_object(line), raw)))
+    """Add ``raw``: the ``RAW_TWEET`` members of ``line``, or null unless it is exactly one JSON object.
+
+    A tidy line, as nearly all are, is parsed once. Only the others take the slower, careful way.
+    """
+    line, raw = F.col("line"), F.col("raw")
+    attempted = lines.withColumn("raw", computed_once(json_text.parse_if_tidy(line, RAW_TWEET)))
+    ids = F.concat_ws("", *(f"raw.{member}" for members in _ID_MEMBERS.values() for member in members))
+    trusted = raw.isNotNull() & ~ids.contains(".")
+    return attempted.withColumn("raw", computed_once(F.when(trusted, raw).otherwise(_parse_carefully(line))))
 
 
 def resolve_ids(decoded: DataFrame, id_mode: IdMode = "exact") -> DataFrame:
@@ -50,27 +68,26 @@ def resolve_ids(decoded: DataFrame, id_mode: IdMode = "exact") -> DataFrame:
     """
     if id_mode not in _ID_READERS:
         raise ValueError(f"id_mode must be 'exact' or 'float', not {id_mode!r}")
-    read_id = _ID_READERS[id_mode]
-    raw = F.col("raw")
-    author, retweeted = F.col("raw.user"), F.col("raw.retweeted_status.user")
 
-    def id_of(parent: Column) -> Column:
-        return F.coalesce(read_id(parent.id), read_id(parent.id_str))
+    def read(name: str) -> Column:
+        spellings = [f"raw.{member}" for member in _ID_MEMBERS[name]]
+        consulted = F.array(F.coalesce(*spellings)) if name == "reply_to_user_id" else F.array(*spellings)
+        return F.get(F.array_compact(F.transform(consulted, _ID_READERS[id_mode])), 0)
 
     tweet = record(
-        malformed=raw.isNull(),
-        tweet_id=id_of(raw),
-        created_at=raw.created_at,
-        lang=raw.lang,
-        text=raw.text,
-        hashtags=_hashtag_texts(F.col("line"), raw.entities.hashtags),
-        user_id=id_of(author),
-        screen_name=author.screen_name,
-        description=author.description,
-        reply_to_user_id=read_id(F.coalesce(raw.in_reply_to_user_id, raw.in_reply_to_user_id_str)),
-        rt_user_id=id_of(retweeted),
-        rt_screen_name=retweeted.screen_name,
-        rt_description=retweeted.description,
+        malformed=F.col("raw").isNull(),
+        tweet_id=read("tweet_id"),
+        created_at="raw.created_at",
+        lang="raw.lang",
+        text="raw.text",
+        hashtags="raw.entities.hashtags.text",
+        user_id=read("user_id"),
+        screen_name="raw.user.screen_name",
+        description="raw.user.description",
+        reply_to_user_id=read("reply_to_user_id"),
+        rt_user_id=read("rt_user_id"),
+        rt_screen_name="raw.retweeted_status.user.screen_name",
+        rt_description="raw.retweeted_status.user.description",
     )
     return decoded.select("*", rows_of(tweet)).drop("raw")
 
@@ -80,11 +97,12 @@ def parse_tweet_lines(lines: DataFrame, id_mode: IdMode = "exact") -> DataFrame:
     return resolve_ids(decode_lines(lines), id_mode).where(~F.col("malformed")).drop("malformed", "line")
 
 
-def _hashtag_texts(line: Column, elements: Column) -> Column:
-    """The ``text`` member of each element of the hashtag list, or null where an element has none."""
-    # Read as text, an object looks like a string that quotes one. The few lines that may hold such a
-    # string are parsed again, with the elements' types kept.
-    typed = json_text.parse(line, "entities struct<hashtags: array<variant>>").entities.hashtags
-    return F.when(
-        line.contains(r"\"text\""), F.transform(typed, lambda item: F.try_variant_get(item, "$.text", "string"))
-    ).otherwise(F.transform(elements, lambda item: json_text.parse(item, struct(text=STRING)).text))
+def _parse_carefully(line: Column) -> Column:
+    """Keeps fractional IDs exact, and gives null for just the parts that are mistyped."""
+
+    def with_plain_hashtags(tweet: Column) -> Column:
+        tags = F.transform(tweet.entities.hashtags, lambda tag: record(text=F.try_variant_get(tag, "$.text", "string")))
+        return tweet.withField("entities", record(hashtags=tags))
+
+    parsed = json_text.parse(F.regexp_replace(line, _FRACTIONAL_ID, '$1"$2"'), _raw_tweet(hashtag=VariantType()))
+    return F.when(json_text.is_one_object(line), let(parsed, with_plain_hashtags))

@@ -1,6 +1,8 @@
 """Account profiles, as seen in tweets."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithrank.functions.rows import named, record, rows_of
@@ -9,6 +11,7 @@ from kithrank.functions.times import TimeOrder, recency
 from kithrank.operators.cleaning import sanitize_text, with_readable_time
 from kithrank.operators.skew import HotKeys, by_temperature, first_per_group, hot_groups, number_rows, with_next
 from kithrank.schemas import USERS
+from kithrank.sources.scratch import materialize
 
 PROFILE = USERS.values
 
@@ -16,7 +19,7 @@ PROFILE = USERS.values
 def profile_observations(tweets: DataFrame) -> DataFrame:
     """A sighting of each tweet's author and one of the account it retweets, both dated by that tweet."""
 
-    def sighting(prefix: str):
+    def sighting(prefix: str) -> Column:
         return record(**{name: prefix + name for name in USERS.columns}, is_author=F.lit(not prefix))
 
     sightings = tweets.select("tweet_id", "created_at", rows_of(sighting(""), sighting("rt_")))
@@ -41,7 +44,8 @@ def profile_history(observations: DataFrame, hot: HotKeys | None = None) -> Data
     timed = with_readable_time(observations).select(
         "user_id", "second", "tweet_id", "is_author", profile.alias("profile")
     )
-    return by_temperature(timed, hot, lambda rows: _versions(rows, HotKeys()), lambda rows: _versions(rows, hot))
+    sightings = materialize(timed) if hot else timed
+    return by_temperature(sightings, hot, partial(_versions, hot=HotKeys()), partial(_versions, hot=hot))
 
 
 def _versions(sightings: DataFrame, hot: HotKeys) -> DataFrame:

@@ -32,13 +32,13 @@ def validate_requests(requests: DataFrame) -> DataFrame:
 
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Validate, decode the phrase and read ``user_id`` as a number, which is null unless all is well."""
-    user_id = F.when(F.col("reason").isNull(), F.col("user_id").try_cast("long"))
-    return validate_requests(requests).withColumns({"user_id": user_id, "phrase": url_decoded(F.col("phrase"))})
+    user_id = F.when(F.col("reason").isNull(), F.col("user_id"))
+    return _decoded(validate_requests(requests)).withColumn("user_id", user_id)
 
 
 def well_formed_requests(requests: DataFrame) -> DataFrame:
     """The parsed requests whose parameters are in order. Works on streams too."""
-    return parse_requests(requests).where(F.col("user_id").isNotNull()).drop("reason", "client_time")
+    return _decoded(validate_requests(requests).where(F.col("reason").isNull())).drop("reason", "client_time")
 
 
 def distinct_questions(well_formed: DataFrame) -> DataFrame:
@@ -53,3 +53,7 @@ def request_status(requests: DataFrame, contacts: DataFrame) -> DataFrame:
     reason = F.coalesce("reason", F.when(F.col("_known").isNull(), NO_CONTACTS))
     status = F.when(reason.isNull(), OK).otherwise(INVALID)
     return checked.withColumns({"status": status, "reason": reason}).drop("_known")
+
+
+def _decoded(requests: DataFrame) -> DataFrame:
+    return requests.withColumns({"user_id": F.col("user_id").try_cast("long"), "phrase": url_decoded(F.col("phrase"))})

@@ -7,7 +7,7 @@ from kithrank.operators import hashtags
 from kithrank.operators.contacts import reply_edges
 from kithrank.queries.inputs import Inputs
 from kithrank.sources.scratch import materialize, scratch_path
-from kithrank.sources.text_files import write_tsv
+from kithrank.sources.text_files import write_stop_hashtags
 
 
 def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def propose_stop_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred hashtags that the most accounts use, also written as a new stop list file."""
     data = Inputs(spark, data_dir)
     proposal = materialize(trends.propose_stop_list(data.clean(through="user_id"), data.stop))
-    write_tsv(proposal.coalesce(1).sortWithinPartitions("rank").select("hashtag"), scratch_path(spark, "stop-list"))
+    write_stop_hashtags(proposal, scratch_path(spark, "stop-list"))
     return proposal
 
 

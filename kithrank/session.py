@@ -1,5 +1,6 @@
 """Spark sessions, and the few settings that the jobs care about."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
 
+_SMALL_PARTITION_BYTES = 8 << 20
+
 # Results never depend on these settings; they only affect speed.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -34,6 +37,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(rows: DataFrame, bytes_each: int) -> int:
+    """How many partitions of that size ``rows`` would fill, going by the optimizer's estimate."""
+    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return math.ceil(min(estimate, 2**63) / bytes_each)
+
+
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread a small input before costly work on each row. A large one has enough partitions already."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if partitions_for(rows, _SMALL_PARTITION_BYTES) < cores else rows
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
     return spark.createDataFrame([], schema).limit(0)

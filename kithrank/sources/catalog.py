@@ -8,10 +8,11 @@ tables: the files of a replaced table stay where they are, for queries that stil
 from pyspark.sql import DataFrame, SparkSession
 
 from kithrank.schemas import SERVING_LAYOUTS, Layout, ServingTables
-from kithrank.session import run_together, shuffle_partitions
+from kithrank.session import partitions_for, run_together, shuffle_partitions
 from kithrank.sources.files import unique_token
 
 _STAGED = "__staged"
+_BUCKET_BYTES = 256 << 20
 
 
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> str:
@@ -31,7 +32,7 @@ def stage_tables(tables: ServingTables, database: str, buckets: int | None = Non
     """
     spark = tables.users.sparkSession
     folder = create_database(spark, database)
-    buckets = buckets or shuffle_partitions(spark)
+    buckets = buckets or _bucket_count(tables.contact_tweets)
 
     def stage(layout: Layout) -> None:
         name, spread_by = f"{database}.{layout.name}{_STAGED}", layout.key[:2]
@@ -70,5 +71,12 @@ def find_table(spark: SparkSession, database: str, layout: Layout) -> DataFrame
     return spark.table(name) if spark.catalog.tableExists(name) else None
 
 
+def _bucket_count(largest_table: DataFrame) -> int:
+    """One bucket per core, or more for much data, but no more than the session has shuffle partitions."""
+    spark = largest_table.sparkSession
+    wanted = max(partitions_for(largest_table, _BUCKET_BYTES), spark.sparkContext.defaultParallelism)
+    return min(wanted, shuffle_partitions(spark))
+
+
 def _drop(spark: SparkSession, name: str) -> None:
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})

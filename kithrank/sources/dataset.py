@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from kithrank import schemas
+from kithrank.session import use_all_cores
 
 
 @dataclass(frozen=True)
@@ -18,9 +19,6 @@ class Dataset:
     spark: SparkSession
     folder: str
 
-    def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
-
     @property
     def tweets(self) -> DataFrame:
         """One row per delivery of a tweet, neither validated nor deduplicated."""
@@ -29,7 +27,7 @@ class Dataset:
     @property
     def tweet_lines(self) -> DataFrame:
         """The lines of JSON-lines files of tweets."""
-        return self._read("tweet_lines", schemas.TWEET_LINE)
+        return use_all_cores(self._read("tweet_lines", schemas.TWEET_LINE))
 
     @property
     def stop_lines(self) -> DataFrame:
@@ -71,4 +69,4 @@ class Dataset:
         return self._read(f"stored_{layout.name}", layout.schema)
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")

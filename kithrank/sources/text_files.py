@@ -32,6 +32,11 @@ def read_stop_hashtags(spark: SparkSession, path: str) -> DataFrame:
     return stop_list_entries(read_lines(spark, path)).distinct()
 
 
+def write_stop_hashtags(proposal: DataFrame, path: str) -> None:
+    """Write a short, ranked list of tags as a single part file that ``read_stop_hashtags`` can read."""
+    write_tsv(proposal.coalesce(1).sortWithinPartitions("rank").select("hashtag"), path)
+
+
 def write_tsv(rows: DataFrame, path: str) -> None:
     """Write a table as a folder of tab-separated part files."""
     write_lines(to_lines(rows), path)

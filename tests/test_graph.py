@@ -49,7 +49,7 @@ def test_core_numbers_are_final_on_long_chains(spark):
     loose_tail, bridge = chain([0, *range(1000, 1400)]), chain([1, *range(2000, 2100), 10])
     leaves = {(account, -account): 1 for account in range(1000, 1400, 3)}
     weights = clique(range(5)) | clique(range(10, 14)) | loose_tail | bridge | leaves
-    assert_rows(contact_core_numbers(contacts_of(spark, weights)), brute_force.core_numbers(weights))
+    assert_rows(contact_core_numbers(contacts_of(spark, weights), large_from=100), brute_force.core_numbers(weights))
 
 
 def test_components_span_long_chains_and_keep_accounts_without_links(spark):

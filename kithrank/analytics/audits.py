@@ -1,15 +1,38 @@
 """Checks on the serving tables: broken references, colliding keys, stale texts and changes."""
 
+from functools import reduce
+
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithrank.functions.numbers import or_zero
-from kithrank.functions.rows import all_that_apply, first_that_applies, named
+from kithrank.functions.rows import all_that_apply, first_that_applies, named, record, rows_of
 from kithrank.functions.scores import interaction_weight
 from kithrank.functions.times import posted_second
 from kithrank.operators.contacts import as_pairs
-from kithrank.schemas import CONTACT_TWEETS, CONTACTS, PAIR, TEXT_SEPARATOR, TWEET_TYPES, ServingTables
+from kithrank.schemas import (
+    CONTACT_TWEETS,
+    CONTACTS,
+    PAIR,
+    SERVING_LAYOUTS,
+    TEXT_SEPARATOR,
+    TWEET_TYPES,
+    Layout,
+    ServingTables,
+)
+
+# What the usual column types of a serving database hold: VARCHAR(255), TEXT, MEDIUMTEXT and INT.
+_LIMITS = {
+    "screen_name": (F.length, 255),
+    "hashtag": (F.length, 255),
+    "description": (F.octet_length, 2**16 - 1),
+    "tweet_text": (F.octet_length, 2**24 - 1),
+    "all_tweet_texts": (F.octet_length, 2**24 - 1),
+    "reply_count": (F.col, 2**31 - 1),
+    "retweet_count": (F.col, 2**31 - 1),
+    "tag_count": (F.col, 2**31 - 1),
+}
 
 
 def serving_integrity_audit(tables: ServingTables) -> DataFrame:
@@ -49,6 +72,23 @@ def hashtag_key_collisions(user_hashtags: DataFrame) -> DataFrame:
     return loose.groupBy("user_id", "loose_form").agg(*measures).where(F.col("spellings") > 1)
 
 
+def text_load_hazards(tables: ServingTables) -> DataFrame:
+    """Per table, column and ``problem``: how many values a database's own text loader would not take unchanged.
+
+    Such loaders read a backslash as an escape and a tab or line break as the end of a field, and they cut
+    what exceeds a sized column. ``first_user_id`` points to an example.
+    """
+
+    def findings(layout: Layout) -> DataFrame:
+        limited = [name for name in layout.columns if name in _LIMITS]
+        checks = (record(column_name=F.lit(name), problems=_hazards(name)) for name in limited)
+        return tables.rows(layout).select(F.lit(layout.name).alias("tbl"), "user_id", rows_of(*checks))
+
+    found = reduce(DataFrame.unionByName, map(findings, SERVING_LAYOUTS)).withColumn("problem", F.explode("problems"))
+    measures = named(affected=F.count("*"), first_user_id=F.min("user_id"))
+    return found.groupBy("tbl", "column_name", "problem").agg(*measures)
+
+
 def stale_contact_texts(edges: DataFrame) -> DataFrame:
     """Where comparing ``created_at`` as text shows a tweet that is not the pair's newest."""
     timed = as_pairs(edges).withColumn("second", posted_second(F.col("created_at")))
@@ -94,6 +134,14 @@ def _text_summary(contact_tweets: DataFrame) -> DataFrame:
     return contact_tweets.groupBy(PAIR).agg(*named(**measures))
 
 
+def _hazards(name: str) -> Column:
+    measure, limit = _LIMITS[name]
+    text = F.col(name).cast("string")
+    return all_that_apply(
+        {"backslash": text.contains("\\"), "separator": text.rlike(r"[\t\n\r]"), "too_large": measure(name) > limit}
+    )
+
+
 def _loose_form(tag: Column) -> Column:
     # Spark has no function for Unicode decomposition, so Arrow does that one step.
     decompose = F.arrow_udf(lambda tags: pc.utf8_normalize(tags, "NFD"), "string")

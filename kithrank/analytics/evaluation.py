@@ -11,7 +11,7 @@ from kithrank.graph.links import links
 from kithrank.operators.quantiles import histogram, percentile
 from kithrank.operators.requests import distinct_questions, well_formed_requests
 from kithrank.operators.skew import top_per_group
-from kithrank.plans.recommendations import Candidates
+from kithrank.plans.recommendations import Candidates, recommend
 from kithrank.schemas import PAIR, ServingTables
 
 
@@ -70,6 +70,29 @@ def ranking_backtest(contacts: DataFrame, later_edges: DataFrame, cutoffs: Seque
     return summary.select(rows_of(*summary.columns))
 
 
+def changed_answers(requests: DataFrame, before: ServingTables, after: ServingTables) -> DataFrame:
+    """The requests that two states of the tables answer differently, and how.
+
+    Contacts have ``entered`` or ``dropped`` from the list, ``moved`` to another rank, or are ``reworded``,
+    which means shown with another name, description or text.
+    """
+
+    def listed(tables: ServingTables, name: str) -> DataFrame:
+        entry = record(rank="rank", shown=F.struct("screen_name", "description", "tweet_text"))
+        return recommend(requests, tables).select("request_id", "contacted_user_id", entry.alias(name))
+
+    old, new = F.col("old"), F.col("new")
+    compared = listed(before, "old").join(listed(after, "new"), ["request_id", "contacted_user_id"], "full")
+    measures = named(
+        entered=F.count_if(old.isNull()),
+        dropped=F.count_if(new.isNull()),
+        moved=F.count_if(old.rank != new.rank),
+        reworded=F.count_if(old.shown != new.shown),
+        top_changed=F.bool_or(old.rank.eqNullSafe(1) != new.rank.eqNullSafe(1)),
+    )
+    return compared.where(~old.eqNullSafe(new)).groupBy("request_id").agg(*measures)
+
+
 def _weighted_candidates(requests: DataFrame, tables: ServingTables) -> Candidates:
     """The candidates of each distinct question, with the number of ``calls`` that ask it."""
     return Candidates(distinct_questions(well_formed_requests(requests)), tables)

@@ -52,7 +52,8 @@ def _search_with_automaton(texts: DataFrame, phrases: DataFrame) -> DataFrame:
             position, phrase_index = matches[0::2], matches[1::2]
             text_index = np.searchsorted(np.cumsum([len(text) + 1 for text in strings]), position, side="right")
             found, hits = np.unique(phrase_index, return_counts=True)
-            _, tweets = np.unique(np.unique(phrase_index * len(strings) + text_index) // len(strings), return_counts=True)
+            once_per_text = np.unique(phrase_index * len(strings) + text_index) // len(strings)
+            _, tweets = np.unique(once_per_text, return_counts=True)
             yield pa.record_batch({"phrase": vocabulary.take(found), "tweet_count": tweets, "hits": hits})
 
     return texts.select("text").mapInArrow(search, "phrase string, tweet_count long, hits long")

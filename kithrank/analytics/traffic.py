@@ -55,7 +55,8 @@ def contacts_as_of_request(requests: DataFrame, edges: DataFrame) -> DataFrame:
     Requests are never matched with single edges. Both go on one timeline per user, along which running
     totals are taken, and each request then looks up its own second.
     """
-    asked = well_formed_requests(requests).select("request_id", "user_id", F.unix_seconds("received_at").alias("second"))
+    second = F.unix_seconds("received_at").alias("second")
+    asked = well_formed_requests(requests).select("request_id", "user_id", second)
     relevant = with_readable_time(as_pairs(edges).join(asked, "user_id", "left_semi"))
     received = materialize(relevant.select(*PAIR, "tweet_id", "tweet_type", "second"))
     totals = _running_totals(_timeline(received, asked))

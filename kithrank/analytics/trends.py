@@ -115,7 +115,8 @@ def hashtag_spread(tweets: DataFrame, stop: DataFrame, contacts: DataFrame) -> D
     along_links = common_tags(links(contacts).select(PAIR), adoptions, "second")
     followers = along_links.where(F.col("first_value") < F.col("second_value"))
     exposed = followers.groupBy("hashtag").agg(F.count_distinct("contacted_user_id").alias("exposed"))
-    origins = adoptions.groupBy("hashtag").agg(*named(adopters=F.count("*"), first=F.min(F.struct("second", "user_id"))))
+    first = F.min(F.struct("second", "user_id"))
+    origins = adoptions.groupBy("hashtag").agg(*named(adopters=F.count("*"), first=first))
     return origins.join(exposed, "hashtag", "left").select(
         "hashtag",
         "adopters",

@@ -1,6 +1,6 @@
 """Connected components by randomized contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithrank.graph.contraction import final_labels, named_by_smallest, relabel
@@ -9,6 +9,8 @@ from kithrank.operators.skew import lookup_join
 from kithrank.schemas import PAIR
 from kithrank.sources.scratch import materialize, snapshot
 
+_RADIUS = 3
+
 
 def contact_components(contacts: DataFrame) -> DataFrame:
     """The group of accounts that chains of links connect each account to. Without links it is alone."""
@@ -33,11 +35,13 @@ def contract_fully(undirected: DataFrame) -> list[DataFrame]:
 
 
 def _merges(undirected: DataFrame, seed: int) -> DataFrame:
-    """Every node picks whichever of itself and its neighbors draws the lowest lot, and adopts that one's pick."""
+    """Every node draws a lot, and takes the name of the luckiest node within ``_RADIUS`` steps."""
 
-    def lot(node: Column) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+    def luckiest(offers: DataFrame) -> DataFrame:
+        return offers.groupBy("node").agg(F.min_by("label", F.xxhash64(F.lit(seed), "label")).alias("label"))
 
-    node, luckiest = F.col("node"), F.min_by("neighbor", lot(F.col("neighbor")))
-    picks = both_ways(undirected).groupBy("node").agg(F.when(lot(luckiest) < lot(node), luckiest).otherwise(node))
-    return lookup_join(picks.toDF("node", "pick"), picks.toDF("pick", "label"), ["pick"]).select("node", "label")
+    graph = both_ways(undirected)
+    labels = luckiest(graph.select("node", F.explode(F.array(*ENDS)).alias("label")))
+    for _ in range(_RADIUS - 1):
+        labels = luckiest(lookup_join(graph, labels.toDF("neighbor", "label"), ["neighbor"]))
+    return labels

@@ -1,6 +1,6 @@
 """What lies within two steps of an account: mutual contacts, triangles and contacts of contacts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithrank.functions.numbers import or_zero
@@ -84,11 +84,22 @@ def second_degree_suggestions(contacts: DataFrame, limit: int = 10) -> DataFrame
 
 
 def _shortlists(hubs: DataFrame, onward: DataFrame) -> DataFrame:
-    """The hub's contacts that could make a user's list with no other path: per weight, the greatest IDs."""
-    classes = ["hub", "onward_weight"]
-    offered = onward.withColumnRenamed("middle", "hub")
-    numbered = number_rows(offered, classes, [F.desc("candidate_id")], "position", hot_groups(offered, classes))
-    return take_leading(hubs, materialize(numbered), ["hub"]).select(_SUGGESTION)
+    """For each user, the ``wanted`` best of their hub's contacts if the hub were the only path.
+
+    That order depends on the user's own weight to the hub, so a list is made per hub and such weight. It
+    needs only the greatest IDs among the hub's contacts of each onward weight.
+    """
+    per_list = ["hub", "hub_weight"]
+    lists = hubs.groupBy(per_list).agg(F.max("wanted").alias("wanted"))
+    by_id = F.desc("candidate_id")
+    offered = _numbered(onward.withColumnRenamed("middle", "hub"), ["hub", "onward_weight"], [by_id])
+    contenders = materialize(take_leading(lists, offered, ["hub"]).drop("wanted", "position"))
+    ranked = _numbered(contenders, per_list, [F.least("hub_weight", "onward_weight").desc(), by_id])
+    return take_leading(hubs, ranked, per_list).select(_SUGGESTION)
+
+
+def _numbered(rows: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
+    return materialize(number_rows(rows, keys, order, "position", hot_groups(rows, keys)))
 
 
 def _add_hub_paths(candidates: DataFrame, hubs: DataFrame, onward: DataFrame) -> DataFrame:

@@ -69,4 +69,5 @@ def _doubled(jumps: DataFrame, stride: int) -> DataFrame:
     full = jumps.where(F.col("length") == stride).select("node", F.col("neighbor").alias("middle"))
     onward = jumps.select(*named(middle="node", neighbor="neighbor", length=F.col("length") + stride))
     paths = salted_join(full, onward, ["middle"]).drop("middle").unionByName(jumps)
-    return materialize(paths.where(F.col("node") != F.col("neighbor")).groupBy(ENDS).agg(F.min("length").alias("length")))
+    shortest = paths.where(F.col("node") != F.col("neighbor")).groupBy(ENDS).agg(F.min("length").alias("length"))
+    return materialize(shortest)

@@ -50,7 +50,8 @@ def _measure(vectors: DataFrame, assignment: DataFrame, clusters: int) -> Snapsh
     lengths = F.array(*(F.sqrt(F.sum(F.pow(name, 2))) for name in names))
     centers = snapshot(members.groupBy("hashtag").agg(*sums), lengths=lengths)
 
-    cosines = F.array(*(F.sum(weight * F.col(name)) / (length or 1.0) for name, length in zip(names, centers.metrics["lengths"])))
+    scales = {name: length or 1.0 for name, length in zip(names, centers.metrics["lengths"])}
+    cosines = F.array(*(F.sum(weight * F.col(name)) / scale for name, scale in scales.items()))
     compared = members.join(centers.rows, "hashtag").groupBy("user_id", "cluster_id").agg(
         *named(tag_total=F.count("*"), cosines=F.transform(cosines, lambda cosine: F.round(cosine, _DECIMALS)))
     )

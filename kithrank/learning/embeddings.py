@@ -27,7 +27,8 @@ def user_graph_embeddings(
     graph = materialize(_normalized_ties(contacts).unionByName(loops))
 
     people = graph.select("node", "weight", F.xxhash64("neighbor").alias("seed"))
-    interests = interest_vectors(user_hashtags).select(*named(node="user_id", weight="weight", seed=F.xxhash64("hashtag")))
+    tags = interest_vectors(user_hashtags)
+    interests = tags.select(F.col("user_id").alias("node"), "weight", F.xxhash64("hashtag").alias("seed"))
     vectors = _weighted_sum(people.unionByName(interests), [_random_sign(axis) for axis in range(dimensions)])
     for _ in range(smoothing_steps):
         around = graph.join(materialize(vectors).withColumnRenamed("node", "neighbor"), "neighbor")

@@ -37,7 +37,8 @@ def learned_contact_suggestions(contacts: DataFrame, later_edges: DataFrame, lim
 
     by_activity = [F.desc("links_sent"), F.desc("candidate_id")]
     best = top_per_group(checked, ["user_id"], [F.desc("score"), *by_activity], limit)
-    result = snapshot(best.select("user_id", "rank", "candidate_id", "score", "came_true"), hits=F.count_if("came_true"))
+    suggestions = best.select("user_id", "rank", "candidate_id", "score", "came_true")
+    result = snapshot(suggestions, hits=F.count_if("came_true"))
     baseline_hits = top_per_group(checked, ["user_id"], by_activity, limit).where("came_true").count()
     return evaluated("contact suggestions", result.rows, **result.metrics, baseline_hits=baseline_hits)
 
@@ -61,7 +62,8 @@ def _signs(graph: DataFrame) -> DataFrame:
     neighbors = materialize(both_ways(ties(graph)))
     volumes = neighbors.groupBy("node").agg(F.sum("weight").alias("volume"))
     closeness = F.floor(1000 * F.col("weight") / F.col("volume"))
-    shares = lookup_join(neighbors, volumes, ["node"]).select("node", *named(candidate_id="neighbor", closeness=closeness))
+    sized = lookup_join(neighbors, volumes, ["node"])
+    shares = sized.select("node", *named(candidate_id="neighbor", closeness=closeness))
     close = shares.where(F.col("closeness") >= _CLOSE_PER_MILLE)
     introduced = lookup_join(neighbors.select("node", F.col("neighbor").alias("user_id")), close, ["node"])
     addressed = graph.select(*named(user_id="contacted_user_id", candidate_id="user_id", weight_back="weight"))

@@ -52,7 +52,7 @@ def predict_repeat_contact(contacts: DataFrame, user_hashtags: DataFrame, later_
 def _features(contacts: DataFrame, tags: DataFrame) -> DataFrame:
     graph = links(contacts, keep=["reply_count", "retweet_count"])
     weight, sends = F.col("weight"), F.col("sends")
-    ends = rows_of(record(user_id="contacted_user_id", sends=F.lit(True)), record(user_id="user_id", sends=F.lit(False)))
+    ends = rows_of(*(record(user_id=end, sends=F.lit(end == "contacted_user_id")) for end in PAIR))
     sending = named(
         sender_links=F.count_if(sends), sender_weight=F.sum(F.when(sends, weight)), sender_tag_uses=F.sum("tag_count")
     )
@@ -72,7 +72,8 @@ def _areas_under_roc(predicted: DataFrame) -> dict[str, float | None]:
     """The AUC of the model and of ranking by weight, from the rank sums of scores rounded to a fine grid."""
     scores = {"auc": F.col("probability"), "baseline_auc": F.log("weight")}
     both = rows_of(*(record(name=F.lit(name), score=F.round(score, 5)) for name, score in scores.items()))
-    levels = histogram(predicted.select(both, "repeated"), ["name"], "score", F.lit(1), positives=F.count_if("repeated"))
+    scored = predicted.select(both, "repeated")
+    levels = histogram(scored, ["name"], "score", F.lit(1), positives=F.count_if("repeated"))
     positives = F.sum("positives").cast("double")
     rank_sum = F.sum(F.col("positives") * (F.col("weight_up_to") - (F.col("weight") - 1) / 2))
     area = F.try_divide(rank_sum - positives * (positives + 1) / 2, positives * (F.sum("weight") - positives))

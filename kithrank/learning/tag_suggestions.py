@@ -73,7 +73,8 @@ def _words() -> Column:
 
 def _most_used(training: DataFrame, stop: DataFrame, label_count: int) -> list[str]:
     uses = drop_stop_hashtags(training.select(F.explode("tags").alias("hashtag")), stop)
-    return [row.hashtag for row in uses.groupBy("hashtag").count().orderBy(F.desc("count"), "hashtag").head(label_count)]
+    by_use = uses.groupBy("hashtag").count().orderBy(F.desc("count"), "hashtag")
+    return [row.hashtag for row in by_use.head(label_count)]
 
 
 def _strings(values: list[str]) -> Column:

@@ -58,9 +58,11 @@ def hashtag_topics(
     terms = described.select("topic", F.posexplode(F.arrays_zip("termIndices", "termWeights"))).select(
         *named(topic_id="topic", rank=F.col("pos") + 1, term="col.termIndices", weight="col.termWeights")
     )
-    shares = F.transform(vector_to_array("topicDistribution"), lambda share, topic: record(weight=share, topic_id=topic))
+    distribution = vector_to_array("topicDistribution")
+    shares = F.transform(distribution, lambda share, topic: record(weight=share, topic_id=topic))
     mixes = model.transform(documents).select("user_id", F.posexplode(F.sort_array(shares, asc=False)))
-    return _topics(terms.join(vocabulary.rows, "term"), mixes.select("user_id", (F.col("pos") + 1).alias("rank"), "col.*"))
+    ranked_mixes = mixes.select("user_id", (F.col("pos") + 1).alias("rank"), "col.*")
+    return _topics(terms.join(vocabulary.rows, "term"), ranked_mixes)
 
 
 def _documents(uses: DataFrame, terms: int) -> DataFrame:

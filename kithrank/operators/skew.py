@@ -6,7 +6,7 @@ spreads them over many tasks. Both plans are exact, so which keys count as hot n
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -52,6 +52,10 @@ class HotKeys:
         """How many tasks the rows of all hot keys need together."""
         return self._pieces(sum(left * right for left, right in self.sizes.values()))
 
+    def large_groups(self) -> "HotKeys":
+        """Only the keys for which a single row on the left has too many matches."""
+        return replace(self, sizes={key: size for key, size in self.sizes.items() if size[1] > self.rows_per_task})
+
     def grid(self) -> tuple[Column, Column]:
         """Into how many parts a row's key is cut on the left and on the right side of a join."""
         left_parts, right_parts = {}, {}

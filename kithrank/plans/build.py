@@ -9,7 +9,7 @@ from kithrank.operators.hashtags import counted_hashtags, user_hashtag_counts
 from kithrank.operators.parsing import IdMode
 from kithrank.operators.profiles import latest_profiles, profile_observations
 from kithrank.schemas import ServingTables
-from kithrank.sources.scratch import materialize
+from kithrank.sources.scratch import materialize, scratch_scope
 from kithrank.sources.text_files import read_stop_hashtags, read_tweets, write_export
 
 
@@ -19,7 +19,11 @@ def build_tables(deliveries: DataFrame, stop: DataFrame, time_order: TimeOrder =
     Parsing and deduplication are the costly part, so they run once, into a scratch table from which each
     serving table reads only its own columns.
     """
-    tweets = materialize(clean_tweets(deliveries))
+    return reduce_tweets(materialize(clean_tweets(deliveries)), stop, time_order)
+
+
+def reduce_tweets(tweets: DataFrame, stop: DataFrame, time_order: TimeOrder = "raw") -> ServingTables:
+    """The serving tables for tweets that are already clean, such as those of the daily archive."""
     edges = contact_edges(tweets)
     return ServingTables(
         users=latest_profiles(profile_observations(tweets), time_order),
@@ -39,4 +43,5 @@ def build_serving_files(
 ) -> None:
     """Turn JSON-lines files and a stop list into four folders of tab-separated files under ``output_path``."""
     tweets = read_tweets(spark, input_path, id_mode)
-    write_export(build_tables(tweets, read_stop_hashtags(spark, stop_list_path), time_order), output_path)
+    with scratch_scope():
+        write_export(build_tables(tweets, read_stop_hashtags(spark, stop_list_path), time_order), output_path)

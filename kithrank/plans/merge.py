@@ -8,7 +8,7 @@ from collections.abc import Callable
 from functools import partial, reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithrank.functions.numbers import or_zero
@@ -20,10 +20,14 @@ from kithrank.sources.batch_tables import DELETED, INSERTED, KEPT, UNCHANGED, UP
 Merge = Callable[[KeyedTable, DataFrame, str], None]
 
 
+def open_tables(spark: SparkSession, path: str) -> list[KeyedTable]:
+    """The four keyed tables under ``path``. They start empty unless they are initialized."""
+    return [KeyedTable(spark, f"{path}/{layout.name}", layout) for layout in SERVING_LAYOUTS]
+
+
 def merge_tables(batch: ServingTables, stop: DataFrame, path: str, batch_id: str) -> ServingTables:
     """Merge all four tables into the keyed tables under ``path``, and return those as they then stand."""
-    spark = stop.sparkSession
-    stored = [KeyedTable(spark, f"{path}/{layout.name}", layout) for layout in SERVING_LAYOUTS]
+    stored = open_tables(stop.sparkSession, path)
     merges = (upsert_users, merge_contacts, merge_contact_tweets, partial(merge_user_hashtags, stop=stop))
     for merge, table in zip(merges, stored):
         merge(table, batch.rows(table.layout), batch_id)

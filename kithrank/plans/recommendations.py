@@ -18,7 +18,7 @@ from kithrank.operators.hashtags import common_tags, tags_in_use
 from kithrank.operators.requests import QUESTION, distinct_questions, request_status, well_formed_requests
 from kithrank.operators.responses import RESPONSE_FIELDS, render_responses
 from kithrank.operators.scoring import count_keyword_matches, rank_candidates, score_candidates, score_interactions
-from kithrank.operators.skew import HotKeys, hot_matches
+from kithrank.operators.skew import hot_matches
 from kithrank.schemas import BOTH, PAIR, TEXT_SEPARATOR, ServingTables
 
 RECOMMENDATION = ["request_id", "rank", *RESPONSE_FIELDS, "score"]
@@ -32,8 +32,9 @@ class Candidates:
     """
 
     def __init__(self, well_formed: DataFrame, tables: ServingTables):
-        self.hot: HotKeys = hot_matches(well_formed, tables.contacts, ["user_id"])
-        contacts = lookup_contacts(well_formed, score_interactions(tables.contacts), self.hot)
+        hot_users = hot_matches(well_formed, tables.contacts, ["user_id"])
+        contacts = lookup_contacts(well_formed, score_interactions(tables.contacts), hot_users)
+        self.long_lists = hot_users.large_groups()
         self.shown = select_contact_tweet(contacts, tables.contact_tweets)
 
     @property
@@ -42,7 +43,7 @@ class Candidates:
 
     @property
     def ranked(self) -> DataFrame:
-        return rank_candidates(self.scored, self.hot)
+        return rank_candidates(self.scored, self.long_lists)
 
 
 def recommend(requests: DataFrame, tables: ServingTables) -> DataFrame:
@@ -55,7 +56,7 @@ def answer_requests(requests: DataFrame, tables: ServingTables) -> DataFrame:
     """The plain-text response to every request. Requests with equal parameters share the work."""
     candidates = Candidates(distinct_questions(well_formed_requests(requests)), tables)
     ranked = attach_profiles(candidates.ranked, tables.users)
-    return render_responses(ranked, request_status(requests, tables.contacts), QUESTION, candidates.hot)
+    return render_responses(ranked, request_status(requests, tables.contacts), QUESTION, candidates.long_lists)
 
 
 def keyword_hits(requests: DataFrame, contact_tweets: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def recommend_over_all_texts(requests: DataFrame, tables: ServingTables) -> Data
     wanted = candidates.shown.join(histories, PAIR).where(F.col("contact_type").isin(BOTH, F.col("tweet_type")))
     counted = count_keyword_matches(wanted.withColumn("text", F.explode("texts")), "text")
     totals = counted.groupBy("request_id", *PAIR, "interaction_score").agg(F.sum("hits").alias("hits"))
-    ranked = rank_candidates(score_candidates(totals), candidates.hot)
+    ranked = rank_candidates(score_candidates(totals), candidates.long_lists)
     return ranked.select("request_id", "rank", "contacted_user_id", "hits", "score")
 
 
@@ -85,5 +86,5 @@ def recommend_with_hashtag_factor(requests: DataFrame, tables: ServingTables) ->
     requested = others.join(well_formed, "user_id", "left_semi")
     shared = common_tags(requested, tags_in_use(tables.user_hashtags), "tag_count").groupBy(PAIR).count()
     boosted = candidates.shown.join(shared, PAIR, "left").withColumn("hashtag_factor", boost(or_zero("count")))
-    ranked = rank_candidates(score_candidates(count_keyword_matches(boosted), "hashtag_factor"), candidates.hot)
+    ranked = rank_candidates(score_candidates(count_keyword_matches(boosted), "hashtag_factor"), candidates.long_lists)
     return ranked.select("request_id", "rank", "contacted_user_id", "hashtag_factor", "score")

@@ -4,7 +4,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kithrank.analytics.evaluation import changed_answers
 from kithrank.plans import merge
+from kithrank.plans.build import build_tables
 from kithrank.queries import tables
 from kithrank.queries.inputs import Inputs
 from kithrank.schemas import CONTACT_TWEETS, CONTACTS, USER_HASHTAGS, USERS, Layout
@@ -37,6 +39,15 @@ def merge_user_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merged(data, USER_HASHTAGS, partial(merge.merge_user_hashtags, stop=data.stop), batch)
 
 
+def answers_changed_by_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests whose answers change when the tweets are merged in, so that cached ones must be renewed."""
+    data, path = Inputs(spark, data_dir), scratch_path(spark, "tables")
+    for table in merge.open_tables(spark, path):
+        table.initialize(data.stored(table.layout))
+    merged = merge.merge_tables(build_tables(data.tweets, data.stop), data.stop, path, _BATCH_ID)
+    return changed_answers(data.requests, data.serving_tables, merged)
+
+
 def _merged(data: Inputs, layout: Layout, apply: merge.Merge, batch: DataFrame) -> DataFrame:
     table = KeyedTable(data.spark, scratch_path(data.spark, layout.name), layout)
     table.initialize(data.stored(layout))

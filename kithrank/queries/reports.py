@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kithrank.analytics import activity, evaluation, search, similarity, sketches, traffic, trends
 from kithrank.operators import hashtags
 from kithrank.operators.contacts import reply_edges
+from kithrank.plans.build import reduce_tweets
 from kithrank.queries.inputs import Inputs
 from kithrank.sources.scratch import materialize, scratch_path
 from kithrank.sources.text_files import write_stop_hashtags
@@ -135,6 +136,14 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.score_quantiles(data.requests, data.serving_tables)
 
 
+def answers_changed_by_time_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests whose answers would change if the tables were built in true time order."""
+    data = Inputs(spark, data_dir)
+    tweets = materialize(data.clean())
+    as_text, as_time = (reduce_tweets(tweets, data.stop, time_order) for time_order in ("raw", "parsed"))
+    return evaluation.changed_answers(data.requests, as_text, as_time)
+
+
 def ranking_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether users went on to address the stored contacts that rank first."""
     data = Inputs(spark, data_dir)

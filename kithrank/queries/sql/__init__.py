@@ -9,7 +9,7 @@ from importlib.resources import files
 
 _SUFFIX = ".sql"
 _SOURCE = re.compile(r"(?<=FROM |JOIN )\w+")
-_REPLACEMENT = re.compile(r"^-- Reads (\w+) in place of (\w+)\.$", re.MULTILINE)
+_STAND_IN = re.compile(r"^-- Reads (\w+) in place of (\w+)\.$", re.MULTILINE)
 
 
 def names() -> set[str]:
@@ -19,15 +19,16 @@ def names() -> set[str]:
 
 def statement(name: str) -> str:
     """One self-contained statement, with those that it builds on as common table expressions."""
-    available, replacements, parts = names(), {}, {}
-
-    def include(source: str) -> str:
-        source = replacements.get(source, source)
-        if source in available and source not in parts:
-            text = files(__name__).joinpath(source + _SUFFIX).read_text(encoding="utf-8")
-            replacements.update({table: stand_in for stand_in, table in _REPLACEMENT.findall(text)})
-            parts[source] = _SOURCE.sub(lambda match: include(match.group()), text)
-        return source
-
-    include(name)
-    return "WITH " + ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items()) + f"\nSELECT * FROM {name}"
+    available, aliases = names(), {}
+
+    def include(source: str, stand_ins: dict[str, str]) -> str:
+        if source in stand_ins or source not in available:
+            return stand_ins.get(source, source)
+        text = files(__name__).joinpath(source + _SUFFIX).read_text(encoding="utf-8")
+        inner = stand_ins | {table: include(stand_in, stand_ins) for stand_in, table in _STAND_IN.findall(text)}
+        resolved = _SOURCE.sub(lambda match: include(match.group(), inner), text)
+        return aliases.setdefault(resolved, f"{source}_{len(aliases)}")
+
+    result = include(name, {})
+    parts = ",\n".join(f"{alias} AS (\n{text})" for text, alias in aliases.items())
+    return f"WITH {parts}\nSELECT * FROM {result}"

@@ -5,9 +5,12 @@ WITH uses AS (
     FROM clean_tweets
 )
 SELECT tweet_id, hashtag, count(*) AS listed,
-    len(list_filter(range(1, length(lowered) + 1), lambda at_: (
-        substr(lowered, at_, length(hashtag) + 1) = '#' || hashtag
-        AND NOT regexp_matches(lowered[at_ + length(hashtag) + 1], '[^\PL\x{10000}-\x{10FFFF}]|[^\P{Nd}\x{10000}-\x{10FFFF}]')
+    len(list_filter(range(1, length(lowered) + 1), lambda i: (
+        substr(lowered, i, length(hashtag) + 1) = '#' || hashtag
+        AND NOT (
+            regexp_matches(lowered[i + length(hashtag) + 1], '[\pL\p{Nd}]')
+            AND unicode(lowered[i + length(hashtag) + 1]) < 65536
+        )
     ))) AS in_text
 FROM uses
 WHERE hashtag <> ''

@@ -6,7 +6,8 @@ WITH fields AS (
     SELECT *, CASE folder
         WHEN 'users' THEN numbers[1]::VARCHAR
         WHEN 'contacts' THEN numbers[1] || ' ' || numbers[2]
-        WHEN 'contact_tweets' THEN numbers[1] || ' ' || numbers[2] || if(texts[3] IN ('reply', 'retweet'), texts[3], NULL)
+        WHEN 'contact_tweets'
+            THEN numbers[1] || ' ' || numbers[2] || if(texts[3] IN ('reply', 'retweet'), texts[3], NULL)
         WHEN 'user_hashtags' THEN numbers[1] || ' ' || texts[2]
     END AS row_key
     FROM fields
@@ -15,7 +16,8 @@ WITH fields AS (
         WHEN file_name NOT LIKE 'part-%' THEN 'ignored'
         WHEN folder NOT IN ('users', 'contacts', 'contact_tweets', 'user_hashtags') THEN 'ignored'
         WHEN row_key IS NULL THEN 'bad_key'
-        WHEN line_id > min(line_id) FILTER (file_name LIKE 'part-%') OVER (PARTITION BY folder, row_key) THEN 'duplicate'
+        WHEN line_id > min(line_id) FILTER (file_name LIKE 'part-%') OVER (PARTITION BY folder, row_key)
+            THEN 'duplicate'
         ELSE 'loaded'
     END AS outcome, if(outcome IN ('loaded', 'duplicate'), folder, NULL) AS bound_to
     FROM keyed

@@ -6,6 +6,7 @@ WITH replies AS (
         AND a.posted_at > q.posted_at AND a.posted_at <= q.posted_at + INTERVAL 1 DAY
     GROUP BY q.tweet_id, q.reply_to_user_id
 )
-SELECT user_id, count(*) AS replies_received, count(wait) AS answered, median(wait) AS median_wait, max(wait) AS max_wait
+SELECT user_id, count(*) AS replies_received, count(wait) AS answered,
+    median(wait) AS median_wait, max(wait) AS max_wait
 FROM waits
 GROUP BY user_id

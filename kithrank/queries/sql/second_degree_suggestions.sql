@@ -4,7 +4,9 @@ WITH reached AS (
     GROUP BY ALL
 )
 SELECT user_id,
-    (row_number() OVER (PARTITION BY user_id ORDER BY via_count DESC, strength DESC, contacted_user_id DESC))::INTEGER AS rank,
+    (row_number() OVER (
+        PARTITION BY user_id ORDER BY via_count DESC, strength DESC, contacted_user_id DESC
+    ))::INTEGER AS rank,
     contacted_user_id AS candidate_id, via_count, strength
 FROM reached ANTI JOIN links USING (user_id, contacted_user_id)
 QUALIFY rank <= 10

@@ -117,6 +117,11 @@ def hashtag_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.hashtag_key_collisions(Inputs(spark, data_dir).user_hashtags)
 
 
+def text_load_hazards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored values a database's own text loader would unescape, split or cut."""
+    return audits.text_load_hazards(Inputs(spark, data_dir).serving_tables)
+
+
 def stale_contact_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contacts whose shown text is not their newest, because dates are compared as text."""
     return audits.stale_contact_texts(Inputs(spark, data_dir).edges)

@@ -2,10 +2,13 @@
 
 A result that is read more than once, or that ends a step of an iteration, is written there as Parquet.
 Unlike cached blocks it outlives any executor, it cuts the lineage, and Spark plans the next step from
-its true size. The folders are removed when the application ends.
+its true size. The folders are removed when the application ends, at the latest.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -18,6 +21,8 @@ from kithrank.sources.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[OwnFolder]] = ContextVar("made_in_scope")
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder that the session names. Only a local session may go without one."""
@@ -32,12 +37,26 @@ def scratch_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
-    """A new, empty folder that lasts until the application ends."""
+    """A new, empty folder that lasts until the enclosing ``scratch_scope``, or else the application, ends."""
     folder = OwnFolder(spark, scratch_root(spark), f"kithrank-{label}")
     folder.remove_at_exit()
+    _made_in_scope.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends. No DataFrame may outlive the block."""
+    folders: list[OwnFolder] = []
+    outer = _made_in_scope.set(folders)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in a new scratch folder at which nothing exists yet."""
     return f"{scratch_folder(spark, label).path}/{label}"
@@ -59,17 +78,18 @@ class Snapshot:
 
 def snapshot(rows: DataFrame, **metrics: Column) -> Snapshot:
     """Write ``rows`` to a scratch table; the aggregates in ``metrics`` cost no further pass."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "table")
     observation = Observation()
-    rows.observe(observation, *named(_rows=F.count("*"), **metrics)).write.mode("append").parquet(folder.path)
+    stored, folder = _store(rows.observe(observation, *named(_rows=F.count("*"), **metrics)), rows.schema)
     figures = dict(observation.get)
-    return Snapshot(spark.read.schema(rows.schema).parquet(folder.path), figures.pop("_rows"), figures, folder)
+    return Snapshot(stored, figures.pop("_rows"), figures, folder)
 
 
 def materialize(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
     """Compute ``rows`` now and return them as read back from a scratch table."""
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "table").path
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(read_as or rows.schema).parquet(path)
+    return _store(rows, read_as or rows.schema)[0]
+
+
+def _store(rows: DataFrame, schema: StructType) -> tuple[DataFrame, OwnFolder]:
+    folder = scratch_folder(rows.sparkSession, "table")
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder.path, "append")
+    return rows.sparkSession.read.schema(schema).parquet(folder.path), folder

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kithrank.session import temporary_settings
 from kithrank.sources.batch_tables import AppendTable
+from kithrank.sources.scratch import scratch_scope
 
 # State that remembers every tweet belongs on disk, not on the heap. A session's own choices come first.
 _STATE_DEFAULTS = {
@@ -50,4 +51,5 @@ class StreamJob:
             # The rows are stored, but Spark saves its own state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
-            self.write(batch, batch_id)
+            with scratch_scope():
+                self.write(batch, batch_id)

@@ -72,7 +72,9 @@ def request_follow_ups(
     )
     sent = (
         contact_edges(valid_deliveries(deliveries), keep=["received_at"])
-        .select("tweet_id", "tweet_type", *named(user_id="sender_id", target_id="recipient_id", sent_at="received_at", day=today))
+        .withColumn("day", today)
+        .withColumnsRenamed({"sender_id": "user_id", "recipient_id": "target_id", "received_at": "sent_at"})
+        .select("tweet_id", "tweet_type", "user_id", "target_id", "sent_at", "day")
         .withColumn("salt", F.pmod(F.hash("tweet_id", "sent_at"), F.lit(salts)))
         .withWatermark("sent_at", disorder)
     )

@@ -14,12 +14,14 @@ from kithrank.operators.cleaning import valid_deliveries, with_readable_time
 from kithrank.operators.contacts import reply_edges
 from kithrank.schemas import LONG, TIMESTAMP, Layout, struct
 from kithrank.sources.batch_tables import DELETED, UPDATED, KeyedTable
-from kithrank.sources.scratch import snapshot
+from kithrank.sources.scratch import materialize
 from kithrank.streaming.job import StreamJob
 
 SESSIONS = Layout(
     "reply_sessions",
-    struct(user_a=LONG, user_b=LONG, started_at=TIMESTAMP, ended_at=TIMESTAMP, replies_from_a=LONG, replies_from_b=LONG),
+    struct(
+        user_a=LONG, user_b=LONG, started_at=TIMESTAMP, ended_at=TIMESTAMP, replies_from_a=LONG, replies_from_b=LONG
+    ),
     key_width=3,
 )
 
@@ -33,9 +35,8 @@ def reply_sessions(deliveries: DataFrame, path: str, max_gap: int = 1800) -> Str
     table = KeyedTable(deliveries.sparkSession, path, SESSIONS)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        fresh = snapshot(_stretches(batch, max_gap))
-        table.upsert(_changes(table.read().join(fresh.rows, _PARTIES, "semi"), fresh.rows, max_gap), batch_id)
-        fresh.discard()
+        fresh = materialize(_stretches(batch, max_gap))
+        table.upsert(_changes(table.read().join(fresh, _PARTIES, "semi"), fresh, max_gap), batch_id)
 
     return StreamJob(replies, table, merge)
 

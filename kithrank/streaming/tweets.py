@@ -31,7 +31,9 @@ PROFILES = Layout(
     struct(user_id=LONG, screen_name=STRING, description=STRING, seen_at=TIMESTAMP, tweet_id=LONG),
     key_width=1,
 )
-HASHTAG_WINDOWS = Layout("hashtag_windows", struct(window_start=TIMESTAMP, hashtag=STRING, tweet_count=LONG), key_width=2)
+HASHTAG_WINDOWS = Layout(
+    "hashtag_windows", struct(window_start=TIMESTAMP, hashtag=STRING, tweet_count=LONG), key_width=2
+)
 
 _WINDOW_SLIDE = HOUR // 2
 
@@ -45,10 +47,10 @@ def ingest_tweet_lines(lines: DataFrame, path: str) -> StreamJob:
     table = AppendTable(lines.sparkSession, path, INGESTED_TWEET)
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
-        firsts = snapshot(first_per_group(batch, ["tweet_id"], ["line_id"]), low=F.min("tweet_id"), high=F.max("tweet_id"))
+        id_range = {"low": F.min("tweet_id"), "high": F.max("tweet_id")}
+        firsts = snapshot(first_per_group(batch, ["tweet_id"], ["line_id"]), **id_range)
         seen = table.read().where(F.col("tweet_id").between(firsts.metrics["low"], firsts.metrics["high"]))
         table.append(firsts.rows.join(seen, "tweet_id", "anti"), batch_id)
-        firsts.discard()
 
     return StreamJob(valid_deliveries(parse_tweet_lines(lines)).select(INGESTED_TWEET.names), table, append_unseen)
 
@@ -64,7 +66,8 @@ def latest_profiles(deliveries: DataFrame, path: str) -> StreamJob:
     """Keep each account's newest profile in true time order, so a late, older tweet overwrites nothing."""
     sightings = sanitize_text(profile_observations(valid_deliveries(deliveries)), PROFILE)
     seen_at = F.timestamp_seconds(posted_second(F.col("created_at"))).alias("seen_at")
-    newest = sightings.groupBy("user_id").agg(F.max(F.struct(seen_at, "tweet_id", "is_author", *PROFILE)).alias("newest"))
+    sighting = F.struct(seen_at, "tweet_id", "is_author", *PROFILE)
+    newest = sightings.groupBy("user_id").agg(F.max(sighting).alias("newest"))
     table = KeyedTable(deliveries.sparkSession, path, PROFILES)
     return StreamJob(newest.select("user_id", "newest.*"), table, table.upsert, "update")
 
@@ -80,7 +83,8 @@ def hashtag_windows(deliveries: DataFrame, path: str, stop: DataFrame, max_laten
     allowed = (F.timestamp_seconds(second - max_lateness), F.timestamp_seconds(second + max_lateness))
     punctual = with_readable_time(valid_deliveries(deliveries)).where(F.col("received_at").between(*allowed))
     starts = (F.timestamp_seconds(period_start(second, _WINDOW_SLIDE) - back) for back in range(0, HOUR, _WINDOW_SLIDE))
-    uses = counted_hashtags(punctual, stop).select("tweet_id", "hashtag", *named(window_start=F.explode(F.array(*starts))))
+    window_start = F.explode(F.array(*starts)).alias("window_start")
+    uses = counted_hashtags(punctual, stop).select("tweet_id", "hashtag", window_start)
     distinct = uses.withWatermark("window_start", f"{2 * max_lateness + 2 * HOUR} seconds").distinct()
     table = KeyedTable(deliveries.sparkSession, path, HASHTAG_WINDOWS)
     counts = distinct.groupBy(HASHTAG_WINDOWS.key).agg(F.count("*").alias("tweet_count"))

@@ -60,7 +60,8 @@ def executed_plan(result: DataFrame) -> str:
 
 def _without_zones(result: DataFrame | pa.Table) -> pa.Table:
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    fields = [field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field for field in table.schema]
+    clock_time = pa.timestamp("us")
+    fields = [field.with_type(clock_time) if pa.types.is_timestamp(field.type) else field for field in table.schema]
     return table.cast(pa.schema(fields))
 
 

@@ -23,7 +23,8 @@ SCHEMAS = {
 CELEBRITY, FAN = 2**53 + 1, 7
 ACCOUNTS = [CELEBRITY, 2**53, 2**53 + 2, 2**63 - 1, 2**63 - 2, -(2**63), -5, 0, *range(1, 70)]
 TAGS = ["ab", "AB", "ab2", "ab_c", "café", "cafe", "CAFÉ", "a.b", "#ab", "日本", "news", " x", *"pqrstuvw"]
-WORDS = ["aa", "aaaa", "a b", "a+b", "100%", "\\E", "C:\\new", '"q"', "(", "😀", "é", "\t", "\r\n", "\x01", "#ab𠀀", "x#AB_c"]
+WORDS = ["aa", "aaaa", "a b", "a+b", "100%", "\\E", "C:\\new", '"q"', "(", "😀", "é", "\t", "\r\n", "\x01"]
+WORDS += ["#ab𠀀", "x#AB_c", *(f"#{tag}" for tag in TAGS[:10])]
 PHRASES = ["aa", "a+b", "a%2Bb", "a%20b", "100%", "%zz+a", "%+5", "\\E", "\\", "(", "%F0%9F%98%80", "%09", "%01", " "]
 UNREADABLE_TIMES = [
     " ",
@@ -81,7 +82,7 @@ class _Dice(random.Random):
         return FIRST_MOMENT + timedelta(days=days, seconds=1800 * half_hours + self.choice([-1, 0, 0, 1]))
 
     def text(self) -> str:
-        return " ".join(self.choices(WORDS + [f"#{tag}" for tag in TAGS[:10]], k=self.randint(1, 7)))
+        return " ".join(self.choices(WORDS, k=self.randint(1, 7)))
 
     def name(self) -> str | None:
         return self.mostly("ann", None, "", "a\tb", "Ann ", share=0.3)

@@ -72,7 +72,7 @@ def test_the_census_counts_the_last_value_of_a_repeated_name(spark):
 
 
 def test_the_smallest_valid_copy_survives_in_any_order(spark):
-    copies = [tweet(1, text=""), tweet(1, text="b"), tweet(1, text="a", hashtags=[""]), tweet(1, text="a", hashtags=[None])]
+    copies = [tweet(1, text=text, hashtags=[tag]) for text, tag in (("", None), ("b", None), ("a", ""), ("a", None))]
     for arrival in (copies, copies[::-1] * 2):
         assert_rows(clean_tweets(frame(spark, DELIVERY, arrival)).select("text", "hashtags"), [("a", [None])])
 

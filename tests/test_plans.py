@@ -15,7 +15,8 @@ from tests.support.compare import assert_matches_sql, plan
 
 @pytest.fixture
 def small(spark, folder_of):
-    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": 2000, "spark.sql.debug.maxToStringFields": 200}):
+    plans_in_full = {"spark.sql.maxMetadataStringLength": 2000, "spark.sql.debug.maxToStringFields": 200}
+    with temporary_settings(spark, plans_in_full):
         yield folder_of("sf0.001")
 
 

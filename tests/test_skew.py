@@ -48,7 +48,8 @@ def test_hot_groups_are_numbered_and_chained_like_any_other(skewed):
 def test_hot_groups_are_concatenated_whole_and_in_order(skewed):
     texts = skewed.select("key", "id", F.col("id").cast("string").alias("text"))
     joined = skew.concat_in_order(texts, ["key"], "id", "text", " ", skew.hot_groups(texts, ["key"]))
-    assert rows(joined.where("key < 1")) == [(-1, " ".join(map(str, range(0, 3000, 3))), 2997), (0, "500 1000 2000 2500", 2500)]
+    every_third = " ".join(map(str, range(0, 3000, 3)))
+    assert rows(joined.where("key < 1")) == [(-1, every_third, 2997), (0, "500 1000 2000 2500", 2500)]
 
 
 def test_adaptive_execution_can_split_a_lookup(spark):

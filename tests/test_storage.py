@@ -28,7 +28,8 @@ def stop(*_):
 def test_tab_separated_files_keep_everything_but_separators_and_nulls(spark, tmp_path):
     path, odd = str(tmp_path / "users"), ' "C:\\new" \\N 日本😀\x01\x85 '
     text_files.write_tsv(frame(spark, USERS.schema, [(-(2**63), odd, "a\tb\r\nc"), (2**63 - 1, None, "")]), path)
-    assert_rows(text_files.read_tsv(spark, path, USERS).drop("line_id"), [(-(2**63), odd, "a b  c"), (2**63 - 1, "", "")])
+    read_back = text_files.read_tsv(spark, path, USERS).drop("line_id")
+    assert_rows(read_back, [(-(2**63), odd, "a b  c"), (2**63 - 1, "", "")])
 
 
 def test_loading_files_keeps_the_first_line_of_each_key(spark, tmp_path):
@@ -58,7 +59,8 @@ def test_a_stopped_write_leaves_the_earlier_folder_and_a_later_one_deletes_nothi
 
 
 def test_a_refresh_that_stops_between_tables_reports_the_same_when_finished(spark, monkeypatch):
-    catalog.publish_tables(serving_tables(spark, users=[(1, "a", ""), (2, "b", "")], user_hashtags=[(1, "é", 1)]), "stops")
+    old = serving_tables(spark, users=[(1, "a", ""), (2, "b", "")], user_hashtags=[(1, "é", 1)])
+    catalog.publish_tables(old, "stops")
     new = serving_tables(spark, users=[(2, "c", "")], contacts=[(1, 2, 1, 0)], user_hashtags=[(1, "e", 1)])
     promote = catalog.promote_table
     with monkeypatch.context() as patch, pytest.raises(Stopped):
@@ -68,8 +70,8 @@ def test_a_refresh_that_stops_between_tables_reports_the_same_when_finished(spar
     assert rows(spark.table("stops.user_hashtags")) == [(1, "é", 1)]
 
     report = load.refresh_serving_tables(new, "stops", "week 1")
-    expected = [("users", 2, 1, 0, 1), ("contacts", 0, 1, 1, 0), ("contact_tweets", 0, 0, 0, 0), ("user_hashtags", 1, 1, 1, 1)]
-    assert_rows(report, expected)
+    changes = [(2, 1, 0, 1), (0, 1, 1, 0), (0, 0, 0, 0), (1, 1, 1, 1)]
+    assert_rows(report, [(layout.name, *figures) for layout, figures in zip(SERVING_LAYOUTS, changes)])
     assert list(map(rows, catalog.read_tables(spark, "stops"))) == list(map(rows, new))
 
 
@@ -134,7 +136,7 @@ def test_a_merge_that_stops_before_its_commit_is_applied_once_on_restart(spark,
 
     create_marker = files.create_marker
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(files, "create_marker", lambda _, path: stop() if "-batch-" in path else create_marker(spark, path))
+        patch.setattr(files, "create_marker", lambda *args: stop() if "-batch-" in args[1] else create_marker(*args))
         run()
     assert run() == run() == [(1, 2, "reply", "new", "old\x01new", "updated")]
 
@@ -150,7 +152,8 @@ def test_stop_listed_tags_leave_the_table_but_stay_in_the_report(spark, tmp_path
 
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     stored = scratch.snapshot(spark.range(3))
-    assert stored.count == 3 and all(scratch.scratch_root(spark).removeprefix("file:") in f for f in stored.rows.inputFiles())
+    root = scratch.scratch_root(spark).removeprefix("file:")
+    assert stored.count == 3 and all(root in file for file in stored.rows.inputFiles())
     stored.discard()
     assert not files.exists(spark, stored.folder.path)
 

@@ -86,7 +86,8 @@ def test_follow_ups_are_matched_across_batches_and_appended_once(feed):
     deliver = partial(feed, requests.request_follow_ups, [REQUEST, DELIVERY])
     deliver([request(1, 1), request(2, 1, contact_type="x")], [tweet(n, at=n, rt_user_id=9) for n in (-1, 0)])
     deliver([request(3, 5, at=DAY - 2)], [tweet(5, user_id=6, at=DAY - 2, rt_user_id=9)])
-    last = [tweet(0, delay=DAY - 1, rt_user_id=9), tweet(6, at=DAY - 1, reply_to_user_id=8), tweet(7, at=DAY, rt_user_id=8)]
+    repeat, too_late = tweet(0, delay=DAY - 1, rt_user_id=9), tweet(7, at=DAY, rt_user_id=8)
+    last = [repeat, tweet(6, at=DAY - 1, reply_to_user_id=8), too_late]
     assert_rows(deliver([], last), [(1, 0, "retweet", 9), (1, 6, "reply", 8)])
 
 

@@ -1,4 +1,4 @@
-"""Checks on the serving tables: broken references, colliding keys, stale texts and changes."""
+"""Checks on the serving tables: missing rows, colliding keys, stale texts and changes."""
 
 from functools import reduce
 

@@ -10,8 +10,9 @@ from kithrank.functions.text import hashtag_hits
 from kithrank.functions.times import DAY, HOUR, utc_day
 from kithrank.operators.cleaning import MALFORMED, WRONG_LANGUAGE, judge_lines, valid_deliveries, with_readable_time
 from kithrank.operators.quantiles import histogram, percentile
-from kithrank.operators.skew import lookup_join
+from kithrank.operators.skew import hot_groups, salted_join
 from kithrank.schemas import TWEET
+from kithrank.sources.scratch import materialize
 
 
 def ingest_report_by_file(lines: DataFrame) -> DataFrame:
@@ -61,11 +62,12 @@ def tweet_field_census(lines: DataFrame) -> DataFrame:
 def conflicting_tweet_copies(deliveries: DataFrame) -> DataFrame:
     """The tweets whose valid copies disagree, and the columns in which they do."""
     repeated = deliveries.groupBy("tweet_id").count().where(F.col("count") > 1).select("tweet_id")
-    copies = lookup_join(valid_deliveries(deliveries), repeated, ["tweet_id"], "left_semi")
+    versions = valid_deliveries(deliveries).groupBy(TWEET.names).count()
+    suspects = salted_join(materialize(repeated), versions, ["tweet_id"], hot_groups(deliveries, ["tweet_id"]))
     # Inside a struct, null is a value like any other.
     differs = {name: F.min(F.struct(name)) != F.max(F.struct(name)) for name in sorted(TWEET.names[1:])}
     measures = named(copies=F.sum("count"), versions=F.count("*"), differing=F.array_join(all_that_apply(differs), ","))
-    return copies.groupBy(TWEET.names).count().groupBy("tweet_id").agg(*measures).where(F.col("versions") > 1)
+    return suspects.groupBy("tweet_id").agg(*measures).where(F.col("versions") > 1)
 
 
 def float_id_collisions(tweets: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from kithrank.functions.times import DAY, HOUR, period_start
 from kithrank.operators.cleaning import with_readable_time
 from kithrank.operators.contacts import as_pairs
 from kithrank.operators.requests import QUESTION, distinct_questions, parse_requests, well_formed_requests
-from kithrank.operators.skew import lookup_join
 from kithrank.schemas import PAIR, REPLY, RETWEET
 from kithrank.sources.scratch import materialize
 

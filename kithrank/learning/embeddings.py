@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithrank.analytics.similarity import interest_vectors
-from kithrank.functions.rows import computed_once, named
+from kithrank.functions.rows import computed_once
 from kithrank.graph.links import accounts, both_ways, links, ties
 from kithrank.sources.scratch import materialize
 

@@ -13,6 +13,7 @@ def unique_token() -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
     file_system, target = _resolve(spark, path)
     return file_system.exists(target)
 

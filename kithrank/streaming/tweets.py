@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithrank.functions.rows import named
 from kithrank.functions.times import HOUR, period_start, posted_second
 from kithrank.operators.cleaning import sanitize_text, valid_deliveries, with_readable_time
 from kithrank.operators.contacts import contact_edges, interaction_counts

@@ -70,8 +70,8 @@ def interest_neighbors(user_hashtags: DataFrame, limit: int = 5, quality: float
         unsettled = progress.rows.where((F.col("found") < quality * F.col("possible")) & (F.col("gained_at") == depth))
         if proven >= quality or unsettled.isEmpty():
             return nearest.select("user_id", "rank", "neighbor_id", "similarity")
-        deeper = _compare(vectors.join(unsettled, "user_id", "semi"), postings, depth, depth * _DEEPENING)
-        unseen = deeper.join(nearest, ["user_id", "neighbor_id"], "anti")
+        deeper = _compare(vectors.join(unsettled, "user_id", "left_semi"), postings, depth, depth * _DEEPENING)
+        unseen = deeper.join(nearest, ["user_id", "neighbor_id"], "left_anti")
         nearest, depth = _nearest(unseen.unionByName(nearest.drop("rank")), limit), depth * _DEEPENING
 
 

@@ -86,7 +86,7 @@ def _grant(wishes: DataFrame, level: int, total_volume: float) -> DataFrame:
         return F.struct((F.col(volume) * by_weight).alias("volume"), _lot(node, level).alias("lot"))
 
     upward = wishes.where(standing("node", "volume") < standing("neighbor", "neighbor_volume"))
-    applicants = upward.join(upward.select(F.col("node").alias("neighbor")), "neighbor", "anti")
+    applicants = upward.join(upward.select(F.col("node").alias("neighbor")), "neighbor", "left_anti")
     demand = upward.groupBy("neighbor").agg(F.sum("volume").alias("demand"))
     ahead = _lot("node", level) * (F.col("demand") - F.col("volume"))
     admitted = _gain(F.col("neighbor_volume") + ahead, total_volume) > 0

@@ -50,8 +50,8 @@ def contact_core_numbers(contacts: DataFrame, large_from: int = 500_000) -> Data
 
 def _pass_around(fallen: DataFrame, graph: DataFrame, bounds: DataFrame) -> DataFrame:
     """New bounds for just the neighbors of the accounts whose bounds fell."""
-    affected = materialize(graph.join(fallen, "node", "semi").select("neighbor").distinct())
-    return _h_indices(graph.join(affected, "neighbor", "semi"), bounds, HotKeys())
+    affected = materialize(graph.join(fallen, "node", "left_semi").select("neighbor").distinct())
+    return _h_indices(graph.join(affected, "neighbor", "left_semi"), bounds, HotKeys())
 
 
 def _h_indices(graph: DataFrame, bounds: DataFrame, hot: HotKeys) -> DataFrame:

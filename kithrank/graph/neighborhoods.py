@@ -69,14 +69,14 @@ def second_degree_suggestions(contacts: DataFrame, limit: int = 10) -> DataFrame
         first_steps.groupBy("user_id").agg(*named(hub=largest.middle, hub_weight=largest.weight, wanted=wanted))
     )
 
-    beside_hub = first_steps.join(hubs.select(*named(user_id="user_id", middle="hub")), ["user_id", "middle"], "anti")
+    beside_hub = first_steps.join(hubs.withColumnRenamed("hub", "middle"), ["user_id", "middle"], "left_anti")
     paths = salted_join(beside_hub, onward, ["middle"]).select(
         *_SUGGESTION, F.least("weight", "onward_weight").alias("strength")
     )
     found = paths.unionByName(_shortlists(hubs, onward), allowMissingColumns=True)
     totals = found.groupBy(_SUGGESTION).agg(*named(via_count=F.count("strength"), strength=or_zero(F.sum("strength"))))
     strangers = totals.where(F.col("user_id") != F.col("candidate_id")).join(
-        graph.select(PAIR).toDF(*_SUGGESTION), _SUGGESTION, "anti"
+        graph.select(PAIR).toDF(*_SUGGESTION), _SUGGESTION, "left_anti"
     )
     order = [F.desc("via_count"), F.desc("strength"), F.desc("candidate_id")]
     best = top_per_group(_add_hub_paths(strangers, hubs, onward), ["user_id"], order, limit)

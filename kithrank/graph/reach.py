@@ -42,14 +42,14 @@ def distances(steps: DataFrame, sources: DataFrame, shortcut_rows: int) -> DataF
         if job == next_doubling:
             reached = materialize(reached)
             levels = [reached]
-            jumps = materialize(jumps.join(reached.toDF("neighbor", "hops"), "neighbor", "anti"))
+            jumps = materialize(jumps.join(reached.toDF("neighbor", "hops"), "neighbor", "left_anti"))
             if _paths_of_two_jumps(jumps, stride) <= shortcut_rows:
                 jumps, stride, next_doubling = _doubled(jumps, stride), 2 * stride, job + 1
             else:
                 next_doubling = job + _LEVELS_BEFORE_SHORTCUTS
-        leaving = jumps.join(levels[-1].where(F.col("hops") == depth), "node", "semi")
+        leaving = jumps.join(levels[-1].where(F.col("hops") == depth), "node", "left_semi")
         arriving = leaving.groupBy("neighbor").agg(depth + F.min("length")).toDF("node", "hops")
-        found = snapshot(arriving.join(reached, "node", "anti"), farthest=F.max("hops"))
+        found = snapshot(arriving.join(reached, "node", "left_anti"), farthest=F.max("hops"))
         levels.append(found.rows)
         depth += stride
         if found.metrics["farthest"] != depth:

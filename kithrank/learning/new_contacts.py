@@ -85,5 +85,5 @@ def _describe(signs: DataFrame, graph: DataFrame, known: DataFrame) -> DataFrame
     pairs = signs.where(F.col("user_id") != F.col("candidate_id")).groupBy(_SUGGESTION).agg(*sums)
     sent = graph.groupBy("contacted_user_id").count().toDF("candidate_id", "links_sent")
     received = graph.groupBy("user_id").count().toDF("user_id", "links_received")
-    strangers = pairs.join(known, _SUGGESTION, "anti")
+    strangers = pairs.join(known, _SUGGESTION, "left_anti")
     return lookup_join(lookup_join(strangers, sent, ["candidate_id"]), received, ["user_id"])

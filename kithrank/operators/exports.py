@@ -36,9 +36,14 @@ def enforce_keys(rows: DataFrame, layout: Layout) -> DataFrame:
     return first_per_group(rows, layout.key, order).select(layout.columns)
 
 
+def belongs_to(layout: Layout) -> Column:
+    """Whether a line of an export stands in a part file of that table's folder."""
+    return (F.col("folder") == layout.name) & F.col("file_name").startswith(PART_FILE_PREFIX)
+
+
 def exported_table(export: DataFrame, layout: Layout) -> DataFrame:
     """One table of an export, given as rows of ``line_id``, ``folder``, ``file_name`` and ``line``."""
-    return enforce_keys(bind_lines(export.where(_belongs_to(layout)), layout), layout)
+    return enforce_keys(bind_lines(export.where(belongs_to(layout)), layout), layout)
 
 
 def exported_tables(export: DataFrame) -> ServingTables:
@@ -55,7 +60,7 @@ def parse_export_lines(export: DataFrame) -> DataFrame:
             readings[name].append(F.when(in_folder[layout.name], value))
     fields = record(**{name: F.coalesce(*options) for name, options in readings.items()})
     # Null for lines that belong to no table.
-    loadable = F.coalesce(*(F.when(_belongs_to(layout), _has_key(layout)) for layout in SERVING_LAYOUTS))
+    loadable = F.coalesce(*(F.when(belongs_to(layout), _has_key(layout)) for layout in SERVING_LAYOUTS))
     bound = _split(export).select("*", rows_of(fields)).withColumn("loadable", loadable)
 
     winners = bound.where("loadable").groupBy("folder", *_ALL_KEYS).agg(F.min("line_id").alias("line_id"))
@@ -99,7 +104,3 @@ def _fields(layout: Layout) -> dict[str, Column]:
 def _has_key(layout: Layout) -> Column:
     complete = reduce(and_, (F.col(name).isNotNull() for name in layout.key))
     return complete & F.col("tweet_type").isin(*TWEET_TYPES) if "tweet_type" in layout.key else complete
-
-
-def _belongs_to(layout: Layout) -> Column:
-    return (F.col("folder") == layout.name) & F.col("file_name").startswith(PART_FILE_PREFIX)

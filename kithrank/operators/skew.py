@@ -7,6 +7,7 @@ spreads them over many tasks. Both plans are exact, so which keys count as hot n
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.sizes)
 
-    @property
+    @cached_property
     def flag(self) -> Column:
         """Whether a row has a hot key. Never null."""
         key = _key(self.columns)
@@ -113,7 +114,7 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], hot: Hot
 
 
 def lookup_join(rows: DataFrame, aggregate: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join skewed ``rows`` to an aggregate that has one row per key.
+    """Join skewed ``rows`` to an aggregate that has one row, or a few, per key.
 
     Adaptive execution splits a crowded partition only if both sides come straight from the join's own
     shuffle. An aggregate on the same key would bring its own instead, unless it is rebalanced first.

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kithrank.operators.cleaning import clean_tweets
 from kithrank.operators.contacts import busy_pairs, contact_edges
+from kithrank.operators.exports import belongs_to
 from kithrank.operators.hashtags import stop_list_entries
 from kithrank.operators.skew import HotKeys
+from kithrank.schemas import Layout
 from kithrank.sources.catalog import create_database
 from kithrank.sources.dataset import Dataset
 from kithrank.sources.files import unique_token
@@ -41,6 +43,10 @@ class Inputs(Dataset):
         """Restore the stop list to a text file, and return its folder."""
         return self._as_files(self.stop_lines, "stop-list")
 
+    def export_files(self, layout: Layout) -> str:
+        """Restore one table's lines of the export to part files, and return their folder."""
+        return self._as_files(self.export_lines.where(belongs_to(layout)), layout.name)
+
     def _as_files(self, lines: DataFrame, label: str) -> str:
         path = scratch_path(self.spark, label)
         lines.select("line").write.text(path)

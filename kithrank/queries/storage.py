@@ -22,9 +22,8 @@ def write_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored contact texts as they come back from tab-separated files."""
-    path = scratch_path(spark, CONTACT_TWEETS.name)
-    text_files.write_tsv(Inputs(spark, data_dir).contact_tweets, path)
+    """The typed rows of the export's part files of contact texts, before keys are enforced."""
+    path = Inputs(spark, data_dir).export_files(CONTACT_TWEETS)
     return text_files.read_tsv(spark, path, CONTACT_TWEETS).drop("line_id")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql.types import DoubleType, IntegerType
 
 from kithrank.functions.rows import named
 from kithrank.functions.times import DAY, period_start
+from kithrank.operators.candidates import narrow_to_users
 from kithrank.operators.cleaning import valid_deliveries
 from kithrank.operators.contacts import contact_edges
 from kithrank.operators.requests import request_status, well_formed_requests
@@ -43,12 +44,13 @@ def recommendations(requests: DataFrame, path: str, tables: ServingTables) -> St
     answers = AppendTable(requests.sparkSession, f"{path}/answers", ANSWER)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        lists.append(recommend(batch, tables), batch_id)
+        relevant = narrow_to_users(tables, well_formed_requests(batch))
+        lists.append(recommend(batch, relevant), batch_id)
         best = {"top_user_id": "contacted_user_id", "top_screen_name": "screen_name", "top_score": "score"}
         summaries = lists.read_batch(batch_id).groupBy("request_id").agg(
             F.count("*").alias("results"), *(F.min_by(source, "rank").alias(name) for name, source in best.items())
         )
-        statuses = request_status(batch, tables.contacts)
+        statuses = request_status(batch, relevant.contacts)
         answers.append(statuses.join(summaries, "request_id", "left").fillna(0, "results"), batch_id)
 
     return StreamJob(requests, answers, answer)

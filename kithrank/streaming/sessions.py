@@ -36,7 +36,7 @@ def reply_sessions(deliveries: DataFrame, path: str, max_gap: int = 1800) -> Str
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         fresh = materialize(_stretches(batch, max_gap))
-        table.upsert(_changes(table.read().join(fresh, _PARTIES, "semi"), fresh, max_gap), batch_id)
+        table.upsert(_changes(table.read().join(fresh, _PARTIES, "left_semi"), fresh, max_gap), batch_id)
 
     return StreamJob(replies, table, merge)
 

@@ -49,7 +49,7 @@ def ingest_tweet_lines(lines: DataFrame, path: str) -> StreamJob:
         id_range = {"low": F.min("tweet_id"), "high": F.max("tweet_id")}
         firsts = snapshot(first_per_group(batch, ["tweet_id"], ["line_id"]), **id_range)
         seen = table.read().where(F.col("tweet_id").between(firsts.metrics["low"], firsts.metrics["high"]))
-        table.append(firsts.rows.join(seen, "tweet_id", "anti"), batch_id)
+        table.append(firsts.rows.join(seen, "tweet_id", "left_anti"), batch_id)
 
     return StreamJob(valid_deliveries(parse_tweet_lines(lines)).select(INGESTED_TWEET.names), table, append_unseen)
 

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from kithrank.analytics import search
+from kithrank.operators.candidates import narrow_to_users
+from kithrank.operators.requests import well_formed_requests
 from kithrank.plans.recommendations import recommend
 from kithrank.queries import ingest, reports, requests, sql, tables
 from kithrank.queries.inputs import Inputs, scratch_database
@@ -66,6 +68,13 @@ def test_published_texts_and_profiles_are_joined_in_place(spark, small, nothing_
     ]
 
 
+def test_a_small_batch_of_requests_is_pushed_into_the_scans(spark, small):
+    data = Inputs(spark, small)
+    narrowed = recommend(data.requests, narrow_to_users(data.serving_tables, well_formed_requests(data.requests)))
+    assert len(re.findall(r"PushedFilters: [^\n]*In\(user_id", plan(narrowed))) == 3
+    assert_matches_sql(narrowed, sql.statement("recommend_contacts"), small)
+
+
 def test_too_many_phrases_for_an_automaton_are_searched_by_a_join(spark, folder_of, monkeypatch):
     monkeypatch.setattr(search, "MAX_AUTOMATON_CHARACTERS", 5)
     reach = reports.phrase_reach(spark, folder_of("awkward"))

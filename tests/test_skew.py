@@ -4,9 +4,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from kithrank.analytics.trends import hashtag_cooccurrence
+from kithrank.graph.neighborhoods import second_degree_suggestions
 from kithrank.operators import skew
+from kithrank.operators.hashtags import shared_hashtag_overlap
+from kithrank.schemas import CONTACTS, TWEET
 from kithrank.session import temporary_settings
-from tests.support.compare import executed_plan, rows
+from tests.support.builders import frame, tweet
+from tests.support.compare import assert_rows, executed_plan, rows
 
 
 @pytest.fixture(autouse=True)
@@ -52,6 +57,30 @@ def test_hot_groups_are_concatenated_whole_and_in_order(skewed):
     assert rows(joined.where("key < 1")) == [(-1, every_third, 2997), (0, "500 1000 2000 2500", 2500)]
 
 
+def test_a_tweet_stuffed_with_tags_counts_in_full_without_forming_its_pairs(spark):
+    tags = [f"t{number:05}" for number in range(20_000)]
+    singles = [tweet(number, hashtags=[tag]) for number, tag in enumerate(tags)]
+    tweets = frame(spark, TWEET, [*singles, tweet(-1, hashtags=tags), tweet(-2, hashtags=[tags[0], tags[-1]])])
+    pairs = hashtag_cooccurrence(tweets, frame(spark, "hashtag string", []))
+    assert_rows(pairs, [(tags[0], tags[-1], 2, 3, 3, 2 * 20_002 / 9)])
+
+
+def test_an_account_with_many_tags_and_many_contacts_costs_no_more_than_they_do(spark):
+    fans = spark.range(1, 50_001)
+    contacts = fans.select(F.lit(0).cast("long").alias("user_id"), F.col("id").alias("contacted_user_id"))
+    tags = fans.selectExpr("explode(array(0, id)) AS user_id", "string(id) AS hashtag", "1 AS tag_count")
+    overlap = shared_hashtag_overlap(contacts, tags).groupBy("shared_tags", "shared_uses", "jaccard").count()
+    assert_rows(overlap, [(1, 2, 1 / 50_000, 50_000)])
+
+
+def test_a_celebrity_who_knows_all_their_fans_does_not_pair_them_up(spark):
+    both_ways = "inline(array(struct(0L AS a, id AS b), struct(id AS a, 0L AS b)))"
+    contacts = spark.range(1, 30_001).selectExpr(both_ways, "0", "1").toDF(*CONTACTS.columns)
+    with temporary_settings(spark, {skew.HOT_KEY_SETTING: 20_000}):
+        suggested = rows(second_degree_suggestions(contacts, limit=1).groupBy("candidate_id").count())
+    assert suggested == [(29_999, 1), (30_000, 29_999)]
+
+
 def test_adaptive_execution_can_split_a_lookup(spark):
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": -1,

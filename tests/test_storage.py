@@ -158,6 +158,13 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert not files.exists(spark, stored.folder.path)
 
 
+def test_a_scope_removes_only_its_own_scratch_tables(spark):
+    outer = scratch.snapshot(spark.range(1))
+    with scratch.scratch_scope():
+        inner = scratch.snapshot(outer.rows)
+    assert [files.exists(spark, stored.folder.path) for stored in (outer, inner)] == [True, False]
+
+
 def test_a_cluster_never_falls_back_to_its_own_machine():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(sparkContext=context, conf={})

@@ -59,6 +59,12 @@ def test_counts_survive_a_crash_and_ignore_late_repeats(feed, crash_after_next_c
     assert_rows(deliver([repeat, straggler]), [(2, 1, 2, 1)])
 
 
+def test_state_goes_to_disk_without_changing_the_session(spark, feed, tmp_path):
+    feed(tweets.contact_counts, [DELIVERY], [tweet(1, rt_user_id=2)])
+    assert "RocksDBStateStoreProvider" in (tmp_path / "table" / "_checkpoint" / "offsets" / "0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_a_late_older_tweet_overwrites_no_profile(feed):
     deliver = partial(feed, tweets.latest_profiles, [DELIVERY])
     deliver([tweet(1, at=DAY, screen_name="new\tname")])

@@ -9,6 +9,7 @@ from kithrank.functions.times import DAY, HOUR, period_start
 from kithrank.operators.cleaning import with_readable_time
 from kithrank.operators.contacts import as_pairs
 from kithrank.operators.requests import QUESTION, distinct_questions, parse_requests, well_formed_requests
+from kithrank.operators.skew import top_overall
 from kithrank.schemas import PAIR, REPLY, RETWEET
 from kithrank.sources.scratch import materialize
 
@@ -36,16 +37,10 @@ def request_traffic_by_hour(requests: DataFrame, contacts: DataFrame) -> DataFra
 def frequent_request_keys(requests: DataFrame, limit: int = 50_000) -> DataFrame:
     """The most asked sets of parameters, and the share of all well-formed calls that they cover."""
     well_formed = well_formed_requests(requests)
-    order = [F.desc("calls"), *QUESTION]
-    in_order = Window.orderBy(*order)
     all_calls = well_formed.agg(F.count("*")).scalar()
-    top = distinct_questions(well_formed).orderBy(*order).limit(limit)
-    return top.select(
-        F.row_number().over(in_order).alias("rank"),
-        *QUESTION,
-        "calls",
-        (F.sum("calls").over(in_order) / all_calls).alias("covered_share"),
-    )
+    top = top_overall(distinct_questions(well_formed), [F.desc("calls"), *QUESTION], limit)
+    covered = F.sum("calls").over(Window.orderBy("rank"))
+    return top.select("rank", *QUESTION, "calls", (covered / all_calls).alias("covered_share"))
 
 
 def contacts_as_of_request(requests: DataFrame, edges: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from kithrank.functions.times import utc_day
 from kithrank.graph.links import links
 from kithrank.operators.cleaning import with_readable_time
 from kithrank.operators.hashtags import common_tags, counted_hashtags, extract_hashtags, folded_tags
-from kithrank.operators.skew import lookup_join, salted_join, top_per_group
+from kithrank.operators.skew import lookup_join, salted_join, top_overall, top_per_group
 from kithrank.schemas import PAIR
 from kithrank.sources.scratch import materialize, snapshot
 
@@ -34,9 +34,7 @@ def propose_stop_list(tweets: DataFrame, stop: DataFrame, size: int = 100) -> Da
     reach = snapshot(
         uses.groupBy("hashtag").agg(F.count_distinct("user_id").alias("authors")), all_authors=F.max("authors")
     )
-    order = [F.desc("authors"), tag]
-    top = reach.rows.where(tag.isNotNull()).orderBy(order).limit(size)
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(order)))
+    ranked = top_overall(reach.rows.where(tag.isNotNull()), [F.desc("authors"), tag], size)
     return ranked.join(stop.distinct().withColumn("listed", F.lit(True)), "hashtag", "left").select(
         "hashtag",
         "rank",

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,21 +18,21 @@ from kithrank.sources.jdbc import Database
 Arguments = argparse.Namespace
 
 _OPTIONS = {
-    "--tweets": {"required": True, "help": "JSON-lines file, folder or glob of raw tweets"},
-    "--stop-list": {"required": True, "help": "text file of hashtags not to count, one per line"},
-    "--export": {"required": True, "help": "folder of the four tab-separated tables"},
-    "--database": {"required": True, "help": "catalog database of the published tables"},
-    "--requests": {"required": True, "help": "Parquet table of requests"},
-    "--store": {"required": True, "help": "folder of the tables that batches are merged into"},
-    "--batch-id": {"required": True, "help": "name of this batch; give the same one when starting again"},
-    "--url": {"required": True, "help": "JDBC address of the database"},
+    "--tweets": {"help": "JSON-lines file, folder or glob of raw tweets"},
+    "--stop-list": {"help": "text file of hashtags not to count, one per line"},
+    "--export": {"help": "folder of the four tab-separated tables"},
+    "--database": {"help": "catalog database of the published tables"},
+    "--requests": {"help": "Parquet table of requests"},
+    "--store": {"help": "folder of the tables that batches are merged into"},
+    "--batch-id": {"help": "name of this batch; give the same one when starting again"},
+    "--url": {"help": "JDBC address of the database"},
     "--connections": {"type": int, "default": 8, "help": "how many connections the database can bear"},
-    "--data": {"required": True, "help": "folder of the Parquet input tables"},
+    "--data": {"help": "folder of the Parquet input tables"},
     "--id-mode": {"choices": ("exact", "float"), "default": "exact", "help": "how IDs are read"},
     "--time-order": {"choices": ("raw", "parsed"), "default": "raw", "help": "how created_at is compared"},
     "--responses": {"action": "store_true", "help": "return plain-text responses instead of ranked rows"},
     "--output": {"help": "new folder for the result as Parquet; without it, the first rows are shown"},
-    "name": {"choices": all_queries(), "metavar": "NAME", "help": "a name from the list command"},
+    "--name": {"choices": all_queries(), "metavar": "NAME", "help": "a name from the list command"},
 }
 
 
@@ -69,9 +70,15 @@ def _load_jdbc(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 
 def _recommend(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    """Answer a table of requests from the published tables."""
+    """Answer a table of requests from published tables, serving files or merged tables."""
+    if arguments.database:
+        tables = catalog.read_tables(spark, arguments.database)
+    elif arguments.export:
+        tables = text_files.read_export(spark, arguments.export)
+    else:
+        tables = merge.read_tables(spark, arguments.store)
     answer = recommendations.answer_requests if arguments.responses else recommendations.recommend
-    return answer(_requests(spark, arguments), catalog.read_tables(spark, arguments.database))
+    return answer(_requests(spark, arguments), tables)
 
 
 def _run(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -87,7 +94,9 @@ def _refresh(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 
 def _merge(spark: SparkSession, arguments: Arguments) -> None:
-    """Merge a batch of raw tweets into stored tables, exactly once."""
+    """Merge a batch of raw tweets into stored tables, exactly once. A new store starts from the export, if given."""
+    if arguments.export:
+        merge.initialize_tables(text_files.read_export(spark, arguments.export), arguments.store)
     stop = text_files.read_stop_hashtags(spark, arguments.stop_list)
     merge.merge_tables(_built(spark, arguments), stop, arguments.store, arguments.batch_id)
 
@@ -97,26 +106,41 @@ def _query(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return all_queries()[arguments.name](spark, arguments.data)
 
 
-_COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], DataFrame | None], str]] = {
-    "build": (_build, "--tweets --stop-list --export --id-mode --time-order"),
-    "load": (_load, "--export --database --output"),
-    "load-jdbc": (_load_jdbc, "--export --url --connections --output"),
-    "recommend": (_recommend, "--requests --database --responses --output"),
-    "run": (_run, "--tweets --stop-list --export --database --requests --output"),
-    "refresh": (_refresh, "--tweets --stop-list --database --batch-id --id-mode --time-order --output"),
-    "merge": (_merge, "--tweets --stop-list --store --batch-id --id-mode --time-order"),
-    "query": (_query, "name --data --output"),
+class _Command(NamedTuple):
+    run: Callable[[SparkSession, Arguments], DataFrame | None]
+    required: Sequence[str]
+    optional: Sequence[str] = ("--output",)
+    one_of: Sequence[str] = ()
+
+
+_RAW_INPUT = ("--tweets", "--stop-list")
+_MODES = ("--id-mode", "--time-order")
+_COMMANDS = {
+    "build": _Command(_build, [*_RAW_INPUT, "--export"], optional=_MODES),
+    "load": _Command(_load, ["--export", "--database"]),
+    "load-jdbc": _Command(_load_jdbc, ["--export", "--url"], optional=["--connections", "--output"]),
+    "recommend": _Command(
+        _recommend, ["--requests"], optional=["--responses", "--output"], one_of=["--database", "--export", "--store"]
+    ),
+    "run": _Command(_run, [*_RAW_INPUT, "--export", "--database", "--requests"]),
+    "refresh": _Command(_refresh, [*_RAW_INPUT, "--database", "--batch-id"], optional=[*_MODES, "--output"]),
+    "merge": _Command(_merge, [*_RAW_INPUT, "--store", "--batch-id"], optional=["--export", *_MODES]),
+    "query": _Command(_query, ["--name", "--data"]),
 }
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="kithrank", description="Contact recommendations from tweets, on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
-    for name, (run, options) in _COMMANDS.items():
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
-        for option in options.split():
-            command.add_argument(option, **_OPTIONS[option])
+    for name, command in _COMMANDS.items():
+        options = commands.add_parser(name, help=command.run.__doc__, description=command.run.__doc__)
+        options.set_defaults(run=command.run)
+        for option in (*command.required, *command.optional):
+            options.add_argument(option, required=option in command.required, **_OPTIONS[option])
+        if command.one_of:
+            choice = options.add_mutually_exclusive_group(required=True)
+            for option in command.one_of:
+                choice.add_argument(option, **_OPTIONS[option])
     commands.add_parser("list", help="List the ready-made queries.")
     return parser
 

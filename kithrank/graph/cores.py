@@ -35,7 +35,7 @@ def contact_core_numbers(contacts: DataFrame, large_from: int = 500_000) -> Data
     while state.metrics["fallen"]:
         jobs, bounds = jobs + 1, state.rows.drop("fell")
         if state.count >= large_from and state.metrics["fallen"] < _QUIET_SHARE * state.count:
-            lowered = _pass_around(state.rows.where("fell"), graph, bounds)
+            lowered = _pass_around(state.rows.where("fell"), graph, bounds, hot)
         else:
             lowered = reduce(lambda known, _: _h_indices(graph, known, hot), range(_PASSES_PER_JOB), bounds)
         if jobs % _JOBS_PER_CASCADE == 0:
@@ -48,15 +48,18 @@ def contact_core_numbers(contacts: DataFrame, large_from: int = 500_000) -> Data
     return cores.select(*named(user_id="node", degree="degree", core_number=F.col("bound").cast("int")))
 
 
-def _pass_around(fallen: DataFrame, graph: DataFrame, bounds: DataFrame) -> DataFrame:
+def _pass_around(fallen: DataFrame, graph: DataFrame, bounds: DataFrame, hot: HotKeys) -> DataFrame:
     """New bounds for just the neighbors of the accounts whose bounds fell."""
     affected = materialize(graph.join(fallen, "node", "left_semi").select("neighbor").distinct())
-    return _h_indices(graph.join(affected, "neighbor", "left_semi"), bounds, HotKeys())
+    return _h_indices(graph.join(affected, "neighbor", "left_semi"), bounds, hot)
 
 
 def _h_indices(graph: DataFrame, bounds: DataFrame, hot: HotKeys) -> DataFrame:
-    # Neighbors are counted per distinct bound, of which there are at most 2 * sqrt(ties).
-    tallies = salted_join(bounds, graph, ["node"], hot).groupBy("neighbor", "bound").count()
+    """The new bound of every account that is a ``neighbor`` in ``graph``."""
+    heard = salted_join(bounds, graph, ["node"], hot)
+    # Counted per distinct bound, of which there are at most 2 * sqrt(ties), even a hub is small enough for
+    # the window. Without hubs, one shuffle can serve both the count and the window.
+    tallies = (heard if hot else heard.repartition("neighbor")).groupBy("neighbor", "bound").count()
     at_least = F.sum("count").over(Window.partitionBy("neighbor").orderBy(F.desc("bound")))
     supported = tallies.select(*named(node="neighbor", bound=F.least("bound", at_least)))
     return supported.groupBy("node").agg(F.max("bound").alias("bound"))

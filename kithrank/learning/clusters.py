@@ -5,12 +5,14 @@ is ever collected or broadcast, so no tag has to be dropped or hashed together w
 """
 
 import logging
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithrank.analytics.similarity import interest_vectors
+from kithrank.functions.numbers import round_half_up
 from kithrank.functions.rows import named
 from kithrank.operators.skew import first_per_group
 from kithrank.sources.scratch import Snapshot, materialize, snapshot
@@ -45,15 +47,16 @@ def _measure(vectors: DataFrame, assignment: DataFrame, clusters: int) -> Snapsh
     """Every account's ``cosines`` to the centers that the assignment gives."""
     weight, cluster = F.col("weight"), F.col("cluster_id")
     members = vectors.join(assignment, "user_id")
-    names = [f"center_{index}" for index in range(clusters)]
-    sums = (F.sum(F.when(cluster == index, weight).otherwise(0.0)).alias(name) for index, name in enumerate(names))
-    lengths = F.array(*(F.sqrt(F.sum(F.pow(name, 2))) for name in names))
-    centers = snapshot(members.groupBy("hashtag").agg(*sums), lengths=lengths)
-
-    scales = {name: length or 1.0 for name, length in zip(names, centers.metrics["lengths"])}
-    cosines = F.array(*(F.sum(weight * F.col(name)) / scale for name, scale in scales.items()))
+    sums = F.array(*(F.sum(F.when(cluster == index, weight).otherwise(0.0)) for index in range(clusters)))
+    coordinates = [F.col("centers")[index] for index in range(clusters)]
+    squares = F.array(*(F.sum(coordinate * coordinate) for coordinate in coordinates))
+    centers = snapshot(members.groupBy("hashtag").agg(sums.alias("centers")), squares=squares)
+
+    products = F.array(*(F.sum(weight * coordinate) for coordinate in coordinates))
+    lengths = F.lit([math.sqrt(square or 1.0) for square in centers.metrics["squares"]])
+    cosines = F.zip_with(products, lengths, lambda product, length: round_half_up(product / length, _DECIMALS))
     compared = members.join(centers.rows, "hashtag").groupBy("user_id", "cluster_id").agg(
-        *named(tag_total=F.count("*"), cosines=F.transform(cosines, lambda cosine: F.round(cosine, _DECIMALS)))
+        *named(tag_total=F.count("*"), cosines=cosines)
     )
     fit = snapshot(
         compared.withColumn("similarity", F.get("cosines", cluster)),

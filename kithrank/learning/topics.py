@@ -5,12 +5,14 @@ from typing import NamedTuple
 from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithrank.functions.rows import named, record
 from kithrank.operators.hashtags import tags_in_use
+from kithrank.operators.skew import top_overall
 from kithrank.schemas import LONG, struct
+from kithrank.session import use_all_cores
 from kithrank.sources.scratch import materialize, snapshot
 
 _SPARSE = 0
@@ -43,9 +45,8 @@ def hashtag_topics(
     tags share one further term, so every account and every use takes part.
     """
     tags = tags_in_use(user_hashtags)
-    by_reach = [F.desc("count"), "hashtag"]
-    widest = tags.groupBy("hashtag").count().orderBy(*by_reach).limit(max_terms)
-    vocabulary = snapshot(widest.select("hashtag", F.row_number().over(Window.orderBy(*by_reach)).alias("term")))
+    reach = tags.groupBy("hashtag").count()
+    vocabulary = snapshot(top_overall(reach, [F.desc("count"), "hashtag"], max_terms, "term").drop("count"))
     if not vocabulary.count:
         nothing = tags.withColumns({"topic_id": F.lit(0), "rank": F.lit(0), "weight": F.lit(0.0)})
         return _topics(nothing, nothing)
@@ -72,7 +73,7 @@ def _documents(uses: DataFrame, terms: int) -> DataFrame:
     vector = record(type=F.lit(_SPARSE).cast("byte"), size=F.lit(terms), indices=entries.term, values=entries.uses)
     # These are the fields in which Spark stores a vector, so they can be read back as one.
     stored = counts.groupBy("user_id").agg(vector.alias("features"))
-    return materialize(stored, read_as=struct(user_id=LONG, features=VectorUDT()))
+    return use_all_cores(materialize(stored, read_as=struct(user_id=LONG, features=VectorUDT())))
 
 
 def _topics(hashtags: DataFrame, mixes: DataFrame) -> Topics:

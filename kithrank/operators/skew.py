@@ -21,6 +21,7 @@ DEFAULT_HOT_KEY_ROWS = 200_000
 # Only the largest keys are listed in a plan. Any further key holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1000
 MAX_PIECES = 20_000
+_MAX_FINALISTS = 20_000_000
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -133,6 +134,15 @@ def top_per_group(
     return _numbered(rows, keys, order, name).where(F.col(name) <= limit)
 
 
+def top_overall(rows: DataFrame, order: Sequence[Column | str], limit: int, name: str = "rank") -> DataFrame:
+    """The first ``limit`` of all rows, numbered from 1.
+
+    Every task sends its own first ``limit`` rows to one last task, so a long list is picked by fewer tasks.
+    """
+    leaders = rows.coalesce(math.ceil(_MAX_FINALISTS / limit)).orderBy(*order).limit(limit)
+    return _numbered(leaders, [], order, name)
+
+
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each group."""
     return top_per_group(rows, keys, order, 1, "_position").drop("_position")

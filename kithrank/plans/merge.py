@@ -20,18 +20,22 @@ from kithrank.sources.batch_tables import DELETED, INSERTED, KEPT, UNCHANGED, UP
 Merge = Callable[[KeyedTable, DataFrame, str], None]
 
 
-def open_tables(spark: SparkSession, path: str) -> list[KeyedTable]:
-    """The four keyed tables under ``path``. They start empty unless they are initialized."""
-    return [KeyedTable(spark, f"{path}/{layout.name}", layout) for layout in SERVING_LAYOUTS]
+def initialize_tables(tables: ServingTables, path: str) -> None:
+    """Give the four keyed tables under ``path`` their first contents. Without this they start empty."""
+    for table in _open_tables(tables.users.sparkSession, path):
+        table.initialize(tables.rows(table.layout))
 
 
-def merge_tables(batch: ServingTables, stop: DataFrame, path: str, batch_id: str) -> ServingTables:
-    """Merge all four tables into the keyed tables under ``path``, and return those as they then stand."""
-    stored = open_tables(stop.sparkSession, path)
+def merge_tables(batch: ServingTables, stop: DataFrame, path: str, batch_id: str) -> None:
+    """Merge all four tables of a batch into those under ``path``."""
     merges = (upsert_users, merge_contacts, merge_contact_tweets, partial(merge_user_hashtags, stop=stop))
-    for merge, table in zip(merges, stored):
+    for merge, table in zip(merges, _open_tables(stop.sparkSession, path)):
         merge(table, batch.rows(table.layout), batch_id)
-    return ServingTables(*(table.read() for table in stored))
+
+
+def read_tables(spark: SparkSession, path: str) -> ServingTables:
+    """The tables under ``path``, with all batches merged so far."""
+    return ServingTables(*(table.read() for table in _open_tables(spark, path)))
 
 
 def upsert_users(table: KeyedTable, profiles: DataFrame, batch_id: str) -> None:
@@ -72,6 +76,10 @@ def merge_report(table: KeyedTable, batch_id: str) -> DataFrame:
     return rows.fillna({"outcome": KEPT, **counts}).unionByName(touched.where(F.col("outcome") == DELETED))
 
 
+def _open_tables(spark: SparkSession, path: str) -> list[KeyedTable]:
+    return [KeyedTable(spark, f"{path}/{layout.name}", layout) for layout in SERVING_LAYOUTS]
+
+
 def _stored(name: str) -> Column:
     return F.col("stored")[name]
 

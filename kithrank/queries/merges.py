@@ -42,10 +42,9 @@ def merge_user_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
 def answers_changed_by_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests whose answers change when the tweets are merged in, so that cached ones must be renewed."""
     data, path = Inputs(spark, data_dir), scratch_path(spark, "tables")
-    for table in merge.open_tables(spark, path):
-        table.initialize(data.stored(table.layout))
-    merged = merge.merge_tables(build_tables(data.tweets, data.stop), data.stop, path, _BATCH_ID)
-    return changed_answers(data.requests, data.serving_tables, merged)
+    merge.initialize_tables(data.serving_tables, path)
+    merge.merge_tables(build_tables(data.tweets, data.stop), data.stop, path, _BATCH_ID)
+    return changed_answers(data.requests, data.serving_tables, merge.read_tables(spark, path))
 
 
 def _merged(data: Inputs, layout: Layout, apply: merge.Merge, batch: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Text files: JSON lines of tweets, the stop list and tab-separated exports."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from kithrank.operators.exports import PART_FILE_PREFIX, bind_lines, enforce_key
 from kithrank.operators.hashtags import stop_list_entries
 from kithrank.operators.parsing import IdMode, parse_tweet_lines
 from kithrank.schemas import SERVING_LAYOUTS, Layout, ServingTables
-from kithrank.session import empty_frame, run_together
+from kithrank.session import run_together
 from kithrank.sources import files
 
 
@@ -50,23 +52,22 @@ def read_tsv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
 
 
 def write_export(tables: ServingTables, path: str) -> None:
-    """Write the four tables into folders of their names under ``path``."""
+    """Write the four tables into folders of their names under ``path``. None appears before all are written."""
+    spark = tables.users.sparkSession
+    with ExitStack() as stack:
+        staging = {name: stack.enter_context(files.staged_folder(spark, f"{path}/{name}")) for name in tables._fields}
 
-    def write(layout: Layout) -> None:
-        write_tsv(tables.rows(layout), f"{path}/{layout.name}")
+        def write(layout: Layout) -> None:
+            to_lines(tables.rows(layout)).write.text(staging[layout.name])
 
-    run_together(tables.users.sparkSession, write, SERVING_LAYOUTS)
+        run_together(spark, write, SERVING_LAYOUTS)
 
 
 def read_export(spark: SparkSession, path: str) -> ServingTables:
-    """The tables under ``path``, keeping the first line of each key. A table without a folder is empty."""
-    folders = files.list_names(spark, path)
-    if not any(layout.name in folders for layout in SERVING_LAYOUTS):
-        raise FileNotFoundError(f"{path} holds none of the serving tables")
-
-    def read(layout: Layout) -> DataFrame:
-        if layout.name not in folders:
-            return empty_frame(spark, layout.schema)
-        return enforce_keys(read_tsv(spark, f"{path}/{layout.name}", layout), layout)
-
-    return ServingTables(*map(read, SERVING_LAYOUTS))
+    """The tables under ``path``, keeping the first line of each key. A folder may be empty but not missing."""
+    missing = sorted(set(ServingTables._fields) - set(files.list_names(spark, path)))
+    if missing:
+        raise FileNotFoundError(f"the export at {path} lacks {', '.join(missing)}")
+    return ServingTables(
+        *(enforce_keys(read_tsv(spark, f"{path}/{layout.name}", layout), layout) for layout in SERVING_LAYOUTS)
+    )

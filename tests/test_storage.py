@@ -33,6 +33,8 @@ def test_tab_separated_files_keep_everything_but_separators_and_nulls(spark, tmp
 
 
 def test_loading_files_keeps_the_first_line_of_each_key(spark, tmp_path):
+    for layout in SERVING_LAYOUTS:
+        (tmp_path / layout.name).mkdir()
     write_text(tmp_path / "contacts" / "part-00001", ["1\t2\t0\t0", "3\t4", "x\t5\t1\t1", ""])
     write_text(tmp_path / "contacts" / "part-00000", ["01\t+2\t9\tmany\textra", "1\t2\t5\t5"])
     write_text(tmp_path / "contacts" / "leftover", ["8\t9\t1\t1"])
@@ -41,9 +43,11 @@ def test_loading_files_keeps_the_first_line_of_each_key(spark, tmp_path):
     assert_rows(spark.table("first_line.contacts"), [(1, 2, 9, 0), (3, 4, 0, 0)])
 
 
-def test_a_wrong_export_path_does_not_empty_the_tables(spark, tmp_path):
-    with pytest.raises(FileNotFoundError):
-        load.load_serving_tables(spark, str(tmp_path / "typo"), "never_created")
+def test_a_missing_or_partial_export_does_not_empty_the_tables(spark, tmp_path):
+    write_text(tmp_path / "users" / "part-00000", ["1\ta\tb"])
+    for path in (tmp_path / "typo", tmp_path):
+        with pytest.raises(FileNotFoundError, match="contacts"):
+            load.load_serving_tables(spark, str(path), "never_created")
 
 
 def test_a_stopped_write_leaves_the_earlier_folder_and_a_later_one_deletes_nothing(spark, tmp_path):

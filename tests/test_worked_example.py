@@ -3,10 +3,10 @@
 import pytest
 
 from kithrank import cli
+from kithrank.plans import merge
 from kithrank.plans.build import build_serving_files
 from kithrank.plans.recommendations import answer_requests, recommend
-from kithrank.schemas import CONTACTS, REQUEST
-from kithrank.sources.batch_tables import KeyedTable
+from kithrank.schemas import REQUEST
 from kithrank.sources.jdbc import embedded_database
 from kithrank.sources.text_files import read_export
 from tests.support.builders import frame, read_part_files, request, tweet_line, write_text
@@ -152,14 +152,18 @@ def test_database_load_command(spark, command, tmp_path):
 
 
 def test_merge_command_counts_each_batch_once(spark, command, tmp_path):
+    inputs = "--tweets IN/tweets --stop-list IN/stop-list --export IN/export"
     for batch in ("monday", "tuesday", "monday"):
-        command(f"merge --tweets IN/tweets --stop-list IN/stop-list --store OUT/store --batch-id {batch}")
-    contacts = KeyedTable(spark, str(tmp_path / "store" / "contacts"), CONTACTS).read()
-    assert_rows(contacts.where("contacted_user_id = 2"), [(1, 2, 4, 2)])
+        command(f"merge {inputs} --store OUT/store --batch-id {batch}")
+    contacts = merge.read_tables(spark, str(tmp_path / "store")).contacts
+    assert_rows(contacts.where("contacted_user_id = 2"), [(1, 2, 6, 3)])
+    command("recommend --requests IN/requests --store OUT/store --responses --output OUT/responses")
+    results = spark.read.parquet(str(tmp_path / "responses")).select("request_id", "results")
+    assert_rows(results, enumerate([3, 3, 1, 1, 0, 0, 0], start=1))
 
 
 def test_list_and_query_commands(command, folder_of, capsys):
     command("list")
     assert "recommend_contacts" in capsys.readouterr().out
-    command(f"query table_row_counts --data {folder_of('sf0.001')}")
+    command(f"query --name table_row_counts --data {folder_of('sf0.001')}")
     assert "user_hashtags" in capsys.readouterr().out

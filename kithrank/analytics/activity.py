@@ -26,23 +26,25 @@ _ROLES = {
     "replies_received": ("reply_to_user_id", "user_id"),
     "retweets_received": ("rt_user_id", "user_id"),
 }
+# The names of the subtotals, in the order of their grouping IDs.
 _GRAINS = ("day_lang", "day", "lang", "all")
 
 
 def user_activity_summary(tweets: DataFrame) -> DataFrame:
     """What every account posts, sends and receives, and the language it writes most."""
-    role, other, count = F.col("role"), F.col("other"), F.col("count")
+    role, other = F.col("role"), F.col("other")
     facts = (record(role=F.lit(name), user_id=own, other=party) for name, (own, party) in _ROLES.items())
     happened = tweets.select("lang", rows_of(*facts)).where(F.col("user_id").isNotNull() & other.isNotNull())
-    per_partner = happened.groupBy("user_id", "other", F.when(role == "tweet_count", F.col("lang")).alias("lang")).agg(
-        F.count("*").alias("count"), *(F.count_if(role == name).alias(name) for name in _ROLES)
-    )
+    # An account's own tweets end up in one row per language, and its edges in one row per partner.
+    own_lang = F.when(role == "tweet_count", F.col("lang")).alias("lang")
+    per_role = (F.count_if(role == name).alias(name) for name in _ROLES)
+    per_partner = happened.groupBy("user_id", "other", own_lang).agg(*per_role)
 
     def partners(direction: str) -> Column:
         addressed = F.col(f"replies_{direction}") + F.col(f"retweets_{direction}") > 0
         return F.count_if(addressed & (other != F.col("user_id")))
 
-    main_lang = F.min(F.when(F.col("lang").isNotNull(), F.struct(-count, "lang"))).lang
+    main_lang = F.min(F.when(F.col("lang").isNotNull(), F.struct(-F.col("tweet_count"), "lang"))).lang
     return per_partner.groupBy("user_id").agg(
         *(F.sum(name).alias(name) for name in _ROLES),
         *named(recipients=partners("sent"), senders=partners("received"), main_lang=main_lang),

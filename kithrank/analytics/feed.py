@@ -47,9 +47,9 @@ def ingest_report_by_file(lines: DataFrame) -> DataFrame:
 def tweet_field_census(lines: DataFrame) -> DataFrame:
     """Which top-level members occur with which JSON types, how often, and from when to when."""
     line, members = F.col("line"), F.col("members")
-    objects = lines.where(json_text.is_one_object(line))
+    typed = F.when(json_text.is_one_object(line), json_text.member_types(line))
     # Of a repeated name the last value counts, which is the first one in reverse order.
-    backwards = objects.select("received_at", computed_once(F.reverse(json_text.member_types(line))).alias("members"))
+    backwards = lines.select("received_at", computed_once(F.reverse(typed)).alias("members"))
     listed = backwards.select("received_at", members.field_name.alias("names"), "members")
     counted = F.filter(members, lambda member, index: F.array_position("names", member.field_name) == index + 1)
     return (

@@ -40,6 +40,7 @@ def is_one_object(line: Column) -> Column:
     seal = _seal(line)
     sealed = F.concat(F.lit("["), line, F.lit(',{"seal":"'), seal, F.lit('"}]'))
     elements = parse(sealed, "array<struct<seal: string>>")
+    # The array must be an object followed by the seal. A JSON null also parses, but as a null element.
     is_seal = F.transform(elements, lambda element: F.when(element.isNotNull(), element.seal.eqNullSafe(seal)))
     return is_seal.eqNullSafe(F.array(F.lit(False), F.lit(True)))
 

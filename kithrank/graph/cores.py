@@ -4,8 +4,6 @@ Every account starts with its degree as an upper ``bound``. A pass lowers that t
 neighbors have a bound of at least k. When a pass changes nothing, the bounds are the core numbers.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,7 +35,7 @@ def contact_core_numbers(contacts: DataFrame, large_from: int = 500_000) -> Data
         if state.count >= large_from and state.metrics["fallen"] < _QUIET_SHARE * state.count:
             lowered = _pass_around(state.rows.where("fell"), graph, bounds, hot)
         else:
-            lowered = reduce(lambda known, _: _h_indices(graph, known, hot), range(_PASSES_PER_JOB), bounds)
+            lowered = _whole_passes(graph, bounds, hot)
         if jobs % _JOBS_PER_CASCADE == 0:
             lowered = _cascade(graph, bounds, materialize(lowered))
         compared = bounds.join(lowered.toDF("node", "lowered"), "node", "left")
@@ -48,6 +46,13 @@ def contact_core_numbers(contacts: DataFrame, large_from: int = 500_000) -> Data
     return cores.select(*named(user_id="node", degree="degree", core_number=F.col("bound").cast("int")))
 
 
+def _whole_passes(graph: DataFrame, bounds: DataFrame, hot: HotKeys) -> DataFrame:
+    """New bounds for all accounts, after several passes that run as one job."""
+    for _ in range(_PASSES_PER_JOB):
+        bounds = _h_indices(graph, bounds, hot)
+    return bounds
+
+
 def _pass_around(fallen: DataFrame, graph: DataFrame, bounds: DataFrame, hot: HotKeys) -> DataFrame:
     """New bounds for just the neighbors of the accounts whose bounds fell."""
     affected = materialize(graph.join(fallen, "node", "left_semi").select("neighbor").distinct())

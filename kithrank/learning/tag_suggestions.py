@@ -60,6 +60,7 @@ def learn_rules(training: DataFrame) -> DataFrame:
 def apply_rules(tweets: DataFrame, rules: DataFrame, defaults: list[str]) -> DataFrame:
     """For each tweet, as many tags as there are ``defaults``, which fill in where too few rules fire."""
     fired = lookup_join(tweets.select("tweet_id", F.explode(_words()).alias("word")), rules, ["word"]).drop("word")
+    # The defaults get 0, 1, 2 and so on votes, far fewer than any rule gives.
     fallback = tweets.select("tweet_id", F.posexplode(_strings(defaults[::-1])).alias("votes", "hashtag"))
     scores = fired.unionByName(fallback).groupBy("tweet_id", "hashtag").agg(F.sum("votes").alias("votes"))
     return top_per_group(scores, ["tweet_id"], [F.desc("votes"), "hashtag"], len(defaults)).drop("votes")

@@ -1,7 +1,5 @@
 """Account profiles, as seen in tweets."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,12 +7,14 @@ from kithrank.functions.rows import named, record, rows_of
 from kithrank.functions.text import or_empty
 from kithrank.functions.times import TimeOrder, recency
 from kithrank.operators.cleaning import sanitize_text, with_readable_time
-from kithrank.operators.skew import HotKeys, by_temperature, first_per_group, hot_groups, number_rows, with_next
+from kithrank.operators.skew import HotKeys, by_temperature, chain_rows, cut_into_slices, first_per_group, hot_groups
 from kithrank.schemas import USERS
 from kithrank.sources.scratch import materialize
 
 PROFILE = USERS.values
 
+_TRUE_ORDER = ("second", "tweet_id", "is_author")
+
 
 def profile_observations(tweets: DataFrame) -> DataFrame:
     """A sighting of each tweet's author and one of the account it retweets, both dated by that tweet."""
@@ -44,32 +44,33 @@ def profile_history(observations: DataFrame, hot: HotKeys | None = None) -> Data
     timed = with_readable_time(observations).select(
         "user_id", "second", "tweet_id", "is_author", profile.alias("profile")
     )
-    sightings = materialize(timed) if hot else timed
-    return by_temperature(sightings, hot, partial(_versions, hot=HotKeys()), partial(_versions, hot=hot))
+
+    def in_slices(hot_rows: DataFrame) -> DataFrame:
+        return _versions(cut_into_slices(hot_rows, USERS.key, _TRUE_ORDER, hot))
+
+    return by_temperature(materialize(timed) if hot else timed, hot, _versions, in_slices)
 
 
-def _versions(sightings: DataFrame, hot: HotKeys) -> DataFrame:
+def _versions(sightings: DataFrame) -> DataFrame:
     """Describe the stretch from each boundary to the next."""
-    boundaries = number_rows(_boundaries(sightings, hot), USERS.key, ["position"], "version", hot)
-    spans = with_next(boundaries, USERS.key, "version", F.struct("position", "opens.second"), "end", hot)
+    spans = chain_rows(_boundaries(sightings), USERS.key, ["seen"], F.struct("seen", "opens.second"))
     return spans.where(F.col("opens").isNotNull()).select(
         "user_id",
-        F.col("version").cast("int"),
+        F.col("position").cast("int").alias("version"),
         "opens.profile.*",
         *named(
             valid_from=F.timestamp_seconds("opens.second"),
-            valid_to=F.timestamp_seconds("end.second"),
-            observations=F.col("end.position") - F.col("position"),
+            valid_to=F.timestamp_seconds("next.second"),
+            observations=F.col("next.seen") - F.col("seen"),
         ),
     )
 
 
-def _boundaries(sightings: DataFrame, hot: HotKeys) -> DataFrame:
-    """Where each history begins, changes and ends: after ``position`` sightings, ``opens`` follows, if any."""
+def _boundaries(sightings: DataFrame) -> DataFrame:
+    """Where each history begins, changes and ends: after ``seen`` sightings, ``opens`` follows, if any."""
     sighting = F.struct("second", "profile")
-    numbered = number_rows(sightings, USERS.key, ["second", "tweet_id", "is_author"], "position", hot)
-    paired = with_next(numbered, USERS.key, "position", sighting, "next", hot)
     changes = ~F.col("profile").eqNullSafe(F.col("next.profile"))
-    before_first = F.when(F.col("position") == 1, record(position=F.lit(0).cast("long"), opens=sighting))
-    after_run = F.when(changes, record(position="position", opens="next"))
-    return paired.select("user_id", rows_of(before_first, after_run)).where(F.col("position").isNotNull())
+    before_first = F.when(F.col("position") == 1, record(seen=F.lit(0).cast("long"), opens=sighting))
+    after_run = F.when(changes, record(seen="position", opens="next"))
+    marked = chain_rows(sightings, USERS.key, _TRUE_ORDER, sighting).select("*", rows_of(before_first, after_run))
+    return marked.where(F.col("seen").isNotNull()).drop("position", "next")

@@ -16,6 +16,8 @@ from kithrank.functions.rows import named
 from kithrank.session import shuffle_partitions
 from kithrank.sources.scratch import materialize
 
+SLICE = "_slice"
+
 HOT_KEY_SETTING = "spark.kithrank.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 200_000
 # Only the largest keys are listed in a plan. Any further key holds less than a thousandth of the rows.
@@ -158,12 +160,9 @@ def number_rows(
     """
 
     def in_slices(hot_rows: DataFrame) -> DataFrame:
-        piece = [*keys, "_slice"]
-        sliced = _slice(hot_rows, keys, order, hot)
-        up_to_here = F.sum("count").over(Window.partitionBy(*keys).orderBy("_slice"))
-        offsets = sliced.groupBy(piece).count().select(*piece, (up_to_here - F.col("count")).alias("_offset"))
-        shifted = _numbered(sliced, piece, order, name).join(offsets, piece)
-        return shifted.withColumn(name, F.col(name) + F.col("_offset")).drop("_slice", "_offset")
+        sliced = cut_into_slices(hot_rows, keys, order, hot)
+        within_slice = _numbered(sliced, [*keys, SLICE], order, name)
+        return _shifted(within_slice, _slice_summary(sliced, keys), keys, name).drop(SLICE)
 
     numbered = by_temperature(rows, hot, lambda ordinary: _numbered(ordinary, keys, order, name), in_slices)
     return numbered.withColumn(name, F.col(name).cast("long"))
@@ -184,20 +183,27 @@ def take_leading(takers: DataFrame, numbered: DataFrame, keys: Sequence[str]) ->
     return joined.where(F.col("position") <= F.col("wanted")).drop("_block")
 
 
-def with_next(
-    rows: DataFrame, keys: Sequence[str], position: str, value: Column, name: str, hot: HotKeys
-) -> DataFrame:
-    """Add ``value`` of the group's next row, or null for the last. ``position`` comes from ``number_rows``."""
+def cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], hot: HotKeys) -> DataFrame:
+    """Add the column ``SLICE``, which cuts the rows of hot keys into task-sized stretches that follow ``order``."""
+    # Range bounds come from a sample, so the slices are written down before anything relies on them.
+    ranged = rows.repartitionByRange(max(hot.tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys, *order)
+    return materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
 
-    def by_window(ordinary: DataFrame) -> DataFrame:
-        return ordinary.withColumn(name, F.lead(value).over(Window.partitionBy(*keys).orderBy(position)))
 
-    def by_join(hot_rows: DataFrame) -> DataFrame:
-        stored = materialize(hot_rows)
-        successors = stored.select(*keys, (F.col(position) - 1).alias(position), value.alias(name))
-        return stored.join(successors, [*keys, position], "left")
+def chain_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column) -> DataFrame:
+    """Add each row's ``position`` in its group, and as ``next`` the ``value`` of the row after it, if any.
 
-    return by_temperature(rows, hot, by_window, by_join)
+    Groups that went through ``cut_into_slices`` are worked slice by slice. ``value`` must never be null.
+    """
+    is_sliced = SLICE in rows.columns
+    in_order = Window.partitionBy([*keys, SLICE] if is_sliced else list(keys)).orderBy(*order)
+    position = F.row_number().over(in_order).cast("long")
+    chained = rows.withColumns({"position": position, "next": F.lead(value).over(in_order)})
+    if not is_sliced:
+        return chained
+    summary = _slice_summary(rows, keys, _first=F.min_by(value, F.struct(*order)))
+    bridged = summary.withColumn("_first", F.lead("_first").over(Window.partitionBy(*keys).orderBy(SLICE)))
+    return _shifted(chained, bridged, keys, "position").withColumn("next", F.coalesce("next", "_first")).drop("_first")
 
 
 def concat_in_order(
@@ -215,7 +221,7 @@ def concat_in_order(
         return part.groupBy(*keys).agg(joined, *greatest)
 
     def in_slices(hot_rows: DataFrame) -> DataFrame:
-        return whole(_slice(hot_rows, keys, [order], hot).groupBy(*keys, "_slice").agg(joined, *greatest))
+        return whole(cut_into_slices(hot_rows, keys, [order], hot).groupBy(*keys, SLICE).agg(joined, *greatest))
 
     return by_temperature(rows, hot, whole, in_slices)
 
@@ -248,7 +254,13 @@ def _numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
 
 
-def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], hot: HotKeys) -> DataFrame:
-    # Range bounds come from a sample, so the slices are written down before anything relies on them.
-    ranged = rows.repartitionByRange(hot.tasks, *keys, *order)
-    return materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+def _slice_summary(sliced: DataFrame, keys: Sequence[str], **others: Column) -> DataFrame:
+    """One row per group and slice, with the number of the group's rows in earlier slices as ``_offset``."""
+    sizes = sliced.groupBy(*keys, SLICE).agg(*named(_size=F.count("*"), **others))
+    up_to_here = F.sum("_size").over(Window.partitionBy(*keys).orderBy(SLICE))
+    return sizes.withColumn("_offset", up_to_here - F.col("_size")).drop("_size")
+
+
+def _shifted(numbered: DataFrame, summary: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    joined = numbered.join(summary, [*keys, SLICE])
+    return joined.withColumn(name, F.col(name) + F.col("_offset")).drop("_offset")

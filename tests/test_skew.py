@@ -41,13 +41,20 @@ def test_a_salted_join_deals_a_hot_key_out_to_many_tasks(skewed):
     assert max(row["count"] for row in per_task.collect()) < 4000 / 5
 
 
-def test_hot_groups_are_numbered_and_chained_like_any_other(skewed):
-    hot, order = skew.hot_groups(skewed, ["key"]), [F.desc("score"), "id"]
-    numbered = skew.number_rows(skewed, ["key"], order, "position", hot)
-    chained = skew.with_next(numbered, ["key"], "position", F.col("id"), "next", hot)
+def test_hot_groups_are_numbered_like_any_other(skewed):
+    order = [F.desc("score"), "id"]
+    numbered = skew.number_rows(skewed, ["key"], order, "position", skew.hot_groups(skewed, ["key"]))
+    expected = skewed.select("id", F.row_number().over(Window.partitionBy("key").orderBy(*order)))
+    assert rows(numbered.select("id", "position")) == rows(expected)
+
+
+def test_rows_are_chained_across_the_borders_of_slices(skewed):
+    order = ["score", "id"]
     plain = Window.partitionBy("key").orderBy(*order)
-    expected = skewed.select("id", F.row_number().over(plain), F.lead("id").over(plain))
-    assert rows(chained.select("id", "position", "next")) == rows(expected)
+    expected = rows(skewed.select("id", F.row_number().over(plain), F.lead("id").over(plain)))
+    sliced = skew.cut_into_slices(skewed, ["key"], order, skew.hot_groups(skewed, ["key"]))
+    for table in (skewed, sliced):
+        assert rows(skew.chain_rows(table, ["key"], order, F.col("id")).select("id", "position", "next")) == expected
 
 
 def test_hot_groups_are_concatenated_whole_and_in_order(skewed):

@@ -6,6 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql.readwriter import DataFrameWriter
 
 from kithrank.plans import database, load, merge
@@ -62,6 +63,22 @@ def test_a_stopped_write_leaves_the_earlier_folder_and_a_later_one_deletes_nothi
     assert [read_part_files(kept) for kept in tmp_path.glob("_replaced-*")] == [["old"]]
 
 
+def test_tasks_that_die_midway_and_run_again_leave_every_row_once(spark, tmp_path):
+    def die_at_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost")
+
+    users = spark.range(0, 30_000, 1, 2).selectExpr("id AS user_id", "'a' AS screen_name", "'b' AS description")
+    flaky = users.mapInArrow(die_at_first_attempt, users.schema)
+    text_files.write_tsv(flaky, str(tmp_path / "files"))
+    table = KeyedTable(spark, str(tmp_path / "table"), USERS)
+    table.upsert(flaky, "only")
+    stored = scratch.snapshot(flaky)
+    assert len(read_part_files(tmp_path / "files")) == stored.count == 30_000
+    assert rows(table.read()) == rows(stored.rows) == rows(users)
+
+
 def test_a_refresh_that_stops_between_tables_reports_the_same_when_finished(spark, monkeypatch):
     old = serving_tables(spark, users=[(1, "a", ""), (2, "b", "")], user_hashtags=[(1, "é", 1)])
     catalog.publish_tables(old, "stops")

@@ -16,6 +16,8 @@ log = logging.getLogger(__name__)
 
 _FIRST_DEPTH = 16
 _DEEPENING = 4
+# Accounts with up to this many tags are matched on two tags at a time.
+_FEW_TAGS = 12
 # Keeps a float error from pushing a required overlap past a whole number.
 _SLACK = 1e-9
 
@@ -35,6 +37,8 @@ def similar_users_by_hashtags(
     user_hashtags: DataFrame, contacts: DataFrame, threshold: float = 0.5, min_tags: int = 5
 ) -> DataFrame:
     """All pairs of accounts with ``min_tags`` or more whose Jaccard index reaches ``threshold``. Exact."""
+    if threshold * (2 * min_tags - 1) <= 1:
+        raise ValueError("threshold and min_tags must together demand at least two shared tags")
     used = tags_in_use(user_hashtags)
     sizes = used.groupBy("user_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_tags)
     tags = materialize(lookup_join(used, sizes, ["user_id"]).drop("tag_count"))
@@ -81,26 +85,48 @@ def _prefix_matches(tags: DataFrame, threshold: float) -> DataFrame:
     With every account's tags ordered rarest first, two similar accounts must meet within the first few, so
     the common tags, which would pair everyone, take no part.
     """
-    counted = lookup_join(tags, tags.groupBy("hashtag").count(), ["hashtag"])
-    ordered = number_rows(counted, ["user_id"], ["count", "hashtag"], "position", hot_groups(tags, ["user_id"]))
-    left = F.col("size") - F.col("position") + 1
-    prefixes = materialize(
-        ordered.where((F.col("count") > 1) & (left >= threshold * F.col("size") - _SLACK)).select(
-            "hashtag", F.struct("size", "user_id", left.alias("left")).alias("entry")
-        )
-    )
 
     def needed(size: Column, other_size: Column) -> Column:
         return threshold / (1 + threshold) * (size + other_size) - _SLACK
 
+    signatures = materialize(_signatures(tags, threshold))
+    size, entry = F.col("size"), F.struct("size", "user_id", "room")
+    own_kind = F.col("is_double") == (size <= _FEW_TAGS)
+    as_small = signatures.where(own_kind & (F.col("room") >= needed(size, size)))
+    met = salted_join(
+        as_small.select("signature", entry.alias("small")),
+        signatures.select("signature", entry.alias("large")),
+        ["signature"],
+    )
     small, large = F.col("small"), F.col("large")
-    as_small = prefixes.toDF("hashtag", "small").where(small.left >= needed(small["size"], small["size"]))
-    met = salted_join(as_small, prefixes.toDF("hashtag", "large"), ["hashtag"]).where(small < large)
-    possible = met.where(F.least(small.left, large.left) >= needed(small["size"], large["size"]))
+    possible = met.where((small < large) & (F.least(small.room, large.room) >= needed(small["size"], large["size"])))
     ids = (small.user_id, large.user_id)
     return possible.select(*named(user_a=F.least(*ids), user_b=F.greatest(*ids))).distinct()
 
 
+def _signatures(tags: DataFrame, threshold: float) -> DataFrame:
+    """What an account's rarest shared tags could be, and how many tags it then has ``room`` to share.
+
+    An account with few tags may have no rare one, so its signatures are doubles, which far fewer others have.
+    """
+    counted = lookup_join(tags, tags.groupBy("hashtag").count(), ["hashtag"])
+    ordered = number_rows(counted, ["user_id"], ["count", "hashtag"], "position", hot_groups(tags, ["user_id"]))
+    size, room = F.col("size"), F.col("room")
+    least_shared = threshold * size - _SLACK
+    placed = ordered.withColumn("room", size - F.col("position") + 1)
+    prefixes = materialize(placed.where((F.col("count") > 1) & (room + 1 >= least_shared)))
+
+    singles = prefixes.where(size > _FEW_TAGS).select(
+        "user_id", "size", *named(room=room, signature=F.xxhash64("hashtag"), is_double=F.lit(False))
+    )
+    short = prefixes.where(least_shared <= _FEW_TAGS)
+    paired = short.join(short.select("user_id", *named(rarer="hashtag", rarer_room=room)), "user_id")
+    doubles = paired.where(F.col("rarer_room") > room).select(
+        "user_id", "size", *named(room=room + 1, signature=F.xxhash64("rarer", "hashtag"), is_double=F.lit(True))
+    )
+    return singles.unionByName(doubles).where(room >= least_shared)
+
+
 def _compare(searching: DataFrame, postings: DataFrame, after: int, depth: int) -> DataFrame:
     """The exact cosines between accounts and those at positions ``after + 1`` to ``depth`` of their tags."""
     listed = postings.where(F.col("position").between(after + 1, depth)).select(

@@ -21,7 +21,7 @@ _OWN_WEIGHT = 0.5
 def user_graph_embeddings(
     contacts: DataFrame, user_hashtags: DataFrame, dimensions: int = 32, smoothing_steps: int = 2
 ) -> DataFrame:
-    """An ``embedding`` of length 1 for every account in either table. The same input gives the same vectors."""
+    """An ``embedding`` of length 1 for every account in either table."""
     everyone = accounts(contacts).unionByName(user_hashtags.select(F.col("user_id").alias("node"))).distinct()
     loops = everyone.withColumns({"neighbor": F.col("node"), "weight": F.lit(_OWN_WEIGHT)})
     graph = materialize(_normalized_ties(contacts).unionByName(loops))

@@ -9,7 +9,7 @@ from kithrank.functions.rows import named, record, rows_of
 from kithrank.functions.text import single_line
 from kithrank.functions.times import TimeOrder, recency
 from kithrank.operators.hashtags import folded_tags
-from kithrank.operators.skew import HotKeys, concat_in_order, first_per_group, hot_groups
+from kithrank.operators.skew import HotKeys, concat_in_order, concat_in_pages, first_per_group, hot_groups, number_rows
 from kithrank.schemas import CONTACT_TWEETS, PAIR, REPLY, RETWEET, TEXT_SEPARATOR, TWEET_TYPES
 from kithrank.sources.scratch import materialize
 
@@ -86,6 +86,17 @@ def contact_tweets(edges: DataFrame, time_order: TimeOrder = "raw", hot: HotKeys
     return joined.select(*CONTACT_TWEETS.key, *named(tweet_text="latest.text", all_tweet_texts="text"))
 
 
+def paged_contact_texts(edges: DataFrame, page_size: int = 100, hot: HotKeys | None = None) -> DataFrame:
+    """All texts per recipient, sender and type in pages, for histories too long to be one string.
+
+    Joined in order, a group's pages are its ``all_tweet_texts``.
+    """
+    hot = busy_pairs(edges) if hot is None else hot
+    numbered = number_rows(_texts(edges, "raw"), CONTACT_TWEETS.key, ["tweet_id"], "position", hot)
+    pages = concat_in_pages(numbered, CONTACT_TWEETS.key, "position", "text", TEXT_SEPARATOR, page_size)
+    return pages.withColumnRenamed("text", "tweet_texts")
+
+
 def _texts(edges: DataFrame, time_order: TimeOrder) -> DataFrame:
     values = named(time=recency(F.col("created_at"), time_order), text=single_line("text"))
     return as_pairs(edges).select(*CONTACT_TWEETS.key, "tweet_id", *values)

@@ -226,6 +226,15 @@ def concat_in_order(
     return by_temperature(rows, hot, whole, in_slices)
 
 
+def concat_in_pages(
+    numbered: DataFrame, keys: Sequence[str], position: str, text: str, separator: str, page_size: int
+) -> DataFrame:
+    """Like ``concat_in_order``, but with one row per ``page`` of a group, so that no row grows with the data."""
+    page = F.ceil(F.col(position) / page_size).alias("page")
+    paged = numbered.select(*keys, page, position, text)
+    return concat_in_order(paged, [*keys, "page"], position, text, separator, HotKeys()).drop(position)
+
+
 def by_temperature(
     rows: DataFrame,
     hot: HotKeys,

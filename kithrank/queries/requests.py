@@ -79,6 +79,11 @@ def render_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.render_responses(materialize(recommend_contacts(spark, data_dir)), request_status(spark, data_dir))
 
 
+def paged_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request's whole response in pages of fifty lines, which stay small however popular the user is."""
+    return responses.paged_responses(recommend_contacts(spark, data_dir))
+
+
 def answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The service's plain-text response to every request, invalid ones included."""
     data = Inputs(spark, data_dir)

@@ -80,6 +80,12 @@ def contact_texts_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return contacts.contact_tweets(data.edges, "parsed", data.busy_pairs())
 
 
+def paged_contact_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair's whole history in pages of a hundred texts, which stay small however much the pair writes."""
+    data = Inputs(spark, data_dir)
+    return contacts.paged_contact_texts(data.edges, hot=data.busy_pairs())
+
+
 def extract_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per use of a hashtag in a clean tweet."""
     uses = hashtags.extract_hashtags(Inputs(spark, data_dir).clean(through="user_id"))

@@ -5,12 +5,15 @@ import random
 import re
 import unicodedata
 from decimal import Decimal
+from itertools import combinations
 from urllib.parse import unquote_plus
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from kithrank.analytics.similarity import similar_users_by_hashtags
 from kithrank.functions.numbers import exact_id
 from kithrank.functions.text import hashtag_hits, phrase_hits, url_decoded
 from kithrank.operators.parsing import parse_tweet_lines
@@ -18,7 +21,7 @@ from kithrank.plans.build import build_tables
 from kithrank.plans.recommendations import recommend
 from kithrank.queries.inputs import Inputs
 from kithrank.schemas import SERVING_LAYOUTS
-from tests.support.builders import frame, tweet_line
+from tests.support.builders import frame, serving_tables, tweet_line
 from tests.support.compare import assert_rows, rows
 
 # Each example is a whole table, because a Spark job per value would take too long.
@@ -84,6 +87,21 @@ def test_damaged_lines_are_accepted_exactly_when_they_are_standard_json(spark):
     assert_rows(tweets.select("line_id", "tweet_id", "lang"), expected)
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.3])
+def test_similar_accounts_of_any_size_equal_a_comparison_of_all_pairs(spark, threshold):
+    dice = random.Random(6)
+    sizes = dice.choices(range(3, 45), k=300)
+    tag_sets = [set(dice.sample(range(size + size // 2 + 2), size)) for size in sizes]
+    expected = [
+        (one, other, len(a & b), len(a & b) / len(a | b), False)
+        for (one, a), (other, b) in combinations(enumerate(tag_sets), 2)
+        if min(len(a), len(b)) >= 5 and len(a & b) / len(a | b) >= threshold
+    ]
+    uses = [(account, str(tag), 1) for account, tags in enumerate(tag_sets) for tag in tags]
+    tables = serving_tables(spark, user_hashtags=[*uses, (0, "unused", 0), (1, "unused", None)])
+    assert_rows(similar_users_by_hashtags(tables.user_hashtags, tables.contacts, threshold), expected)
+
+
 def test_built_tables_have_unique_keys_and_ignore_order_partitions_and_repeats(spark, folder_of):
     data = Inputs(spark, folder_of("awkward"))
     plain = build_tables(data.tweets, data.stop)

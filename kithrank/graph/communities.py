@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kithrank.functions.numbers import or_zero
 from kithrank.functions.rows import named
+from kithrank.graph.components import contract_fully
 from kithrank.graph.contraction import final_labels, named_by_smallest, relabel
 from kithrank.graph.links import ENDS, both_ways, links, ties
 from kithrank.operators.skew import first_per_group, lookup_join
@@ -23,6 +24,8 @@ log = logging.getLogger(__name__)
 
 # Work stops when a further step promises less than this share of the modularity reached.
 _MIN_IMPROVEMENT = 0.02
+# A graph that shows no structure after this many levels, such as a clique, is left as its components.
+_PATIENCE = 6
 _LOTS = 1 << 20
 
 
@@ -56,7 +59,10 @@ def _merge_groups(graph: DataFrame, total_volume: float) -> DataFrame:
     levels = []
     for level in count():
         volumes, modularity = _volumes(graph, total_volume)
-        wishes = snapshot(_best_partners(graph, volumes, total_volume), gain=F.sum("gain") / total_volume)
+        if level >= _PATIENCE and modularity <= 0:
+            levels += contract_fully(graph.select(ENDS))
+            break
+        wishes = snapshot(_best_partners(graph, volumes, level, total_volume), gain=F.sum("gain") / total_volume)
         if not wishes.count or wishes.metrics["gain"] < _MIN_IMPROVEMENT * modularity:
             break
         granted = volumes.join(_grant(wishes.rows, level, total_volume), "node", "left")
@@ -65,12 +71,13 @@ def _merge_groups(graph: DataFrame, total_volume: float) -> DataFrame:
     return final_labels(levels or [volumes.select("node", F.col("node").alias("label"))])
 
 
-def _best_partners(graph: DataFrame, volumes: DataFrame, total_volume: float) -> DataFrame:
+def _best_partners(graph: DataFrame, volumes: DataFrame, level: int, total_volume: float) -> DataFrame:
     """For each group, the neighbor with which it would gain most, if it would gain at all."""
     outward = both_ways(graph.where(F.col("node") != F.col("neighbor")))
     sized = outward.join(volumes, "node").join(volumes.toDF("neighbor", "neighbor_volume"), "neighbor")
     gains = sized.withColumn("gain", _gain(F.col("neighbor_volume"), total_volume)).where(F.col("gain") > 0)
-    return first_per_group(gains, ["node"], [F.desc("gain"), F.xxhash64("neighbor")])
+    # A hash of the tie decides among equals, so that groups pair off instead of all courting the same one.
+    return first_per_group(gains, ["node"], [F.desc("gain"), F.xxhash64(F.least(*ENDS), F.greatest(*ENDS))])
 
 
 def _grant(wishes: DataFrame, level: int, total_volume: float) -> DataFrame:
@@ -87,8 +94,8 @@ def _grant(wishes: DataFrame, level: int, total_volume: float) -> DataFrame:
 
     upward = wishes.where(standing("node", "volume") < standing("neighbor", "neighbor_volume"))
     applicants = upward.join(upward.select(F.col("node").alias("neighbor")), "neighbor", "left_anti")
-    demand = upward.groupBy("neighbor").agg(F.sum("volume").alias("demand"))
-    ahead = _lot("node", level) * (F.col("demand") - F.col("volume"))
+    demand = upward.groupBy("neighbor").agg(*named(demand=F.sum("volume"), first_lot=F.min(_lot("node", level))))
+    ahead = (_lot("node", level) - F.col("first_lot")) * (F.col("demand") - F.col("volume"))
     admitted = _gain(F.col("neighbor_volume") + ahead, total_volume) > 0
     return lookup_join(applicants, demand, ["neighbor"]).where(admitted).select(ENDS)
 

@@ -115,3 +115,8 @@ def test_communities_form_along_a_chain_of_rising_weights_whatever_the_row_order
     members = rows(contact_communities(contacts_of(spark, weights)).members)
     assert_good_division(members, weights)
     assert rows(contact_communities(contacts_of(spark, weights).repartition(3)).members) == members
+
+
+def test_a_clique_is_one_community(spark):
+    division = contact_communities(contacts_of(spark, clique(range(60))))
+    assert_rows(division.members, [(account, 0, 60) for account in range(60)])

@@ -125,6 +125,19 @@ def lookup_join(rows: DataFrame, aggregate: DataFrame, keys: Sequence[str], how:
     return rows.join(aggregate.hint("rebalance"), list(keys), how)
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join skewed ``rows`` to a table with few rows per key, with no help from broadcasts or adaptive execution.
+
+    Each row draws a salt from the columns ``spread_by``, and the table's rows are copied to just the salts that
+    their key drew. A hot key thus reaches every task and a rare key one. ``rows`` is read twice.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_partitions(rows.sparkSession))))
+    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, name: str = "rank"
 ) -> DataFrame:

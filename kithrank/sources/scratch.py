@@ -6,20 +6,26 @@ its true size. The folders are removed when the application ends, at the latest.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
-from typing import Any
+from functools import wraps
+from typing import Any, ParamSpec
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kithrank.functions.rows import named
+from kithrank.session import temporary_settings
 from kithrank.sources.files import OwnFolder
 
+Arguments = ParamSpec("Arguments")
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Once a table is written, the shuffles behind it are not needed again. By default they wait for a garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _made_in_scope: ContextVar[list[OwnFolder]] = ContextVar("made_in_scope")
 
@@ -89,7 +95,23 @@ def materialize(rows: DataFrame, read_as: StructType | None = None) -> DataFrame
     return _store(rows, read_as or rows.schema)[0]
 
 
+def materialized(job: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make ``job`` run at once and leave only its result behind, not the scratch tables made on the way."""
+
+    @wraps(job)
+    def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        with scratch_scope():
+            result = job(*args, **kwargs)
+            stored, folder = _store(result, result.schema)
+            _made_in_scope.get().remove(folder)
+        _made_in_scope.get([]).append(folder)
+        return stored
+
+    return run
+
+
 def _store(rows: DataFrame, schema: StructType) -> tuple[DataFrame, OwnFolder]:
     folder = scratch_folder(rows.sparkSession, "table")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder.path, "append")
+    with temporary_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder.path, "append")
     return rows.sparkSession.read.schema(schema).parquet(folder.path), folder

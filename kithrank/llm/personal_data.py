@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kithrank.functions.numbers import or_zero
 from kithrank.functions.rows import let, named, record
 from kithrank.llm.corpus import IDENTITY, identified, identity, packed, unpacked
 from kithrank.operators.skew import salted_lookup
@@ -62,6 +63,7 @@ FORMS = (*SEED_FORMS, DISCOVERED_FORM)
 _CONTEXT_CHARACTERS = 64
 # A discovered identifier never counts quite as much as a seed, so confidence fades with every step away from them.
 _DAMPING = 0.95
+_SETTLED = 0.01
 
 
 @materialized
@@ -157,7 +159,7 @@ def _mentions(docs: DataFrame) -> DataFrame:
 
 
 def _bootstrap(mentions: DataFrame, min_confidence: float, min_support: int) -> DataFrame:
-    """The ``confidence`` of every seed and discovered ``instance``. Ends with the first pass that discovers none."""
+    """The ``confidence`` of every seed and discovered ``instance``. It only rises, and so must settle."""
     confidence = F.col("confidence")
     edges = materialize(mentions.select("instance", F.explode("patterns").alias("pattern")).distinct())
     degrees = materialize(edges.groupBy("pattern").count().where(F.col("count") >= min_support))
@@ -170,8 +172,9 @@ def _bootstrap(mentions: DataFrame, min_confidence: float, min_support: int) ->
         votes = salted_lookup(edges, trusted.select("pattern", confidence), ["pattern"], ["instance"])
         any_is_right = _DAMPING * (1 - F.product(1 - confidence))
         inferred = votes.groupBy("instance").agg(F.round(any_is_right, 6).alias("confidence"))
-        grown = snapshot(known.rows.unionByName(inferred).groupBy("instance").agg(F.max(confidence).alias("confidence")))
-        known.discard()
-        if grown.count == known.count:
-            return grown.rows
-        known = grown
+        both = known.rows.select("instance", confidence, confidence.alias("earlier")).unionByName(inferred, True)
+        merged = both.groupBy("instance").agg(*named(confidence=F.max(confidence), earlier=or_zero(F.max("earlier"))))
+        previous, known = known, snapshot(merged, rise=or_zero(F.max(confidence - F.col("earlier"))))
+        previous.discard()
+        if known.metrics["rise"] < _SETTLED:
+            return known.rows.drop("earlier")

@@ -16,9 +16,11 @@ from kithrank.llm.corpus import WORD, identified, without
 from kithrank.llm.kneser_ney import KneserNeyModel, fit_kneser_ney, language_key
 from kithrank.llm.word_batches import (
     Words,
+    as_lists,
     measure_texts,
     offsets_of,
     ranges,
+    scramble,
     small_batches,
     split_words,
     sum_runs,
@@ -29,6 +31,8 @@ from kithrank.sources.scratch import materialize, materialized
 
 SYMBOLS = "[#*$%&|<>]"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+# Each of these odd numbers orders a text's windows in its own way, and the first window is one of the text's probes.
+_PROBE_ORDERS = scramble(np.arange(1, 9)) | np.uint64(1)
 
 
 @dataclass(frozen=True)
@@ -38,6 +42,9 @@ class QualityRules:
     It needs ``min_words``, of which at most ``max_repeat_percent`` lie in windows of ``repeat_window`` words that the
     text has twice. Its log perplexity must lie within its language's quartiles, widened by ``lower_fence`` and
     ``upper_fence`` times their distance. A language with fewer than ``min_documents`` has no band.
+
+    The model knows text well that ``copies`` documents have, which is a matter for deduplication and says nothing of
+    quality. So the lower limit falls by the share of a document that is such text.
     """
 
     min_words: int = 20
@@ -46,6 +53,7 @@ class QualityRules:
     lower_fence: float = 3.0
     upper_fence: float = 3.0
     min_documents: int = 10
+    copies: int = 5
 
 
 @materialized
@@ -67,10 +75,11 @@ def judge_quality(
     verdicts = {"base_failed": (n_words < rules.min_words) | is_repetitive, "surprise": -F.col("weight") / (n_words + 1)}
     scored = materialize(_measured(docs, model, rules.repeat_window).withColumns(verdicts))
     banded = salted_lookup(scored, _quartiles(scored, rules.min_documents), ["language"], ["doc"], "left")
+    banded = banded.join(_copied_shares(scored, rules.copies), "doc", "left").fillna({"copied": 0.0})
 
     low, high = F.col("quartiles")[0], F.col("quartiles")[1]
     reach = (high - low) * F.sqrt(F.greatest(F.col("usual_words") / (n_words + 1), F.lit(1.0)))
-    lower, upper = low - rules.lower_fence * reach, high + rules.upper_fence * reach
+    lower, upper = (low - rules.lower_fence * reach) * (1 - F.col("copied")), high + rules.upper_fence * reach
     kept = ~F.col("base_failed") & F.coalesce(F.round(surprise, 3).between(lower, upper), F.lit(True))
     figures = named(perplexity=10**surprise, min_perplexity=10**lower, max_perplexity=10**upper)
     return banded.select("doc.*", "lang", *COUNTS, "base_failed", kept.alias("kept"), *figures)
@@ -92,11 +101,11 @@ def _measured(docs: DataFrame, model: KneserNeyModel, repeat_window: int) -> Dat
             "n_words": words.lengths,
             "word_chars": sum_runs(characters.to_numpy()[words.codes], words.lengths),
             "n_symbols": sum_runs(symbols.to_numpy()[words.codes], words.lengths),
-            "n_repeat_words": _repeated_words(words, repeat_window),
+            **_window_measures(words, repeat_window),
         } | head.sums(*coder.model_keys(words, piece["language"].to_numpy()))
 
     texts = identified(docs, lang="lang", language=language_key()).withColumn("n_dup_lines", _repeated_lines())
-    schema = f"n_words long, word_chars long, n_symbols long, n_repeat_words long, {head.schema}"
+    schema = f"n_words long, word_chars long, n_symbols long, n_repeat_words long, probes array<bigint>, {head.schema}"
     with small_batches(docs.sparkSession):
         return model.weights.completed(measure_texts(texts, measure, schema))
 
@@ -106,17 +115,31 @@ def _repeated_lines() -> Column:
     return let(worded, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))).cast("long")
 
 
-def _repeated_words(words: Words, width: int) -> np.ndarray:
-    """For each text, how many words lie in a window that the text has more than once."""
+def _window_measures(words: Words, width: int) -> dict:
+    """For each text, how many words lie in a window that the text has more than once, and its min-hash ``probes``."""
     windows = np.maximum(words.lengths - width + 1, 0)
     starts = ranges(offsets_of(words.lengths)[:-1], windows)
-    in_text = window_hashes(words.codes, starts, width) + np.repeat(np.arange(len(windows), dtype=np.uint64), windows)
+    hashes = window_hashes(words.hashes(), starts, width)
+    in_text = hashes + np.repeat(np.arange(len(windows), dtype=np.uint64), windows)
     kinds = pa.array(in_text).dictionary_encode().indices.to_numpy()
     repeated = starts[np.bincount(kinds)[kinds] > 1]
     covered = np.zeros(len(words.codes), bool)
     for place in range(width):
         covered[repeated + place] = True
-    return sum_runs(covered, words.lengths)
+    firsts = offsets_of(windows)[:-1][windows > 0]
+    probes = np.column_stack([np.minimum.reduceat(hashes * order, firsts) for order in _PROBE_ORDERS])
+    return {
+        "n_repeat_words": sum_runs(covered, words.lengths),
+        "probes": as_lists(probes.ravel(), len(_PROBE_ORDERS) * (windows > 0)),
+    }
+
+
+def _copied_shares(scored: DataFrame, copies: int) -> DataFrame:
+    """The share of each document's probes that at least ``copies`` documents have, where it is above 0."""
+    probes = scored.select("doc", F.explode("probes").alias("probe"))
+    common = probes.groupBy("probe").count().where(F.col("count") >= copies)
+    copied = salted_lookup(probes, common, ["probe"], ["doc"]).groupBy("doc")
+    return copied.agg((F.count_distinct("probe") / len(_PROBE_ORDERS)).alias("copied"))
 
 
 def _quartiles(scored: DataFrame, min_documents: int) -> DataFrame:

@@ -35,6 +35,8 @@ def test_each_language_has_its_own_band(spark):
     clean = [(doc, text_of(doc, rng.randrange(20, 500)), "en") for doc in range(300)]
     # A language of few words, whose usual perplexity would be too low for the other one.
     clean += [(doc, " ".join(rng.choices("abcdefghijkl", k=200)), "xx") for doc in range(300, 400)]
+    # A text with so many copies that the model knows it well.
+    clean += [(-doc, text_of("copied", 200, "v") + " extra" * (doc % 2), "en") for doc in range(1, 80)]
     # Deliberately corrupted texts: gibberish, a table, and a text under the wrong language.
     junk = [
         (400, " ".join(f"q{rng.random()}" for _ in range(300)), "en"),

@@ -13,12 +13,10 @@ from pyspark.sql import functions as F
 
 from kithrank.functions.rows import computed_once, named
 from kithrank.llm.corpus import identified, identity, plain_words
+from kithrank.operators.sieve import sieved
 from kithrank.operators.skew import salted_lookup
 from kithrank.sources.scratch import materialize, materialized
 
-# The Bloom filter over the benchmark's seeds has at most 2 ** this many rows of 64 bits, however large the benchmark.
-_FILTER_ROW_BITS = 20
-
 
 @dataclass(frozen=True)
 class SeedDesign:
@@ -122,14 +120,10 @@ def _item_seeds(benchmark: DataFrame, design: SeedDesign) -> DataFrame:
 
 def _likely_hits(docs: DataFrame, item_seeds: DataFrame, design: SeedDesign) -> DataFrame:
     """The documents' seeds that pass the benchmark's Bloom filter, with the words around them. Nothing else moves."""
-    row = F.shiftrightunsigned("seed", 64 - _FILTER_ROW_BITS)
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in (0, 6, 12)))
-    bloom = item_seeds.groupBy(row.alias("row")).agg(F.bit_or(bits).alias("bits"))
-
     words, position = F.col("words"), F.col("position")
     texts = identified(docs).select("doc", computed_once(plain_words(F.col("text"))).alias("words"))
     seeded = texts.withColumn("position", _starts(words, design.span)).withColumn("seed", design.seeds(words, position))
-    passed = seeded.join(F.broadcast(bloom), (row == F.col("row")) & (bits.bitwiseAND(F.col("bits")) == bits), "semi")
+    passed = sieved(seeded, item_seeds, "seed")
     start = F.greatest(position - design.slack, F.lit(0))
     context = named(context_start=start, context=F.slice(words, start + 1, position - start + design.window))
     return passed.select("doc", position, "seed", *context)

@@ -14,6 +14,9 @@ from kithrank.schemas import STRING, struct
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+# A member's value that is a bare number with a fraction or exponent, and the start of a string that opens a brace.
+_FRACTION = r'(\w"\s*:\s*)(-?\d++[.eE][-+.eE\d]*)'
+_QUOTED_BRACE = r'"(?:\{|\\u007[bB])'
 
 
 def parse(text: Column, schema: DataType | str) -> Column:
@@ -45,6 +48,15 @@ def is_one_object(line: Column) -> Column:
     return is_seal.eqNullSafe(F.array(F.lit(False), F.lit(True)))
 
 
+def unambiguous(line: Column) -> Column:
+    """A copy of valid JSON that keeps two things which are lost when values are read as text.
+
+    Fractions are quoted, so that the parser does not round them, and no string starts like an object. Other values
+    may be spoiled, so take only numbers and the kinds of values from the copy.
+    """
+    return F.regexp_replace(F.regexp_replace(line, _FRACTION, '$1"$2"'), _QUOTED_BRACE, '"x')
+
+
 def member_types(json_object: Column) -> Column:
     """The top-level members of an object in order, repeats included, as ``(field_name, json_type)``."""
     # Read as text, the string "1" and the number 1 look alike, so every string first gets a leading "s".

@@ -24,7 +24,7 @@ def strict_long(text: Column) -> Column:
 
 def exact_id(text: Column) -> Column:
     """Any decimal number, cut toward zero without losing a digit: "12.7" is 12 and "1e3" is 1000."""
-    return F.coalesce(text.try_cast("long"), F.when(text.rlike(_DECIMAL), _whole_part(text)))
+    return F.when(text.rlike(_DECIMAL), F.coalesce(text.try_cast("long"), _whole_part(text)))
 
 
 def float_id(text: Column) -> Column:

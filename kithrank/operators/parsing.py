@@ -1,10 +1,14 @@
 """From lines of JSON to flat, typed tweets. No line, however broken, fails the job."""
 
+from collections.abc import Sequence
+from functools import reduce
+from itertools import chain
+from operator import getitem
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from kithrank.functions import json_text
 from kithrank.functions.numbers import exact_id, float_id
@@ -23,9 +27,6 @@ _ID_MEMBERS = {
     "rt_user_id": ("retweeted_status.user.id", "retweeted_status.user.id_str"),
 }
 
-# An ID sent as a bare number with a fraction or exponent. The JSON parser would round it to a float.
-_FRACTIONAL_ID = r'(id(?:_str)?"\s*:\s*)(-?\d++[.eE][-+.eE\d]*)'
-
 
 def _raw_tweet(hashtag: DataType) -> StructType:
     """The members that are read. Every leaf is text, because collectors send IDs as numbers or as strings."""
@@ -59,6 +60,11 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     return attempted.withColumn("raw", computed_once(F.when(trusted, raw).otherwise(_parse_carefully(line))))
 
 
+def first_id(spellings: Sequence[Column | str], id_mode: IdMode = "exact") -> Column:
+    """The first of these texts that reads as an ID."""
+    return F.get(F.array_compact(F.transform(F.array(*spellings), _ID_READERS[id_mode])), 0)
+
+
 def resolve_ids(decoded: DataFrame, id_mode: IdMode = "exact") -> DataFrame:
     """Replace ``raw`` with the flat columns of a tweet and the flag ``malformed``.
 
@@ -71,8 +77,7 @@ def resolve_ids(decoded: DataFrame, id_mode: IdMode = "exact") -> DataFrame:
 
     def read(name: str) -> Column:
         spellings = [f"raw.{member}" for member in _ID_MEMBERS[name]]
-        consulted = F.array(F.coalesce(*spellings)) if name == "reply_to_user_id" else F.array(*spellings)
-        return F.get(F.array_compact(F.transform(consulted, _ID_READERS[id_mode])), 0)
+        return first_id([F.coalesce(*spellings)] if name == "reply_to_user_id" else spellings, id_mode)
 
     tweet = record(
         malformed=F.col("raw").isNull(),
@@ -100,9 +105,16 @@ def parse_tweet_lines(lines: DataFrame, id_mode: IdMode = "exact") -> DataFrame:
 def _parse_carefully(line: Column) -> Column:
     """Keeps fractional IDs exact, and gives null for just the parts that are mistyped."""
 
-    def with_plain_hashtags(tweet: Column) -> Column:
-        tags = F.transform(tweet.entities.hashtags, lambda tag: record(text=F.try_variant_get(tag, "$.text", "string")))
+    def tag(element: Column, copied: Column) -> Column:
+        return record(text=F.when(copied.startswith("{"), json_text.parse(element, struct(text=STRING)).text))
+
+    def combined(both: Column) -> Column:
+        tweet, copy = both[0], both[1]
+        for member in chain(*_ID_MEMBERS.values()):
+            tweet = tweet.withField(member, reduce(getitem, member.split("."), copy))
+        tags = F.zip_with(both[0].entities.hashtags, copy.entities.hashtags, tag)
         return tweet.withField("entities", record(hashtags=tags))
 
-    parsed = json_text.parse(F.regexp_replace(line, _FRACTIONAL_ID, '$1"$2"'), _raw_tweet(hashtag=VariantType()))
-    return F.when(json_text.is_one_object(line), let(parsed, with_plain_hashtags))
+    versions = F.array(line, json_text.unambiguous(line))
+    parsed = F.transform(versions, lambda version: json_text.parse(version, _raw_tweet(hashtag=STRING)))
+    return F.when(json_text.is_one_object(line), let(parsed, combined))

@@ -42,6 +42,19 @@ def test_a_mistyped_part_spoils_nothing_else(spark):
     assert_rows(parsed, [([None, "A", None, None, "5", None], None, 'say "id": 1.50', "7", 2)])
 
 
+@pytest.mark.parametrize("padding", ["", " "])
+def test_tidy_and_padded_lines_are_read_alike(spark, padding):
+    cases = {
+        '{"entities":{"hashtags":[{"text":"a","text":"b"},{"text":"c"}]}}': (None, None, ["b", "c"]),
+        '{"id":2.5,"text":{"id":1.5}}': (2, '{"id":1.5}', None),
+        '{"text":":1.5","entities":{"hashtags":[{"text":{"b":1,"a":2}}]}}': (None, ":1.5", ['{"b":1,"a":2}']),
+        '{"id":"\\u00017","id_str":"8","text":"{x"}': (8, "{x", None),
+        '{"i\\u0064":9007199254740993.5}': (2**53 + 1, None, None),
+    }
+    parsed = parse_tweet_lines(lines_of(spark, [line + padding for line in cases]))
+    assert_rows(parsed.select("tweet_id", "text", "hashtags"), cases.values())
+
+
 def test_a_line_is_rejected_for_the_first_rule_it_breaks(spark):
     reasons = {
         tweet_line(): None,

@@ -119,3 +119,24 @@ def test_requests_do_not_affect_each_other(spark, folder_of):
     for request_id in (together[0][0], together[-1][0]):
         alone = recommend(data.requests.where(F.col("request_id") == request_id), data.serving_tables)
         assert rows(alone) == [row for row in together if row[0] == request_id]
+
+
+MEMBER_NAMES = st.sampled_from(["id", "id_str", "text", "user", "entities", "hashtags", "retweeted_status", "lang"])
+JSON_VALUES = st.recursive(
+    st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | st.text('{":1.e \\'),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(MEMBER_NAMES, inner, max_size=4),
+    max_leaves=8,
+)
+
+
+@a_few_tables
+@given(
+    st.lists(st.tuples(st.dictionaries(MEMBER_NAMES, JSON_VALUES, max_size=3), JSON_VALUES), min_size=10, max_size=30)
+)
+def test_surrounding_spaces_never_change_a_row(spark, cases):
+    lines = [tweet_line(**{"entities": {"hashtags": [{"text": tag}]}} | members) for members, tag in cases]
+    plain, padded = (
+        rows(parse_tweet_lines(frame(spark, "line_id long, line string", enumerate(map(form.format, lines)))))
+        for form in ("{}", " {}\t")
+    )
+    assert plain == padded and len(plain) == len(lines)

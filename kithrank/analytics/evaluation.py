@@ -95,4 +95,4 @@ def changed_answers(requests: DataFrame, before: ServingTables, after: ServingTa
 
 def _weighted_candidates(requests: DataFrame, tables: ServingTables) -> Candidates:
     """The candidates of each distinct question, with the number of ``calls`` that ask it."""
-    return Candidates(distinct_questions(well_formed_requests(requests)), tables)
+    return Candidates.of(distinct_questions(well_formed_requests(requests)), tables)

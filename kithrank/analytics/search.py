@@ -1,69 +1,38 @@
 """Searching all tweets for many phrases at once, without pairing every phrase with every tweet."""
 
-import importlib.util
-from collections.abc import Iterator
-from itertools import chain
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithrank.functions.rows import named
+from kithrank.functions.rows import computed_once, named
 from kithrank.operators.cleaning import sanitize_text
 from kithrank.operators.requests import well_formed_requests
+from kithrank.operators.sieve import sieved
+from kithrank.session import use_all_cores
 from kithrank.sources.scratch import snapshot
 
-# The most phrase characters that are sent to every task.
-MAX_AUTOMATON_CHARACTERS = 2_000_000
-
 
 def phrase_reach(requests: DataFrame, tweets: DataFrame) -> DataFrame:
-    """For every requested phrase: its calls, the tweets that hold it, and its overlapping hits in them."""
-    asked = well_formed_requests(requests).groupBy("phrase").agg(F.count("*").alias("calls"))
-    length = F.length("phrase")
-    phrases = snapshot(asked, characters=F.sum(length), lengths=F.collect_set(length))
-    texts = sanitize_text(tweets.select("tweet_id", "text"), ["text"])
-    fits = 0 < (phrases.metrics["characters"] or 0) <= MAX_AUTOMATON_CHARACTERS
-    if fits and importlib.util.find_spec("ahocorasick"):
-        found = _search_with_automaton(texts, phrases.rows)
-    else:
-        found = _search_by_join(texts, phrases.rows, phrases.metrics["lengths"])
-    totals = found.groupBy("phrase").agg(*named(tweet_count=F.sum("tweet_count"), hits=F.sum("hits")))
-    return phrases.rows.join(totals, "phrase", "left").fillna(0)
-
-
-def _search_with_automaton(texts: DataFrame, phrases: DataFrame) -> DataFrame:
-    """One Aho-Corasick pass over each text. Only counts per phrase and batch leave a task."""
-    shared = texts.sparkSession.sparkContext.broadcast([row.phrase for row in phrases.collect()])
+    """For every requested phrase: its calls, the tweets that hold it, and its overlapping hits in them.
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import ahocorasick
-
-        vocabulary = pa.array(shared.value)
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for index, phrase in enumerate(shared.value):
-            # Texts hold no line breaks, and LF will stand between them; a CR in its place matches nothing.
-            automaton.add_word(phrase.replace("\n", "\r"), index)
-        automaton.make_automaton()
-        for batch in batches:
-            strings = batch["text"].to_pylist()
-            matches = np.fromiter(chain.from_iterable(automaton.iter("\n".join(strings))), np.int64)
-            position, phrase_index = matches[0::2], matches[1::2]
-            text_index = np.searchsorted(np.cumsum([len(text) + 1 for text in strings]), position, side="right")
-            found, hits = np.unique(phrase_index, return_counts=True)
-            once_per_text = np.unique(phrase_index * len(strings) + text_index) // len(strings)
-            _, tweets = np.unique(once_per_text, return_counts=True)
-            yield pa.record_batch({"phrase": vocabulary.take(found), "tweet_count": tweets, "hits": hits})
-
-    return texts.select("text").mapInArrow(search, "phrase string, tweet_count long, hits long")
-
-
-def _search_by_join(texts: DataFrame, phrases: DataFrame, lengths: list[int]) -> DataFrame:
-    """For any number of phrases: cut out every stretch of text as long as some phrase, and join on it."""
-    length, text_length = F.col("length"), F.length("text")
-    sized = texts.withColumn("length", F.explode(F.lit(list(lengths)).cast("array<int>"))).where(length <= text_length)
-    placed = sized.withColumn("start", F.explode(F.sequence(F.lit(1), text_length - length + 1)))
-    stretches = placed.select("tweet_id", F.substr("text", "start", length).alias("phrase"))
-    matches = stretches.join(phrases, "phrase", "left_semi")
-    return matches.groupBy("tweet_id", "phrase").agg(*named(tweet_count=F.lit(1), hits=F.count("*")))
+    A phrase's opening is its first 1, 4, 16 or so on bytes, the most that it has. Each place in a text is tried
+    against a sieve of the openings. Those that pass are joined to the phrases, with just enough text to confirm them.
+    """
+    asked = well_formed_requests(requests).groupBy("phrase").agg(F.count("*").alias("calls"))
+    needle, haystack, start, width = F.col("phrase").cast("binary"), F.col("bytes"), F.col("start"), F.col("width")
+    widest = F.pow(F.lit(4), F.floor((F.length(F.bin(F.length(needle))) - 1) / 2)).cast("int")
+    opened = asked.withColumn("width", widest).withColumn("opening", F.xxhash64(F.substr(needle, F.lit(1), width)))
+    phrases = snapshot(opened, widths=F.collect_set(width))
+
+    texts = sanitize_text(use_all_cores(tweets.select("tweet_id", "text")), ["text"])
+    places = (
+        texts.select("tweet_id", computed_once(F.col("text").cast("binary")).alias("bytes"))
+        .withColumn("width", F.explode(F.lit(list(phrases.metrics["widths"])).cast("array<int>")))
+        .where(width <= F.length(haystack))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.length(haystack) - width + 1)))
+        .withColumn("opening", F.xxhash64(F.substr(haystack, start, width)))
+        .transform(sieved, phrases.rows, "opening")
+        .select("tweet_id", "opening", F.substr(haystack, start, 4 * width - 1).alias("ahead"))
+    )
+    matches = places.join(phrases.rows, "opening").where(F.substr("ahead", F.lit(1), F.length(needle)) == needle)
+    totals = matches.groupBy("phrase").agg(*named(tweet_count=F.count_distinct("tweet_id"), hits=F.count("*")))
+    return phrases.rows.select("phrase", "calls").join(totals, "phrase", "left").fillna(0)

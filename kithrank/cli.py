@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import os
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kithrank import schemas
 from kithrank.plans import build, database, end_to_end, load, merge, recommendations
+from kithrank.plans.deletions import ServingStore
 from kithrank.queries import AREAS, all_queries, queries_in
 from kithrank.session import build_session
 from kithrank.sources import catalog, text_files
@@ -26,6 +28,9 @@ _OPTIONS = {
     "--store": {"help": "folder of the tables that batches are merged into"},
     "--batch-id": {"help": "name of this batch; give the same one when starting again"},
     "--url": {"help": "JDBC address of the database"},
+    "--user": {"help": "user name for the database"},
+    "--password-env": {"metavar": "NAME", "help": "environment variable that holds the user's password"},
+    "--notices": {"help": "JSON-lines file, folder or glob of notices"},
     "--connections": {"type": int, "default": 8, "help": "how many connections the database can bear"},
     "--data": {"help": "folder of the Parquet input tables"},
     "--id-mode": {"choices": ("exact", "float"), "default": "exact", "help": "how IDs are read"},
@@ -65,14 +70,15 @@ def _load(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 def _load_jdbc(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Load serving files into a relational database, and audit what arrived."""
-    target = Database(arguments.url, connections=arguments.connections)
-    return database.bulk_load(text_files.read_export(spark, arguments.export), target)
+    return database.bulk_load(text_files.read_export(spark, arguments.export), _database(arguments), arguments.batch_id)
 
 
 def _recommend(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    """Answer a table of requests from published tables, serving files or merged tables."""
+    """Answer a table of requests from published tables, serving files, merged tables or a relational database."""
     if arguments.database:
         tables = catalog.read_tables(spark, arguments.database)
+    elif arguments.url:
+        tables = database.tables_for(_requests(spark, arguments), _database(arguments))
     elif arguments.export:
         tables = text_files.read_export(spark, arguments.export)
     else:
@@ -83,14 +89,14 @@ def _recommend(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 def _run(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Build, load and recommend in one go."""
-    return end_to_end.raw_tweets_to_recommendations(
-        _requests(spark, arguments), arguments.tweets, arguments.stop_list, arguments.export, arguments.database
-    )
+    places = arguments.tweets, arguments.stop_list, arguments.export, arguments.database
+    modes = arguments.id_mode, arguments.time_order
+    return end_to_end.raw_tweets_to_recommendations(_requests(spark, arguments), *places, *modes)
 
 
 def _refresh(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Replace the published tables with ones built from raw tweets, and report what changed."""
-    return load.refresh_serving_tables(_built(spark, arguments), arguments.database, arguments.batch_id)
+    return load.refresh_serving_tables(spark, lambda: _built(spark, arguments), arguments.database, arguments.batch_id)
 
 
 def _merge(spark: SparkSession, arguments: Arguments) -> None:
@@ -101,6 +107,21 @@ def _merge(spark: SparkSession, arguments: Arguments) -> None:
     merge.merge_tables(_built(spark, arguments), stop, arguments.store, arguments.batch_id)
 
 
+def _delete(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Remove deleted tweets from stored tables. A new store is first built from the raw tweets, if given."""
+    store, stop = ServingStore(spark, arguments.store), text_files.read_stop_hashtags(spark, arguments.stop_list)
+    if arguments.tweets:
+        store.build(text_files.read_tweets(spark, arguments.tweets), stop, arguments.time_order)
+    notices = text_files.read_lines(spark, arguments.notices)
+    return store.apply_delete_notices(notices, stop, arguments.batch_id, arguments.time_order)
+
+
+def _erase(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Erase closed accounts from stored tables, and give a receipt for each."""
+    notices = text_files.read_lines(spark, arguments.notices)
+    return ServingStore(spark, arguments.store).erase_closed_accounts(notices, arguments.batch_id)
+
+
 def _query(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Run one of the ready-made queries."""
     return all_queries()[arguments.name](spark, arguments.data)
@@ -115,16 +136,23 @@ class _Command(NamedTuple):
 
 _RAW_INPUT = ("--tweets", "--stop-list")
 _MODES = ("--id-mode", "--time-order")
+_CONNECTION = ("--user", "--password-env", "--connections")
+_NOTICES = ("--notices", "--store", "--batch-id")
 _COMMANDS = {
     "build": _Command(_build, [*_RAW_INPUT, "--export"], optional=_MODES),
     "load": _Command(_load, ["--export", "--database"]),
-    "load-jdbc": _Command(_load_jdbc, ["--export", "--url"], optional=["--connections", "--output"]),
+    "load-jdbc": _Command(_load_jdbc, ["--export", "--url"], optional=[*_CONNECTION, "--batch-id", "--output"]),
     "recommend": _Command(
-        _recommend, ["--requests"], optional=["--responses", "--output"], one_of=["--database", "--export", "--store"]
+        _recommend,
+        ["--requests"],
+        optional=["--responses", *_CONNECTION, "--output"],
+        one_of=["--database", "--export", "--store", "--url"],
     ),
-    "run": _Command(_run, [*_RAW_INPUT, "--export", "--database", "--requests"]),
+    "run": _Command(_run, [*_RAW_INPUT, "--export", "--database", "--requests"], optional=[*_MODES, "--output"]),
     "refresh": _Command(_refresh, [*_RAW_INPUT, "--database", "--batch-id"], optional=[*_MODES, "--output"]),
     "merge": _Command(_merge, [*_RAW_INPUT, "--store", "--batch-id"], optional=["--export", *_MODES]),
+    "delete": _Command(_delete, [*_NOTICES, "--stop-list"], optional=["--tweets", "--time-order", "--output"]),
+    "erase": _Command(_erase, _NOTICES),
     "query": _Command(_query, ["--name", "--data"]),
 }
 
@@ -156,6 +184,11 @@ def _requests(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return spark.read.schema(schemas.REQUEST).parquet(arguments.requests)
 
 
+def _database(arguments: Arguments) -> Database:
+    login = {"user": arguments.user, "password": arguments.password_env and os.environ[arguments.password_env]}
+    return Database(arguments.url, {name: value for name, value in login.items() if value}, arguments.connections)
+
+
 def _built(spark: SparkSession, arguments: Arguments) -> schemas.ServingTables:
     tweets = text_files.read_tweets(spark, arguments.tweets, arguments.id_mode)
     return build.build_tables(tweets, text_files.read_stop_hashtags(spark, arguments.stop_list), arguments.time_order)

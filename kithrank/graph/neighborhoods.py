@@ -51,65 +51,85 @@ def contact_triangles(contacts: DataFrame) -> DataFrame:
     )
 
 
-def second_degree_suggestions(contacts: DataFrame, limit: int = 10) -> DataFrame:
+def second_degree_suggestions(contacts: DataFrame, limit: int = 10, large_from: int = 100) -> DataFrame:
     """Each user's best contacts of contacts, by number of paths, then by their strength. The result is exact.
 
-    Following every path would pair all who know a celebrity with all of the celebrity's contacts. So a
-    user's largest contact, their hub, is never expanded. Candidates come from the other contacts and from a
-    shortlist of the hub's, and the path through the hub is then looked up for each of them.
+    Following every path would pair all who know a celebrity with all of the celebrity's contacts. So users with the
+    same large contacts (of ``large_from`` contacts or more) and the same weights to them form a club, for which the
+    best candidates by way of those contacts are worked out once. A user's candidates come from the club's list and
+    from the small contacts, and the paths through the large ones are looked up for each of them.
     """
     graph = materialize(links(contacts))
-    onward = graph.toDF("middle", "candidate_id", "onward_weight")
+    steps, onward = graph.toDF("user_id", "middle", "weight"), graph.toDF("middle", "candidate_id", "onward_weight")
     reach = materialize(onward.groupBy("middle").agg(F.count("*").alias("reach")))
-    first_steps = graph.toDF("user_id", "middle", "weight").join(reach, "middle", "left")
-    largest = F.max(F.struct("reach", "middle", "weight"))
-    # The user and their own contacts may stand on the shortlist, but cannot be suggested.
-    wanted = limit + 1 + F.count("*")
-    hubs = materialize(
-        first_steps.groupBy("user_id").agg(*named(hub=largest.middle, hub_weight=largest.weight, wanted=wanted))
-    )
+    large = reach.where(F.col("reach") >= large_from)
+    members = materialize(_club_members(steps.join(large, "middle"), reach, limit))
+    clubs = members.groupBy("club", "hub", "hub_weight").agg(*named(user_id=F.min("user_id"), wanted=F.max("wanted")))
+    clubs = materialize(clubs)
+
+    # Not even a club expands its largest contact, its hub, which instead supplies a shortlist.
+    beside_hub = steps.join(large, "middle").join(clubs, "user_id").where(F.col("middle") != F.col("hub"))
+    beside_hub = beside_hub.select("club", "middle", "weight")
+    shortlisted = _shortlists(clubs, onward.join(large, "middle", "left_semi"))
+    club_paths = materialize(_totals("club", beside_hub, onward, shortlisted))
+    order = [F.desc("via_count"), F.desc("strength"), F.desc("candidate_id")]
+    club_lists = _numbered(materialize(_add_hub_paths(club_paths.join(clubs, "club"), onward)), ["club"], order)
+    offered = take_leading(members, club_lists.select("club", "candidate_id", "position"), ["club"]).select(_SUGGESTION)
 
-    beside_hub = first_steps.join(hubs.withColumnRenamed("hub", "middle"), ["user_id", "middle"], "left_anti")
-    paths = salted_join(beside_hub, onward, ["middle"]).select(
-        *_SUGGESTION, F.least("weight", "onward_weight").alias("strength")
-    )
-    found = paths.unionByName(_shortlists(hubs, onward), allowMissingColumns=True)
-    totals = found.groupBy(_SUGGESTION).agg(*named(via_count=F.count("strength"), strength=or_zero(F.sum("strength"))))
+    totals = _totals("user_id", steps.join(large, "middle", "left_anti"), onward, offered)
     strangers = totals.where(F.col("user_id") != F.col("candidate_id")).join(
         graph.select(PAIR).toDF(*_SUGGESTION), _SUGGESTION, "left_anti"
     )
-    order = [F.desc("via_count"), F.desc("strength"), F.desc("candidate_id")]
-    best = top_per_group(_add_hub_paths(strangers, hubs, onward), ["user_id"], order, limit)
+    in_club = strangers.join(members, "user_id", "left").join(
+        club_paths.toDF("club", "candidate_id", "club_via_count", "club_strength"), ["club", "candidate_id"], "left"
+    )
+    summed = in_club.withColumns({name: F.col(name) + or_zero(f"club_{name}") for name in ("via_count", "strength")})
+    best = top_per_group(_add_hub_paths(summed, onward), ["user_id"], order, limit)
     return best.select("user_id", "rank", "candidate_id", "via_count", "strength")
 
 
-def _shortlists(hubs: DataFrame, onward: DataFrame) -> DataFrame:
-    """For each user, the ``wanted`` best of their hub's contacts if the hub were the only path.
+def _club_members(large_steps: DataFrame, reach: DataFrame, limit: int) -> DataFrame:
+    """Each user with a large contact: their ``club``, its ``hub``, and how many of its candidates are ``wanted``."""
+    checksum = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "middle", "weight")).alias(half) for half in "ab"))
+    largest = F.max(F.struct("reach", "middle", "weight"))
+    members = large_steps.groupBy("user_id").agg(*named(club=checksum, hub=largest.middle, hub_weight=largest.weight))
+    # The user and their own contacts may stand on the club's list, but cannot be suggested.
+    return members.join(reach.select(*named(user_id="middle", wanted=limit + 1 + F.col("reach"))), "user_id")
+
+
+def _totals(owner: str, steps: DataFrame, onward: DataFrame, others: DataFrame) -> DataFrame:
+    """The number and strength of the paths that begin with ``steps``. The candidates in ``others`` get a row anyway."""
+    strength = F.least("weight", "onward_weight").alias("strength")
+    paths = salted_join(steps, onward, ["middle"]).select(owner, "candidate_id", strength)
+    found = paths.unionByName(others, allowMissingColumns=True).groupBy(owner, "candidate_id")
+    return found.agg(*named(via_count=F.count("strength"), strength=or_zero(F.sum("strength"))))
 
-    That order depends on the user's own weight to the hub, so a list is made per hub and such weight. It
+
+def _shortlists(clubs: DataFrame, onward: DataFrame) -> DataFrame:
+    """For each club, the ``wanted`` best of its hub's contacts if the hub were the only path.
+
+    That order depends on the club's own weight to the hub, so a list is made per hub and such weight. It
     needs only the greatest IDs among the hub's contacts of each onward weight.
     """
     per_list = ["hub", "hub_weight"]
-    lists = hubs.groupBy(per_list).agg(F.max("wanted").alias("wanted"))
+    lists = clubs.groupBy(per_list).agg(F.max("wanted").alias("wanted"))
     by_id = F.desc("candidate_id")
     offered = _numbered(onward.withColumnRenamed("middle", "hub"), ["hub", "onward_weight"], [by_id])
     contenders = materialize(take_leading(lists, offered, ["hub"]).drop("wanted", "position"))
     ranked = _numbered(contenders, per_list, [F.least("hub_weight", "onward_weight").desc(), by_id])
-    return take_leading(hubs, ranked, per_list).select(_SUGGESTION)
+    return take_leading(clubs, ranked, per_list).select("club", "candidate_id")
 
 
 def _numbered(rows: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     return materialize(number_rows(rows, keys, order, "position", hot_groups(rows, keys)))
 
 
-def _add_hub_paths(candidates: DataFrame, hubs: DataFrame, onward: DataFrame) -> DataFrame:
-    looked_up = candidates.join(hubs, "user_id").join(
-        onward.withColumnRenamed("middle", "hub"), ["hub", "candidate_id"], "left"
-    )
+def _add_hub_paths(candidates: DataFrame, onward: DataFrame) -> DataFrame:
+    looked_up = candidates.join(onward.withColumnRenamed("middle", "hub"), ["hub", "candidate_id"], "left")
     paths = F.col("onward_weight").isNotNull().cast("int")
     return looked_up.withColumns(
         {
             "via_count": F.col("via_count") + paths,
-            "strength": F.col("strength") + paths * F.least("hub_weight", "onward_weight"),
+            "strength": F.col("strength") + paths * or_zero(F.least("hub_weight", "onward_weight")),
         }
     )

@@ -1,70 +1,61 @@
 """Joining well-formed requests to the serving tables."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithrank.functions.text import or_empty
-from kithrank.operators.skew import HotKeys, by_temperature, hot_matches, salted_join
-from kithrank.schemas import BOTH, PAIR, REPLY, RETWEET, USERS, ServingTables
+from kithrank.operators.skew import HotKeys, salted_join
+from kithrank.schemas import BOTH, PAIR, REPLY, RETWEET, USERS
 
 # The longest list of IDs that is pushed into a scan or a database as a filter.
 MAX_PUSHED_IDS = 200
 
 
-def filter_for_users(rows: DataFrame) -> Column | None:
-    """A condition that a source can use to read only the ``user_id`` values in ``rows``, if they are few."""
-    few = rows.select("user_id").distinct().head(MAX_PUSHED_IDS + 1)
-    return F.col("user_id").isin([row.user_id for row in few]) if len(few) <= MAX_PUSHED_IDS else None
-
-
-def narrow_to_users(tables: ServingTables, requests: DataFrame) -> ServingTables:
-    """For a small batch of requests: tables whose scans skip the row groups of all other users."""
-    wanted = filter_for_users(requests)
-    if wanted is None:
-        return tables
-    return tables._replace(contacts=tables.contacts.where(wanted), contact_tweets=tables.contact_tweets.where(wanted))
+def rows_of_users(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``user_id`` is in ``wanted``. A few IDs become a filter, by which a source can skip the rest."""
+    few = wanted.select("user_id").distinct().head(MAX_PUSHED_IDS + 1)
+    if len(few) > MAX_PUSHED_IDS:
+        return table.join(wanted, "user_id", "left_semi")
+    return table.where(F.col("user_id").isin([row.user_id for row in few]))
 
 
 def lookup_contacts(requests: DataFrame, contacts: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """The candidates: one row per request and account that replied to or retweeted its user."""
-    return _join_by_user(requests, contacts, hot)
+    return salted_join(requests, contacts, ["user_id"], hot)
 
 
 def lookup_texts(requests: DataFrame, contact_tweets: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """One row per request and ``contact_tweets`` row of its user that has a type it asks for."""
     wanted = F.col("contact_type")
-    texts = _join_by_user(requests, contact_tweets, hot)
+    texts = salted_join(requests, contact_tweets, ["user_id"], hot)
     return texts.where((wanted == BOTH) | (wanted == F.col("tweet_type")))
 
 
-def select_contact_tweet(candidates: DataFrame, contact_tweets: DataFrame) -> DataFrame:
-    """Add the ``tweet_text`` to show, and drop candidates that have none.
+def with_both_texts(pairs: DataFrame, contact_tweets: DataFrame) -> DataFrame:
+    """Add each pair's ``reply`` and ``retweet`` text, in structs that tell a row without a text from no row at all."""
+    of_kind = {kind: F.col("tweet_type") == kind for kind in (REPLY, RETWEET)}
+    texts = (F.first(F.when(matches, F.struct("tweet_text")), True).alias(kind) for kind, matches in of_kind.items())
+    return pairs.join(contact_tweets.groupBy(PAIR).agg(*texts), PAIR, "left")
+
+
+def choose_text(candidates: DataFrame) -> DataFrame:
+    """Reduce both texts to the ``tweet_text`` to show, and drop candidates that have none.
 
     A request for both types gets the pair's reply row if there is one, and else the retweet row.
     """
-    for kind in (REPLY, RETWEET):
-        of_kind = contact_tweets.where(F.col("tweet_type") == kind)
-        # The struct tells a row without a text from no row at all.
-        candidates = candidates.join(of_kind.select(*PAIR, F.struct("tweet_text").alias(kind)), PAIR, "left")
     wanted = F.col("contact_type")
     chosen = F.coalesce(F.when(wanted != RETWEET, F.col(REPLY)), F.when(wanted != REPLY, F.col(RETWEET)))
     shown = candidates.withColumn("tweet_text", chosen.tweet_text).drop(REPLY, RETWEET)
     return shown.where(F.col("tweet_text").isNotNull())
 
 
+def select_contact_tweet(candidates: DataFrame, contact_tweets: DataFrame) -> DataFrame:
+    """Add the ``tweet_text`` to show, and drop candidates that have none."""
+    return choose_text(with_both_texts(candidates, contact_tweets))
+
+
 def attach_profiles(candidates: DataFrame, users: DataFrame) -> DataFrame:
     """Add the sender's name and description, which are "" where they are unknown."""
     profiles = users.select(F.col("user_id").alias("contacted_user_id"), *USERS.values)
     joined = candidates.join(profiles, "contacted_user_id", "left")
     return joined.withColumns({name: or_empty(name) for name in USERS.values})
-
-
-def _join_by_user(requests: DataFrame, table: DataFrame, hot: HotKeys | None) -> DataFrame:
-    """Only hot users are salted, so that Spark stays free to broadcast the other requests if they are few."""
-    hot = hot_matches(requests, table, ["user_id"]) if hot is None else hot
-    return by_temperature(
-        requests,
-        hot,
-        lambda ordinary: ordinary.join(table.where(~hot.flag) if hot else table, "user_id"),
-        lambda crowded: salted_join(crowded, table.where(hot.flag), ["user_id"], hot),
-    )

@@ -1,6 +1,7 @@
 """The tab-separated form of the serving tables: no header, no quoting and no escapes."""
 
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -18,10 +19,14 @@ _ALL_COLUMNS = list(dict.fromkeys(name for layout in SERVING_LAYOUTS for name in
 _ALL_KEYS = list(dict.fromkeys(name for layout in SERVING_LAYOUTS for name in layout.key))
 
 
+def as_line(columns: Sequence[str]) -> Column:
+    """The columns as one line. Null is empty, and tabs and line breaks inside a field become spaces."""
+    return F.concat_ws("\t", *(single_line(F.col(name).cast("string")) for name in columns))
+
+
 def to_lines(rows: DataFrame) -> DataFrame:
-    """One ``line`` per row. Null is empty, and tabs and line breaks inside a field become spaces."""
-    fields = (single_line(F.col(name).cast("string")) for name in rows.columns)
-    return rows.select(F.concat_ws("\t", *fields).alias("line"))
+    """One ``line`` per row."""
+    return rows.select(as_line(rows.columns).alias("line"))
 
 
 def bind_lines(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -78,6 +83,17 @@ def parse_export_lines(export: DataFrame) -> DataFrame:
     )
 
 
+def stacked(rows_of_table: Callable[[Layout], DataFrame]) -> DataFrame:
+    """The rows for all four tables in one, with the table's name as ``tbl``. Columns of other tables are null."""
+    parts = (rows_of_table(layout).select(F.lit(layout.name).alias("tbl"), "*") for layout in SERVING_LAYOUTS)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
+def stacked_tables(tables: ServingTables) -> DataFrame:
+    """The four tables ``stacked``, with all key columns before all others."""
+    return stacked(tables.rows).select("tbl", *_ALL_KEYS, *(name for name in _ALL_COLUMNS if name not in _ALL_KEYS))
+
+
 def table_row_counts(tables: ServingTables) -> DataFrame:
     """Four rows of ``tbl`` and ``cnt``, also for empty tables."""
     counts = (

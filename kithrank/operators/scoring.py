@@ -7,6 +7,7 @@ from kithrank.functions.numbers import round_half_up
 from kithrank.functions.scores import SCORE_DECIMALS, boost, interaction_score, interaction_weight
 from kithrank.functions.text import hashtag_hits, phrase_hits
 from kithrank.operators.skew import HotKeys, hot_groups, number_rows
+from kithrank.sources.scratch import materialize
 
 
 def score_interactions(contacts: DataFrame) -> DataFrame:
@@ -42,5 +43,6 @@ def rank_candidates(scored: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     ``hot`` names the requests or users with very many candidates, if they are known without counting.
     """
     hot = hot_groups(scored, ["request_id"]) if hot is None else hot
-    ranked = number_rows(scored, ["request_id"], [F.desc("score"), F.desc("contacted_user_id")], "rank", hot)
+    order = [F.desc("score"), F.desc("contacted_user_id")]
+    ranked = number_rows(materialize(scored) if hot else scored, ["request_id"], order, "rank", hot)
     return ranked.withColumn("rank", F.col("rank").cast("int"))

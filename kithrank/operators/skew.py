@@ -5,24 +5,24 @@ spreads them over many tasks. Both plans are exact, so which keys count as hot n
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
-from functools import cached_property
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kithrank.functions.numbers import or_zero
 from kithrank.functions.rows import named
 from kithrank.session import shuffle_partitions
-from kithrank.sources.scratch import materialize
+from kithrank.sources.scratch import materialize, snapshot
 
 SLICE = "_slice"
 
 HOT_KEY_SETTING = "spark.kithrank.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 200_000
-# Only the largest keys are listed in a plan. Any further key holds less than a thousandth of the rows.
-MAX_HOT_KEYS = 1000
-MAX_PIECES = 20_000
+# A table of more hot keys than this is joined with salt instead of being broadcast.
+_BROADCAST_KEYS = 2_000_000
+_PARTS = ["_left_parts", "_right_parts"]
 _MAX_FINALISTS = 20_000_000
 
 
@@ -33,55 +33,44 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys that are too large for one task. False if there are none.
+    """The keys that are too large for one task, however many they are. False if there are none.
 
-    ``sizes`` gives each key's rows on the two sides of a join; a plain group has 1 on the left.
+    ``table`` says into how many parts each ``_key`` is cut on the two sides of a join, and all of them together need
+    ``tasks`` tasks. A plain group is a join with one row on the left.
     """
 
     columns: Sequence[str] = ()
-    sizes: Mapping[object, tuple[int, int]] = field(default_factory=dict)
-    rows_per_task: int = DEFAULT_HOT_KEY_ROWS
+    table: DataFrame | None = None
+    count: int = 0
+    tasks: int = 0
+    large_group_tasks: int = 0
 
     def __bool__(self) -> bool:
-        return bool(self.sizes)
-
-    @cached_property
-    def flag(self) -> Column:
-        """Whether a row has a hot key. Never null."""
-        key = _key(self.columns)
-        return key.isNotNull() & key.isin(list(self.sizes))
-
-    @property
-    def tasks(self) -> int:
-        """How many tasks the rows of all hot keys need together."""
-        return self._pieces(sum(left * right for left, right in self.sizes.values()))
+        return self.tasks > 0
 
     def large_groups(self) -> "HotKeys":
         """Only the keys for which a single row on the left has too many matches."""
-        return replace(self, sizes={key: size for key, size in self.sizes.items() if size[1] > self.rows_per_task})
+        return replace(self, table=self.table.where("_is_large_group"), tasks=self.large_group_tasks) if self else self
 
-    def grid(self) -> tuple[Column, Column]:
-        """Into how many parts a row's key is cut on the left and on the right side of a join."""
-        left_parts, right_parts = {}, {}
-        for key, (left, right) in self.sizes.items():
-            pieces = self._pieces(left * right)
-            # Square tiles copy the fewest rows.
-            left_parts[key] = min(max(round(math.sqrt(pieces * left / right)), 1), pieces)
-            right_parts[key] = math.ceil(pieces / left_parts[key])
-        return self._per_key(left_parts), self._per_key(right_parts)
+    def ordinary(self, rows: DataFrame) -> DataFrame:
+        """The rows of all other keys."""
+        return self._join(rows, "left_anti") if self else rows
 
-    def _pieces(self, rows: int) -> int:
-        return min(math.ceil(rows / self.rows_per_task), MAX_PIECES)
+    def crowded(self, rows: DataFrame) -> DataFrame:
+        """The rows of the hot keys, with the numbers of parts."""
+        return self._join(rows, "inner")
 
-    def _per_key(self, parts: Mapping[object, int]) -> Column:
-        table = F.create_map(*(F.lit(item) for entry in parts.items() for item in entry))
-        return F.when(self.flag, F.try_element_at(table, _key(self.columns))).otherwise(1)
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        keyed, parts = rows.withColumn("_key", _key(self.columns)), self.table.select("_key", *_PARTS)
+        if self.count > _BROADCAST_KEYS:
+            return salted_lookup(keyed, parts, ["_key"], rows.columns, how).drop("_key")
+        return keyed.join(F.broadcast(parts), "_key", how).drop("_key")
 
 
 def hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """The keys that have too many rows for one task."""
     sizes = rows.groupBy(_key(keys).alias("key")).agg(*named(left=F.lit(1), right=F.count("*")))
-    return _largest(sizes, keys)
+    return _too_large(sizes, keys)
 
 
 def hot_matches(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -91,29 +80,29 @@ def hot_matches(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> HotKe
         right.select(*named(key=_key(keys), on_left=F.lit(False)))
     )
     sizes = sides.groupBy("key").agg(*named(left=F.count_if(on_left), right=F.count_if(~on_left)))
-    return _largest(sizes, keys)
+    return _too_large(sizes, keys)
 
 
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
     """An inner join in which each hot key's matches are cut into tiles that different tasks compute.
 
     Adaptive execution judges skew by the bytes that go into a join, so it misses keys that are small on
-    both sides and multiply. Pass ``hot`` if it is known; otherwise both sides are counted first.
+    both sides and multiply. Pass ``hot`` if it is known, also for just some of the ``keys``; otherwise both sides
+    are counted first. The rows of other keys take a plain join, which Spark stays free to broadcast.
     """
     hot = hot_matches(left, right, keys) if hot is None else hot
+    plain = hot.ordinary(left).join(hot.ordinary(right), list(keys))
     if not hot:
-        return left.join(right, list(keys))
-    tile = [*keys, "_left_part", "_right_part"]
-    tasks = max(hot.tasks, shuffle_partitions(left.sparkSession))
-    parts = dict(zip(tile[-2:], hot.grid()))
+        return plain
+    tile, tasks = [*keys, *_PARTS], max(hot.tasks, shuffle_partitions(left.sparkSession))
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
-        own_part = F.pmod(F.hash(*rows.columns), parts[own])
-        other_parts = F.explode(F.sequence(F.lit(0), parts[other] - 1))
-        return rows.select("*", own_part.alias(own), other_parts.alias(other)).repartition(tasks, *tile)
+        own_part = F.pmod(F.hash(*rows.columns), own)
+        other_parts = F.explode(F.sequence(F.lit(0), F.col(other) - 1))
+        tiles = hot.crowded(rows).select(*rows.columns, own_part.alias(own), other_parts.alias(other))
+        return tiles.repartition(tasks, *tile)
 
-    left_tiles = tiled(left, "_left_part", "_right_part")
-    return left_tiles.join(tiled(right, "_right_part", "_left_part"), tile).drop(*parts)
+    return plain.unionByName(tiled(left, *_PARTS).join(tiled(right, *reversed(_PARTS)), tile).drop(*_PARTS))
 
 
 def lookup_join(rows: DataFrame, aggregate: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -254,10 +243,10 @@ def by_temperature(
     for_ordinary: Callable[[DataFrame], DataFrame],
     for_hot: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Send the rows of ordinary and of hot keys through different transforms, and unite the results."""
+    """Send the rows of ordinary and of hot keys through different transforms. ``rows`` is read once for each."""
     if not hot:
         return for_ordinary(rows)
-    return for_ordinary(rows.where(~hot.flag)).unionByName(for_hot(rows.where(hot.flag)))
+    return for_ordinary(hot.ordinary(rows)).unionByName(for_hot(hot.crowded(rows).drop(*_PARTS)))
 
 
 def _key(columns: Sequence[str]) -> Column:
@@ -265,11 +254,22 @@ def _key(columns: Sequence[str]) -> Column:
     return F.col(columns[0]) if len(columns) == 1 else F.xxhash64(*columns)
 
 
-def _largest(sizes: DataFrame, keys: Sequence[str]) -> HotKeys:
-    limit = hot_key_rows(sizes.sparkSession)
-    rows = F.col("left").cast("double") * F.col("right")
-    found = sizes.where(F.col("key").isNotNull() & (rows > limit)).orderBy(rows.desc()).head(MAX_HOT_KEYS)
-    return HotKeys(tuple(keys), {row.key: (row.left, row.right) for row in found}, limit)
+def _too_large(sizes: DataFrame, keys: Sequence[str]) -> HotKeys:
+    limit, left, right = hot_key_rows(sizes.sparkSession), F.col("left").cast("double"), F.col("right")
+    pieces = F.ceil(left * right / limit)
+    # Square tiles copy the fewest rows.
+    left_parts = F.least(F.greatest(F.round(F.sqrt(pieces * left / right)), F.lit(1)), pieces).cast("int")
+    grid = named(_key="key", _left_parts=left_parts, _right_parts=F.ceil(pieces / left_parts).cast("int"))
+    found = sizes.where(F.col("key").isNotNull() & (pieces > 1))
+    hot = snapshot(
+        found.select(*grid, *named(_pieces=pieces, _is_large_group=right > limit)),
+        tasks=or_zero(F.sum("_pieces")),
+        large_group_tasks=or_zero(F.sum(F.when(F.col("_is_large_group"), F.col("_pieces")))),
+    )
+    if not hot.count:
+        hot.discard()
+        return HotKeys()
+    return HotKeys(tuple(keys), hot.rows, hot.count, **hot.metrics)
 
 
 def _numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:

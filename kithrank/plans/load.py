@@ -1,6 +1,7 @@
 """Loading and refreshing the published serving tables."""
 
-from functools import reduce
+from collections.abc import Callable, Iterator
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,26 +25,41 @@ def load_serving_tables(spark: SparkSession, export: str | DataFrame, database:
     return table_row_counts(catalog.publish_tables(tables, database))
 
 
-def refresh_serving_tables(tables: ServingTables, database: str, refresh_id: str) -> DataFrame:
-    """Replace the tables of ``database`` whole, and report how many keys each gained and lost.
+def refresh_steps(
+    spark: SparkSession, build: Callable[[], ServingTables], database: str, refresh_id: str
+) -> Iterator[str]:
+    """Replace the tables of ``database`` with those that ``build`` gives. Yields the name of each once it is replaced.
 
-    The comparison is recorded under ``refresh_id`` before any table is replaced. If the refresh stops
-    midway and starts again with the same ID, it therefore still reports against the original tables.
+    All tables are staged before any is replaced, and a journal records each under ``refresh_id``, together with how
+    it differs from the old one. A refresh that is started again with the same ID therefore writes only the tables
+    that are not yet staged, does not build at all if none is left, and still reports against the original tables.
     """
-    spark = tables.users.sparkSession
-    journal = AppendTable(spark, f"{catalog.create_database(spark, database)}/refresh-journal", _KEY_CHANGES)
-    staged = catalog.stage_tables(tables, database)
-    comparisons = (
-        _key_changes(catalog.find_table(spark, database, layout), staged.rows(layout), layout)
-        for layout in SERVING_LAYOUTS
-    )
-    journal.append(reduce(DataFrame.unionByName, comparisons), refresh_id)
+    journal, built = _journal(spark, database), cache(build)
+    for layout in SERVING_LAYOUTS:
+        if not journal.has_batch(entry := f"{refresh_id}/{layout.name}"):
+            buckets = catalog.bucket_count(built().contact_tweets)
+            staged = catalog.stage_table(built().rows(layout), database, layout, buckets, refresh_id)
+            journal.append(_key_changes(catalog.find_table(spark, database, layout), staged, layout), entry)
     for layout in SERVING_LAYOUTS:
-        catalog.promote_table(spark, database, layout)
-    report = journal.read_batch(refresh_id).join(table_row_counts(catalog.read_tables(spark, database)), "tbl")
+        catalog.promote_table(spark, database, layout, refresh_id)
+        yield layout.name
+
+
+def refresh_serving_tables(
+    spark: SparkSession, build: Callable[[], ServingTables], database: str, refresh_id: str
+) -> DataFrame:
+    """Run or resume the ``refresh_steps``, and report how many keys each table gained and lost."""
+    replaced = list(refresh_steps(spark, build, database, refresh_id))
+    journal = _journal(spark, database)
+    changes = reduce(DataFrame.unionByName, (journal.read_batch(f"{refresh_id}/{name}") for name in replaced))
+    report = changes.join(table_row_counts(catalog.read_tables(spark, database)), "tbl")
     return report.select("tbl", "rows_before", F.col("cnt").alias("rows_after"), "keys_added", "keys_dropped")
 
 
+def _journal(spark: SparkSession, database: str) -> AppendTable:
+    return AppendTable(spark, f"{catalog.create_database(spark, database)}/refresh-journal", _KEY_CHANGES)
+
+
 def _key_changes(old: DataFrame | None, new: DataFrame, layout: Layout) -> DataFrame:
     old_keys = (new.limit(0) if old is None else old).select(*layout.key, F.lit(True).alias("in_old"))
     both = old_keys.join(new.select(*layout.key, F.lit(True).alias("in_new")), layout.key, "full")

@@ -15,6 +15,7 @@ from kithrank.functions.numbers import or_zero
 from kithrank.functions.text import or_empty
 from kithrank.operators.hashtags import drop_stop_hashtags
 from kithrank.schemas import LONG, SERVING_LAYOUTS, TEXT_SEPARATOR, ServingTables
+from kithrank.session import run_together
 from kithrank.sources.batch_tables import DELETED, INSERTED, KEPT, UNCHANGED, UPDATED, KeyedTable
 
 Merge = Callable[[KeyedTable, DataFrame, str], None]
@@ -22,20 +23,20 @@ Merge = Callable[[KeyedTable, DataFrame, str], None]
 
 def initialize_tables(tables: ServingTables, path: str) -> None:
     """Give the four keyed tables under ``path`` their first contents. Without this they start empty."""
-    for table in _open_tables(tables.users.sparkSession, path):
-        table.initialize(tables.rows(table.layout))
+    spark = tables.users.sparkSession
+    run_together(spark, lambda table: table.initialize(tables.rows(table.layout)), open_tables(spark, path))
 
 
 def merge_tables(batch: ServingTables, stop: DataFrame, path: str, batch_id: str) -> None:
     """Merge all four tables of a batch into those under ``path``."""
     merges = (upsert_users, merge_contacts, merge_contact_tweets, partial(merge_user_hashtags, stop=stop))
-    for merge, table in zip(merges, _open_tables(stop.sparkSession, path)):
+    for merge, table in zip(merges, open_tables(stop.sparkSession, path)):
         merge(table, batch.rows(table.layout), batch_id)
 
 
 def read_tables(spark: SparkSession, path: str) -> ServingTables:
     """The tables under ``path``, with all batches merged so far."""
-    return ServingTables(*(table.read() for table in _open_tables(spark, path)))
+    return ServingTables(*(table.read() for table in open_tables(spark, path)))
 
 
 def upsert_users(table: KeyedTable, profiles: DataFrame, batch_id: str) -> None:
@@ -76,7 +77,8 @@ def merge_report(table: KeyedTable, batch_id: str) -> DataFrame:
     return rows.fillna({"outcome": KEPT, **counts}).unionByName(touched.where(F.col("outcome") == DELETED))
 
 
-def _open_tables(spark: SparkSession, path: str) -> list[KeyedTable]:
+def open_tables(spark: SparkSession, path: str) -> list[KeyedTable]:
+    """The four keyed tables under ``path``."""
     return [KeyedTable(spark, f"{path}/{layout.name}", layout) for layout in SERVING_LAYOUTS]
 
 

@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 
 from kithrank.functions.numbers import or_zero
 from kithrank.functions.scores import boost
-from kithrank.operators.candidates import attach_profiles, lookup_contacts, lookup_texts, select_contact_tweet
+from kithrank.operators.candidates import attach_profiles, choose_text, lookup_contacts, lookup_texts, with_both_texts
 from kithrank.operators.hashtags import common_tags, tags_in_use
 from kithrank.operators.requests import QUESTION, distinct_questions, request_status, well_formed_requests
 from kithrank.operators.responses import RESPONSE_FIELDS, render_responses
 from kithrank.operators.scoring import count_keyword_matches, rank_candidates, score_candidates, score_interactions
-from kithrank.operators.skew import hot_matches
+from kithrank.operators.sieve import sieved
+from kithrank.operators.skew import HotKeys, hot_matches, salted_join
 from kithrank.schemas import BOTH, PAIR, TEXT_SEPARATOR, ServingTables
+from kithrank.session import allows_broadcasts
+from kithrank.sources.scratch import materialize
 
 RECOMMENDATION = ["request_id", "rank", *RESPONSE_FIELDS, "score"]
 
@@ -27,15 +30,19 @@ RECOMMENDATION = ["request_id", "rank", *RESPONSE_FIELDS, "score"]
 class Candidates:
     """The candidates of well-formed requests, at each step from lookup to ranking.
 
-    Creating it counts requests and contacts per user, once, so that every later step knows which users
-    need to be spread over several tasks.
+    ``offers`` are contacts ``with_both_texts``. ``hot_users`` have so many requests and contacts that their rows are
+    spread over several tasks. Those rows take a plan of their own, so whatever both plans read is written first.
     """
 
-    def __init__(self, well_formed: DataFrame, tables: ServingTables):
-        hot_users = hot_matches(well_formed, tables.contacts, ["user_id"])
-        contacts = lookup_contacts(well_formed, score_interactions(tables.contacts), hot_users)
+    def __init__(self, well_formed: DataFrame, offers: DataFrame, hot_users: HotKeys):
+        weighty = score_interactions(offers)
         self.long_lists = hot_users.large_groups()
-        self.shown = select_contact_tweet(contacts, tables.contact_tweets)
+        offered = materialize(weighty) if hot_users else weighty
+        self.shown = choose_text(lookup_contacts(well_formed, offered, hot_users))
+
+    @classmethod
+    def of(cls, well_formed: DataFrame, tables: ServingTables) -> "Candidates":
+        return cls(well_formed, _offers(well_formed, tables), hot_matches(well_formed, tables.contacts, ["user_id"]))
 
     @property
     def scored(self) -> DataFrame:
@@ -48,13 +55,24 @@ class Candidates:
 
 def recommend(requests: DataFrame, tables: ServingTables) -> DataFrame:
     """Every candidate of every request, ranked. Invalid requests give no rows."""
-    ranked = Candidates(well_formed_requests(requests), tables).ranked
-    return attach_profiles(ranked, tables.users).select(RECOMMENDATION)
+    well_formed = well_formed_requests(requests)
+    hot_users = hot_matches(well_formed, tables.contacts, ["user_id"])
+    return recommend_from_offers(well_formed, _offers(well_formed, tables), hot_users, tables.users)
+
+
+def recommend_from_offers(
+    well_formed: DataFrame, offers: DataFrame, hot_users: HotKeys, users: DataFrame | None = None
+) -> DataFrame:
+    """Rank once per distinct question, and hand each list to all who asked. ``users`` adds profiles to bare offers."""
+    ranked = Candidates(distinct_questions(well_formed), offers, hot_users).ranked
+    lists = (ranked if users is None else attach_profiles(ranked, users)).select(*QUESTION, *RECOMMENDATION[1:])
+    asked = well_formed.select("request_id", *QUESTION)
+    return salted_join(asked, materialize(lists) if hot_users else lists, QUESTION, hot_users).select(RECOMMENDATION)
 
 
 def answer_requests(requests: DataFrame, tables: ServingTables) -> DataFrame:
     """The plain-text response to every request. Requests with equal parameters share the work."""
-    candidates = Candidates(distinct_questions(well_formed_requests(requests)), tables)
+    candidates = Candidates.of(distinct_questions(well_formed_requests(requests)), tables)
     ranked = attach_profiles(candidates.ranked, tables.users)
     return render_responses(ranked, request_status(requests, tables.contacts), QUESTION, candidates.long_lists)
 
@@ -68,7 +86,7 @@ def keyword_hits(requests: DataFrame, contact_tweets: DataFrame) -> DataFrame:
 
 def recommend_over_all_texts(requests: DataFrame, tables: ServingTables) -> DataFrame:
     """Like ``recommend``, but with hits counted in all that a candidate sent of the requested types."""
-    candidates = Candidates(well_formed_requests(requests), tables)
+    candidates = Candidates.of(well_formed_requests(requests), tables)
     texts = F.coalesce(F.split("all_tweet_texts", TEXT_SEPARATOR), F.array("tweet_text"))
     histories = tables.contact_tweets.select(*PAIR, "tweet_type", texts.alias("texts"))
     wanted = candidates.shown.join(histories, PAIR).where(F.col("contact_type").isin(BOTH, F.col("tweet_type")))
@@ -81,10 +99,18 @@ def recommend_over_all_texts(requests: DataFrame, tables: ServingTables) -> Data
 def recommend_with_hashtag_factor(requests: DataFrame, tables: ServingTables) -> DataFrame:
     """Like ``recommend``, but with a further boost for the hashtags a candidate shares with the user."""
     well_formed = well_formed_requests(requests)
-    candidates = Candidates(well_formed, tables)
+    candidates = Candidates.of(well_formed, tables)
     others = tables.contacts.where(F.col("user_id") != F.col("contacted_user_id")).select(PAIR)
     requested = others.join(well_formed, "user_id", "left_semi")
     shared = common_tags(requested, tags_in_use(tables.user_hashtags), "tag_count").groupBy(PAIR).count()
     boosted = candidates.shown.join(shared, PAIR, "left").withColumn("hashtag_factor", boost(or_zero("count")))
     ranked = rank_candidates(score_candidates(count_keyword_matches(boosted), "hashtag_factor"), candidates.long_lists)
     return ranked.select("request_id", "rank", "contacted_user_id", "hashtag_factor", "score")
+
+
+def _offers(well_formed: DataFrame, tables: ServingTables) -> DataFrame:
+    """The contacts with their texts. Where the session allows broadcasts, unrequested users' rows go in the scan."""
+    pair_tables = tables.contacts, tables.contact_tweets
+    if allows_broadcasts(well_formed.sparkSession):
+        pair_tables = (sieved(table, well_formed, "user_id") for table in pair_tables)
+    return with_both_texts(*pair_tables)

@@ -1,12 +1,14 @@
-"""Merging the tweets, as one batch, into copies of the stored tables."""
+"""Changing copies of the serving tables: merging the tweets in as one batch, and taking tweets and accounts out."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kithrank.analytics.evaluation import changed_answers
+from kithrank.operators.parsing import parse_tweet_lines
 from kithrank.plans import merge
 from kithrank.plans.build import build_tables
+from kithrank.plans.deletions import ServingStore
 from kithrank.queries import tables
 from kithrank.queries.inputs import Inputs
 from kithrank.schemas import CONTACT_TWEETS, CONTACTS, USER_HASHTAGS, USERS, Layout
@@ -47,6 +49,21 @@ def answers_changed_by_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return changed_answers(data.requests, data.serving_tables, merge.read_tables(spark, path))
 
 
+def apply_delete_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the tables from the JSON lines, remove the tweets that notices name, and say what became of each row."""
+    data, path = Inputs(spark, data_dir), scratch_path(spark, "tables")
+    ServingStore(spark, path).build(parse_tweet_lines(data.tweet_lines), data.stop)
+    notices = data.notice_lines.unionByName(data.tweet_lines)
+    return ServingStore(spark, path).apply_delete_notices(notices, data.stop, "notices")
+
+
+def erase_closed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase closed accounts from copies of the stored tables, and give a receipt for each."""
+    data, store = Inputs(spark, data_dir), ServingStore(spark, scratch_path(spark, "tables"))
+    store.initialize(data.serving_tables)
+    return store.erase_closed_accounts(data.notice_lines, "notices")
+
+
 def _merged(data: Inputs, layout: Layout, apply: merge.Merge, batch: DataFrame) -> DataFrame:
     table = KeyedTable(data.spark, scratch_path(data.spark, layout.name), layout)
     table.initialize(data.stored(layout))

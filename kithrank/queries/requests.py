@@ -34,7 +34,9 @@ def attach_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_contact_tweet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text to show for each candidate that has weight and a text of the requested type."""
-    return _candidates(spark, data_dir).shown.select(*_CANDIDATE, "tweet_text")
+    data = Inputs(spark, data_dir)
+    weighty = scoring.score_interactions(_looked_up(data))
+    return candidates.select_contact_tweet(weighty, data.contact_tweets).select(*_CANDIDATE, "tweet_text")
 
 
 def score_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,4 +124,4 @@ def _looked_up(data: Inputs) -> DataFrame:
 
 def _candidates(spark: SparkSession, data_dir: str) -> recommendations.Candidates:
     data = Inputs(spark, data_dir)
-    return recommendations.Candidates(requests.well_formed_requests(data.requests), data.serving_tables)
+    return recommendations.Candidates.of(requests.well_formed_requests(data.requests), data.serving_tables)

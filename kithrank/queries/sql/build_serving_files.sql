@@ -1,11 +1 @@
--- Reads tweets_from_lines in place of tweets.
-SELECT 'users' AS folder, concat_ws(chr(9), user_id, screen_name, description) AS line FROM latest_profiles
-UNION ALL
-SELECT 'contacts', concat_ws(chr(9), user_id, contacted_user_id, reply_count, retweet_count)
-FROM interaction_counts
-UNION ALL
-SELECT 'contact_tweets', concat_ws(chr(9), user_id, contacted_user_id, tweet_type, tweet_text, all_tweet_texts)
-FROM contact_texts
-UNION ALL
-SELECT 'user_hashtags', concat_ws(chr(9), user_id, regexp_replace(hashtag, '[\t\n\r]', ' ', 'g'), tag_count)
-FROM user_hashtag_counts
+SELECT tbl AS folder, line FROM lines_of_whole_build

@@ -1,41 +1,47 @@
 """Writing, loading, publishing and auditing the serving tables."""
 
-from functools import reduce
+from collections.abc import Iterator
+from functools import partial
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kithrank.analytics import audits
 from kithrank.operators import exports
-from kithrank.plans import build, database, load
+from kithrank.operators.parsing import parse_tweet_lines
+from kithrank.plans import build, database, load, migration, recommendations
 from kithrank.queries.inputs import Inputs, scratch_database
-from kithrank.schemas import CONTACT_TWEETS, CONTACTS, SERVING_LAYOUTS, USER_HASHTAGS, USERS
+from kithrank.schemas import CONTACT_TWEETS, CONTACTS, SERVING_LAYOUTS, USERS, ServingTables
 from kithrank.sources import catalog, jdbc, text_files
 from kithrank.sources.scratch import materialize, scratch_path
 
 
 def write_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the stored profiles as tab-separated files, and return the lines written."""
-    path = scratch_path(spark, USERS.name)
-    text_files.write_tsv(Inputs(spark, data_dir).users, path)
-    return text_files.read_lines(spark, path)
+    """Export the four stored tables as tab-separated files, and return the lines written."""
+    path = scratch_path(spark, "export")
+    text_files.write_export(Inputs(spark, data_dir).serving_tables, path)
+    return _exported_lines(spark, path)
 
 
 def read_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed rows of the export's part files of contact texts, before keys are enforced."""
-    path = Inputs(spark, data_dir).export_files(CONTACT_TWEETS)
-    return text_files.read_tsv(spark, path, CONTACT_TWEETS).drop("line_id")
+    """The typed rows of the part files in the export's four folders, before keys are enforced."""
+    data = Inputs(spark, data_dir)
+    tables = (text_files.read_tsv(spark, data.export_files(layout), layout) for layout in SERVING_LAYOUTS)
+    return exports.stacked_tables(ServingTables(*tables))
 
 
 def build_serving_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch job from JSON-lines files to four tab-separated folders, and return every line written."""
     data, output = Inputs(spark, data_dir), scratch_path(spark, "export")
     build.build_serving_files(spark, data.tweet_files(), output, data.stop_list_file())
-    folders = (
-        text_files.read_lines(spark, f"{output}/{layout.name}").select(F.lit(layout.name).alias("folder"), "line")
-        for layout in SERVING_LAYOUTS
-    )
-    return reduce(DataFrame.unionByName, folders)
+    return _exported_lines(spark, output)
+
+
+def reconcile_legacy_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving rows that change when rounded IDs and dates compared as text give way to exact IDs and true time."""
+    data = Inputs(spark, data_dir)
+    tweets = parse_tweet_lines(data.tweet_lines)
+    return migration.reconcile_legacy_build(tweets, data.stop, scratch_path(spark, "builds"))
 
 
 def parse_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +50,8 @@ def parse_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enforce_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export's hashtag counts, reduced to the first line of each key."""
-    return exports.exported_table(Inputs(spark, data_dir).export_lines, USER_HASHTAGS)
+    """The export's four tables, each reduced to the first line of every key."""
+    return exports.stacked_tables(exports.exported_tables(Inputs(spark, data_dir).export_lines))
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,10 +71,12 @@ def load_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def republish_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the stored tables, replace them with tables built from the tweets, and report the change."""
+    """Publish the stored tables, replace them across a stop with ones built from the tweets, and report the change."""
     data, name = Inputs(spark, data_dir), scratch_database(spark)
     catalog.publish_tables(data.serving_tables, name)
-    return load.refresh_serving_tables(build.build_tables(data.tweets, data.stop), name, refresh_id="tweets")
+    refresh = (spark, partial(build.build_tables, data.tweets, data.stop), name, "tweets")
+    _stop_after(2, load.refresh_steps(*refresh))
+    return load.refresh_serving_tables(*refresh)
 
 
 def write_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +108,24 @@ def database_contact_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
         return materialize(database.lookup_requested_contacts(data.requests, embedded))
 
 
+def database_keyed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the export into an embedded database with keys and indexes, across a stop, and return what it holds."""
+    tables = exports.exported_tables(Inputs(spark, data_dir).export_lines)
+    with jdbc.embedded_database(spark) as embedded:
+        _stop_after(3, database.keyed_load_steps(tables, embedded, "export", parts=2))
+        database.bulk_load(tables, embedded, "export")
+        return materialize(exports.stacked_tables(database.read_tables(spark, embedded)))
+
+
+def database_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rankings for all requests, from contacts, texts and profiles in an embedded database."""
+    data = Inputs(spark, data_dir)
+    with jdbc.embedded_database(spark) as embedded:
+        for layout in (CONTACTS, CONTACT_TWEETS, USERS):
+            jdbc.write_jdbc(data.stored(layout), embedded, layout)
+        return recommendations.recommend(data.requests, database.tables_for(data.requests, embedded))
+
+
 def contacts_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts, updates and deletes that lead from the exported contacts to the stored ones."""
     data = Inputs(spark, data_dir)
@@ -124,3 +150,12 @@ def text_load_hazards(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_contact_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contacts whose shown text is not their newest, because dates are compared as text."""
     return audits.stale_contact_texts(Inputs(spark, data_dir).edges)
+
+
+def _exported_lines(spark: SparkSession, path: str) -> DataFrame:
+    return exports.stacked(lambda layout: text_files.read_lines(spark, f"{path}/{layout.name}")).toDF("folder", "line")
+
+
+def _stop_after(steps: int, job: Iterator) -> None:
+    """Run the first steps of a job and abandon it, as a failure would."""
+    list(islice(job, steps))

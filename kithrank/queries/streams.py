@@ -44,4 +44,5 @@ def stream_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_request_follow_ups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whom users address in the day after a request, from a join of the two streams."""
     data = Inputs(spark, data_dir)
-    return replay(requests.request_follow_ups, [data.requests, data.tweets], "received_at")
+    follow_ups = partial(requests.request_follow_ups, busy=requests.busy_authors(data.tweets))
+    return replay(follow_ups, [data.requests, data.tweets], "received_at")

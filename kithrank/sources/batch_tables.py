@@ -2,7 +2,7 @@
 
 Every batch is written to a folder of its own and counts only once a marker file has been put into it. A
 stopped write leaves a folder without a marker, which readers ignore, and a batch that is offered again is
-recognized by its ID. Nothing is renamed, rewritten or deleted, so this holds on object stores too. Only one
+recognized by its ID. Nothing is renamed or changed in place, so this holds on object stores too. Only one
 job at a time may write to a table.
 """
 
@@ -42,6 +42,7 @@ class AppendTable:
         self.path = path
         self._schema = schema
         self._known: dict[str, _Commit] = {}
+        self._own_folders: list[files.OwnFolder] = []
 
     def has_batch(self, batch_id: str | int) -> bool:
         return bool(self._commits_of(batch_id))
@@ -70,9 +71,10 @@ class AppendTable:
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
         sequence = 1 + max((commit.sequence for commit in self._commits()), default=0)
-        folder = f"{self.path}/{sequence:010d}-{kind}-{label}-{files.unique_token()}"
+        self._own_folders.append(files.OwnFolder(self.spark, self.path, f"{sequence:010d}-{kind}-{label}"))
+        folder = self._own_folders[-1].path
         typed = (F.col(column.name).cast(column.dataType) for column in self._schema)
-        rows.select(*typed, F.lit(sequence).cast(LONG).alias("_sequence")).write.parquet(folder)
+        rows.select(*typed, F.lit(sequence).cast(LONG).alias("_sequence")).write.parquet(folder, "append")
         files.create_marker(self.spark, f"{folder}/{_MARKER}")
 
     def _read(self, commits: list[_Commit]) -> DataFrame:
@@ -116,6 +118,20 @@ class KeyedTable(AppendTable):
             rows = untouched.unionByName(latest.where(F.col("outcome") != DELETED))
         return rows.select(self.layout.columns)
 
+    def rewrite(self, rows: DataFrame) -> None:
+        """Replace the contents, and then remove the older versions that this very object wrote."""
+        self._write_full_copy(rows)
+        while self._own_folders[1:]:
+            self._own_folders.pop(0).remove()
+        self._known.clear()
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of older versions and of stopped writes, which no reader uses any more."""
+        current = {commit.path for commits in self._current_commits() for commit in commits}
+        names = filter(_FOLDER_NAME.fullmatch, files.list_names(self.spark, self.path))
+        folders = (f"{self.path}/{name}" for name in names)
+        return [folder for folder in folders if folder not in current]
+
     def _write_full_copy(self, rows: DataFrame) -> None:
         self._write(rows.withColumn("outcome", F.lit(KEPT)), _FULL, "copy")
 

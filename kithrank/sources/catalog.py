@@ -5,13 +5,14 @@ tables are written do they take over the real names, so the old ones serve until
 tables: the files of a replaced table stay where they are, for queries that still run and for rollback.
 """
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kithrank.schemas import SERVING_LAYOUTS, Layout, ServingTables
 from kithrank.session import partitions_for, run_together, shuffle_partitions
 from kithrank.sources.files import unique_token
 
-_STAGED = "__staged"
 _BUCKET_BYTES = 256 << 20
 
 
@@ -23,38 +24,34 @@ def create_database(spark: SparkSession, database: str, location: str | None = N
     return spark.catalog.getDatabase(database).locationUri
 
 
-def stage_tables(tables: ServingTables, database: str, buckets: int | None = None) -> ServingTables:
-    """Write the four tables under their staging names, and return them as written.
+def stage_table(rows: DataFrame, database: str, layout: Layout, buckets: int, version: str = "") -> DataFrame:
+    """Write a table under the staging name of that ``version``, and return it as written.
 
     Buckets are chosen by the first two key columns. That keeps them even however popular one account is,
     and lets ``contacts`` meet ``contact_tweets`` without a shuffle. Inside a bucket, rows are sorted by
     key, so a lookup by ``user_id`` skips most of each file.
     """
-    spark = tables.users.sparkSession
-    folder = create_database(spark, database)
-    buckets = buckets or _bucket_count(tables.contact_tweets)
-
-    def stage(layout: Layout) -> None:
-        name, spread_by = f"{database}.{layout.name}{_STAGED}", layout.key[:2]
-        _drop(spark, name)
-        writer = tables.rows(layout).repartition(buckets, *spread_by).write.bucketBy(buckets, spread_by)
-        writer.sortBy(layout.key).saveAsTable(name, "parquet", path=f"{folder}/{layout.name}-{unique_token()}")
-
-    run_together(spark, stage, SERVING_LAYOUTS)
-    return ServingTables(*(spark.table(f"{database}.{layout.name}{_STAGED}") for layout in SERVING_LAYOUTS))
+    spark, name, spread_by = rows.sparkSession, _staging_name(database, layout, version), layout.key[:2]
+    folder = f"{spark.catalog.getDatabase(database).locationUri}/{layout.name}-{unique_token()}"
+    _drop(spark, name)
+    writer = rows.repartition(buckets, *spread_by).write.bucketBy(buckets, spread_by)
+    writer.sortBy(layout.key).saveAsTable(name, "parquet", path=folder)
+    return spark.table(name)
 
 
-def promote_table(spark: SparkSession, database: str, layout: Layout) -> None:
-    """Let a staged table take over its real name. This touches only the catalog."""
-    name = f"{database}.{layout.name}"
-    _drop(spark, name)
-    spark.sql("ALTER TABLE IDENTIFIER(:old) RENAME TO IDENTIFIER(:new)", {"old": name + _STAGED, "new": name})
+def promote_table(spark: SparkSession, database: str, layout: Layout, version: str = "") -> None:
+    """Let a staged table take over its real name, unless it already has. This touches only the catalog."""
+    name, staged = f"{database}.{layout.name}", _staging_name(database, layout, version)
+    if spark.catalog.tableExists(staged):
+        _drop(spark, name)
+        spark.sql("ALTER TABLE IDENTIFIER(:old) RENAME TO IDENTIFIER(:new)", {"old": staged, "new": name})
 
 
 def publish_tables(tables: ServingTables, database: str, buckets: int | None = None) -> ServingTables:
     """Replace the four tables of ``database``, and return them as published. Safe to run again."""
-    spark = tables.users.sparkSession
-    stage_tables(tables, database, buckets)
+    spark, buckets = tables.users.sparkSession, buckets or bucket_count(tables.contact_tweets)
+    create_database(spark, database)
+    run_together(spark, lambda layout: stage_table(tables.rows(layout), database, layout, buckets), SERVING_LAYOUTS)
     for layout in SERVING_LAYOUTS:
         promote_table(spark, database, layout)
     return read_tables(spark, database)
@@ -71,12 +68,16 @@ def find_table(spark: SparkSession, database: str, layout: Layout) -> DataFrame
     return spark.table(name) if spark.catalog.tableExists(name) else None
 
 
-def _bucket_count(largest_table: DataFrame) -> int:
+def bucket_count(largest_table: DataFrame) -> int:
     """One bucket per core, or more for much data, but no more than the session has shuffle partitions."""
     spark = largest_table.sparkSession
     wanted = max(partitions_for(largest_table, _BUCKET_BYTES), spark.sparkContext.defaultParallelism)
     return min(wanted, shuffle_partitions(spark))
 
 
+def _staging_name(database: str, layout: Layout, version: str) -> str:
+    return f"{database}.{layout.name}__staged_{zlib.crc32(version.encode()):08x}"
+
+
 def _drop(spark: SparkSession, name: str) -> None:
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})

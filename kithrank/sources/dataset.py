@@ -29,6 +29,11 @@ class Dataset:
         """The lines of JSON-lines files of tweets."""
         return use_all_cores(self._read("tweet_lines", schemas.TWEET_LINE))
 
+    @property
+    def notice_lines(self) -> DataFrame:
+        """The lines of JSON-lines files of notices about deleted tweets and closed accounts."""
+        return self._read("notice_lines", schemas.TWEET_LINE)
+
     @property
     def stop_lines(self) -> DataFrame:
         """The lines of the list of hashtags that are too popular to count."""

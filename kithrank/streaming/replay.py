@@ -3,9 +3,8 @@
 import math
 from collections.abc import Callable, Sequence
 from functools import reduce
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithrank.session import shuffle_partitions, temporary_settings
@@ -15,35 +14,44 @@ from kithrank.streaming.job import StreamJob
 # Adaptive execution does not resize stateful shuffles, so they are sized from the input.
 _ROWS_PER_PARTITION = 50_000
 _MIN_PARTITIONS = 4
+_MIN_WAVES = 3
 
 
-def replay(define: Callable[..., StreamJob], tables: Sequence[DataFrame], order: str, waves: int = 3) -> DataFrame:
+def replay(
+    define: Callable[..., StreamJob], tables: Sequence[DataFrame], order: str, rows_per_wave: int = 20_000_000
+) -> DataFrame:
     """Stream ``tables`` in the order of one column, and return the table that the job leaves behind.
 
-    ``define`` takes one stream per table and an output path. The rows arrive in ``waves`` of about equal
-    size. The job stops after each wave, and resumes from its checkpoint for the next.
+    ``define`` takes one stream per table and an output path. The rows arrive in at least three waves of about equal
+    size, and in more if one would exceed ``rows_per_wave``, so a batch does not grow with the input. The job stops
+    after each wave, and resumes from its checkpoint for the next.
     """
-    spark = tables[0].sparkSession
+    spark, position = tables[0].sparkSession, F.col(order).cast("long")
     inboxes = [scratch_folder(spark, "inbox").path for _ in tables]
     streams = [spark.readStream.schema(table.schema).parquet(inbox) for table, inbox in zip(tables, inboxes)]
     job = define(*streams, scratch_path(spark, "stream"))
 
-    rows, in_wave = _waves(tables, F.col(order).cast("long"), waves)
+    positions = reduce(DataFrame.union, (table.select(position.alias("position")) for table in tables))
+    rows = positions.count()
+    waves = max(math.ceil(rows / rows_per_wave), _MIN_WAVES)
+    fractions = [wave / waves for wave in range(1, waves)]
+    (ends,) = positions.agg(F.percentile_approx("position", fractions, accuracy=100 * waves)).first()
+    wave_of_row = F.size(F.filter(F.lit(ends or []).cast("array<long>"), lambda end: end < position))
+    waiting = [_filed_by_wave(table.withColumn("_wave", wave_of_row)) for table in tables]
+
     partitions = min(max(math.ceil(rows / _ROWS_PER_PARTITION), _MIN_PARTITIONS), shuffle_partitions(spark))
     settings = {"spark.sql.shuffle.partitions": partitions, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    for condition in in_wave:
-        for table, inbox in zip(tables, inboxes):
-            table.where(condition).write.mode("append").parquet(inbox)
+    for wave in range(waves):
+        for table, inbox in zip(waiting, inboxes):
+            table.where(F.col("_wave") == wave).drop("_wave").write.mode("append").parquet(inbox)
         with temporary_settings(spark, settings):
             running = job.start(availableNow=True)
         running.awaitTermination()
     return job.table.read()
 
 
-def _waves(tables: Sequence[DataFrame], position: Column, waves: int) -> tuple[int, list[Column]]:
-    """The number of rows, and one condition per wave. Every row meets exactly one."""
-    positions = reduce(DataFrame.union, (table.select(position.alias("position")) for table in tables))
-    fractions = [wave / waves for wave in range(1, waves + 1)]
-    rows, ends = positions.agg(F.count("*"), F.percentile_approx("position", fractions)).first()
-    reached = [F.lit(False), *((position <= end).eqNullSafe(True) for end in (ends or [])[:-1]), F.lit(True)]
-    return rows, [now & ~before for before, now in pairwise(reached)]
+def _filed_by_wave(rows: DataFrame) -> DataFrame:
+    """The rows as read from one folder per wave, so that sending a wave does not read the others."""
+    path = scratch_path(rows.sparkSession, "backlog")
+    rows.write.partitionBy("_wave").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -6,13 +6,15 @@ from pyspark.sql.types import DoubleType, IntegerType
 
 from kithrank.functions.rows import named
 from kithrank.functions.times import DAY, period_start
-from kithrank.operators.candidates import narrow_to_users
+from kithrank.operators.candidates import attach_profiles, rows_of_users, with_both_texts
 from kithrank.operators.cleaning import valid_deliveries
 from kithrank.operators.contacts import contact_edges
 from kithrank.operators.requests import request_status, well_formed_requests
-from kithrank.plans.recommendations import recommend
-from kithrank.schemas import LONG, STRING, ServingTables, struct
+from kithrank.operators.skew import hot_key_rows, hot_matches
+from kithrank.plans.recommendations import recommend_from_offers
+from kithrank.schemas import LONG, PAIR, STRING, ServingTables, struct
 from kithrank.sources.batch_tables import AppendTable
+from kithrank.sources.scratch import materialize
 from kithrank.streaming.job import StreamJob
 
 ANSWER = struct(
@@ -38,38 +40,55 @@ def ranked_lists(spark: SparkSession, path: str) -> AppendTable:
 def recommendations(requests: DataFrame, path: str, tables: ServingTables) -> StreamJob:
     """Answer every request once. The job's table has each one's status and best contact.
 
-    The full lists are committed first, so a request that has a status always has its list too.
+    Contacts, texts and profiles are joined once, before the stream starts, and stored in the order of ``user_id``. A
+    batch takes its own users' rows from there in one read. The full lists are committed first, so a request that has
+    a status always has its list too.
     """
     lists = ranked_lists(requests.sparkSession, path)
     answers = AppendTable(requests.sparkSession, f"{path}/answers", ANSWER)
+    joined = attach_profiles(with_both_texts(tables.contacts, tables.contact_tweets), tables.users)
+    offers = materialize(joined.repartitionByRange(*PAIR).sortWithinPartitions(PAIR))
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        relevant = narrow_to_users(tables, well_formed_requests(batch))
-        lists.append(recommend(batch, relevant), batch_id)
+        well_formed = well_formed_requests(batch)
+        relevant = materialize(rows_of_users(offers, well_formed))
+        hot_users = hot_matches(well_formed, relevant, ["user_id"])
+        lists.append(recommend_from_offers(well_formed, relevant, hot_users), batch_id)
         best = {"top_user_id": "contacted_user_id", "top_screen_name": "screen_name", "top_score": "score"}
         summaries = lists.read_batch(batch_id).groupBy("request_id").agg(
             F.count("*").alias("results"), *(F.min_by(source, "rank").alias(name) for name, source in best.items())
         )
-        statuses = request_status(batch, relevant.contacts)
+        statuses = request_status(batch, relevant)
         answers.append(statuses.join(summaries, "request_id", "left").fillna(0, "results"), batch_id)
 
     return StreamJob(requests, answers, answer)
 
 
+def busy_authors(deliveries: DataFrame) -> DataFrame:
+    """From stored deliveries: the authors who post too much in a day for one task, and the ``salts`` they need."""
+    daily = deliveries.groupBy("user_id", period_start(F.unix_seconds("received_at"), DAY)).count()
+    salts = F.ceil(F.max("count") / hot_key_rows(deliveries.sparkSession))
+    return daily.groupBy("user_id").agg(salts.alias("salts")).where(F.col("salts") > 1)
+
+
 def request_follow_ups(
-    requests: DataFrame, deliveries: DataFrame, path: str, disorder: str = "1 hour", salts: int = 4
+    requests: DataFrame, deliveries: DataFrame, path: str, disorder: str = "1 hour", busy: DataFrame | None = None
 ) -> StreamJob:
     """Append whom each user addresses in the 24 hours after a request.
 
-    ``disorder`` is how far either stream may stray from the order of receipt; older state is dropped. An
-    author's tweets are spread over one join key per day and salt, and each request is copied to all keys
-    that it can match.
+    ``disorder`` is how far either stream may stray from the order of receipt; older state is dropped. The tweets of
+    each of the ``busy_authors`` are spread over that author's number of salts, and only requests for such an author
+    are copied to all of them. State depends on those numbers, so the first start stores them for all later ones.
     """
+    stored_salts = AppendTable(requests.sparkSession, f"{path}/salts", struct(user_id=LONG, salts=LONG))
+    stored_salts.append(stored_salts.read() if busy is None else busy, "first start")
+    salts, salts_of = F.coalesce("salts", F.lit(1)), stored_salts.read()
     today = period_start(F.unix_seconds("received_at"), DAY)
     asked = (
         well_formed_requests(requests)
         .select("request_id", "user_id", *named(asked_at="received_at", day=F.explode(F.array(today, today + DAY))))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        .join(salts_of, "user_id", "left")
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         .withWatermark("asked_at", disorder)
     )
     sent = (
@@ -77,7 +96,8 @@ def request_follow_ups(
         .withColumn("day", today)
         .withColumnsRenamed({"sender_id": "user_id", "recipient_id": "target_id", "received_at": "sent_at"})
         .select("tweet_id", "tweet_type", "user_id", "target_id", "sent_at", "day")
-        .withColumn("salt", F.pmod(F.hash("tweet_id", "sent_at"), F.lit(salts)))
+        .join(salts_of, "user_id", "left")
+        .withColumn("salt", F.pmod(F.xxhash64("tweet_id", "sent_at"), salts))
         .withWatermark("sent_at", disorder)
     )
     # Spark needs the interval to know when state can go. An interval stretches and shrinks with daylight

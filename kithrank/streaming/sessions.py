@@ -1,20 +1,23 @@
 """Conversations: the replies between two accounts, split wherever they pause for more than half an hour.
 
-A reply may come arbitrarily late and join two sessions into one, so no session is ever final and a
-watermark could close none. The sessions therefore live in a keyed table instead of in streaming state, and
-each batch rewrites only those that it touches.
+A reply may come arbitrarily late and join two sessions into one, so no session is ever final and a watermark could
+close none. Each pair's sessions are therefore kept in keyed state, at most one per half hour however busy the pair is.
+A batch loads the state of just its own pairs, and writes only the sessions that changed.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kithrank.functions.rows import named
-from kithrank.functions.times import period_start
 from kithrank.operators.cleaning import valid_deliveries, with_readable_time
 from kithrank.operators.contacts import reply_edges
 from kithrank.schemas import LONG, TIMESTAMP, Layout, struct
 from kithrank.sources.batch_tables import DELETED, UPDATED, KeyedTable
-from kithrank.sources.scratch import materialize
 from kithrank.streaming.job import StreamJob
 
 SESSIONS = Layout(
@@ -25,49 +28,43 @@ SESSIONS = Layout(
     key_width=3,
 )
 
-_PARTIES = ["user_a", "user_b"]
+_CHANGE = struct(**dict.fromkeys([*SESSIONS.columns, "is_gone"], LONG))
 
 
 def reply_sessions(deliveries: DataFrame, path: str, max_gap: int = 1800) -> StreamJob:
     """Keep one row per session, open ones included. ``max_gap`` is the longest pause within one, in seconds."""
-    between_two = reply_edges(valid_deliveries(deliveries)).where(F.col("sender_id") != F.col("recipient_id"))
-    replies = with_readable_time(between_two).select("tweet_id", "sender_id", "recipient_id", "second").distinct()
+    sender, recipient = F.col("sender_id"), F.col("recipient_id")
+    between_two = with_readable_time(reply_edges(valid_deliveries(deliveries)).where(sender != recipient))
+    parties = named(user_a=F.least(sender, recipient), user_b=F.greatest(sender, recipient), from_a=sender < recipient)
+    pairs = between_two.select("tweet_id", "second", *parties).distinct().groupBy("user_a", "user_b")
+    changes = pairs.applyInPandasWithState(
+        _tracker(max_gap), _CHANGE, "sessions binary", "append", GroupStateTimeout.NoTimeout
+    )
+    times = {name: F.timestamp_seconds(name) for name in ("started_at", "ended_at")}
+    outcome = F.when(F.col("is_gone") == 1, DELETED).otherwise(UPDATED)
     table = KeyedTable(deliveries.sparkSession, path, SESSIONS)
+    return StreamJob(changes.withColumns(times | {"outcome": outcome}), table, table.upsert)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        fresh = materialize(_stretches(batch, max_gap))
-        table.upsert(_changes(table.read().join(fresh, _PARTIES, "left_semi"), fresh, max_gap), batch_id)
-
-    return StreamJob(replies, table, merge)
 
+def _tracker(max_gap: int) -> Callable:
+    """The state function. A session is a row of its first and last second and its replies from either side."""
 
-def _stretches(replies: DataFrame, max_gap: int) -> DataFrame:
-    """Replies within one period of ``max_gap`` belong together, so even a flood is a few rows per day."""
-    ends = ("sender_id", "recipient_id")
-    from_a, period = F.col("sender_id") < F.col("recipient_id"), period_start(F.col("second"), max_gap)
-    measures = named(
-        started_at=F.timestamp_seconds(F.min("second")),
-        ended_at=F.timestamp_seconds(F.max("second")),
-        replies_from_a=F.count_if(from_a),
-        replies_from_b=F.count_if(~from_a),
-    )
-    grouped = replies.groupBy(*named(user_a=F.least(*ends), user_b=F.greatest(*ends), period=period))
-    return grouped.agg(*measures).drop("period")
-
+    def joined(pieces: np.ndarray) -> np.ndarray:
+        pieces = pieces[np.argsort(pieces[:, 0])]
+        ends = np.maximum.accumulate(pieces[:, 1])
+        openings = np.flatnonzero(np.append(True, pieces[1:, 0] - ends[:-1] > max_gap))
+        replies = np.add.reduceat(pieces[:, 2:], openings)
+        return np.column_stack([pieces[openings, 0], np.maximum.reduceat(ends, openings), replies])
 
-def _changes(stored: DataFrame, fresh: DataFrame, max_gap: int) -> DataFrame:
-    """The sessions that take in a fresh stretch, and deletions for the stored ones that they swallow."""
-    pieces = stored.withColumn("is_fresh", F.lit(False)).unionByName(fresh.withColumn("is_fresh", F.lit(True)))
-    in_order = Window.partitionBy(_PARTIES).orderBy("started_at", "is_fresh")
-    quiet_since = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    goes_on = (F.unix_seconds("started_at") - F.unix_seconds(quiet_since) <= max_gap).eqNullSafe(True)
-    marked = pieces.withColumn("opening", F.when(~goes_on, F.col("started_at")))
-    placed = marked.withColumn("session_start", F.max("opening").over(in_order))
+    def track(pair: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        sessions = np.frombuffer(state.get[0] if state.exists else b"", np.int64).reshape(-1, 4)
+        before = {session[0]: session for session in sessions.tolist()}
+        for replies in batches:
+            second, from_a = replies["second"].to_numpy(), replies["from_a"].to_numpy(bool)
+            sessions = joined(np.vstack([sessions, np.column_stack([second, second, from_a, ~from_a])]))
+        state.update((sessions.tobytes(),))
+        changed = [[*pair, *session, 0] for session in sessions.tolist() if before.pop(session[0], None) != session]
+        gone = [[*pair, *session, 1] for session in before.values()]
+        yield pd.DataFrame(np.array(changed + gone, np.int64), columns=_CHANGE.names)
 
-    sessions = placed.groupBy(*_PARTIES, F.col("session_start").alias("started_at")).agg(
-        *named(ended_at=F.max("ended_at"), is_fresh=F.bool_or("is_fresh"), outcome=F.lit(UPDATED)),
-        *(F.sum(name).alias(name) for name in ("replies_from_a", "replies_from_b")),
-    )
-    swallowed = placed.where(~F.col("is_fresh") & (F.col("started_at") != F.col("session_start")))
-    deletions = swallowed.select(*SESSIONS.key, F.lit(DELETED).alias("outcome"))
-    return sessions.where("is_fresh").unionByName(deletions, allowMissingColumns=True)
+    return track

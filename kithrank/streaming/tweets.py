@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithrank.functions.rows import named, record, rows_of
 from kithrank.functions.times import HOUR, period_start, posted_second
 from kithrank.operators.cleaning import sanitize_text, valid_deliveries, with_readable_time
 from kithrank.operators.contacts import contact_edges, interaction_counts
 from kithrank.operators.hashtags import counted_hashtags
 from kithrank.operators.parsing import parse_tweet_lines
 from kithrank.operators.profiles import PROFILE, profile_observations
-from kithrank.operators.skew import first_per_group
 from kithrank.schemas import CONTACTS, LONG, STRING, TIMESTAMP, Layout, struct
 from kithrank.sources.batch_tables import AppendTable, KeyedTable
-from kithrank.sources.scratch import snapshot
 from kithrank.streaming.job import StreamJob
 
 INGESTED_TWEET = struct(
@@ -40,18 +39,20 @@ _WINDOW_SLIDE = HOUR // 2
 def ingest_tweet_lines(lines: DataFrame, path: str) -> StreamJob:
     """Append every valid tweet once, from its first valid line, however much later a repeat comes.
 
-    The table itself remembers which tweets were seen, so there is no state that would hold them a second
-    time. A batch reads only its ID column, and only the row groups within the batch's range of IDs.
+    Each line goes through deduplication twice: as itself, and as a bare claim to its ID, which gets through only if the
+    ID is new. So the keyed state holds IDs and no texts, and a batch never reads the table.
     """
     table = AppendTable(lines.sparkSession, path, INGESTED_TWEET)
+    whole = record(line_id="line_id", tweet=F.struct(INGESTED_TWEET.names))
+    claim = record(line_id=F.lit(None), tweet=F.lit(None))
+    offered = valid_deliveries(parse_tweet_lines(lines)).select("tweet_id", rows_of(claim, whole))
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
-        id_range = {"low": F.min("tweet_id"), "high": F.max("tweet_id")}
-        firsts = snapshot(first_per_group(batch, ["tweet_id"], ["line_id"]), **id_range)
-        seen = table.read().where(F.col("tweet_id").between(firsts.metrics["low"], firsts.metrics["high"]))
-        table.append(firsts.rows.join(seen, "tweet_id", "left_anti"), batch_id)
+        firsts = batch.groupBy("tweet_id").agg(*named(is_new=F.bool_or("is_claim"), first=F.min("tweet")))
+        table.append(firsts.where("is_new").select("first.*"), batch_id)
 
-    return StreamJob(valid_deliveries(parse_tweet_lines(lines)).select(INGESTED_TWEET.names), table, append_unseen)
+    unseen = offered.withColumn("is_claim", F.isnull("tweet")).dropDuplicates(["tweet_id", "line_id", "is_claim"])
+    return StreamJob(unseen, table, append_unseen)
 
 
 def contact_counts(deliveries: DataFrame, path: str) -> StreamJob:

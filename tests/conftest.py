@@ -44,6 +44,8 @@ def folder_of(tmp_path_factory):
     def find(name: str) -> str:
         kind, _, seed = name.partition(":")
         if kind not in datasets.BUILDERS:
+            if "TEST_DATA_DIR" not in os.environ:
+                pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
             return os.path.join(os.environ["TEST_DATA_DIR"], name)
         return datasets.write(datasets.BUILDERS[kind](int(seed or 0)), tmp_path_factory.mktemp(kind))
 

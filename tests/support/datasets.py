@@ -14,6 +14,7 @@ from kithrank import schemas
 SCHEMAS = {
     "tweets": schemas.DELIVERY,
     "tweet_lines": schemas.TWEET_LINE,
+    "notice_lines": schemas.TWEET_LINE,
     "stop_hashtags": schemas.STOP_LINE,
     "export_lines": schemas.EXPORT_LINE,
     "requests": schemas.REQUEST,
@@ -60,6 +61,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "export_lines": _numbered(export, "line_id"),
         "requests": _numbered([dice.request() for _ in range(250)], "request_id"),
         **{f"stored_{layout.name}": rows for layout, rows in stored.items()},
+        "notice_lines": _numbered([dice.notice_line(tweet) for tweet in dice.choices(tweets, k=300)], "line_id"),
     }
 
 
@@ -135,6 +137,13 @@ class _Dice(random.Random):
         line = self.mostly(good, f" {good}\t", "{}", *broken, share=0.15)
         return {"file_name": f"feed-{self.randrange(4)}.jsonl", "received_at": tweet["received_at"], "line": line}
 
+    def notice_line(self, tweet: dict) -> dict:
+        status = self.mostly(self.spelled_id(tweet["tweet_id"]), None, "gone", '{"id":1}')
+        closure = {"user_delete": self.spelled_id(self.account(CELEBRITY))}
+        good = json.dumps(self.mostly({"delete": {"status": status}}, closure, closure, {"limit": status}, share=0.15))
+        odd = (f" {good}\t", good.replace("delete", "d\\u0065lete"), "", good[:-1], f"[{good}]", f"{good} x")
+        return {"file_name": "notices", "received_at": tweet["received_at"], "line": self.mostly(good, *odd, share=0.3)}
+
     def stored_rows(self, layout: schemas.Layout) -> list[dict]:
         drawn = (self.stored_values() for _ in range(150 if layout is schemas.USERS else 1100))
         return list({tuple(row[n] for n in layout.key): {n: row[n] for n in layout.columns} for row in drawn}.values())

@@ -4,13 +4,14 @@ import re
 
 import pytest
 
-from kithrank.analytics import search
-from kithrank.operators.candidates import narrow_to_users
+from kithrank.operators.candidates import rows_of_users
 from kithrank.operators.requests import well_formed_requests
+from kithrank.operators.skew import HOT_KEY_SETTING
 from kithrank.plans.recommendations import recommend
 from kithrank.queries import ingest, reports, requests, sql, tables
 from kithrank.queries.inputs import Inputs, scratch_database
 from kithrank.session import temporary_settings
+from kithrank.sources import scratch
 from kithrank.sources.catalog import publish_tables
 from tests.support.compare import assert_matches_sql, plan
 
@@ -58,25 +59,39 @@ def test_recommendations_never_read_the_text_histories(spark, small):
     assert "all_tweet_texts" not in columns_read(plan(requests.recommend_contacts(spark, small)))
 
 
-def test_published_texts_and_profiles_are_joined_in_place(spark, small, nothing_is_small):
+def test_published_tables_are_joined_in_place(spark, small, nothing_is_small):
     data = Inputs(spark, small)
     physical = plan(recommend(data.requests, publish_tables(data.serving_tables, scratch_database(spark))))
-    assert sorted(re.findall(r"FileScan parquet \S+\.(\w+)\[.*Bucketed: true", physical)) == [
-        "contact_tweets",
-        "contact_tweets",
-        "users",
-    ]
+    assert sorted(
+        re.findall(r"FileScan parquet \S+\.(\w+)\[.*Bucketed: true", physical)
+    ) == ["contact_tweets", "contacts", "users"]
 
 
 def test_a_small_batch_of_requests_is_pushed_into_the_scans(spark, small):
     data = Inputs(spark, small)
-    narrowed = recommend(data.requests, narrow_to_users(data.serving_tables, well_formed_requests(data.requests)))
-    assert len(re.findall(r"PushedFilters: [^\n]*In\(user_id", plan(narrowed))) == 3
-    assert_matches_sql(narrowed, sql.statement("recommend_contacts"), small)
+    assert re.search(
+        r"PushedFilters: [^\n]*In\(user_id", plan(rows_of_users(data.contacts, well_formed_requests(data.requests)))
+    )
 
 
-def test_too_many_phrases_for_an_automaton_are_searched_by_a_join(spark, folder_of, monkeypatch):
-    monkeypatch.setattr(search, "MAX_AUTOMATON_CHARACTERS", 5)
-    reach = reports.phrase_reach(spark, folder_of("awkward"))
-    assert "MapInArrow" not in plan(reach)
-    assert_matches_sql(reach, sql.statement("phrase_reach"), folder_of("awkward"))
+@pytest.mark.parametrize("query", [requests.recommend_contacts, requests.answer_requests])
+def test_a_hot_user_causes_no_further_scans(spark, folder_of, nothing_is_small, monkeypatch, query):
+    plans, store = [], scratch._store
+
+    def recording(rows, schema):
+        plans.append(plan(rows))
+        return store(rows, schema)
+
+    monkeypatch.setattr(scratch, "_store", recording)
+    with temporary_settings(spark, {HOT_KEY_SETTING: 60, "spark.sql.maxMetadataStringLength": 2000}):
+        result = query(spark, folder_of("awkward"))
+        counting, *working = [*plans, plan(result)]
+    assert any("_slice" in step for step in working)
+    assert (counting.count("stored_contacts.parquet"), counting.count("stored_contact_tweets.parquet")) == (1, 0)
+    assert " ".join(working).count("stored_contact_tweets.parquet") == 1
+    assert " ".join(working).count("stored_contacts.parquet") <= 2
+    assert_matches_sql(result, sql.statement(query.__name__), folder_of("awkward"))
+
+
+def test_phrases_are_searched_without_python(spark, small):
+    assert not re.search("Arrow|Python", plan(reports.phrase_reach(spark, small)))

@@ -8,10 +8,11 @@ from kithrank.analytics.trends import hashtag_cooccurrence
 from kithrank.graph.neighborhoods import second_degree_suggestions
 from kithrank.operators import skew
 from kithrank.operators.hashtags import shared_hashtag_overlap
+from kithrank.queries.inputs import Inputs
 from kithrank.schemas import CONTACTS, TWEET
 from kithrank.session import temporary_settings
 from tests.support.builders import frame, tweet
-from tests.support.compare import assert_rows, executed_plan, rows
+from tests.support.compare import assert_rows, executed_plan, rows, stated
 
 
 @pytest.fixture(autouse=True)
@@ -28,11 +29,33 @@ def skewed(spark):
 
 
 def test_only_large_keys_are_hot(skewed):
-    assert skew.hot_groups(skewed, ["key"]).sizes == {-1: (1, 1000)}
-    assert skew.hot_matches(skewed.where("id < 7"), skewed, ["key"]).sizes == {-1: (3, 1000)}
+    groups, matches = skew.hot_groups(skewed, ["key"]), skew.hot_matches(skewed.where("id < 7"), skewed, ["key"])
+    assert (groups.tasks, matches.tasks) == (10, 30)
+    for hot in (groups, matches):
+        assert rows(hot.crowded(skewed).groupBy("key").count()) == [(-1, 1000)]
     assert not skew.hot_groups(skewed, ["id", "key"])
 
 
+@pytest.mark.parametrize("broadcast_keys", [10, 10_000])
+def test_every_one_of_many_hot_keys_is_split(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(skew, "_BROADCAST_KEYS", broadcast_keys)
+    table = spark.range(301_000).select("id", F.when(F.col("id") < 300_000, F.col("id") % 1200).alias("key"))
+    hot = skew.hot_groups(table, ["key"])
+    assert hot.tasks == 3 * 1200
+    assert rows(hot.crowded(table).groupBy("_right_parts").agg(F.count_distinct("key"))) == [(3, 1200)]
+    assert hot.ordinary(table).count() == 1000
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_lookup_spreads_a_hot_key_without_adaptive_execution(spark, skewed, how):
+    table = skewed.where("key < 100").groupBy("key").count()
+    settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"}
+    with temporary_settings(spark, settings | {"spark.sql.shuffle.partitions": 16}):
+        joined = skew.salted_lookup(skewed, table, ["key"], ["id"], how)
+        assert rows(joined) == rows(skewed.join(table, "key", how))
+        assert len({task for key, task in joined.select("key", F.spark_partition_id()).collect() if key == -1}) >= 8
+
+
 def test_a_salted_join_deals_a_hot_key_out_to_many_tasks(skewed):
     left = skewed.where("id < 12").select("key", F.col("id").alias("asker"))
     joined = skew.salted_join(left, skewed, ["key"])
@@ -88,6 +111,26 @@ def test_a_celebrity_who_knows_all_their_fans_does_not_pair_them_up(spark):
     assert suggested == [(29_999, 1), (30_000, 29_999)]
 
 
+def test_the_fans_of_three_celebrities_are_not_paired_up_either(spark):
+    both_ways = "inline(array(struct(star AS a, id AS b), struct(id AS a, star AS b)))"
+    fans = spark.range(1, 30_001).selectExpr("id", "explode(array(-1L, -2L, -3L)) AS star")
+    contacts = fans.selectExpr(both_ways, "0", "1 + id % 2").toDF(*CONTACTS.columns)
+    with temporary_settings(spark, {skew.HOT_KEY_SETTING: 20_000}):
+        suggested = second_degree_suggestions(contacts, limit=1).groupBy(
+            "candidate_id", "via_count", "strength"
+        ).count()
+        for_stars = [(-2, 30_000, 45_000, 1), (-1, 30_000, 45_000, 2)]
+        for_fans = [(29_997, 3, 6, 1), (29_999, 3, 3, 1), (29_999, 3, 6, 14_999), (30_000, 3, 3, 14_999)]
+        assert rows(suggested) == for_stars + for_fans
+
+
+@pytest.mark.parametrize("large_from", [1, 8])
+def test_which_contacts_count_as_large_changes_no_suggestion(spark, folder_of, large_from):
+    with temporary_settings(spark, {skew.HOT_KEY_SETTING: 20_000}):
+        suggested = second_degree_suggestions(Inputs(spark, folder_of("awkward")).contacts, large_from=large_from)
+    assert_rows(suggested, stated("second_degree_suggestions", folder_of("awkward")))
+
+
 def test_adaptive_execution_can_split_a_lookup(spark):
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": -1,

@@ -83,14 +83,24 @@ def test_a_refresh_that_stops_between_tables_reports_the_same_when_finished(spar
     old = serving_tables(spark, users=[(1, "a", ""), (2, "b", "")], user_hashtags=[(1, "é", 1)])
     catalog.publish_tables(old, "stops")
     new = serving_tables(spark, users=[(2, "c", "")], contacts=[(1, 2, 1, 0)], user_hashtags=[(1, "e", 1)])
-    promote = catalog.promote_table
-    with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(catalog, "promote_table", lambda *args: stop() if CONTACT_TWEETS in args else promote(*args))
-        load.refresh_serving_tables(new, "stops", "week 1")
+    stage, staged = catalog.stage_table, []
+
+    def stage_or_stop(table, name, layout, *rest):
+        staged.append(layout.name)
+        return stop() if len(staged) == 3 else stage(table, name, layout, *rest)
+
+    monkeypatch.setattr(catalog, "stage_table", stage_or_stop)
+    with pytest.raises(Stopped):
+        load.refresh_serving_tables(spark, lambda: new, "stops", "week 1")
+    assert list(map(rows, catalog.read_tables(spark, "stops"))) == list(map(rows, old))
+    assert next(load.refresh_steps(spark, lambda: new, "stops", "week 1")) == "users"
+    assert staged == ["users", "contacts", "contact_tweets", "contact_tweets", "user_hashtags"]
     assert rows(spark.table("stops.users")) == [(2, "c", "")]
     assert rows(spark.table("stops.user_hashtags")) == [(1, "é", 1)]
 
-    report = load.refresh_serving_tables(new, "stops", "week 1")
+    # A stop between dropping a table and renaming its successor is mended without building anything.
+    spark.sql("DROP TABLE stops.contacts")
+    report = load.refresh_serving_tables(spark, stop, "stops", "week 1")
     changes = [(2, 1, 0, 1), (0, 1, 1, 0), (0, 0, 0, 0), (1, 1, 1, 1)]
     assert_rows(report, [(layout.name, *figures) for layout, figures in zip(SERVING_LAYOUTS, changes)])
     assert list(map(rows, catalog.read_tables(spark, "stops"))) == list(map(rows, new))
@@ -110,17 +120,42 @@ def test_every_value_survives_the_database_also_when_loaded_twice(spark):
             assert rows(jdbc.read_jdbc(spark, embedded, layout)) == rows(tables.rows(layout))
 
 
-def test_rows_that_a_repeated_task_inserted_twice_are_noticed(spark, monkeypatch):
-    write, modes = DataFrameWriter.jdbc, iter([["overwrite", "append"], ["overwrite"]])
+def test_rows_that_a_repeated_task_offers_again_arrive_once(spark, monkeypatch):
+    write, users = DataFrameWriter.jdbc, frame(spark, USERS.schema, [(account, "a", "b") for account in range(50)])
+
+    def commit_some_first(writer, *target):
+        monkeypatch.undo()
+        write(users.where("user_id < 20").write, *target)
+        write(writer, *target)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", commit_some_first)
+    with jdbc.embedded_database(spark) as embedded:
+        jdbc.write_jdbc(users, embedded, USERS)
+        assert rows(jdbc.read_jdbc(spark, embedded, USERS)) == rows(users)
+        with pytest.raises(Exception, match="duplicate key"):
+            users.write.jdbc(embedded.url, "users", "append")
+
+
+def test_a_load_goes_on_where_it_stopped_and_a_new_one_starts_afresh(spark):
+    def tables(count: int):
+        return serving_tables(spark, user_hashtags=[(account, "x" * 40_000, count) for account in range(30)])
 
-    def write_twice_at_first(writer, url, table, _, properties):
-        for mode in next(modes):
-            write(writer, url, table, mode, properties)
+    def counts():
+        return dict(jdbc.read_jdbc(spark, embedded, USER_HASHTAGS).groupBy("tag_count").count().collect())
 
-    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_at_first)
     with jdbc.embedded_database(spark) as embedded:
-        jdbc.write_jdbc(frame(spark, USERS.schema, [(1, "a", "b")]), embedded, USERS)
-        assert jdbc.count_rows(spark, embedded, USERS) == 1
+        assert ("user_hashtags", 0) in database.keyed_load_steps(tables(1), embedded, "monday", parts=2)
+        (arrived,) = counts().values()
+        # The restart brings other counts only to show which rows it sent.
+        database.bulk_load(tables(2), embedded, "monday")
+        assert counts() == {1: arrived, 2: 30 - arrived}
+        database.bulk_load(tables(3), embedded, "tuesday")
+        assert counts() == {3: 30}
+        indexes = spark.read.jdbc(embedded.url, "(SELECT conglomeratename FROM sys.sysconglomerates) AS listed")
+        wanted = {
+            "CONTACTS_BY_USER", "CONTACT_TWEETS_BY_USER_AND_TYPE", "USER_HASHTAGS_BY_USER", "USER_HASHTAGS_BY_HASHTAG"
+        }
+        assert wanted <= {name for (name,) in indexes.collect()}
 
 
 def test_a_few_requested_users_are_filtered_by_the_database(spark):

@@ -5,9 +5,13 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from kithrank.operators.skew import HOT_KEY_SETTING
 from kithrank.schemas import DELIVERY, REQUEST, TWEET_LINE
+from kithrank.session import temporary_settings
 from kithrank.sources import files
+from kithrank.sources.batch_tables import AppendTable
 from kithrank.streaming import requests, sessions, tweets
+from kithrank.streaming.replay import replay
 from tests.support.builders import clock, frame, request, serving_tables, tweet, tweet_line
 from tests.support.compare import assert_rows, rows
 
@@ -104,3 +108,56 @@ def test_a_crash_between_the_two_tables_answers_no_request_twice(spark, feed, tm
         deliver([request(1, 1)])
     assert_rows(deliver([request(2, 2)]), [(1, "OK", 1, 2, "", 0.69315), (2, "INVALID", 0, None, None, None)])
     assert rows(requests.ranked_lists(spark, str(tmp_path / "table")).read()) == [(1, 1, 2, "", "", "hi", 0.69315)]
+
+
+@pytest.mark.parametrize(
+    "define, schema", [(tweets.ingest_tweet_lines, TWEET_LINE), (sessions.reply_sessions, DELIVERY)]
+)
+def test_twenty_batches_never_read_what_earlier_ones_wrote(spark, monkeypatch, tmp_path, define, schema):
+    def arrival(number: int) -> dict:
+        """Every batch brings a new tweet and repeats the very first."""
+        tweet_id = number * (number % 2)
+        return tweet(tweet_id, reply_to_user_id=2 + tweet_id) | {"line_id": number, "line": tweet_line(id=tweet_id)}
+
+    for batch in range(20):
+        frame(
+            spark, schema, map(arrival, (2 * batch, 2 * batch + 1))
+        ).coalesce(1).write.parquet(f"{tmp_path}/in", "append")
+    job = define(
+        spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/in"), f"{tmp_path}/out"
+    )
+    with monkeypatch.context() as patch, temporary_settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        patch.delattr(AppendTable, "_read")
+        running = job.start(availableNow=True)
+        running.awaitTermination()
+    touched = [sum(state.numRowsUpdated for state in batch.stateOperators) for batch in running.recentProgress]
+    assert len(touched) == 20 and max(touched) == touched[0]
+    assert job.table.read().count() == 21
+
+
+def test_a_busy_author_is_spread_over_many_state_tasks(spark, feed, tmp_path):
+    flood = [tweet(number, at=number, rt_user_id=9) for number in range(400)]
+    with temporary_settings(spark, {HOT_KEY_SETTING: 10, "spark.sql.shuffle.partitions": 8}):
+        busy = requests.busy_authors(frame(spark, DELIVERY, [*flood, tweet(-1, user_id=2)]))
+        assert rows(busy) == [(1, 40)]
+        assert feed(
+            partial(requests.request_follow_ups, busy=busy), [REQUEST, DELIVERY], [request(1, 1)], flood
+        ).count() == 400
+    state = spark.read.format("statestore").options(operatorId=1, joinSide="right").load(
+        f"{tmp_path}/table/_checkpoint"
+    )
+    assert state.select("partition_id").distinct().count() == 8
+    # A restart that is told nothing about busy authors still finds their tweets.
+    assert feed(requests.request_follow_ups, [REQUEST, DELIVERY], [request(2, 1, at=300)], []).count() == 500
+
+
+def test_a_replay_takes_more_waves_rather_than_larger_ones(spark):
+    jobs = []
+
+    def define(*arguments):
+        jobs.append(tweets.ingest_tweet_lines(*arguments))
+        return jobs[0]
+
+    lines = frame(spark, TWEET_LINE, [{"line_id": number, "line": tweet_line(id=number)} for number in range(50)])
+    assert replay(define, [lines], "line_id", rows_per_wave=10).count() == 50
+    assert [jobs[0].table.read_batch(batch).count() for batch in range(5)] == [10] * 5

@@ -145,10 +145,23 @@ def test_load_refresh_and_recommend_commands(spark, command, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "ranked")).select(RANKING), RANKINGS)
 
 
-def test_database_load_command(spark, command, tmp_path):
+def test_loading_a_database_and_recommending_from_it(spark, command, tmp_path, monkeypatch):
+    # The login is made up for the test.
+    monkeypatch.setenv("SERVING_PASSWORD", "made-up")
     with embedded_database(spark) as database:
-        command(f"load-jdbc --export IN/export --url {database.url} --connections 2 --output OUT/audit")
+        address = f"--url {database.url} --user loader --password-env SERVING_PASSWORD --connections 2"
+        command(f"load-jdbc --export IN/export {address} --output OUT/audit")
+        command(f"recommend --requests IN/requests {address} --output OUT/ranked")
+        assert spark.read.jdbc(database.url, "loader.users").count() == dict(ROW_COUNTS)["users"]
     assert_rows(spark.read.parquet(str(tmp_path / "audit")).select("tbl", "cnt"), ROW_COUNTS)
+    assert_rows(spark.read.parquet(str(tmp_path / "ranked")).select(RANKING), RANKINGS)
+
+
+def test_the_whole_run_takes_both_modes_and_reports_its_row_counts(spark, command):
+    inputs = "--tweets IN/tweets --stop-list IN/stop-list --requests IN/requests"
+    command(f"run {inputs} --export OUT/export --database modes --id-mode float --time-order parsed")
+    assert spark.table("modes.users").where("user_id = 2").first().screen_name == "b_new"
+    assert_rows(spark.table("row_counts_report").select("figure"), [(name,) for name, _ in ROW_COUNTS])
 
 
 def test_merge_command_counts_each_batch_once(spark, command, tmp_path):

@@ -10,12 +10,14 @@ from kithrank.functions.rows import named
 from kithrank.operators.hashtags import common_tags, tags_in_use
 from kithrank.operators.skew import hot_groups, lookup_join, number_rows, salted_join, top_per_group
 from kithrank.schemas import PAIR
-from kithrank.sources.scratch import materialize, snapshot
+from kithrank.sources.reports import publish_report
+from kithrank.sources.scratch import Snapshot, materialize, materialized, snapshot
 
 log = logging.getLogger(__name__)
 
 _FIRST_DEPTH = 16
 _DEEPENING = 4
+_LEADING_TAGS = 4
 # Accounts with up to this many tags are matched on two tags at a time.
 _FEW_TAGS = 12
 # Keeps a float error from pushing a required overlap past a whole number.
@@ -55,28 +57,35 @@ def similar_users_by_hashtags(
 def interest_neighbors(user_hashtags: DataFrame, limit: int = 5, quality: float = 0.9) -> DataFrame:
     """Each account's nearest accounts by the cosine of their interest vectors, approximately.
 
-    An account is compared, exactly, with the accounts that put the most weight on each of its tags. How far
-    down those lists to look is not fixed. The weights just below the depth reached bound the similarity of
-    anyone not yet seen, and the search ends once that proves the similarities found to add up to ``quality``
-    of the best possible. Until then it goes deeper for every account that lacks such a proof and still gains.
+    An account is compared, exactly, with its ``_look_alikes`` and with the accounts that put the most weight on each
+    of its tags. How far down those lists to look is not fixed. The weights just below the depth reached bound the
+    similarity of anyone not yet seen, and the search ends only once that proves the similarities found to add up to
+    ``quality`` of the best possible. Until then it goes deeper for every account that lacks such a proof.
     """
     vectors = materialize(interest_vectors(user_hashtags))
     by_weight = [F.desc("weight"), F.xxhash64("hashtag", "user_id"), "user_id"]
     postings = materialize(number_rows(vectors, ["hashtag"], by_weight, "position", hot_groups(vectors, ["hashtag"])))
-    searching, depth = vectors, max(_FIRST_DEPTH, limit + 1)
-    nearest = _nearest(_compare(searching, postings, 0, depth), limit)
+    depth = max(_FIRST_DEPTH, limit + 1)
+    first_pairs = _listed(vectors, postings, 0, depth).unionByName(_look_alikes(postings, limit))
+    nearest = _nearest(_cosines(first_pairs, postings), limit)
+    ceilings = snapshot(_ceilings(vectors, postings, depth))
     while True:
-        progress = snapshot(
-            _progress(nearest, vectors, postings, depth), found=F.sum("found"), possible=F.sum("possible")
-        )
+        progress = snapshot(_progress(nearest.rows, ceilings.rows), found=F.sum("found"), possible=F.sum("possible"))
         proven = progress.metrics["found"] / progress.metrics["possible"] if progress.count else 1.0
         log.info("at depth %d, the neighbors hold at least %.1f%% of the possible similarity", depth, 100 * proven)
-        unsettled = progress.rows.where((F.col("found") < quality * F.col("possible")) & (F.col("gained_at") == depth))
-        if proven >= quality or unsettled.isEmpty():
-            return nearest.select("user_id", "rank", "neighbor_id", "similarity")
-        deeper = _compare(vectors.join(unsettled, "user_id", "left_semi"), postings, depth, depth * _DEEPENING)
-        unseen = deeper.join(nearest, ["user_id", "neighbor_id"], "left_anti")
-        nearest, depth = _nearest(unseen.unionByName(nearest.drop("rank")), limit), depth * _DEEPENING
+        if proven >= quality - _SLACK:
+            publish_report(vectors.sparkSession, "interest_neighbors", {"proven_share": proven, "depth": depth})
+            return nearest.rows.select("user_id", "rank", "neighbor_id", "similarity")
+        unproven = progress.rows.where(F.col("found") < quality * F.col("possible"))
+        searching, superseded = vectors.join(unproven, "user_id", "left_semi"), (nearest, ceilings, progress)
+        deeper, depth = _listed(searching, postings, depth, depth * _DEEPENING), depth * _DEEPENING
+        unseen = deeper.join(nearest.rows, ["user_id", "neighbor_id"], "left_anti")
+        nearest = _nearest(_cosines(unseen, postings).unionByName(nearest.rows.drop("rank")), limit)
+        # Those who did not go deeper keep the ceiling of the depth at which they stopped.
+        resting = ceilings.rows.join(unproven, "user_id", "left_anti")
+        ceilings = snapshot(resting.unionByName(_ceilings(searching, postings, depth)))
+        for table in superseded:
+            table.discard()
 
 
 def _prefix_matches(tags: DataFrame, threshold: float) -> DataFrame:
@@ -127,31 +136,52 @@ def _signatures(tags: DataFrame, threshold: float) -> DataFrame:
     return singles.unionByName(doubles).where(room >= least_shared)
 
 
-def _compare(searching: DataFrame, postings: DataFrame, after: int, depth: int) -> DataFrame:
-    """The exact cosines between accounts and those at positions ``after + 1`` to ``depth`` of their tags."""
+def _listed(searching: DataFrame, postings: DataFrame, after: int, depth: int) -> DataFrame:
+    """The accounts, paired with those at positions ``after + 1`` to ``depth`` of their tags."""
     listed = postings.where(F.col("position").between(after + 1, depth)).select(
         "hashtag", F.col("user_id").alias("neighbor_id")
     )
-    met = salted_join(searching.drop("weight"), listed, ["hashtag"]).select("user_id", "neighbor_id")
+    return salted_join(searching.drop("weight"), listed, ["hashtag"]).select("user_id", "neighbor_id")
+
+
+def _look_alikes(postings: DataFrame, each_side: int) -> DataFrame:
+    """Each account, paired with those beside it when all are sorted by their leading tags.
+
+    Accounts with several interests stand far down in the list of each, behind those with just that one. This finds
+    them each other at a fixed number of pairs per account.
+    """
+    shared = postings.join(postings.where(F.col("position") == 2), "hashtag", "left_semi")
+    leading = top_per_group(shared, ["user_id"], [F.desc("weight"), "hashtag"], _LEADING_TAGS)
+    tags = F.sort_array(F.collect_list(F.struct("rank", "hashtag")))["hashtag"]
+    profiles = materialize(leading.groupBy("user_id").agg(*named(main=tags[0], tags=tags, weight=F.max("weight"))))
+    order = ["tags", "weight", "user_id"]
+    line = materialize(number_rows(profiles, ["main"], order, "place", hot_groups(profiles, ["main"])))
+    beside = F.explode(F.sequence(F.col("place") - each_side, F.col("place") + each_side))
+    others = line.select("main", "place", F.col("user_id").alias("neighbor_id"))
+    return line.withColumn("place", beside).join(others, ["main", "place"]).select("user_id", "neighbor_id")
+
+
+@materialized
+def _cosines(met: DataFrame, postings: DataFrame) -> DataFrame:
+    """The exact ``similarity`` of each distinct pair of two accounts."""
     pairs = materialize(met.where(F.col("user_id") != F.col("neighbor_id")).distinct())
     cosine = F.sum(F.col("first_value") * F.col("second_value"))
-    shared = common_tags(pairs, postings, "weight")
-    return shared.groupBy("user_id", "neighbor_id").agg(*named(similarity=cosine, found_at=F.lit(depth)))
+    return common_tags(pairs, postings, "weight").groupBy("user_id", "neighbor_id").agg(cosine.alias("similarity"))
 
 
-def _nearest(compared: DataFrame, limit: int) -> DataFrame:
-    return materialize(top_per_group(compared, ["user_id"], [F.desc("similarity"), "neighbor_id"], limit))
+def _nearest(compared: DataFrame, limit: int) -> Snapshot:
+    return snapshot(top_per_group(compared, ["user_id"], [F.desc("similarity"), "neighbor_id"], limit))
 
 
-def _progress(nearest: DataFrame, vectors: DataFrame, postings: DataFrame, depth: int) -> DataFrame:
-    """Per account: the sum of similarities ``found``, the most that is ``possible``, and when it last gained."""
+def _ceilings(searching: DataFrame, postings: DataFrame, depth: int) -> DataFrame:
+    """For each account, the most that it can have in common with anyone below ``depth`` in all of its tags' lists."""
     next_unseen = postings.where(F.col("position") == depth + 1).select("hashtag", F.col("weight").alias("unseen"))
     weight = F.col("weight")
     ceiling = F.least(F.sum(weight * F.col("unseen")), F.sqrt(F.sum(weight * weight)))
-    ceilings = vectors.join(next_unseen, "hashtag").groupBy("user_id").agg(ceiling.alias("ceiling"))
-    measures = named(
-        found=F.sum("similarity"),
-        possible=F.sum(F.greatest("similarity", or_zero("ceiling"))),
-        gained_at=F.max("found_at"),
-    )
+    return searching.join(next_unseen, "hashtag").groupBy("user_id").agg(ceiling.alias("ceiling"))
+
+
+def _progress(nearest: DataFrame, ceilings: DataFrame) -> DataFrame:
+    """Per account: the sum of similarities ``found``, and the most that is ``possible``."""
+    measures = named(found=F.sum("similarity"), possible=F.sum(F.greatest("similarity", or_zero("ceiling"))))
     return nearest.join(ceilings, "user_id", "left").groupBy("user_id").agg(*measures)

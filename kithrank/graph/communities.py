@@ -5,7 +5,7 @@ accounts that this left on the wrong side then move over. All choices rest on we
 the same input gives the same division.
 """
 
-import logging
+from dataclasses import replace
 from itertools import count
 from typing import NamedTuple
 
@@ -14,18 +14,12 @@ from pyspark.sql import functions as F
 
 from kithrank.functions.numbers import or_zero
 from kithrank.functions.rows import named
-from kithrank.graph.components import contract_fully
 from kithrank.graph.contraction import final_labels, named_by_smallest, relabel
 from kithrank.graph.links import ENDS, both_ways, links, ties
 from kithrank.operators.skew import first_per_group, lookup_join
-from kithrank.sources.scratch import materialize, snapshot
+from kithrank.sources.reports import publish_report
+from kithrank.sources.scratch import Snapshot, materialize, materialized, snapshot
 
-log = logging.getLogger(__name__)
-
-# Work stops when a further step promises less than this share of the modularity reached.
-_MIN_IMPROVEMENT = 0.02
-# A graph that shows no structure after this many levels, such as a clique, is left as its components.
-_PATIENCE = 6
 _LOTS = 1 << 20
 
 
@@ -36,48 +30,61 @@ class Division(NamedTuple):
     modularity: float
 
 
-def contact_communities(contacts: DataFrame) -> Division:
-    """Divide all accounts that have a neighbor into communities."""
+def contact_communities(contacts: DataFrame, tolerance: float = 0.02) -> Division:
+    """Divide all accounts that have a neighbor into communities, and publish the modularity as a report.
+
+    Merging, and then moving, ends when a step promises less than ``tolerance`` times the modularity reached.
+    """
     graph = snapshot(ties(links(contacts)), weight=F.sum("weight"))
     total_volume = 2.0 * (graph.metrics["weight"] or 1)
-    labels, modularity = _move_accounts(graph.rows, _merge_groups(graph.rows, total_volume), total_volume)
-    log.info("communities reach a modularity of %.4f", modularity)
+    merged = _merge_groups(graph.rows, total_volume, tolerance)
+    labels, modularity = _move_accounts(graph.rows, merged, total_volume, tolerance)
+    publish_report(contacts.sparkSession, "communities", {"modularity": modularity})
     return Division(named_by_smallest(labels, "community"), modularity)
 
 
-def _volumes(groups: DataFrame, total_volume: float) -> tuple[DataFrame, float]:
-    """The ``volume`` (the weight of all ties) of each node, and the modularity if nodes stand for groups."""
+def _volumes(groups: DataFrame, total_volume: float) -> Snapshot:
+    """The ``volume`` (the weight of all ties) of each node, and the ``modularity`` if nodes stand for groups."""
     inner = F.sum(F.when(F.col("node") == F.col("neighbor"), F.col("weight")))
     sums = both_ways(groups).groupBy("node").agg(*named(volume=F.sum("weight"), inner=or_zero(inner)))
     contribution = F.col("inner") / total_volume - F.pow(F.col("volume") / total_volume, 2)
-    measured = snapshot(sums, modularity=F.sum(contribution))
-    return measured.rows.drop("inner"), measured.metrics["modularity"] or 0.0
+    measured = snapshot(sums, modularity=or_zero(F.sum(contribution)))
+    return replace(measured, rows=measured.rows.drop("inner"))
 
 
-def _merge_groups(graph: DataFrame, total_volume: float) -> DataFrame:
+@materialized
+def _merge_groups(graph: DataFrame, total_volume: float, tolerance: float) -> DataFrame:
     """The ``label`` of each account once no merges are left that are worth a level."""
-    levels = []
+    levels, written = [], []
     for level in count():
-        volumes, modularity = _volumes(graph, total_volume)
-        if level >= _PATIENCE and modularity <= 0:
-            levels += contract_fully(graph.select(ENDS))
-            break
-        wishes = snapshot(_best_partners(graph, volumes, level, total_volume), gain=F.sum("gain") / total_volume)
-        if not wishes.count or wishes.metrics["gain"] < _MIN_IMPROVEMENT * modularity:
-            break
-        granted = volumes.join(_grant(wishes.rows, level, total_volume), "node", "left")
+        volumes = _volumes(graph, total_volume)
+        wishes = snapshot(_best_partners(graph, volumes.rows, level, total_volume), gain=F.sum("gain") / total_volume)
+        if not wishes.count or wishes.metrics["gain"] < tolerance * volumes.metrics["modularity"]:
+            return final_labels(levels or [volumes.rows.select("node", F.col("node").alias("label"))])
+        granted = volumes.rows.join(_grant(wishes.rows, level, total_volume), "node", "left")
         levels.append(materialize(granted.select("node", F.coalesce("neighbor", "node").alias("label"))))
-        graph = materialize(relabel(graph, levels[-1]).groupBy(ENDS).agg(F.sum("weight").alias("weight")))
-    return final_labels(levels or [volumes.select("node", F.col("node").alias("label"))])
+        smaller = snapshot(relabel(graph, levels[-1]).groupBy(ENDS).agg(F.sum("weight").alias("weight")))
+        for superseded in (volumes, wishes, *written):
+            superseded.discard()
+        graph, written = smaller.rows, [smaller]
+
+
+def _goes_by_lot(level: int) -> bool:
+    return level % 3 == 2
 
 
 def _best_partners(graph: DataFrame, volumes: DataFrame, level: int, total_volume: float) -> DataFrame:
-    """For each group, the neighbor with which it would gain most, if it would gain at all."""
+    """For each group, the neighbor with which it would gain most, if it would gain at all.
+
+    In a graph without structure, such as a clique, everyone gains most with the heaviest group, which can take only
+    one at a time. So the levels that go by lot compare the gain per weight, in which all partners there are equal.
+    """
     outward = both_ways(graph.where(F.col("node") != F.col("neighbor")))
     sized = outward.join(volumes, "node").join(volumes.toDF("neighbor", "neighbor_volume"), "neighbor")
     gains = sized.withColumn("gain", _gain(F.col("neighbor_volume"), total_volume)).where(F.col("gain") > 0)
+    merit = F.round(F.col("gain") / F.col("weight"), 9) if _goes_by_lot(level) else F.col("gain")
     # A hash of the tie decides among equals, so that groups pair off instead of all courting the same one.
-    return first_per_group(gains, ["node"], [F.desc("gain"), F.xxhash64(F.least(*ENDS), F.greatest(*ENDS))])
+    return first_per_group(gains, ["node"], [merit.desc(), F.xxhash64(F.least(*ENDS), F.greatest(*ENDS))])
 
 
 def _grant(wishes: DataFrame, level: int, total_volume: float) -> DataFrame:
@@ -87,7 +94,7 @@ def _grant(wishes: DataFrame, level: int, total_volume: float) -> DataFrame:
     breaks up chains of ever heavier groups. And a popular group takes an applicant only if that still
     gains after those ahead of it in a random queue have joined.
     """
-    by_weight = F.lit(int(level % 3 != 2))
+    by_weight = F.lit(int(not _goes_by_lot(level)))
 
     def standing(node: str, volume: str) -> Column:
         return F.struct((F.col(volume) * by_weight).alias("volume"), _lot(node, level).alias("lot"))
@@ -100,18 +107,24 @@ def _grant(wishes: DataFrame, level: int, total_volume: float) -> DataFrame:
     return lookup_join(applicants, demand, ["neighbor"]).where(admitted).select(ENDS)
 
 
-def _move_accounts(graph: DataFrame, labels: DataFrame, total_volume: float) -> tuple[DataFrame, float]:
+def _move_accounts(
+    graph: DataFrame, labels: DataFrame, total_volume: float, tolerance: float
+) -> tuple[DataFrame, float]:
     """Let accounts change community for as long as that pays; return the best labels and their modularity."""
-    volumes, modularity = _volumes(relabel(graph, labels), total_volume)
+    volumes, written = _volumes(relabel(graph, labels), total_volume), []
     for sweep in count():
-        moved = materialize(_best_communities(graph, labels, volumes, sweep, total_volume))
-        volumes, reached = _volumes(relabel(graph, moved), total_volume)
-        improvement = reached - modularity
-        if improvement > 1e-9:
-            labels, modularity = moved, reached
-        if improvement <= max(_MIN_IMPROVEMENT * modularity, 1e-9):
-            break
-    return labels, modularity
+        modularity = volumes.metrics["modularity"]
+        moved = snapshot(_best_communities(graph, labels, volumes.rows, sweep, total_volume))
+        volumes.discard()
+        volumes = _volumes(relabel(graph, moved.rows), total_volume)
+        reached = volumes.metrics["modularity"]
+        if reached - modularity <= 1e-9:
+            return labels, modularity
+        for superseded in written:
+            superseded.discard()
+        labels, written = moved.rows, [moved]
+        if reached - modularity <= tolerance * reached:
+            return labels, reached
 
 
 def _best_communities(

@@ -10,7 +10,7 @@ from kithrank.functions.rows import named
 from kithrank.graph.links import ENDS, links
 from kithrank.operators.skew import salted_join
 from kithrank.schemas import PAIR
-from kithrank.sources.scratch import materialize, snapshot
+from kithrank.sources.scratch import Snapshot, materialize, materialized, snapshot
 
 # Social graphs are exhausted after about this many levels; what goes on beyond is mostly chains.
 _LEVELS_BEFORE_SHORTCUTS = 16
@@ -28,6 +28,7 @@ def hops_from_top_account(contacts: DataFrame) -> DataFrame:
     return reached.toDF("user_id", "hops").join(vias, ["user_id", "hops"], "left")
 
 
+@materialized
 def distances(steps: DataFrame, sources: DataFrame, shortcut_rows: int) -> DataFrame:
     """The least number of ``hops`` from the sources to every ``node`` they reach. There is no depth limit.
 
@@ -36,21 +37,25 @@ def distances(steps: DataFrame, sources: DataFrame, shortcut_rows: int) -> DataF
     """
     levels = [materialize(sources.withColumn("hops", F.lit(0)))]
     jumps, stride, depth = steps.withColumn("length", F.lit(1)), 1, 0
-    next_doubling = _LEVELS_BEFORE_SHORTCUTS
+    next_doubling, written = _LEVELS_BEFORE_SHORTCUTS, []
     for job in count():
         reached = reduce(DataFrame.unionByName, levels)
         if job == next_doubling:
-            reached = materialize(reached)
-            levels = [reached]
-            jumps = materialize(jumps.join(reached.toDF("neighbor", "hops"), "neighbor", "left_anti"))
+            gathered = snapshot(reached)
+            onward = snapshot(jumps.join(gathered.rows.toDF("neighbor", "hops"), "neighbor", "left_anti"))
+            for superseded in written:
+                superseded.discard()
+            reached, levels, jumps, written = gathered.rows, [gathered.rows], onward.rows, [gathered, onward]
             if _paths_of_two_jumps(jumps, stride) <= shortcut_rows:
-                jumps, stride, next_doubling = _doubled(jumps, stride), 2 * stride, job + 1
+                written.append(_doubled(jumps, stride))
+                jumps, stride, next_doubling = written[-1].rows, 2 * stride, job + 1
             else:
                 next_doubling = job + _LEVELS_BEFORE_SHORTCUTS
         leaving = jumps.join(levels[-1].where(F.col("hops") == depth), "node", "left_semi")
         arriving = leaving.groupBy("neighbor").agg(depth + F.min("length")).toDF("node", "hops")
         found = snapshot(arriving.join(reached, "node", "left_anti"), farthest=F.max("hops"))
         levels.append(found.rows)
+        written.append(found)
         depth += stride
         if found.metrics["farthest"] != depth:
             break
@@ -64,10 +69,10 @@ def _paths_of_two_jumps(jumps: DataFrame, stride: int) -> float:
     return through.agg(F.sum(F.col("arriving").cast("double") * F.col("count"))).first()[0] or 0.0
 
 
-def _doubled(jumps: DataFrame, stride: int) -> DataFrame:
+def _doubled(jumps: DataFrame, stride: int) -> Snapshot:
     """All paths of up to twice the stride: a longer one is a full stride followed by any jump."""
     full = jumps.where(F.col("length") == stride).select("node", F.col("neighbor").alias("middle"))
     onward = jumps.select(*named(middle="node", neighbor="neighbor", length=F.col("length") + stride))
     paths = salted_join(full, onward, ["middle"]).drop("middle").unionByName(jumps)
     shortest = paths.where(F.col("node") != F.col("neighbor")).groupBy(ENDS).agg(F.min("length").alias("length"))
-    return materialize(shortest)
+    return snapshot(shortest)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from kithrank.analytics.similarity import interest_vectors
 from kithrank.functions.numbers import round_half_up
 from kithrank.functions.rows import named
-from kithrank.operators.skew import first_per_group
+from kithrank.operators.skew import HotKeys, first_per_group, hot_groups, salted_join
 from kithrank.sources.scratch import Snapshot, materialize, snapshot
 
 log = logging.getLogger(__name__)
@@ -26,24 +26,35 @@ _MAX_DISCONTENT = 0.045
 _DECIMALS = 9
 
 
-def user_interest_clusters(user_hashtags: DataFrame, clusters: int = 20, max_iterations: int = 40) -> DataFrame:
-    """Each account's segment, and the cosine between its interests and the segment's mean."""
+def user_interest_clusters(
+    user_hashtags: DataFrame, clusters: int = 20, min_variety: int = 20, max_iterations: int = 200
+) -> DataFrame:
+    """Each account's segment, and the cosine between its interests and the segment's mean.
+
+    The search ends when over 95% of the accounts lie nearest to their own center. If there are ``min_variety``
+    distinct vectors for each cluster, all clusters must also be in use and none may hold a majority. A search that
+    has not got there after ``max_iterations`` fails.
+    """
     vectors = materialize(interest_vectors(user_hashtags))
+    hot_tags = hot_groups(vectors, ["hashtag"])
+    fingerprints = vectors.groupBy("user_id").agg(F.bit_xor(F.xxhash64("hashtag", F.round("weight", _DECIMALS))))
+    must_balance = fingerprints.drop("user_id").distinct().count() >= min_variety * clusters
     main_tags = first_per_group(vectors, ["user_id"], [F.desc("weight"), "hashtag"])
     assignment = main_tags.select("user_id", F.pmod(F.hash("hashtag"), F.lit(clusters)).alias("cluster_id"))
+    fit = _measure(vectors, assignment, clusters, hot_tags)
     for iteration in range(max_iterations):
-        fit = _measure(vectors, assignment, clusters)
         log.info("iteration %d: %d of %d accounts would move", iteration, fit.metrics["discontent"], fit.count)
-        # Late in the search only the fit counts, in case the data cannot be spread any better.
-        spare = _spare_clusters(fit.metrics["sizes"]) if iteration < max_iterations // 2 else []
+        spare = _spare_clusters(fit.metrics["sizes"]) if must_balance else []
         if not spare and fit.metrics["discontent"] <= _MAX_DISCONTENT * fit.count:
-            break
+            return fit.rows.select("user_id", "tag_total", "cluster_id", "similarity")
         chosen = _share_largest(fit.metrics["sizes"], spare) if spare else _nearest_center()
         assignment = fit.rows.select("user_id", chosen.alias("cluster_id"))
-    return fit.rows.select("user_id", "tag_total", "cluster_id", "similarity")
+        previous, fit = fit, _measure(vectors, assignment, clusters, hot_tags)
+        previous.discard()
+    raise RuntimeError(f"the clusters were not settled and balanced after {max_iterations} iterations")
 
 
-def _measure(vectors: DataFrame, assignment: DataFrame, clusters: int) -> Snapshot:
+def _measure(vectors: DataFrame, assignment: DataFrame, clusters: int, hot_tags: HotKeys) -> Snapshot:
     """Every account's ``cosines`` to the centers that the assignment gives."""
     weight, cluster = F.col("weight"), F.col("cluster_id")
     members = vectors.join(assignment, "user_id")
@@ -55,7 +66,7 @@ def _measure(vectors: DataFrame, assignment: DataFrame, clusters: int) -> Snapsh
     products = F.array(*(F.sum(weight * coordinate) for coordinate in coordinates))
     lengths = F.lit([math.sqrt(square or 1.0) for square in centers.metrics["squares"]])
     cosines = F.zip_with(products, lengths, lambda product, length: round_half_up(product / length, _DECIMALS))
-    compared = members.join(centers.rows, "hashtag").groupBy("user_id", "cluster_id").agg(
+    compared = salted_join(centers.rows, members, ["hashtag"], hot_tags).groupBy("user_id", "cluster_id").agg(
         *named(tag_total=F.count("*"), cosines=cosines)
     )
     fit = snapshot(
@@ -78,10 +89,8 @@ def _nearest_center() -> Column:
 
 def _spare_clusters(sizes: Sequence[int]) -> list[int]:
     """The clusters that should relieve the largest: empty ones, or the smallest if the largest has a majority."""
-    if max(sizes) <= len(sizes):
-        return []
     empty = [index for index, size in enumerate(sizes) if size == 0]
-    return empty or ([sizes.index(min(sizes))] if 2 * max(sizes) > sum(sizes) else [])
+    return empty or ([sizes.index(min(sizes))] if len(sizes) > 2 and 2 * max(sizes) > sum(sizes) else [])
 
 
 def _share_largest(sizes: Sequence[int], spare: Sequence[int]) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from kithrank.analytics.similarity import interest_vectors
 from kithrank.functions.rows import computed_once
 from kithrank.graph.links import accounts, both_ways, links, ties
+from kithrank.operators.skew import hot_groups, salted_join
 from kithrank.sources.scratch import materialize
 
 _HASH_BITS = 64
@@ -30,8 +31,9 @@ def user_graph_embeddings(
     tags = interest_vectors(user_hashtags)
     interests = tags.select(F.col("user_id").alias("node"), "weight", F.xxhash64("hashtag").alias("seed"))
     vectors = _weighted_sum(people.unionByName(interests), [_random_sign(axis) for axis in range(dimensions)])
+    hubs = hot_groups(graph, ["neighbor"])
     for _ in range(smoothing_steps):
-        around = graph.join(materialize(vectors).withColumnRenamed("node", "neighbor"), "neighbor")
+        around = salted_join(materialize(vectors).withColumnRenamed("node", "neighbor"), graph, ["neighbor"], hubs)
         vectors = _weighted_sum(around, [F.col("embedding")[axis] for axis in range(dimensions)])
     return vectors.withColumnRenamed("node", "user_id")
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithrank.functions.rows import named
+from kithrank.sources.reports import publish_report
 from kithrank.sources.scratch import snapshot
 
 log = logging.getLogger(__name__)
@@ -30,8 +31,8 @@ class Evaluated:
 
 
 def evaluated(model: str, rows: DataFrame, **report: float | None) -> Evaluated:
-    """Log the report, and return it with the predictions."""
-    log.info("%s: %s", model, report)
+    """Publish the report, and return it with the predictions."""
+    publish_report(rows.sparkSession, model, report)
     return Evaluated(rows, report)
 
 

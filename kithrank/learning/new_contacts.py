@@ -1,13 +1,17 @@
 """Which strangers are likely to address a user next.
 
 The model learns to recover links that were hidden from it, from four signs: the user already addresses the
-candidate; a shared neighbor is close to the candidate; the candidate sends many links; the user gets many.
+candidate; shared neighbors are close to the candidate; the candidate sends many links; the user gets many. Every tie
+counts towards closeness, by its share of the neighbor's interactions.
 
-Only few pairs show one of the first two signs. All other senders differ in nothing but their number of
-links, and no sign may lower a score, so the best of them are simply the most active ones. Scoring those
-two groups therefore gives the model's exact top list without scoring every pair.
+Following all ties would pair up all who know a celebrity. So the ties of each neighbor are walked in falling
+closeness, and the senders in falling activity. No sign may lower a score, so what lies just below the depth reached
+bounds everyone not yet seen. The walk goes deeper for a user until that bound proves their list (Fagin's threshold
+algorithm).
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,75 +19,144 @@ from kithrank.functions.numbers import or_zero
 from kithrank.functions.rows import named
 from kithrank.graph.links import both_ways, links, ties
 from kithrank.learning.fitting import Evaluated, evaluated, fit_probability, is_held_out
-from kithrank.operators.skew import hot_groups, lookup_join, number_rows, take_leading, top_per_group
+from kithrank.operators.hashtags import common_tags
+from kithrank.operators.skew import hot_groups, lookup_join, number_rows, salted_join, take_leading, top_per_group
 from kithrank.schemas import PAIR
-from kithrank.sources.scratch import materialize, snapshot
+from kithrank.sources.scratch import materialize, materialized, snapshot
 
 _SUGGESTION = ["user_id", "candidate_id"]
-# A tie is close if it makes up this many thousandths of an account's interactions; at most 50 can be.
-_CLOSE_PER_MILLE = 20
+# Closeness is summed in whole parts of this, so that the order of summation cannot change a ranking.
+_WHOLE = 10**9
+_FIRST_DEPTH = 32
+_DEEPENING = 8
+
 
+def learned_contact_suggestions(
+    contacts: DataFrame, later_edges: DataFrame, limit: int = 10, examples_per_neighbor: int = 32
+) -> Evaluated:
+    """The likeliest new senders for every addressed user. ``later_edges`` only serve to check them.
 
-def learned_contact_suggestions(contacts: DataFrame, later_edges: DataFrame, limit: int = 10) -> Evaluated:
-    """The likeliest new senders for every addressed user. ``later_edges`` only serve to check them."""
+    ``examples_per_neighbor`` bounds the labelled pairs on which the classifier is fitted: each neighbor of a user
+    supplies that many, closest first. Their signs, like those of all scored pairs, are counted over all ties.
+    """
     graph = materialize(links(contacts))
     known = contacts.select(PAIR).toDF(*_SUGGESTION)
-    score = _fit(graph, known)
-
-    signs = _signs(graph).unionByName(_most_active(graph, known, limit), allowMissingColumns=True)
-    happened = later_edges.select("recipient_id", "sender_id", F.lit(True)).toDF(*_SUGGESTION, "came_true")
-    scored = _describe(signs, graph, known).withColumn("score", score)
-    checked = materialize(scored.join(happened.distinct(), _SUGGESTION, "left").fillna(False))
-
+    score, walk = _fit(graph, known, examples_per_neighbor), _Walk(graph, known)
     by_activity = [F.desc("links_sent"), F.desc("candidate_id")]
-    best = top_per_group(checked, ["user_id"], [F.desc("score"), *by_activity], limit)
-    suggestions = best.select("user_id", "rank", "candidate_id", "score", "came_true")
-    result = snapshot(suggestions, hits=F.count_if("came_true"))
-    baseline_hits = top_per_group(checked, ["user_id"], by_activity, limit).where("came_true").count()
-    return evaluated("contact suggestions", result.rows, **result.metrics, baseline_hits=baseline_hits)
+    happened = later_edges.select("recipient_id", "sender_id", F.lit(True)).toDF(*_SUGGESTION, "came_true").distinct()
+
+    suggestions = walk.best(score, by_activity, limit).join(happened, _SUGGESTION, "left").fillna(False)
+    listed = suggestions.select("user_id", "rank", "candidate_id", "score", "came_true")
+    result = snapshot(listed, hits=F.count_if("came_true"))
+    baseline = top_per_group(walk.strangers(walk.most_active(walk.users, limit)), ["user_id"], by_activity, limit)
+    baseline_hits = baseline.join(happened, _SUGGESTION).count()
+    return evaluated("contact_suggestions", result.rows, **result.metrics, baseline_hits=baseline_hits)
 
 
-def _fit(graph: DataFrame, known: DataFrame) -> Column:
+def _fit(graph: DataFrame, known: DataFrame, examples_per_neighbor: int) -> Column:
     """Hide a fifth of the links, and learn to tell them from the other pairs that show a sign."""
-    visible = graph.where(~is_held_out(F.xxhash64(*PAIR)))
-    examples = _describe(_signs(visible), visible, known.where(~is_held_out(F.xxhash64(*_SUGGESTION))))
+    walk = _Walk(graph.where(~is_held_out(F.xxhash64(*PAIR))), known.where(~is_held_out(F.xxhash64(*_SUGGESTION))))
+    examples = walk.described(walk.signs(walk.users, examples_per_neighbor), examples_per_neighbor)
     labelled = examples.join(graph.toDF(*_SUGGESTION, "hidden_weight"), _SUGGESTION, "left")
     features = {
         "addressed_by_user": F.log1p("weight_back"),
-        "close_to_neighbors": F.sqrt(F.col("closeness") / 1000),
+        "close_to_neighbors": F.sqrt(F.col("closeness") / _WHOLE),
         "links_sent": F.log1p("links_sent"),
         "links_received": F.log1p("links_received"),
     }
     return fit_probability(labelled, features, F.col("hidden_weight").isNotNull(), increasing=True)
 
 
-def _signs(graph: DataFrame) -> DataFrame:
-    """One row per link that the user sends to the candidate, and per neighbor who is close to the candidate."""
-    neighbors = materialize(both_ways(ties(graph)))
-    volumes = neighbors.groupBy("node").agg(F.sum("weight").alias("volume"))
-    closeness = F.floor(1000 * F.col("weight") / F.col("volume"))
-    sized = lookup_join(neighbors, volumes, ["node"])
-    shares = sized.select("node", *named(candidate_id="neighbor", closeness=closeness))
-    close = shares.where(F.col("closeness") >= _CLOSE_PER_MILLE)
-    introduced = lookup_join(neighbors.select("node", F.col("neighbor").alias("user_id")), close, ["node"])
-    addressed = graph.select(*named(user_id="contacted_user_id", candidate_id="user_id", weight_back="weight"))
-    return introduced.drop("node").unionByName(addressed, allowMissingColumns=True)
-
-
-def _most_active(graph: DataFrame, known: DataFrame, limit: int) -> DataFrame:
-    """For each user, so many of the most active senders that ``limit`` strangers are among them."""
-    senders = graph.groupBy(*named(candidate_id="contacted_user_id", ranking=F.lit(0))).count()
-    order = [F.desc("count"), F.desc("candidate_id")]
-    ranked = number_rows(senders, ["ranking"], order, "position", hot_groups(senders, ["ranking"]))
-    takers = known.groupBy("user_id").agg((limit + 1 + F.count("*")).alias("wanted"))
-    return take_leading(takers, materialize(ranked.select("candidate_id", "position")), []).select(_SUGGESTION)
-
-
-def _describe(signs: DataFrame, graph: DataFrame, known: DataFrame) -> DataFrame:
-    """One row of features per pair of an addressed user and a sender who is a stranger to them."""
-    sums = (or_zero(F.sum(name)).alias(name) for name in ("weight_back", "closeness"))
-    pairs = signs.where(F.col("user_id") != F.col("candidate_id")).groupBy(_SUGGESTION).agg(*sums)
-    sent = graph.groupBy("contacted_user_id").count().toDF("candidate_id", "links_sent")
-    received = graph.groupBy("user_id").count().toDF("user_id", "links_received")
-    strangers = pairs.join(known, _SUGGESTION, "left_anti")
-    return lookup_join(lookup_join(strangers, sent, ["candidate_id"]), received, ["user_id"])
+class _Walk:
+    """A graph's addressed ``users``, its ``senders`` by activity, and each account's ties to senders by closeness."""
+
+    def __init__(self, graph: DataFrame, known: DataFrame):
+        self.graph, self.known = graph, known
+        self.users = materialize(graph.groupBy("user_id").agg(F.count("*").alias("links_received")))
+        sent = graph.groupBy(*named(candidate_id="contacted_user_id", ranking=F.lit(0)))
+        by_activity = [F.desc("links_sent"), F.desc("candidate_id")]
+        self.senders = _numbered(sent.agg(F.count("*").alias("links_sent")), "ranking", by_activity).drop("ranking")
+
+        self.neighbors = materialize(both_ways(ties(graph)))
+        volumes = self.neighbors.groupBy("node").agg(F.sum("weight").alias("volume"))
+        closeness = F.ceil(F.col("weight") / F.col("volume") * _WHOLE)
+        sized = lookup_join(self.neighbors, volumes, ["node"])
+        shares = sized.select("node", *named(candidate_id="neighbor", closeness=closeness))
+        to_senders = shares.join(self.senders.drop("position"), "candidate_id")
+        self.lists = _numbered(to_senders, "node", [F.desc("closeness"), *by_activity])
+
+    def best(self, score: Column, tie_breaks: list[Column], limit: int) -> DataFrame:
+        """Each user's ``limit`` strangers with the highest ``score``."""
+        proven, users, depth = [], self.users, _FIRST_DEPTH
+        while True:
+            found = self._best_within(users, depth, score, tie_breaks, limit)
+            last = found.groupBy("user_id").agg(F.min("score").alias("last")).join(users, "user_id")
+            doubtful = last.join(self._unseen(depth, limit), "user_id").where(score > F.col("last"))
+            unproven = snapshot(doubtful.select(users.columns))
+            proven.append(found.join(unproven.rows, "user_id", "left_anti"))
+            if not unproven.count:
+                return reduce(DataFrame.unionByName, proven)
+            users, depth = unproven.rows, depth * _DEEPENING
+
+    def signs(self, users: DataFrame, depth: int) -> DataFrame:
+        """One row per link that a user sends, and per tie among the first ``depth`` of each of their neighbors."""
+        around = self.neighbors.select("node", F.col("neighbor").alias("user_id")).join(users, "user_id", "left_semi")
+        listed = self.lists.where(F.col("position") <= depth).select("node", "candidate_id", "closeness")
+        addressed = self.graph.select(*named(user_id="contacted_user_id", candidate_id="user_id", weight_back="weight"))
+        introduced = salted_join(around, listed, ["node"]).drop("node")
+        return introduced.unionByName(addressed.join(users, "user_id", "left_semi"), allowMissingColumns=True)
+
+    def most_active(self, users: DataFrame, strangers: int) -> DataFrame:
+        """For each user, so many of the most active senders that there are that many ``strangers`` among them."""
+        theirs = self.known.join(users, "user_id", "left_semi")
+        takers = theirs.groupBy("user_id").agg((strangers + 1 + F.count("*")).alias("wanted"))
+        return take_leading(takers, self.senders.select("candidate_id", "position"), []).select(_SUGGESTION)
+
+    def strangers(self, pairs: DataFrame) -> DataFrame:
+        """The pairs of an addressed user and a sender who is new to them, with both one's numbers of links."""
+        new = pairs.where(F.col("user_id") != F.col("candidate_id")).join(self.known, _SUGGESTION, "left_anti")
+        return new.join(self.senders.drop("position"), "candidate_id").join(self.users, "user_id")
+
+    def described(self, signs: DataFrame, depth: int) -> DataFrame:
+        """One row of exact features per pair. The ties below ``depth``, which ``signs`` lacks, are looked up."""
+        sums = (or_zero(F.sum(name)).alias(name) for name in ("weight_back", "closeness"))
+        pairs = materialize(self.strangers(signs.groupBy(_SUGGESTION).agg(*sums)))
+        below = self.lists.where(F.col("position") > depth)
+        deep = below.select("node", F.col("candidate_id").alias("neighbor"), "closeness")
+        crowded = self.neighbors.join(self.lists.where(F.col("position") == depth + 1), "node", "left_semi")
+        # Two accounts share a neighbor just as they would share a tag.
+        around_crowded = crowded.join(deep, ["node", "neighbor"], "left")
+        as_tags = around_crowded.select(*named(user_id="neighbor", hashtag="node"), "closeness")
+        shared = common_tags(pairs.select(_SUGGESTION), materialize(as_tags), "closeness")
+        rest = shared.groupBy(_SUGGESTION).agg(F.sum("second_value").alias("rest"))
+        return pairs.join(rest, _SUGGESTION, "left").withColumn("closeness", F.col("closeness") + or_zero("rest"))
+
+    @materialized
+    def _best_within(
+        self, users: DataFrame, depth: int, score: Column, tie_breaks: list[Column], limit: int
+    ) -> DataFrame:
+        active = self.most_active(users, _active_depth(depth, limit))
+        signs = self.signs(users, depth).unionByName(active, allowMissingColumns=True)
+        scored = self.described(signs, depth).withColumn("score", score)
+        best = top_per_group(scored, ["user_id"], [F.desc("score"), *tie_breaks], limit)
+        return best.select(*_SUGGESTION, "rank", "score")
+
+    def _unseen(self, depth: int, limit: int) -> DataFrame:
+        """For each user with a neighbor whose list goes on: signs that no candidate below ``depth`` can exceed.
+
+        An unseen candidate without such a neighbor has no sign but activity, and ``limit`` seen ones have as much.
+        """
+        greatest = (F.max(name).alias(name) for name in ("closeness", "links_sent"))
+        rests = self.lists.where(F.col("position") > depth).groupBy("node").agg(*greatest)
+        less_active = self.senders.where(F.col("position") > _active_depth(depth, limit))
+        activity = F.least(F.max("links_sent"), F.lit(less_active.agg(F.max("links_sent")).first()[0] or 0))
+        ceilings = named(closeness=F.sum("closeness"), links_sent=activity, weight_back=F.lit(0))
+        return lookup_join(self.neighbors, rests, ["node"]).groupBy(F.col("neighbor").alias("user_id")).agg(*ceilings)
+
+
+def _active_depth(depth: int, limit: int) -> int:
+    return limit * depth // _FIRST_DEPTH
+
+
+def _numbered(rows: DataFrame, key: str, order: list[Column]) -> DataFrame:
+    return materialize(number_rows(rows, [key], order, "position", hot_groups(rows, [key])))

@@ -46,7 +46,7 @@ def predict_repeat_contact(contacts: DataFrame, user_hashtags: DataFrame, later_
         mean_probability=F.avg(F.when(held_out, F.col("probability"))),
     )
     areas = _areas_under_roc(predicted.rows.where(held_out))
-    return evaluated("repeat contacts", predicted.rows.drop("weight"), **predicted.metrics, **areas)
+    return evaluated("repeat_contacts", predicted.rows.drop("weight"), **predicted.metrics, **areas)
 
 
 def _features(contacts: DataFrame, tags: DataFrame) -> DataFrame:

@@ -8,19 +8,17 @@ joined to the tweets like any other, and so the vocabulary can be of any size.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithrank.functions.rows import computed_once, named
+from kithrank.functions.rows import computed_once, named, record
 from kithrank.functions.text import WHITE_SPACE
 from kithrank.learning.fitting import Evaluated, evaluated, is_held_out
 from kithrank.operators.hashtags import drop_stop_hashtags, folded_tags
-from kithrank.operators.skew import lookup_join, top_per_group
+from kithrank.operators.skew import salted_lookup, top_per_group
 from kithrank.sources.scratch import materialize, snapshot
 
 # A word is treated as if it also stood in this many tweets without the tag, which discounts rare words.
 _SMOOTHING = 5
-# Below this confidence a rule is noise and is not learned.
-_MIN_CONFIDENCE = 0.02
 # Scores are summed as integers, so that the order of summation cannot change a ranking.
-_VOTES = 1_000_000
+_VOTES = 10**12
 
 
 def suggest_hashtags(tweets: DataFrame, stop: DataFrame, label_count: int = 200, limit: int = 3) -> Evaluated:
@@ -41,11 +39,11 @@ def suggest_hashtags(tweets: DataFrame, stop: DataFrame, label_count: int = 200,
         baseline_hits=F.count_if(first & F.arrays_overlap("tags", _strings(labels[:limit]))),
     )
     hits = result.rows.where("correct").select("tweet_id").distinct().count()
-    return evaluated("hashtag suggestions", result.rows.drop("tags"), hits=hits, **result.metrics)
+    return evaluated("hashtag_suggestions", result.rows.drop("tags"), hits=hits, **result.metrics)
 
 
 def learn_rules(training: DataFrame) -> DataFrame:
-    """From rows of ``lang``, ``text`` and ``tags``: the ``votes`` that each ``word`` gives to each ``hashtag``."""
+    """From rows of ``lang``, ``text`` and ``tags``: each ``word`` with the ``votes`` of all its ``rules``."""
     tag = F.col("hashtag")
     # Every tweet also gets a null tag, whose count is then the number of all tweets with the word.
     occurrences = training.select(F.explode(_words()).alias("word"), F.array_append("tags", F.lit(None)).alias("tags"))
@@ -54,16 +52,19 @@ def learn_rules(training: DataFrame) -> DataFrame:
     rules = counts.where(tag.isNotNull()).join(totals, "word")
     confidence = F.col("count") / (F.col("tweets") + _SMOOTHING)
     votes = F.ceil(_VOTES * confidence * confidence).alias("votes")
-    return rules.where(confidence >= _MIN_CONFIDENCE).select("word", "hashtag", votes)
+    return rules.groupBy("word").agg(F.collect_list(F.struct("hashtag", votes)).alias("rules"))
 
 
 def apply_rules(tweets: DataFrame, rules: DataFrame, defaults: list[str]) -> DataFrame:
     """For each tweet, as many tags as there are ``defaults``, which fill in where too few rules fire."""
-    fired = lookup_join(tweets.select("tweet_id", F.explode(_words()).alias("word")), rules, ["word"]).drop("word")
-    # The defaults get 0, 1, 2 and so on votes, far fewer than any rule gives.
-    fallback = tweets.select("tweet_id", F.posexplode(_strings(defaults[::-1])).alias("votes", "hashtag"))
-    scores = fired.unionByName(fallback).groupBy("tweet_id", "hashtag").agg(F.sum("votes").alias("votes"))
-    return top_per_group(scores, ["tweet_id"], [F.desc("votes"), "hashtag"], len(defaults)).drop("votes")
+    words = tweets.select("tweet_id", F.explode(_words()).alias("word"))
+    # A word's rules, at most one per label, travel as one array and are unpacked where its tweet is summed.
+    matched = salted_lookup(words, rules, ["word"], ["tweet_id"], "left").repartition("tweet_id")
+    fallback = F.transform(_strings(defaults), lambda tag: record(hashtag=tag, votes=F.lit(0).cast("long")))
+    fired = matched.select("tweet_id", F.inline(F.coalesce(F.concat("rules", fallback), fallback)))
+    scores = fired.groupBy("tweet_id", "hashtag").agg(F.sum("votes").alias("votes"))
+    order = [F.desc("votes"), F.array_position(_strings(defaults[::-1]), F.col("hashtag")).desc(), "hashtag"]
+    return top_per_group(scores, ["tweet_id"], order, len(defaults)).drop("votes")
 
 
 def _words() -> Column:

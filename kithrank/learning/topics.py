@@ -1,25 +1,23 @@
-"""Overlapping topics in accounts' hashtags, by latent Dirichlet allocation."""
+"""Overlapping topics in accounts' hashtags, by latent Dirichlet allocation.
+
+The model is fitted by collapsed variational updates (CVB0; Asuncion, Welling, Smyth and Teh, 2009). Every use of a tag
+is shared out among the topics, and each pass shares it again by the sums for its account and for its tag. Those sums
+are tables that are joined, so every account and every tag takes part, however many there are.
+"""
 
 from typing import NamedTuple
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithrank.functions.rows import named, record
+from kithrank.functions.rows import computed_once, named, record
 from kithrank.operators.hashtags import tags_in_use
-from kithrank.operators.skew import top_overall
-from kithrank.schemas import LONG, struct
-from kithrank.session import use_all_cores
-from kithrank.sources.scratch import materialize, snapshot
+from kithrank.operators.skew import hot_groups, salted_join, top_per_group
+from kithrank.sources.scratch import Snapshot, snapshot
 
-_SPARSE = 0
-_SEED = 1
-# Each iteration learns from a random part of the accounts, large enough to see all of them about twice.
-_EPOCHS = 2
-_MIN_ACCOUNTS_PER_ITERATION = 5000
+# The Dirichlet priors: the uses of each topic that every account, and every tag, is credited with beforehand.
+_ACCOUNT_PRIOR = 0.1
+_TAG_PRIOR = 0.01
 
 
 class Topics(NamedTuple):
@@ -32,51 +30,54 @@ class Topics(NamedTuple):
     mixes: DataFrame
 
 
-def hashtag_topics(
-    user_hashtags: DataFrame,
-    topics: int = 20,
-    tags_per_topic: int = 10,
-    iterations: int = 10,
-    max_terms: int = 50_000,
-) -> Topics:
-    """Learn ``topics`` topics, with accounts as documents and their uses of hashtags as words.
-
-    The model has one term for each of the ``max_terms`` most widely used tags, which bounds its size. Rarer
-    tags share one further term, so every account and every use takes part.
-    """
-    tags = tags_in_use(user_hashtags)
-    reach = tags.groupBy("hashtag").count()
-    vocabulary = snapshot(top_overall(reach, [F.desc("count"), "hashtag"], max_terms, "term").drop("count"))
-    if not vocabulary.count:
-        nothing = tags.withColumns({"topic_id": F.lit(0), "rank": F.lit(0), "weight": F.lit(0.0)})
-        return _topics(nothing, nothing)
-
-    documents = _documents(tags.join(vocabulary.rows, "hashtag", "left").fillna(0, "term"), vocabulary.count + 1)
-    part = min(max(_EPOCHS / iterations, _MIN_ACCOUNTS_PER_ITERATION / documents.count()), 1.0)
-    model = LDA(k=topics, maxIter=iterations, subsamplingRate=part, learningOffset=1.0, seed=_SEED).fit(documents)
-
-    described = model.describeTopics(tags_per_topic)
-    terms = described.select("topic", F.posexplode(F.arrays_zip("termIndices", "termWeights"))).select(
-        *named(topic_id="topic", rank=F.col("pos") + 1, term="col.termIndices", weight="col.termWeights")
-    )
-    distribution = vector_to_array("topicDistribution")
-    shares = F.transform(distribution, lambda share, topic: record(weight=share, topic_id=topic))
-    mixes = model.transform(documents).select("user_id", F.posexplode(F.sort_array(shares, asc=False)))
-    ranked_mixes = mixes.select("user_id", (F.col("pos") + 1).alias("rank"), "col.*")
-    return _topics(terms.join(vocabulary.rows, "term"), ranked_mixes)
-
-
-def _documents(uses: DataFrame, terms: int) -> DataFrame:
-    """One sparse vector of term counts per account, which cannot be longer than the vocabulary."""
-    counts = uses.groupBy("user_id", "term").agg(F.sum("tag_count").cast("double").alias("uses"))
-    entries = F.sort_array(F.collect_list(F.struct("term", "uses")))
-    vector = record(type=F.lit(_SPARSE).cast("byte"), size=F.lit(terms), indices=entries.term, values=entries.uses)
-    # These are the fields in which Spark stores a vector, so they can be read back as one.
-    stored = counts.groupBy("user_id").agg(vector.alias("features"))
-    return use_all_cores(materialize(stored, read_as=struct(user_id=LONG, features=VectorUDT())))
-
-
-def _topics(hashtags: DataFrame, mixes: DataFrame) -> Topics:
+def hashtag_topics(user_hashtags: DataFrame, topics: int = 20, tags_per_topic: int = 10, passes: int = 20) -> Topics:
+    """Learn ``topics`` topics, with accounts as documents and their uses of hashtags as words."""
+    uses, every_topic = tags_in_use(user_hashtags), range(topics)
+    hot = {key: hot_groups(uses, [key]) for key in ("user_id", "hashtag")}
+    sums = F.array(*(F.sum(F.col("tag_count") * F.col("shares")[topic]) for topic in every_topic))
+
+    def shared_out(rows: DataFrame, odds: list[Column]) -> Snapshot:
+        weighed = rows.select(*uses.columns, computed_once(F.array(*odds)).alias("odds"))
+        totalled = weighed.withColumn("total", computed_once(sum(F.col("odds")[topic] for topic in every_topic)))
+        shares = F.array(*(F.col("odds")[topic] / F.col("total") for topic in every_topic))
+        return snapshot(totalled.select(*uses.columns, shares.alias("shares")), sizes=sums)
+
+    # An account starts out leaning to a topic that it has in common with those who have the same main tag.
+    main_tag = F.max(record(uses="tag_count", lot=F.xxhash64("hashtag")))
+    leanings = uses.groupBy("user_id").agg(F.pmod(main_tag.lot, F.lit(topics)).alias("leaning"))
+    noise = [1 + F.pmod(F.xxhash64("hashtag", F.lit(topic)), F.lit(100)) / 100 for topic in every_topic]
+    first_odds = [noise[topic] + topics * (F.col("leaning") == topic).cast("int") for topic in every_topic]
+    state = shared_out(salted_join(leanings, uses, ["user_id"], hot["user_id"]), first_odds)
+
+    own, account, tag, size = map(F.col, ("shares", "of_user_id", "of_hashtag", "sizes"))
+    smoothing = _TAG_PRIOR * uses.select("hashtag").distinct().count()
+    odds = [
+        (account[k] - own[k] + _ACCOUNT_PRIOR) * (tag[k] - own[k] + _TAG_PRIOR) / (size[k] - own[k] + smoothing)
+        for k in every_topic
+    ]
+
+    def with_sizes(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("sizes", computed_once(F.lit(state.metrics["sizes"]).cast("array<double>")))
+
+    def summed_by(key: str) -> DataFrame:
+        return state.rows.groupBy(key).agg(sums.alias(f"of_{key}"))
+
+    for _ in range(passes if state.count else 0):
+        rows = state.rows
+        for key in hot:
+            rows = salted_join(summed_by(key), rows, [key], hot[key])
+        previous, state = state, shared_out(with_sizes(rows), odds)
+        previous.discard()
+
+    weights = F.zip_with(tag, size, lambda used, total: F.round((used + _TAG_PRIOR) / (total + smoothing), 12))
+    by_topic = with_sizes(summed_by("hashtag")).select("hashtag", F.posexplode(weights).alias("topic_id", "weight"))
+    main_tags = top_per_group(by_topic, ["topic_id"], [F.desc("weight"), "hashtag"], tags_per_topic)
+
+    totalled = summed_by("user_id").withColumn("total", computed_once(sum(account[k] for k in every_topic)))
+    total = F.col("total") + topics * _ACCOUNT_PRIOR
+    shares = F.transform(account, lambda used, topic: record(weight=(used + _ACCOUNT_PRIOR) / total, topic_id=topic))
+    mixes = totalled.select("user_id", F.posexplode(F.sort_array(shares, asc=False)))
     return Topics(
-        hashtags.select("topic_id", "rank", "hashtag", "weight"), mixes.select("user_id", "rank", "topic_id", "weight")
+        main_tags.select("topic_id", "rank", "hashtag", "weight"),
+        mixes.select("user_id", *named(rank=F.col("pos") + 1, topic_id="col.topic_id", weight="col.weight")),
     )

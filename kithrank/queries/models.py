@@ -1,4 +1,4 @@
-"""Learned models. Those with a baseline log how they compare with it."""
+"""Learned models. Those with a baseline publish a report of how they compare with it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -90,9 +90,9 @@ def snapshot(rows: DataFrame, **metrics: Column) -> Snapshot:
     return Snapshot(stored, figures.pop("_rows"), figures, folder)
 
 
-def materialize(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and return them as read back from a scratch table."""
-    return _store(rows, read_as or rows.schema)[0]
+    return _store(rows, rows.schema)[0]
 
 
 def materialized(job: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kithrank.analytics import sketches
+from kithrank.analytics import similarity, sketches
 from kithrank.analytics.similarity import interest_neighbors
 from kithrank.queries import reports
 from kithrank.schemas import USER_HASHTAGS
@@ -35,12 +35,34 @@ def test_interest_neighbors_hold_most_of_the_true_similarity(spark, data_dir):
     assert_near_neighbors(rows(reports.approx_interest_neighbors(spark, data_dir)), tag_rows)
 
 
-def test_interest_neighbors_are_found_behind_crowds_of_single_tag_accounts(spark):
-    dice, tags = random.Random(2), [f"tag{number}" for number in range(12)]
-    specialists = [(account, tags[account % 12], 1) for account in range(1200)]
-    mixed = [(-account, tag, dice.randint(2, 3)) for account in range(1, 1500) for tag in dice.sample(tags, 3)]
-    tag_rows = [*specialists, *mixed, (5000, "alone", 4), (5001, "tag0", None), (5002, "tag0", 0)]
+def crowds(scale: int, own_tags: bool) -> list[tuple]:
+    """Specialists who head the lists of twelve tags, and behind them accounts that use three of those tags."""
+    dice, tags, accounts = random.Random(2), [f"tag{number}" for number in range(12)], range(1200 * scale)
+    specialists = [(account, tags[account % 12], 20 + account // 12 if own_tags else 1) for account in accounts]
+    own = [(account, f"own{account}", 1) for account in accounts if own_tags]
+    mixed = [(-account, tag, dice.randint(2, 3)) for account in range(1, 1500 * scale) for tag in dice.sample(tags, 3)]
+    return [*specialists, *own, *mixed, (50_000, "alone", 4), (50_001, "tag0", None), (50_002, "tag0", 0)]
+
+
+@pytest.mark.parametrize("own_tags", [False, True])
+def test_interest_neighbors_are_found_behind_crowds_of_specialists(spark, own_tags):
+    tag_rows = crowds(1, own_tags)
     assert_near_neighbors(rows(interest_neighbors(frame(spark, USER_HASHTAGS.schema, tag_rows))), tag_rows)
+    assert spark.table("interest_neighbors_report").where("figure = 'proven_share'").first().value >= 0.9
+
+
+def test_the_pairs_compared_grow_in_step_with_the_accounts(spark, monkeypatch):
+    compared, cosines = Counter(), similarity._cosines
+
+    def counting(*arguments):
+        found = cosines(*arguments)
+        compared[scale] += found.count()
+        return found
+
+    monkeypatch.setattr(similarity, "_cosines", counting)
+    for scale in (1, 4):
+        interest_neighbors(frame(spark, USER_HASHTAGS.schema, crowds(scale, own_tags=True)))
+    assert compared[4] < 5 * compared[1]
 
 
 def test_weekly_audience_is_close_to_the_exact_one(spark, data_dir):

@@ -120,3 +120,4 @@ def test_communities_form_along_a_chain_of_rising_weights_whatever_the_row_order
 def test_a_clique_is_one_community(spark):
     division = contact_communities(contacts_of(spark, clique(range(60))))
     assert_rows(division.members, [(account, 0, 60) for account in range(60)])
+    assert_rows(spark.table("communities_report").select("figure", "value"), [("modularity", 0.0)])

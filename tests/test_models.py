@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from kithrank.learning import new_contacts
 from kithrank.learning.clusters import user_interest_clusters
 from kithrank.learning.embeddings import user_graph_embeddings
 from kithrank.learning.new_contacts import learned_contact_suggestions
@@ -82,6 +83,25 @@ def test_a_graph_too_small_to_learn_from_still_gets_all_its_candidates(spark):
     result = learned_contact_suggestions(contacts, frame(spark, EDGE, [(1, 4)]))
     assert_rows(result.rows.drop("score"), [(1, 1, 4, True)])
     assert result.report == {"hits": 1, "baseline_hits": 1}
+    assert_rows(spark.table("contact_suggestions_report").select("figure", "value"), result.report.items())
+
+
+def test_a_candidate_is_found_through_an_account_with_very_many_equal_ties(spark, monkeypatch):
+    monkeypatch.setattr(new_contacts, "_fit", lambda *_: F.sqrt("closeness") / 1000 + F.log1p("links_sent"))
+    fans = {(0, fan): 1 for fan in range(1, 201)}
+    busy_strangers = {(1000 + other, sender): 1 for sender in range(500, 540) for other in range(3)}
+    contacts = contacts_of(spark, fans | busy_strangers | {(1, 900): 1})
+    suggested = learned_contact_suggestions(contacts, frame(spark, EDGE, []), limit=2).rows
+    assert_rows(suggested.where("user_id = 1").select("rank", "candidate_id"), [(1, 200), (2, 199)])
+
+
+def test_walking_only_as_deep_as_needed_gives_the_scores_of_a_full_walk(spark, folder_of, monkeypatch):
+    data, found = Inputs(spark, folder_of("sf0.01")), []
+    monkeypatch.setattr(new_contacts, "_fit", lambda *_: F.sqrt("closeness") / 3000 + F.log1p("links_sent"))
+    for first_depth in (2, 10**6):
+        monkeypatch.setattr(new_contacts, "_FIRST_DEPTH", first_depth)
+        found.append(learned_contact_suggestions(data.contacts, data.edges).rows.select("user_id", "rank", "score"))
+    assert_rows(found[0], rows(found[1]))
 
 
 def test_repeat_contacts_are_predicted_better_than_by_weight(spark, data_dir):
@@ -142,6 +162,19 @@ def test_hashtags_are_suggested_from_words_and_never_from_the_tags_in_the_text(s
     assert result.report == {"tweets": 1, "hits": 1, "baseline_hits": 1}
 
 
+def test_a_rule_counts_however_weak_it_is(spark):
+    training = [tweet(n, text="word", hashtags=["rare" if n == 0 else "usual"]) for n in range(200)]
+    training += [tweet(200 + n, text="other", lang="fr", hashtags=["default"]) for n in range(50)]
+    tweets = frame(spark, TWEET, [*training, tweet(999, user_id=5, text="word", hashtags=["rare"])])
+    result = suggest_hashtags(tweets, frame(spark, "hashtag string", []), limit=2)
+    assert_rows(result.rows, [(999, 1, "usual", False), (999, 2, "rare", True)])
+
+
+def test_clusters_that_have_not_settled_are_refused(spark, folder_of):
+    with pytest.raises(RuntimeError, match="not settled"):
+        user_interest_clusters(Inputs(spark, folder_of("sf0.01")).user_hashtags, max_iterations=1)
+
+
 def test_interest_clusters_are_settled_and_balanced(spark, data_dir):
     tag_rows = duck(data_dir).sql("FROM stored_user_hashtags").fetchall()
     assert_settled_clusters(rows(models.user_interest_clusters(spark, data_dir)), tag_rows)
@@ -165,6 +198,18 @@ def test_topics_recover_planted_interests(spark):
     assert np.mean([tag.startswith(f"{account // 60}-") for account, tag in rows(main_tags)]) >= 0.9
 
 
+def test_a_topic_of_only_rare_tags_is_recovered_among_very_many_tags(spark):
+    dice = random.Random(6)
+    common = [(account, f"common{dice.randrange(60_000)}-{tag % 2}", 1) for account in range(3000) for tag in range(30)]
+    common += [(account, f"popular{tag}", 9) for account in range(3000) for tag in range(3)]
+    niche = [(-account, f"niche{tag}", 9) for account in range(1, 300) for tag in dice.sample(range(200), 12)]
+    tag_rows = list({row[:2]: row for row in common + niche}.values())
+    assert len({tag for _, tag, _ in tag_rows}) > 50_000
+    found = rows(hashtag_topics(frame(spark, USER_HASHTAGS.schema, tag_rows), topics=4).hashtags)
+    assert [row[:2] for row in found] == [(topic, rank) for topic in range(4) for rank in range(1, 11)]
+    assert 10 in Counter(topic for topic, _, tag, _ in found if tag.startswith("niche")).values()
+
+
 def test_every_account_gets_a_unit_vector(spark, data_dir):
     found = dict(rows(models.user_graph_embeddings(spark, data_dir)))
     everyone = "SELECT unnest([user_id, contacted_user_id]) FROM stored_contacts"

@@ -42,7 +42,7 @@ _LEAST_SHARE = 1e-6
 
 
 class Coder(NamedTuple):
-    """Turns texts into model keys. ``keys`` are those of the frequent words, sorted, and ``symbols`` ends in ``RARE``."""
+    """Turns texts into model keys. ``keys`` are the frequent words', sorted, and ``symbols`` ends in ``RARE``."""
 
     keys: np.ndarray
     symbols: np.ndarray

@@ -32,7 +32,8 @@ def shared_buckets(memberships: DataFrame) -> DataFrame:
 def with_both_ends(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
     """The pairs with that column of their ``node`` as ``mine``, and of their ``neighbor`` as ``theirs``."""
     values = nodes.select("node", column)
-    return pairs.select(ENDS).join(values.toDF("node", "mine"), "node").join(values.toDF("neighbor", "theirs"), "neighbor")
+    with_mine = pairs.select(ENDS).join(values.toDF("node", "mine"), "node")
+    return with_mine.join(values.toDF("neighbor", "theirs"), "neighbor")
 
 
 @materialized
@@ -62,7 +63,8 @@ def _neighbors(members: DataFrame) -> DataFrame:
     """Each member with the one before it in sketch order. A large bucket is dealt into many such chains."""
     chain = F.pmod(F.xxhash64("bucket", "node"), F.ceil(F.col("size") / _CHAIN_LENGTH))
     in_order = Window.partitionBy("bucket", chain).orderBy("sketch", "node")
-    return members.withColumns({"neighbor": F.lag("node").over(in_order), "other_sketch": F.lag("sketch").over(in_order)})
+    previous = {"neighbor": F.lag("node").over(in_order), "other_sketch": F.lag("sketch").over(in_order)}
+    return members.withColumns(previous)
 
 
 def _across_groups(members: DataFrame, sketches: DataFrame) -> DataFrame:

@@ -101,7 +101,7 @@ def _inclusion_scales(units: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def _fill_level(items: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The ``level`` at which the shares ``min(cap, level × weight)`` add up to ``budget``, or else all reach their cap.
+    """The ``level`` at which the shares ``min(cap, level * weight)`` add up to ``budget``, or all reach their cap.
 
     Suppose that exactly the k items that fill first are full, and share the rest by weight. Every k gives a level
     that is not too high, and the right k gives the true one.

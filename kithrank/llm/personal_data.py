@@ -80,7 +80,8 @@ def find_personal_data(docs: DataFrame, min_confidence: float = 0.7, min_support
     mentions = materialize(_mentions(docs))
     known = _bootstrap(mentions, min_confidence, min_support)
     span = F.struct("start", "form", "end", "confidence")
-    found = salted_lookup(mentions, known, ["instance"], ["doc"]).groupBy("doc").agg(F.collect_list(span).alias("spans"))
+    personal = salted_lookup(mentions, known, ["instance"], ["doc"])
+    found = personal.groupBy("doc").agg(F.collect_list(span).alias("spans"))
 
     def described(one: Column) -> Column:
         kind = F.lit([form.kind for form in FORMS])[one["form"]]
@@ -102,7 +103,10 @@ def redact(docs: DataFrame, findings: DataFrame) -> DataFrame:
     marks = F.transform(spans["kind"], lambda kind: F.concat(F.lit("<"), kind, F.lit(">")))
 
     def rewritten(characters: Column) -> Column:
-        gaps = F.zip_with(ends, starts, lambda end, start: F.slice(characters, end + 1, F.greatest(start - end, F.lit(0))))
+        def between(end: Column, start: Column) -> Column:
+            return F.slice(characters, end + 1, F.greatest(start - end, F.lit(0)))
+
+        gaps = F.zip_with(ends, starts, between)
         return F.concat_ws("", F.zip_with(gaps, marks, lambda gap, mark: F.concat_ws("", gap, mark)))
 
     text = F.when(spans.isNull(), F.col("row.text")).otherwise(let(F.split("row.text", ""), rewritten))

@@ -72,7 +72,8 @@ def judge_quality(
     model = model or fit_kneser_ney(docs)
     n_words, surprise = F.col("n_words"), F.col("surprise")
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
-    verdicts = {"base_failed": (n_words < rules.min_words) | is_repetitive, "surprise": -F.col("weight") / (n_words + 1)}
+    per_token = -F.col("weight") / (n_words + 1)
+    verdicts = {"base_failed": (n_words < rules.min_words) | is_repetitive, "surprise": per_token}
     scored = materialize(_measured(docs, model, rules.repeat_window).withColumns(verdicts))
     banded = salted_lookup(scored, _quartiles(scored, rules.min_documents), ["language"], ["doc"], "left")
     banded = banded.join(_copied_shares(scored, rules.copies), "doc", "left").fillna({"copied": 0.0})

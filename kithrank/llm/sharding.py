@@ -34,7 +34,8 @@ def assign_shards(docs: DataFrame, shards: int, size: Column | None = None, orde
     )
     # Spark cannot hash maps, but it can hash their text.
     content = F.col("row").cast("string") if "map<" in docs.schema.simpleString() else F.col("row")
-    summed = prefix_sums(rows.withColumn("content", F.xxhash64(content)), ["place", "size", "content"], ["size", "rows"])
+    ordered = rows.withColumn("content", F.xxhash64(content))
+    summed = prefix_sums(ordered, ["place", "size", "content"], ["size", "rows"])
     middle = f"cast(2 * size_before + size as decimal(20)) * {shards} div (2 * size_total)"
     placed = summed.withColumn("shard", F.expr(middle).cast("int"))
     one_row_per_shard = placed.groupBy("shard").agg(F.min("rows_before").alias("first"))

@@ -41,7 +41,8 @@ class Words(NamedTuple):
     def with_ends(self) -> "Words":
         """The same, with the empty word after every text to mark its end."""
         spellings = pa.concat_arrays([self.spellings, pa.array([""], self.spellings.type)])
-        return self._make((spellings, np.insert(self.codes, np.cumsum(self.lengths), len(self.spellings)), self.lengths + 1))
+        codes = np.insert(self.codes, np.cumsum(self.lengths), len(self.spellings))
+        return self._make((spellings, codes, self.lengths + 1))
 
 
 END_HASH = int(np.uint64(xxhash.xxh3_64_intdigest(b"")).view(np.int64))
@@ -112,7 +113,11 @@ def map_texts(
     rows: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str, piece_bytes: int = PIECE_BYTES
 ) -> DataFrame:
     """The columns that ``work`` makes of each piece of ``rows``, whose ``text`` must not be null."""
-    return rows.mapInArrow(lambda batches: (pa.record_batch(work(piece)) for piece in pieces(batches, piece_bytes)), schema)
+
+    def work_through(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch(work(piece)) for piece in pieces(batches, piece_bytes))
+
+    return rows.mapInArrow(work_through, schema)
 
 
 def measure_texts(
@@ -121,7 +126,11 @@ def measure_texts(
     """``rows`` with the ``text`` replaced by the columns that ``work`` makes, one value for each row."""
     kept = [(name, kind) for name, kind in rows.dtypes if name != "text"]
     whole_schema = ", ".join([*map(" ".join, kept), schema])
-    return map_texts(rows, lambda piece: {name: piece[name] for name, _ in kept} | work(piece), whole_schema, piece_bytes)
+
+    def beside_kept(piece: pa.RecordBatch) -> dict:
+        return {name: piece[name] for name, _ in kept} | work(piece)
+
+    return map_texts(rows, beside_kept, whole_schema, piece_bytes)
 
 
 def small_batches(spark: SparkSession) -> AbstractContextManager[None]:

@@ -25,7 +25,9 @@ def test_overlaps_equal_brute_force(spark):
     texts = []
     for doc_id in range(150):
         changed = [word if rng.random() > 0.12 else "changed" for word in rng.choice(items)]
-        texts.append(prose(doc_id, rng.choice([0, 1, 20])) + changed[rng.choice([0, 0, 2]) :] + prose(-doc_id, rng.choice([0, 9])))
+        texts.append(prose(
+            doc_id, rng.choice([0, 1, 20])
+        ) + changed[rng.choice([0, 0, 2]) :] + prose(-doc_id, rng.choice([0, 9])))
 
     expected = []
     for doc_id, words in enumerate(texts):

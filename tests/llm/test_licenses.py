@@ -35,7 +35,10 @@ def test_gaps_are_aligned_by_words_that_are_unique_only_there():
 
 
 def test_every_template_is_found_under_its_own_name(spark):
-    texts = [f"😀 {text_of(index, 50)}\n# {template.text.upper()}\n{text_of(-index, 50)}" for index, template in enumerate(TEMPLATES)]
+    texts = [
+        f"😀 {text_of(index, 50)}\n# {template.text.upper()}\n{text_of(-index, 50)}"
+        for index, template in enumerate(TEMPLATES)
+    ]
     for row in scan_licenses(documents(spark, list(enumerate(texts)))).collect():
         template, (match,) = TEMPLATES[row.doc_id], row.matches
         assert (row.license, row.coverage) == (template.license, 1)

@@ -37,7 +37,9 @@ def seed_spans(text):
 
 def test_seed_spans_equal_those_of_the_plain_patterns(spark):
     rng = random.Random(8)
-    parts = [*" .-+@😀(a07\n", "4111 1111-1111 1111", "a.b@c.de", "10.0.0.0255", "1.2.3.256", "+1 (555) 010-9999", "0" * 14]
+    parts = [
+        *" .-+@😀(a07\n", "4111 1111-1111 1111", "a.b@c.de", "10.0.0.0255", "1.2.3.256", "+1 (555) 010-9999", "0" * 14
+    ]
     texts = ["".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(3000)]
     for row in find_personal_data(documents(spark, list(enumerate(texts)))).collect():
         found = [tuple(span[:3]) for span in row.spans]
@@ -54,7 +56,9 @@ def test_patterns_discover_identifiers_two_steps_from_the_seeds(spark):
     harmless = [f"posted at 2021-03-{day:02}" for day in range(1, 29)] + ["version 10.2.1", "reach me at home"]
     # Copies of one sentence are a single piece of evidence.
     copies = ["shipped with one@mail.example"] * 50
-    texts = [f"{text_of(index, 5)} {line}" for index, line in enumerate([*lines, *harmless, *copies, "shipped with B52-900"])]
+    texts = [
+        f"{text_of(index, 5)} {line}" for index, line in enumerate([*lines, *harmless, *copies, "shipped with B52-900"])
+    ]
     found = find_personal_data(documents(spark, list(enumerate(texts)))).collect()
     discovered = [(row.doc_id, span) for row in found for span in row.spans if span.kind == "identifier"]
     expected = {index: lines[index].split()[-1] for index in range(40, len(lines))}
@@ -73,5 +77,7 @@ def test_odd_rows_and_redaction(spark):
     assert sorted(len(row.spans) for row in found.collect()) == [0] * len(ODD_ROWS) + [1, 1, 4, 4, 5000, 5000]
     redacted = redact(docs, found)
     assert redacted.columns == docs.columns
-    assert_rows(redacted.select("text"), [(text,) for text in [*(row[1] for row in ODD_ROWS), *2 * list(hard.values())]])
+    assert_rows(
+        redacted.select("text"), [(text,) for text in [*(row[1] for row in ODD_ROWS), *2 * list(hard.values())]]
+    )
     assert find_personal_data(documents(spark, [])).isEmpty()

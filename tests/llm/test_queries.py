@@ -23,14 +23,18 @@ def folder(folder_of):
 
 @pytest.fixture(scope="module")
 def texts(folder):
-    return {row["doc_id"]: row["text"] for row in pq.read_table(f"{folder}/documents.parquet").sort_by("doc_id").to_pylist()}
+    return {
+        row["doc_id"]: row["text"] for row in pq.read_table(f"{folder}/documents.parquet").sort_by("doc_id").to_pylist()
+    }
 
 
 def test_language_model_scores(spark, folder, texts):
     held_out = {doc: zlib.crc32(str(doc).encode()) % 5 == 1 for doc in texts}
     training = [text for doc, text in texts.items() if not held_out[doc]]
     plain, scored = unigram_scorer(training), queries.language_model_scores(spark, folder)
-    assert_rows(scored.drop("train_tokens", "score"), [(doc, held_out[doc], *plain(text)) for doc, text in texts.items()])
+    assert_rows(
+        scored.drop("train_tokens", "score"), [(doc, held_out[doc], *plain(text)) for doc, text in texts.items()]
+    )
     unseen = scored.where("held_out").collect()
     assert unseen[0].train_tokens == sum(len(split(text)) + 1 for text in training)
     assert sum(row.score > row.base_score for row in unseen) > 0.9 * len(unseen)
@@ -39,7 +43,9 @@ def test_language_model_scores(spark, folder, texts):
 def test_quality_verdicts(spark, folder, texts):
     judged = queries.quality_verdicts(spark, folder)
     assert_rows(judged.select("doc_id", *COUNTS), [(doc, *text_counts(text)) for doc, text in texts.items()])
-    good = judged.join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").where("quality = 1 and not base_failed")
+    good = judged.join(
+        spark.read.parquet(f"{folder}/labels.parquet"), "doc_id"
+    ).where("quality = 1 and not base_failed")
     assert good.where("kept").count() >= 0.95 * good.count()
 
 
@@ -70,8 +76,12 @@ def test_source_mix(spark, folder, texts):
 def test_balanced_shards(spark, folder, texts):
     connection, placed = duckdb.connect(), queries.balanced_shards(spark, folder)
     connection.read_parquet(f"{folder}/documents.parquet").create_view("documents")
-    assert_rows(placed.select("doc_id", "size", "shard", "slot"), connection.sql(queries.BALANCED_SHARDS_SQL).fetchall())
-    assert_rows(placed.select("doc_id", "text_crc32"), [(doc, zlib.crc32(text.encode())) for doc, text in texts.items()])
+    assert_rows(
+        placed.select("doc_id", "size", "shard", "slot"), connection.sql(queries.BALANCED_SHARDS_SQL).fetchall()
+    )
+    assert_rows(
+        placed.select("doc_id", "text_crc32"), [(doc, zlib.crc32(text.encode())) for doc, text in texts.items()]
+    )
 
 
 def test_personal_data_spans(spark, folder, texts):
@@ -80,7 +90,9 @@ def test_personal_data_spans(spark, folder, texts):
         counts = [sum(span[0] == kind for span in spans) for kind in ("email", "ip", "card", "phone")]
         return *counts, hashlib.sha256(",".join(":".join(map(str, span)) for span in spans).encode()).hexdigest()
 
-    assert_rows(queries.personal_data_spans(spark, folder).drop("spans"), [(doc, *digest(text)) for doc, text in texts.items()])
+    assert_rows(
+        queries.personal_data_spans(spark, folder).drop("spans"), [(doc, *digest(text)) for doc, text in texts.items()]
+    )
 
 
 def test_deduplicated_lines(spark, folder, texts):

@@ -11,7 +11,9 @@ from tests.support.compare import assert_rows
 
 
 def entries(spark, rows):
-    table = spark.createDataFrame(rows, "pattern string, action string, category string, listed_at long, expires_at long")
+    table = spark.createDataFrame(
+        rows, "pattern string, action string, category string, listed_at long, expires_at long"
+    )
     return table.withColumns({name: F.timestamp_seconds(name) for name in ("listed_at", "expires_at")})
 
 
@@ -32,7 +34,9 @@ def test_entries_become_disjoint_intervals(spark):
         *[(None, "block", "", 1, None), ("x.example", None, "", 1, None), ("x.example", "block", "", None, None)],
     ]
     found = validity_intervals(entries(spark, log))
-    expected = [("bad.example", "block", 10, 20), ("bad.example", "block", 90_000, 95_000), ("bad.example/a", "block", 5, None)]
+    expected = [
+        ("bad.example", "block", 10, 20), ("bad.example", "block", 90_000, 95_000), ("bad.example/a", "block", 5, None)
+    ]
     assert_rows(found.select("rule", "action", F.unix_seconds("valid_from"), F.unix_seconds("valid_to")), expected)
 
 
@@ -58,7 +62,11 @@ def test_verdicts_equal_a_replay_of_the_list(spark):
             if f".{host}".endswith(f".{rule_host}") and f"{path}/".startswith(f"{rule_path}/")
         ]
         for rule in covering:
-            past = [(at, ACTIONS.index(act), 1e9 if end is None else end) for name, act, _, at, end in log if name == rule and at <= time]
+            past = [
+                (at, ACTIONS.index(act), 1e9 if end is None else end)
+                for name, act, _, at, end in log
+                if name == rule and at <= time
+            ]
             _, action, end = max(past, default=(0, 0, 0))
             if ACTIONS[action] != "remove" and time < end:
                 return ACTIONS[action] == "block", rule
@@ -72,7 +80,9 @@ def test_verdicts_equal_a_replay_of_the_list(spark):
 def test_odd_captures(spark):
     # The login is made up for the test.
     blocked = ["HTTP://me:pw@WWW.Bad.Example.:8080/x#y", "bad.example", "//bad.example" + "/deep" * 20_000]
-    passed = [None, "", "not a url", "http://good.example/bad.example", "http://bad.example@good.example/", "http://[::1]/"]
+    passed = [
+        None, "", "not a url", "http://good.example/bad.example", "http://bad.example@good.example/", "http://[::1]/"
+    ]
     rows = [(None, url, 100) for url in [*blocked, *passed, blocked[0]]] + [(1, blocked[0], None)]
     table = with_clashing_columns(captures(spark, rows)).withColumn("Blocked", F.lit("old"))
     judged = filter_captures(table, entries(spark, [("bad.example", "block", "spam", 100, None)]))

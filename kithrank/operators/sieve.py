@@ -17,4 +17,5 @@ def sieved(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     row = F.expr(f"shiftrightunsigned({digest}, {64 - _ROW_BITS})")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (0, 6, 12)))
     bloom = wanted.groupBy(row.alias("_row")).agg(F.bit_or(bits).alias("_bits"))
-    return rows.join(F.broadcast(bloom), (row == F.col("_row")) & (bits.bitwiseAND(F.col("_bits")) == bits), "left_semi")
+    has_all_bits = bits.bitwiseAND(F.col("_bits")) == bits
+    return rows.join(F.broadcast(bloom), (row == F.col("_row")) & has_all_bits, "left_semi")

@@ -19,9 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kithrank.functions.rows import named
+from kithrank.functions.rows import computed_once, named
 from kithrank.llm.corpus import IDENTITY, identified, identity, packed, unpacked
-from kithrank.llm.linking import linked_groups, shared_buckets, with_both_ends
+from kithrank.llm.linking import linked_groups, plausible_pairs, shared_buckets, with_both_ends
 from kithrank.llm.word_batches import (
     as_lists,
     map_texts,
@@ -60,6 +60,58 @@ class Similarity(NamedTuple):
         return difference.cast("long") * (self.of + self.shared) <= both * (self.of - self.shared)
 
 
+class _Sketches:
+    """A corpus made ready for the join.
+
+    Every distinct text is one of the ``nodes``, and every row one of the ``members``. Only the nodes that share one
+    of the ``buckets`` have ``details``.
+    """
+
+    def __init__(self, docs: DataFrame, shingle_words: int, threshold: float):
+        if not 0 < threshold <= 1 or shingle_words < 1:
+            raise ValueError("the threshold must lie in (0, 1], and a shingle needs a word")
+        ratio = Fraction(threshold).limit_denominator(10**6).as_integer_ratio()
+        self.similarity = similarity = Similarity(shingle_words, *ratio)
+        self.members = materialize(identified(docs).select("doc", F.unhex(F.md5("text")).alias("digest")))
+        firsts = self.members.groupBy("digest").agg(F.min("doc").alias("doc"))
+        self.nodes = materialize(firsts.withColumn("node", F.monotonically_increasing_id()))
+
+        def texts_of(chosen: DataFrame) -> DataFrame:
+            found = identified(docs).join(chosen.select("doc", "node"), "doc")
+            return first_per_group(found, ["doc"], ["doc"]).select("node", "text")
+
+        with small_batches(docs.sparkSession):
+            schema = "node long, band long, n_shingles long, offered long, blocks array<bigint>"
+            sketched = snapshot(map_texts(texts_of(self.nodes), lambda piece: _blocks(piece, similarity), schema))
+            self.sizes = materialize(sketched.rows.select("node", "n_shingles").distinct())
+            self.buckets = shared_buckets(_rarest_blocks(sketched.rows))
+            sketched.discard()
+            schema = "sketch struct<size: long, bits: array<bigint>>, long_sketch array<bigint>, shingles array<bigint>"
+            compared = texts_of(self.nodes.join(self.buckets, "node", "left_semi"))
+            self.details = materialize(measure_texts(compared, lambda piece: _details(piece, similarity), schema))
+
+    def may_link(self, mine: Column, theirs: Column) -> Column:
+        return _short_sketches_allow(mine, theirs, self.similarity)
+
+    def verify(self, pairs: DataFrame) -> DataFrame:
+        return _verified(pairs, self.details, self.similarity)
+
+
+@materialized
+def similar_pairs(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """Every link between two different texts: ``doc_id``, ``other_doc_id`` and their ``jaccard`` similarity.
+
+    Each text stands under the smallest ID that has it, null first, so copies add no rows. Texts are read as in
+    ``near_duplicate_groups``. Use that for groups, since the links among many near copies are their number squared.
+    """
+    corpus = _Sketches(docs, shingle_words, threshold)
+    links = corpus.verify(plausible_pairs(corpus.buckets, corpus.details, corpus.may_link))
+    names = corpus.nodes.select("node", "doc")
+    named_links = links.join(names, "node").join(names.toDF("neighbor", "other"), "neighbor")
+    ends = named(doc_id=F.least("doc", "other").doc_id, other_doc_id=F.greatest("doc", "other").doc_id)
+    return named_links.select(*ends, "jaccard")
+
+
 @materialized
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Each document's ``n_shingles`` and its group: all that links of Jaccard similarity ``threshold`` or more reach.
@@ -71,36 +123,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: fl
     There is one row per input row and none for an empty table. Repeated rows get the same result. Null IDs come last,
     and of different texts under one ID, the hash decides which is first.
     """
-    if not 0 < threshold <= 1 or shingle_words < 1:
-        raise ValueError("the threshold must lie in (0, 1], and a shingle needs a word")
-    similarity = Similarity(shingle_words, *Fraction(threshold).limit_denominator(10**6).as_integer_ratio())
-    texts = identified(docs).withColumn("digest", F.unhex(F.md5("text")))
-    members = materialize(texts.drop("text"))
-    firsts = members.groupBy("digest").agg(F.min("doc").alias("doc"))
-    nodes = materialize(firsts.withColumn("node", F.monotonically_increasing_id()))
-
-    def texts_of(chosen: DataFrame) -> DataFrame:
-        found = identified(docs).join(chosen.select("doc", "node"), "doc")
-        return first_per_group(found, ["doc"], ["doc"]).select("node", "text")
-
-    with small_batches(docs.sparkSession):
-        schema = "node long, band long, n_shingles long, offered long, blocks array<bigint>"
-        sketched = snapshot(map_texts(texts_of(nodes), lambda piece: _blocks(piece, similarity), schema))
-        sizes = materialize(sketched.rows.select("node", "n_shingles").distinct())
-        buckets = shared_buckets(_rarest_blocks(sketched.rows))
-        sketched.discard()
-        schema = "sketch struct<size: long, bits: array<bigint>>, long_sketch array<bigint>, shingles array<bigint>"
-        compared = texts_of(nodes.join(buckets, "node", "left_semi"))
-        compared = materialize(measure_texts(compared, lambda piece: _details(piece, similarity), schema))
-
-    labels = linked_groups(
-        buckets,
-        compared,
-        lambda mine, theirs: _short_sketches_allow(mine, theirs, similarity),
-        lambda pairs: _verified(pairs, compared, similarity),
-    )
-    described = nodes.select("digest", "node").join(sizes, "node").join(labels, "node", "left")
-    return _named_groups(salted_lookup(members, described, ["digest"], ["doc"]))
+    corpus = _Sketches(docs, shingle_words, threshold)
+    labels = linked_groups(corpus.buckets, corpus.details, corpus.may_link, corpus.verify)
+    described = corpus.nodes.select("digest", "node").join(corpus.sizes, "node").join(labels, "node", "left")
+    return _named_groups(salted_lookup(corpus.members, described, ["digest"], ["doc"]))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -210,8 +236,11 @@ def _verified(pairs: DataFrame, details: DataFrame, similarity: Similarity) -> D
     distance = F.coalesce(F.aggregate(flipped, F.lit(0), lambda a, b: a + b), F.lit(0))
     close = with_both_ends(pairs, sketches, "sketch").where(similarity.allows(distance, mine["size"], theirs["size"]))
 
-    difference = F.size(mine) + F.size(theirs) - 2 * F.size(F.array_intersect(mine, theirs))
-    return with_both_ends(close, details, "shingles").where(similarity.allows(difference, F.size(mine), F.size(theirs)))
+    sizes, shared = (F.size(mine), F.size(theirs)), F.col("shared")
+    counted = with_both_ends(close, details, "shingles")
+    counted = counted.withColumn("shared", computed_once(F.size(F.array_intersect(mine, theirs))))
+    similar = counted.where(similarity.allows(sum(sizes) - 2 * shared, *sizes))
+    return similar.select("node", "neighbor", (shared / (sum(sizes) - shared)).alias("jaccard"))
 
 
 def _named_groups(members: DataFrame) -> DataFrame:

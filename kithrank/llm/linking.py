@@ -17,6 +17,8 @@ from kithrank.graph.links import ENDS
 from kithrank.operators.skew import salted_join, salted_lookup
 from kithrank.sources.scratch import materialize, materialized
 
+SketchTest = Callable[[Column, Column], Column]
+
 _CHAIN_LENGTH = 1000
 
 
@@ -40,7 +42,7 @@ def with_both_ends(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame
 def linked_groups(
     buckets: DataFrame,
     sketches: DataFrame,
-    may_link: Callable[[Column, Column], Column],
+    may_link: SketchTest,
     verify: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """A ``label`` for each ``node`` of ``sketches``, which is one of its group's nodes and the same for all of them.
@@ -50,15 +52,25 @@ def linked_groups(
     """
 
     def merged(labels: DataFrame, proposals: DataFrame) -> DataFrame:
-        plausible = proposals.where(may_link(F.col("sketch"), F.col("other_sketch")))
-        pairs = plausible.select(*named(node=F.least(*ENDS), neighbor=F.greatest(*ENDS))).distinct()
-        return final_labels([labels, *contract_fully(relabel(verify(pairs).select(ENDS), labels).distinct())])
+        links = verify(_screened(proposals, may_link)).select(ENDS)
+        return final_labels([labels, *contract_fully(relabel(links, labels).distinct())])
 
     sketches = sketches.select("node", "sketch")
     labels = merged(sketches.select("node", F.col("node").alias("label")), _neighbors(buckets.join(sketches, "node")))
     return merged(labels, _across_groups(buckets.join(labels, "node"), sketches))
 
 
+def plausible_pairs(buckets: DataFrame, sketches: DataFrame, may_link: SketchTest) -> DataFrame:
+    """Every pair of nodes that share a bucket and for whose sketches ``may_link`` holds."""
+    each_alone = buckets.withColumn("label", F.col("node"))
+    return _screened(_across_groups(each_alone, sketches.select("node", "sketch")), may_link)
+
+
+def _screened(proposals: DataFrame, may_link: SketchTest) -> DataFrame:
+    plausible = proposals.where(may_link(F.col("sketch"), F.col("other_sketch")))
+    return plausible.select(*named(node=F.least(*ENDS), neighbor=F.greatest(*ENDS))).distinct()
+
+
 def _neighbors(members: DataFrame) -> DataFrame:
     """Each member with the one before it in sketch order. A large bucket is dealt into many such chains."""
     chain = F.pmod(F.xxhash64("bucket", "node"), F.ceil(F.col("size") / _CHAIN_LENGTH))

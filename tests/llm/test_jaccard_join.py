@@ -2,11 +2,12 @@
 
 import random
 from fractions import Fraction
+from itertools import combinations
 
 import pytest
 
 from kithrank.llm import jaccard_join
-from kithrank.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from kithrank.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tests.llm.brute_force import components, shingles
 from tests.llm.texts import LONG_TEXT, ODD_ROWS, documents, prose, text_of, with_clashing_columns
 from tests.support.compare import assert_rows
@@ -39,6 +40,15 @@ def test_groups_equal_brute_force(spark, monkeypatch, width, threshold, hot_shar
     assert_rows(groups.drop("text_hash"), expected)
 
 
+def test_the_join_finds_every_link_between_different_texts(spark):
+    texts = families()
+    sets = {texts.index(text): shingles(text, 5) for text in texts}
+    pairs = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sets, 2)]
+    assert any(jaccard == 0.8 for _, _, jaccard in pairs)
+    docs = with_clashing_columns(documents(spark, [*enumerate(texts), *ODD_ROWS]))
+    assert_rows(similar_pairs(docs), [pair for pair in pairs if pair[2] >= 0.8])
+
+
 def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
     base, compared, verified = prose("base", 150), [], jaccard_join._verified
 

@@ -11,6 +11,7 @@ of that step's documents, and Spark averages the copies (McDonald, Hall and Mann
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -28,7 +29,6 @@ from kithrank.llm.word_batches import (
     END_HASH,
     Words,
     map_texts,
-    measure_texts,
     offsets_of,
     pieces,
     small_batches,
@@ -37,6 +37,7 @@ from kithrank.llm.word_batches import (
 from kithrank.sources.scratch import materialize, materialized
 
 PSEUDO_COUNT = 0.5
+_POOLED_PIECES = 6
 
 
 class Training(NamedTuple):
@@ -50,7 +51,7 @@ class Training(NamedTuple):
 
 
 class Alphabet(NamedTuple):
-    """Sorted word ``hashes`` with their own ``symbols``. The other words share the ``shared`` symbols from ``first``."""
+    """Sorted word ``hashes`` with their own ``symbols``. Other words share ``shared`` symbols from ``first`` on."""
 
     hashes: np.ndarray
     symbols: np.ndarray
@@ -118,23 +119,33 @@ def score_documents(
     head, alphabet, shape, parameters = table.head, model.alphabet, model.network.shape, model.network.parameters
     unseen_share = np.log10(PSEUDO_COUNT / model.mass)
 
-    def score(piece: pa.RecordBatch) -> dict:
-        """Scores every word as if it were unseen. Adding each word's ``gain`` puts that right."""
+    def counted(piece: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
+        """Every word gets the share of an unseen one in its symbol. Adding each word's ``gain`` puts that right."""
         words = _tokens(piece)
         hashes = words.spelling_hashes()
         symbols = alphabet.encode(words, hashes)
-        of_symbols = Network(shape, parameters).log_likelihoods(symbols, words.lengths) / math.log(10)
-        as_unseen = of_symbols + np.add.reduceat(unseen_share[symbols], offsets_of(words.lengths)[:-1])
-        return {"n_tokens": words.lengths, "as_unseen": as_unseen} | head.sums(hashes[words.codes], words.lengths)
-
+        shares = np.add.reduceat(unseen_share[symbols], offsets_of(words.lengths)[:-1])
+        # Copying the identities lets go of the texts, which share their buffer.
+        columns = {"doc": pa.concat_arrays([piece["doc"]]), "n_tokens": words.lengths, "shares": shares}
+        return pa.record_batch(columns | head.coded_sums(hashes, words.codes, words.lengths)), symbols
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A long text takes many steps however few lanes are left, so those of several pieces take them together."""
+        network, waiting = Network(shape, parameters), map(counted, pieces(batches, BATCH_BYTES))
+        while pool := list(islice(waiting, _POOLED_PIECES)):
+            rows, symbols = pa.concat_batches([rows for rows, _ in pool]), np.concatenate([own for _, own in pool])
+            logs = network.log_likelihoods(symbols, rows["n_tokens"].to_numpy())
+            yield rows.append_column("of_symbols", pa.array(logs / math.log(10)))
+
+    texts = identified(docs)
+    schema = f"doc {dict(texts.dtypes)['doc']}, n_tokens long, shares double, {head.schema}, of_symbols double"
     with small_batches(docs.sparkSession):
-        schema = f"n_tokens long, as_unseen double, {head.schema}"
-        scored = table.completed(measure_texts(identified(docs), score, schema, BATCH_BYTES))
+        scored = table.completed(texts.mapInArrow(score, schema))
     unseen = math.log10(PSEUDO_COUNT / (model.tokens + PSEUDO_COUNT * (model.distinct_tokens + 1)))
     scores = named(
         n_known=F.col("known").cast("long"),
         base_score=F.col("n_tokens") * unseen + F.col("gain"),
-        score=F.col("as_unseen") + F.col("gain"),
+        score=F.col("of_symbols") + F.col("shares") + F.col("gain"),
     )
     return scored.select("doc.*", "n_tokens", *scores)
 
@@ -164,7 +175,9 @@ def _alphabet(counts: DataFrame, outlines: list, own: int, shared: int) -> tuple
     return Alphabet(np.sort(hashes), np.argsort(hashes), own, shared), mass
 
 
-def _averaged_training(texts: DataFrame, start: Network, alphabet: Alphabet, training: Training, rate: float) -> Network:
+def _averaged_training(
+    texts: DataFrame, start: Network, alphabet: Alphabet, training: Training, rate: float
+) -> Network:
     """The mean of the networks that the tasks reach from ``start``, each weighted by the tokens it saw."""
     shape, parameters = start.shape, start.parameters
 

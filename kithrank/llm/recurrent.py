@@ -15,6 +15,8 @@ from kithrank.llm.word_batches import offsets_of
 END = 0
 
 _SCORING_WINDOW_TOKENS = 4096
+# Within this range, logits and their ratios can be exponentiated in 32 bits as they are.
+_SAFE_LOGIT = 40
 
 
 class Shape(NamedTuple):
@@ -72,11 +74,12 @@ class Network:
         order = np.argsort(-lengths, kind="stable")
         starts, lengths = offsets_of(lengths)[order], lengths[order]
         totals, state, done = np.zeros(len(lengths)), self.empty_state(len(lengths)), 0
+        cell = self._cell()
         while lanes := np.count_nonzero(lengths > done):
             steps = min(math.ceil(_SCORING_WINDOW_TOKENS / lanes), lengths[lanes // 2] - done)
             ahead = np.arange(done, done + steps)[:, None]
             places = starts[:lanes] + np.minimum(ahead, lengths[:lanes] - 1)
-            states, _ = self._advance(symbols[places - 1], state[:, :lanes])
+            states, _ = self._advance(cell, symbols[places - 1], state[:, :lanes])
             logs = self._predict(states, symbols[places].ravel()).reshape(steps, lanes)
             totals[order[:lanes]] += np.sum(logs, axis=0, dtype=np.float64, where=ahead < lengths[:lanes])
             state, done = states[-1], done + steps
@@ -87,71 +90,91 @@ class Network:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The gradient of one window's weighted loss, truncated at the window's start, and the state at its end."""
         gradient, hidden = type(self)(self.shape, np.zeros_like(self.parameters)), self.shape.hidden
-        states, trace = self._advance(inputs, state)
+        cell = self._cell()
+        states, trace = self._advance(cell, inputs, state)
         by_state = self._output_gradient(states, targets.ravel(), weights.ravel(), gradient)
 
-        by_gates, carried = np.empty((len(inputs), 3 * hidden, inputs.shape[1]), states.dtype), 0
+        embedded = cell[0].take(inputs, axis=0)
+        by_input = np.zeros_like(cell[1])
+        by_embedding = np.empty((self.shape.embedding, *inputs.shape), states.dtype)
+        by_gates, carried = np.empty((3 * hidden, inputs.shape[1]), states.dtype), np.zeros_like(state)
+        by_reset, by_update, by_proposal = np.split(by_gates, 3)
         for step in reversed(range(len(inputs))):
             before, gates, recalled, proposal = trace[step]
-            reset, update, here = gates[:hidden], gates[hidden:], by_gates[step]
-            arriving = by_state[step] + carried
-            retained = arriving * update
-            np.multiply(arriving - retained, 1 - proposal * proposal, out=here[2 * hidden :])
-            np.multiply(here[2 * hidden :], recalled, out=here[:hidden])
-            np.multiply(arriving, before - proposal, out=here[hidden : 2 * hidden])
-            here[: 2 * hidden] *= gates - gates * gates
-            by_recall = here.copy()
-            by_recall[2 * hidden :] *= reset
-            gradient.from_state += by_recall @ before.T
-            carried = self.from_state.T @ by_recall + retained
+            carried += by_state[step]
+            np.subtract(before, proposal, out=by_update)
+            by_update *= carried
+            retained = carried * gates[hidden:]
+            carried -= retained
+            np.subtract(1, np.square(proposal, out=proposal), out=by_proposal)
+            by_proposal *= carried
+            np.multiply(by_proposal, recalled, out=by_reset)
+            by_gates[: 2 * hidden] *= gates
+            by_gates[: 2 * hidden] *= 1 - gates
+            by_input += by_gates @ embedded[step]
+            np.matmul(self.from_input.T, by_gates, out=by_embedding[:, step])
+            by_proposal *= gates[:hidden]
+            gradient.from_state += by_gates @ before.T
+            np.matmul(self.from_state.T, by_gates, out=carried)
+            carried += retained
             carried[:, inputs[step] == END] = 0
 
-        gradient.gate_bias[:, 0] = by_gates.sum(axis=0).sum(axis=1)
-        gradient.from_input[:] = (by_gates @ self.embedding.take(inputs, axis=0)).sum(axis=0)
-        by_embedding = self.from_input.T @ by_gates
-        for feature in range(self.shape.embedding):
-            gradient.embedding[:, feature] = np.bincount(inputs.ravel(), by_embedding[:, feature].ravel(), self.shape.symbols)
+        gradient.from_input[:], gradient.gate_bias[:] = by_input[:, :-1], by_input[:, -1:]
+        used = inputs.ravel().astype(np.intp)
+        for feature, values in enumerate(by_embedding):
+            gradient.embedding[:, feature] = np.bincount(used, values.ravel(), self.shape.symbols)
         return gradient.parameters, states[-1]
 
-    def _advance(self, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
+    def _cell(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The recurrent layers as a step uses them: the bias as one more input, and the two gates' rows halved.
+
+        A sigmoid is then ``(tanh + 1) / 2``, which cannot overflow.
+        """
+        scale = np.repeat([0.5, 0.5, 1], self.shape.hidden).astype(self.parameters.dtype)[:, None]
+        embedding = np.hstack([self.embedding, np.ones_like(self.embedding[:, :1])])
+        return embedding, scale * np.hstack([self.from_input, self.gate_bias]), scale * self.from_state
+
+    def _advance(self, cell: tuple, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
         """The state after each step of a window, and what backpropagation needs to know of the steps."""
-        hidden, trace = self.shape.hidden, []
-        driven = self.from_input @ self.embedding.take(inputs, axis=0).transpose(0, 2, 1)
-        driven += self.gate_bias
+        (embedding, from_input, from_state), hidden, trace = cell, self.shape.hidden, []
         states = np.empty((len(inputs), *state.shape), state.dtype)
         continues = inputs != END
-        for step, all_continue in enumerate(continues.all(axis=1)):
-            before = state if all_continue else state * continues[step]
-            recalled = self.from_state @ before
-            gates, proposal = driven[step, : 2 * hidden], driven[step, 2 * hidden :]
+        for embedded, after, going_on, all_go_on in zip(embedding.take(inputs, 0), states, continues, continues.all(1)):
+            before = state if all_go_on else state * going_on
+            driven, recalled = from_input @ embedded.T, from_state @ before
+            gates, proposal, memory = driven[: 2 * hidden], driven[2 * hidden :], recalled[2 * hidden :]
             gates += recalled[: 2 * hidden]
-            _sigmoid_in_place(gates)
-            proposal += gates[:hidden] * recalled[2 * hidden :]
+            np.tanh(gates, out=gates)
+            gates += 1
+            gates *= 0.5
+            proposal += np.multiply(gates[:hidden], memory, out=after)
             np.tanh(proposal, out=proposal)
-            state = np.add(proposal, gates[hidden:] * (before - proposal), out=states[step])
-            trace.append((before, gates, recalled[2 * hidden :], proposal))
+            np.subtract(before, proposal, out=after)
+            after *= gates[hidden:]
+            after += proposal
+            state = after
+            trace.append((before, gates, memory, proposal))
         return states, trace
 
     def _factored_softmax(self, states: np.ndarray, targets: np.ndarray) -> tuple:
-        """The probabilities of all classes, and of the members of each target's class, with tokens sorted by class."""
-        classes, members = np.divmod(targets, self.shape.members)
-        order = np.argsort(classes.astype(np.uint16), kind="stable")
-        features = np.ones((len(states), states.shape[2], self.shape.hidden + 1), states.dtype)
-        features[:, :, :-1] = states.transpose(0, 2, 1)
-        features = features.reshape(len(targets), -1).take(order, axis=0)
-        bounds = offsets_of(np.bincount(classes, minlength=self.shape.classes))
+        """The odds of all classes, and of the members of each target's class, with tokens sorted by class."""
+        classes = (targets // self.shape.members).astype(np.uint16)
+        order = np.argsort(classes, kind="stable")
+        features = np.empty((len(states), states.shape[2], self.shape.hidden + 1), states.dtype)
+        features[:, :, :-1], features[:, :, -1] = states.transpose(0, 2, 1), 1
+        features, classes = features.reshape(len(targets), -1).take(order, axis=0), classes[order].astype(np.intp)
+        bounds = np.searchsorted(classes, np.arange(self.shape.classes + 1)).tolist()
         runs = list(map(slice, bounds, bounds[1:]))
-        member_logits = np.empty((self.shape.members, len(targets)), states.dtype)
-        for weights, run in zip(self.to_member, runs):
-            np.matmul(weights, features[run].T, out=member_logits[:, run])
-        tokens = np.arange(len(targets))
-        of_class = _softmax_in_place(self.to_class @ features.T), (classes[order], tokens)
-        return order, features, runs, of_class, (_softmax_in_place(member_logits), (members[order], tokens))
+        member_logits = np.empty((len(targets), self.shape.members), states.dtype)
+        for weights, run in zip(self.to_member.transpose(0, 2, 1).copy(), runs):
+            np.matmul(features[run], weights, out=member_logits[run])
+        members = targets[order] - classes * self.shape.members
+        return order, features, runs, _odds(features @ self.to_class.T, classes), _odds(member_logits, members)
 
     def _predict(self, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
         order, _, _, *factors = self._factored_softmax(states, targets)
         logs = np.empty(len(targets), states.dtype)
-        logs[order] = sum(np.log(np.maximum(shares[true], np.finfo(logs.dtype).tiny)) for shares, true in factors)
+        logs[order] = sum(np.log(odds.take(true) / totals) for odds, totals, true in factors)
         return logs
 
     def _output_gradient(
@@ -159,17 +182,21 @@ class Network:
     ) -> np.ndarray:
         """Fill in the gradient of the output layers, and return that of ``states``."""
         order, features, runs, *factors = self._factored_softmax(states, targets)
-        for shares, true in factors:
-            shares[true] -= 1
-            shares *= weights[order]
-        (class_error, _), (member_error, _) = factors
-        gradient.to_class[:] = class_error @ features
-        by_features = class_error.T @ self.to_class
-        for index, run in enumerate(runs):
-            gradient.to_member[index] = member_error[:, run] @ features[run]
-            by_features[run] += member_error[:, run].T @ self.to_member[index]
-        features[order] = by_features
-        return features.reshape(len(states), states.shape[2], -1)[:, :, :-1].transpose(0, 2, 1)
+        weights = weights[order]
+        for odds, totals, true in factors:
+            odds *= (weights / totals)[:, None]
+            odds.ravel()[true] -= weights
+        class_error, member_error = (odds for odds, _, _ in factors)
+        # Many small products stay in the cache, where one large one would not.
+        errors, inputs = (rows.reshape(len(states), states.shape[2], -1) for rows in (class_error, features))
+        gradient.to_class[:] = (errors.transpose(0, 2, 1) @ inputs).sum(axis=0)
+        by_sorted_state = class_error @ self.to_class[:, :-1]
+        for run, member_weights, by_weights in zip(runs, self.to_member, gradient.to_member):
+            np.matmul(member_error[run].T, features[run], out=by_weights)
+            by_sorted_state[run] += member_error[run] @ member_weights[:, :-1]
+        by_state = np.empty_like(by_sorted_state)
+        by_state[order] = by_sorted_state
+        return by_state.reshape(len(states), states.shape[2], -1).transpose(0, 2, 1)
 
 
 class Learner:
@@ -185,13 +212,14 @@ class Learner:
         steps = math.ceil(len(symbols) / self._lanes)
 
         def in_lanes(values: np.ndarray) -> np.ndarray:
-            return np.pad(values, (0, steps * self._lanes - len(values))).reshape(self._lanes, steps).T.copy()
+            return np.pad(values, (0, steps * self._lanes - len(values))).reshape(self._lanes, steps)
 
         share = np.full(len(symbols), 1 / (self._lanes * self._window), np.float32)
         columns = [in_lanes(np.roll(symbols, 1)), in_lanes(symbols), in_lanes(share)]
         state = self.network.empty_state(self._lanes)
         for start in range(0, steps, self._window):
-            gradient, state = self.network.gradient(*(column[start : start + self._window] for column in columns), state)
+            window = (column[:, start : start + self._window].T.copy() for column in columns)
+            gradient, state = self.network.gradient(*window, state)
             self._descend(gradient)
         self.tokens += len(symbols)
 
@@ -205,15 +233,9 @@ class Learner:
         self.network.parameters -= self._rate / (1 - 0.9**self._updates) * self._mean / (spread + 1e-4)
 
 
-def _sigmoid_in_place(values: np.ndarray) -> None:
-    values *= 0.5
-    np.tanh(values, out=values)
-    values *= 0.5
-    values += 0.5
-
-
-def _softmax_in_place(logits: np.ndarray) -> np.ndarray:
-    logits -= logits.max(axis=0)
+def _odds(logits: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Turn rows of logits into odds, in place. Also gives each row's total, and where its ``chosen`` entry lies."""
+    if not -_SAFE_LOGIT < logits.min() <= logits.max() < _SAFE_LOGIT:
+        np.maximum(logits - logits.max(axis=1, keepdims=True), -2 * _SAFE_LOGIT, out=logits)
     np.exp(logits, out=logits)
-    logits *= 1 / logits.sum(axis=0)
-    return logits
+    return logits, logits @ np.ones_like(logits[0]), np.arange(0, logits.size, logits.shape[1]) + chosen

@@ -32,13 +32,17 @@ class SortedHashArrays(NamedTuple):
 
     def sums(self, keys: np.ndarray, lengths: np.ndarray) -> dict:
         """For each non-empty run of ``keys``, the sums of the weights found, and the keys ``missed``."""
-        known, weights = self.arrays.value
         encoded = pa.array(keys).dictionary_encode()
-        places = find_sorted(known, encoded.dictionary.to_numpy())
-        codes, starts = encoded.indices.to_numpy(), offsets_of(lengths)[:-1]
-        sums = {name: np.add.reduceat(weights[name][places][codes], starts) for name in self.names}
-        is_missed = ((places < 0) & (not self.is_complete))[codes]
-        return sums | {"missed": as_lists(keys[is_missed], np.add.reduceat(is_missed, starts, dtype=np.int64))}
+        return self.coded_sums(encoded.dictionary.to_numpy(), encoded.indices.to_numpy(), lengths)
+
+    def coded_sums(self, distinct: np.ndarray, codes: np.ndarray, lengths: np.ndarray) -> dict:
+        """The ``sums`` for the keys ``distinct[codes]``."""
+        known, weights = self.arrays.value
+        places, starts = find_sorted(known, distinct), offsets_of(lengths)[:-1]
+        sums = {name: np.add.reduceat(weights[name][places].take(codes), starts) for name in self.names}
+        is_missed = ((places < 0) & (not self.is_complete)).take(codes)
+        misses = np.add.reduceat(is_missed, starts, dtype=np.int64)
+        return sums | {"missed": as_lists(distinct[codes[is_missed]], misses)}
 
 
 def find_sorted(known: np.ndarray, keys: np.ndarray) -> np.ndarray:

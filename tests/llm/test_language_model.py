@@ -43,6 +43,13 @@ def test_state_is_carried_through_documents_of_many_windows():
     assert found == pytest.approx([plain_log_likelihood(network, doc) for doc in docs])
 
 
+def test_large_logits_do_not_overflow():
+    network, doc = random_network(), np.array([3, 7, END])
+    expected = plain_log_likelihood(network, doc)
+    network.to_class[:, -1] += 1000
+    assert network.log_likelihoods(doc, np.array([3])) == pytest.approx([expected])
+
+
 def test_backpropagation_equals_the_numeric_gradient():
     network = random_network()
     targets = np.array([[3, 7, END, 11, 5, 2], [9, 9, 4, 1, END, 6]]).T
@@ -60,7 +67,9 @@ def test_training_learns_a_dependency_across_several_words(spark):
     def story(seed, agrees=True):
         rng = random.Random(seed)
         kinds = [rng.randrange(4) for _ in range(30)]
-        return " ".join(f"open{kind} {' '.join(rng.choices('xyz', k=3))} close{(kind + (not agrees)) % 4}" for kind in kinds)
+        return " ".join(
+            f"open{kind} {' '.join(rng.choices('xyz', k=3))} close{(kind + (not agrees)) % 4}" for kind in kinds
+        )
 
     training = documents(spark, [(doc, story(doc)) for doc in range(2000)]).repartition(2)
     model = train_recurrent_model(training, Shape(classes=4, members=8), Training(lanes=32))
@@ -80,7 +89,9 @@ def test_odd_rows_have_exact_counts_and_an_untrained_network_scores_like_them(sp
     model = train_recurrent_model(with_clashing_columns(documents(spark, training)), TINY, Training(steps=0))
     scored = score_documents(with_clashing_columns(documents(spark, rows)), model, broadcast_entries)
     plain = unigram_scorer(row[1] for row in training)
-    assert_rows(scored.select("doc_id", "n_tokens", "n_known", "base_score"), [(row[0], *plain(row[1])) for row in rows])
+    assert_rows(
+        scored.select("doc_id", "n_tokens", "n_known", "base_score"), [(row[0], *plain(row[1])) for row in rows]
+    )
     assert all(row.score == pytest.approx(row.base_score, rel=1e-3) for row in scored.collect())
 
 

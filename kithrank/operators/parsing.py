@@ -1,9 +1,7 @@
 """From lines of JSON to flat, typed tweets. No line, however broken, fails the job."""
 
 from collections.abc import Sequence
-from functools import reduce
 from itertools import chain
-from operator import getitem
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -108,13 +106,14 @@ def _parse_carefully(line: Column) -> Column:
     def tag(element: Column, copied: Column) -> Column:
         return record(text=F.when(copied.startswith("{"), json_text.parse(element, struct(text=STRING)).text))
 
-    def combined(both: Column) -> Column:
-        tweet, copy = both[0], both[1]
-        for member in chain(*_ID_MEMBERS.values()):
-            tweet = tweet.withField(member, reduce(getitem, member.split("."), copy))
-        tags = F.zip_with(both[0].entities.hashtags, copy.entities.hashtags, tag)
-        return tweet.withField("entities", record(hashtags=tags))
+    def combined(schema: DataType, path: str, original: Column, copy: Column) -> Column:
+        if isinstance(schema, ArrayType):
+            return F.zip_with(original, copy, tag)
+        if not isinstance(schema, StructType):
+            return copy if path[1:] in chain(*_ID_MEMBERS.values()) else original
+        parts = ((name, schema[name].dataType) for name in schema.names)
+        return record(**{name: combined(kind, f"{path}.{name}", original[name], copy[name]) for name, kind in parts})
 
     versions = F.array(line, json_text.unambiguous(line))
     parsed = F.transform(versions, lambda version: json_text.parse(version, _raw_tweet(hashtag=STRING)))
-    return F.when(json_text.is_one_object(line), let(parsed, combined))
+    return F.when(json_text.is_one_object(line), let(parsed, lambda both: combined(RAW_TWEET, "", both[0], both[1])))

@@ -21,11 +21,13 @@ from kithrank.operators.scoring import count_keyword_matches, rank_candidates, s
 from kithrank.operators.sieve import sieved
 from kithrank.operators.skew import HotKeys, hot_matches, salted_join
 from kithrank.schemas import BOTH, PAIR, TEXT_SEPARATOR, ServingTables
-from kithrank.session import allows_broadcasts
+from kithrank.session import partitions_for
 from kithrank.sources.scratch import materialize
 
 RECOMMENDATION = ["request_id", "rank", *RESPONSE_FIELDS, "score"]
 
+_WORTH_SIEVING_BYTES = 64 << 20
+
 
 class Candidates:
     """The candidates of well-formed requests, at each step from lookup to ranking.
@@ -109,8 +111,9 @@ def recommend_with_hashtag_factor(requests: DataFrame, tables: ServingTables) ->
 
 
 def _offers(well_formed: DataFrame, tables: ServingTables) -> DataFrame:
-    """The contacts with their texts. Where the session allows broadcasts, unrequested users' rows go in the scan."""
-    pair_tables = tables.contacts, tables.contact_tweets
-    if allows_broadcasts(well_formed.sparkSession):
-        pair_tables = (sieved(table, well_formed, "user_id") for table in pair_tables)
-    return with_both_texts(*pair_tables)
+    """The contacts with their texts. A large table loses the rows of unrequested users before it is shuffled."""
+
+    def narrowed(table: DataFrame) -> DataFrame:
+        return sieved(table, well_formed, "user_id") if partitions_for(table, _WORTH_SIEVING_BYTES) > 1 else table
+
+    return with_both_texts(narrowed(tables.contacts), narrowed(tables.contact_tweets))

@@ -38,11 +38,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def allows_broadcasts(spark: SparkSession) -> bool:
-    """Whether the session has broadcast joins switched on."""
-    return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-
-
 def partitions_for(rows: DataFrame, bytes_each: int) -> int:
     """How many partitions of that size ``rows`` would fill, going by the optimizer's estimate."""
     estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

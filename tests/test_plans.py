@@ -7,6 +7,7 @@ import pytest
 from kithrank.operators.candidates import rows_of_users
 from kithrank.operators.requests import well_formed_requests
 from kithrank.operators.skew import HOT_KEY_SETTING
+from kithrank.plans import recommendations
 from kithrank.plans.recommendations import recommend
 from kithrank.queries import ingest, reports, requests, sql, tables
 from kithrank.queries.inputs import Inputs, scratch_database
@@ -93,5 +94,12 @@ def test_a_hot_user_causes_no_further_scans(spark, folder_of, nothing_is_small,
     assert_matches_sql(result, sql.statement(query.__name__), folder_of("awkward"))
 
 
+def test_large_tables_are_sieved_for_the_requested_users(spark, small, monkeypatch):
+    monkeypatch.setattr(recommendations, "_WORTH_SIEVING_BYTES", 1)
+    result = requests.recommend_contacts(spark, small)
+    assert len(re.findall(r"BroadcastHashJoin.*LeftSemi", plan(result))) == 2
+    assert_matches_sql(result, sql.statement("recommend_contacts"), small)
+
+
 def test_phrases_are_searched_without_python(spark, small):
     assert not re.search("Arrow|Python", plan(reports.phrase_reach(spark, small)))

@@ -3,8 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithrank.functions.rows import record
 from kithrank.llm.corpus import packed, unpacked
 from kithrank.llm.prefix_sums import prefix_sums
+from kithrank.operators.skew import first_per_group
+from kithrank.sources.scratch import materialize, materialized
 
 RECORD_HEADER_BYTES = 8
 
@@ -26,23 +29,33 @@ def assign_shards(docs: DataFrame, shards: int, size: Column | None = None, orde
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    rows = packed(
-        docs,
+    key = record(
         place=F.col("doc_id") if order is None else order,
         size=F.greatest(record_bytes(F.col("text")) if size is None else size, F.lit(1)).cast("long"),
-        rows=F.lit(1),
+        content=_content_hash(docs),
     )
-    # Spark cannot hash maps, but it can hash their text.
-    content = F.col("row").cast("string") if "map<" in docs.schema.simpleString() else F.col("row")
-    ordered = rows.withColumn("content", F.xxhash64(content))
-    summed = prefix_sums(ordered, ["place", "size", "content"], ["size", "rows"])
-    middle = f"cast(2 * size_before + size as decimal(20)) * {shards} div (2 * size_total)"
-    placed = summed.withColumn("shard", F.expr(middle).cast("int"))
-    one_row_per_shard = placed.groupBy("shard").agg(F.min("rows_before").alias("first"))
-    numbered = placed.join(F.broadcast(one_row_per_shard), "shard")
-    return unpacked(numbered.withColumn("slot", F.col("rows_before") - F.col("first")), ["size", "shard", "slot"])
+    # Only the keys are sorted and summed. Equal keys stand for equal rows, so one of those is moved, once.
+    rows = packed(docs, key=key)
+    placed = first_per_group(rows, ["key"], ["key"]).join(_places(rows.select("key"), shards), "key")
+    return unpacked(placed, ["size", "shard", "slot"])
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
     """Write one Parquet file per shard, in slot order, as ``<path>/shard=<n>``. ``path`` must not exist yet."""
     sharded.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+
+
+def _content_hash(docs: DataFrame) -> Column:
+    """Spark's hash skips nulls and refuses maps, so each value goes in as text, beside a flag for null."""
+    values = [F.struct("*").getField(name) for name in docs.columns]
+    return F.xxhash64(*(value.cast("string") for value in values), *map(F.isnull, values))
+
+
+@materialized
+def _places(keys: DataFrame, shards: int) -> DataFrame:
+    sized = materialize(keys).select("key", "key.size", F.lit(1).alias("rows"))
+    middle = f"cast(2 * size_before + size as decimal(20)) * {shards} div (2 * size_total)"
+    placed = prefix_sums(sized, ["key"], ["size", "rows"]).withColumn("shard", F.expr(middle).cast("int"))
+    one_row_per_shard = placed.groupBy("shard").agg(F.min("rows_before").alias("first"))
+    slot = (F.col("rows_before") - F.col("first")).alias("slot")
+    return placed.join(F.broadcast(one_row_per_shard), "shard").select("key", "size", "shard", slot)

@@ -5,6 +5,7 @@ piece of memory, and a window of symbols has the shape (steps, lanes).
 """
 
 import math
+from itertools import cycle
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +15,9 @@ from kithrank.llm.word_batches import offsets_of
 # This symbol ends every document. Read as an input it starts the next one, from an empty state.
 END = 0
 
-_SCORING_WINDOW_TOKENS = 4096
+_SCORING_LANES = 256
+_SCORING_WINDOW_TOKENS = 2048
+_CACHE_LINE = 64
 # Within this range, logits and their ratios can be exponentiated in 32 bits as they are.
 _SAFE_LOGIT = 40
 
@@ -33,10 +36,24 @@ class Shape(NamedTuple):
 
     @property
     def layers(self) -> list[tuple[int, ...]]:
-        """The shapes of the parameter arrays. The last column of the two output layers is their bias."""
+        """The shapes of the parameter arrays. The last feature of the two output layers is their bias."""
         gates, features = 3 * self.hidden, self.hidden + 1
         recurrent = [(self.symbols, self.embedding), (gates, self.embedding), (gates, self.hidden), (gates, 1)]
-        return [*recurrent, (self.classes, features), (self.classes, self.members, features)]
+        return [*recurrent, (self.classes, features), (self.classes, features, self.members)]
+
+
+class Workspace:
+    """Arrays that are reused from window to window. They start on cache lines, which NumPy's own do not."""
+
+    def __init__(self, dtype: np.dtype):
+        self._dtype, self._buffers = dtype, {}
+
+    def __call__(self, name: str, *shape: int) -> np.ndarray:
+        size = math.prod(shape)
+        if len(self._buffers.get(name, ())) < size:
+            raw = np.empty(size + _CACHE_LINE, self._dtype)
+            self._buffers[name] = raw[-raw.ctypes.data % _CACHE_LINE // raw.itemsize :]
+        return self._buffers[name][:size].reshape(shape)
 
 
 class Network:
@@ -48,6 +65,7 @@ class Network:
         self.parameters = np.zeros(sum(sizes), np.float32) if parameters is None else parameters
         views = [part.reshape(layer) for part, layer in zip(np.split(self.parameters, np.cumsum(sizes)), shape.layers)]
         self.embedding, self.from_input, self.from_state, self.gate_bias, self.to_class, self.to_member = views
+        self._array = Workspace(self.parameters.dtype)
 
     @classmethod
     def from_unigram(cls, shape: Shape, mass: np.ndarray, seed: int) -> "Network":
@@ -60,7 +78,7 @@ class Network:
         network.gate_bias[shape.hidden : 2 * shape.hidden, 0] = np.linspace(-1, 4.5, shape.hidden)
         by_class = mass.reshape(shape.classes, shape.members)
         network.to_class[:, -1] = np.log(by_class.sum(axis=1) / mass.sum())
-        network.to_member[:, :, -1] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
+        network.to_member[:, -1] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
         return network
 
     def empty_state(self, lanes: int) -> np.ndarray:
@@ -71,59 +89,64 @@ class Network:
 
         Each document has a lane, longest first, and its state is carried from window to window until it ends.
         """
-        order = np.argsort(-lengths, kind="stable")
-        starts, lengths = offsets_of(lengths)[order], lengths[order]
-        totals, state, done = np.zeros(len(lengths)), self.empty_state(len(lengths)), 0
-        cell = self._cell()
-        while lanes := np.count_nonzero(lengths > done):
-            steps = min(math.ceil(_SCORING_WINDOW_TOKENS / lanes), lengths[lanes // 2] - done)
-            ahead = np.arange(done, done + steps)[:, None]
-            places = starts[:lanes] + np.minimum(ahead, lengths[:lanes] - 1)
-            states, _ = self._advance(cell, symbols[places - 1], state[:, :lanes])
-            logs = self._predict(states, symbols[places].ravel()).reshape(steps, lanes)
-            totals[order[:lanes]] += np.sum(logs, axis=0, dtype=np.float64, where=ahead < lengths[:lanes])
-            state, done = states[-1], done + steps
+        order, starts, cell = np.argsort(-lengths, kind="stable"), offsets_of(lengths), self._cell()
+        totals = np.empty(len(lengths))
+        for group in np.split(order, range(_SCORING_LANES, len(order), _SCORING_LANES)):
+            totals[group] = self._run_lanes(cell, symbols, starts[group], lengths[group])
         return totals
 
     def gradient(
         self, inputs: np.ndarray, targets: np.ndarray, weights: np.ndarray, state: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The gradient of one window's weighted loss, truncated at the window's start, and the state at its end."""
-        gradient, hidden = type(self)(self.shape, np.zeros_like(self.parameters)), self.shape.hidden
-        cell = self._cell()
-        states, trace = self._advance(cell, inputs, state)
+        gradient, array = type(self)(self.shape, np.zeros_like(self.parameters)), self._array
+        cell, hidden, (steps, lanes) = self._cell(), self.shape.hidden, inputs.shape
+        states, trace = self._advance(cell, inputs, state, remembered=steps)
         by_state = self._output_gradient(states, targets.ravel(), weights.ravel(), gradient)
 
-        embedded = cell[0].take(inputs, axis=0)
-        by_input = np.zeros_like(cell[1])
-        by_embedding = np.empty((self.shape.embedding, *inputs.shape), states.dtype)
-        by_gates, carried = np.empty((3 * hidden, inputs.shape[1]), states.dtype), np.zeros_like(state)
-        by_reset, by_update, by_proposal = np.split(by_gates, 3)
-        for step in reversed(range(len(inputs))):
-            before, gates, recalled, proposal = trace[step]
+        by_input, by_embedding = np.zeros_like(cell[1]), array("by_embedding", steps, self.shape.embedding, lanes)
+        by_gates, (carried, retained) = array("by_gates", 3 * hidden, lanes), array("carried", 2, hidden, lanes)
+        by_both, (by_reset, by_update, by_proposal) = by_gates[: 2 * hidden], np.split(by_gates, 3)
+        carried[:] = 0
+        for step in reversed(range(steps)):
+            embedded, before, gates, proposal, recalled, restarting = trace[step]
             carried += by_state[step]
-            np.subtract(before, proposal, out=by_update)
-            by_update *= carried
-            retained = carried * gates[hidden:]
+            np.multiply(carried, gates[hidden:], out=retained)
             carried -= retained
-            np.subtract(1, np.square(proposal, out=proposal), out=by_proposal)
+            np.subtract(before, proposal, out=by_update)
+            by_update *= retained
+            np.subtract(1, np.square(proposal, out=by_proposal), out=by_proposal)
             by_proposal *= carried
             np.multiply(by_proposal, recalled, out=by_reset)
-            by_gates[: 2 * hidden] *= gates
-            by_gates[: 2 * hidden] *= 1 - gates
-            by_input += by_gates @ embedded[step]
-            np.matmul(self.from_input.T, by_gates, out=by_embedding[:, step])
-            by_proposal *= gates[:hidden]
+            np.multiply(by_proposal, gates[:hidden], out=carried)
+            by_both *= np.subtract(1, gates, out=gates)
+            by_input += by_gates @ embedded
+            np.matmul(self.from_input.T, by_gates, out=by_embedding[step])
+            by_proposal[:] = carried
             gradient.from_state += by_gates @ before.T
             np.matmul(self.from_state.T, by_gates, out=carried)
             carried += retained
-            carried[:, inputs[step] == END] = 0
+            if restarting is not None:
+                carried[:, restarting] = 0
 
         gradient.from_input[:], gradient.gate_bias[:] = by_input[:, :-1], by_input[:, -1:]
-        used = inputs.ravel().astype(np.intp)
-        for feature, values in enumerate(by_embedding):
-            gradient.embedding[:, feature] = np.bincount(used, values.ravel(), self.shape.symbols)
-        return gradient.parameters, states[-1]
+        places = inputs[:, None, :].astype(np.intp) * self.shape.embedding + np.arange(self.shape.embedding)[:, None]
+        np.add.at(gradient.embedding.ravel(), places.ravel(), by_embedding.ravel())
+        return gradient.parameters, states[-1].copy()
+
+    def _run_lanes(self, cell: tuple, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        totals, state, done = np.zeros(len(lengths)), self.empty_state(len(lengths)), 0
+        while lanes := np.count_nonzero(lengths > done):
+            # Sixteen lanes fill a cache line, and cost no more than fewer.
+            lanes = min(16 * math.ceil(lanes / 16), len(lengths))
+            steps = min(_SCORING_WINDOW_TOKENS // lanes, lengths[0] - done)
+            ahead = np.arange(done, done + steps)[:, None]
+            places = starts[:lanes] + np.minimum(ahead, lengths[:lanes] - 1)
+            states, _ = self._advance(cell, symbols.take(places - 1), state[:, :lanes].copy(), remembered=1)
+            logs = self._predict(states, symbols.take(places).ravel()).reshape(steps, lanes)
+            totals[:lanes] += (logs * (ahead < lengths[:lanes])).sum(axis=0, dtype=np.float64)
+            state, done = states[-1], done + steps
+        return totals
 
     def _cell(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The recurrent layers as a step uses them: the bias as one more input, and the two gates' rows halved.
@@ -134,42 +157,48 @@ class Network:
         embedding = np.hstack([self.embedding, np.ones_like(self.embedding[:, :1])])
         return embedding, scale * np.hstack([self.from_input, self.gate_bias]), scale * self.from_state
 
-    def _advance(self, cell: tuple, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
-        """The state after each step of a window, and what backpropagation needs to know of the steps."""
-        (embedding, from_input, from_state), hidden, trace = cell, self.shape.hidden, []
-        states = np.empty((len(inputs), *state.shape), state.dtype)
-        continues = inputs != END
-        for embedded, after, going_on, all_go_on in zip(embedding.take(inputs, 0), states, continues, continues.all(1)):
-            before = state if all_go_on else state * going_on
-            driven, recalled = from_input @ embedded.T, from_state @ before
-            gates, proposal, memory = driven[: 2 * hidden], driven[2 * hidden :], recalled[2 * hidden :]
-            gates += recalled[: 2 * hidden]
+    def _advance(self, cell: tuple, inputs: np.ndarray, state: np.ndarray, remembered: int) -> tuple[np.ndarray, list]:
+        """The state after each step of a window, and what backpropagation needs of the last ``remembered`` steps."""
+        (embedding, from_input, from_state), hidden, (steps, lanes) = cell, self.shape.hidden, inputs.shape
+        states, memory = self._array("states", steps, hidden, lanes), self._array("memory", 3 * hidden, lanes)
+        slots, trace = self._array("trace", remembered, 4 * hidden, lanes), []
+        restarts = inputs == END
+        steps_ahead = zip(embedding.take(inputs, axis=0), states, cycle(slots), restarts, restarts.any(axis=1))
+        for embedded, after, slot, restarting, any_restarts in steps_ahead:
+            before = state * ~restarting if any_restarts else state
+            gates, proposal, recalled = slot[: 2 * hidden], slot[2 * hidden : 3 * hidden], slot[3 * hidden :]
+            np.matmul(from_input, embedded.T, out=slot[: 3 * hidden])
+            np.matmul(from_state, before, out=memory)
+            gates += memory[: 2 * hidden]
             np.tanh(gates, out=gates)
             gates += 1
             gates *= 0.5
-            proposal += np.multiply(gates[:hidden], memory, out=after)
+            proposal += np.multiply(gates[:hidden], memory[2 * hidden :], out=recalled)
             np.tanh(proposal, out=proposal)
             np.subtract(before, proposal, out=after)
             after *= gates[hidden:]
             after += proposal
             state = after
-            trace.append((before, gates, memory, proposal))
+            trace.append((embedded, before, gates, proposal, recalled, restarting if any_restarts else None))
         return states, trace
 
     def _factored_softmax(self, states: np.ndarray, targets: np.ndarray) -> tuple:
         """The odds of all classes, and of the members of each target's class, with tokens sorted by class."""
-        classes = (targets // self.shape.members).astype(np.uint16)
+        shape, array, tokens = self.shape, self._array, len(targets)
+        classes = (targets // shape.members).astype(np.uint16)
         order = np.argsort(classes, kind="stable")
-        features = np.empty((len(states), states.shape[2], self.shape.hidden + 1), states.dtype)
-        features[:, :, :-1], features[:, :, -1] = states.transpose(0, 2, 1), 1
-        features, classes = features.reshape(len(targets), -1).take(order, axis=0), classes[order].astype(np.intp)
-        bounds = np.searchsorted(classes, np.arange(self.shape.classes + 1)).tolist()
+        unsorted = array("unsorted", len(states), states.shape[2], shape.hidden + 1)
+        unsorted[:, :, :-1], unsorted[:, :, -1] = states.transpose(0, 2, 1), 1
+        features = unsorted.reshape(tokens, -1).take(order, 0, array("features", tokens, shape.hidden + 1), "clip")
+        classes = classes.take(order).astype(np.intp)
+        bounds = np.searchsorted(classes, np.arange(shape.classes + 1)).tolist()
         runs = list(map(slice, bounds, bounds[1:]))
-        member_logits = np.empty((len(targets), self.shape.members), states.dtype)
-        for weights, run in zip(self.to_member.transpose(0, 2, 1).copy(), runs):
+        class_logits = np.matmul(features, self.to_class.T, out=array("classes", tokens, shape.classes))
+        member_logits = array("members", tokens, shape.members)
+        for weights, run in zip(self.to_member, runs):
             np.matmul(features[run], weights, out=member_logits[run])
-        members = targets[order] - classes * self.shape.members
-        return order, features, runs, _odds(features @ self.to_class.T, classes), _odds(member_logits, members)
+        members = targets.take(order) - classes * shape.members
+        return order, features, runs, _odds(class_logits, classes), _odds(member_logits, members)
 
     def _predict(self, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
         order, _, _, *factors = self._factored_softmax(states, targets)
@@ -190,12 +219,14 @@ class Network:
         # Many small products stay in the cache, where one large one would not.
         errors, inputs = (rows.reshape(len(states), states.shape[2], -1) for rows in (class_error, features))
         gradient.to_class[:] = (errors.transpose(0, 2, 1) @ inputs).sum(axis=0)
-        by_sorted_state = class_error @ self.to_class[:, :-1]
+        by_sorted = np.matmul(
+            class_error, self.to_class[:, :-1], out=self._array("unsorted", len(order), self.shape.hidden)
+        )
         for run, member_weights, by_weights in zip(runs, self.to_member, gradient.to_member):
-            np.matmul(member_error[run].T, features[run], out=by_weights)
-            by_sorted_state[run] += member_error[run] @ member_weights[:, :-1]
-        by_state = np.empty_like(by_sorted_state)
-        by_state[order] = by_sorted_state
+            np.matmul(features[run].T, member_error[run], out=by_weights)
+            by_sorted[run] += member_error[run] @ member_weights[:-1].T
+        by_state = self._array("features", *by_sorted.shape)
+        by_state[order] = by_sorted
         return by_state.reshape(len(states), states.shape[2], -1).transpose(0, 2, 1)
 
 
@@ -224,13 +255,20 @@ class Learner:
         self.tokens += len(symbols)
 
     def _descend(self, gradient: np.ndarray) -> None:
+        """One step of Adam, which uses up ``gradient``. The moments are kept as decaying sums."""
         self._updates += 1
-        self._mean += 0.1 * (gradient - self._mean)
-        # The small floor keeps the moments of unused symbols from decaying into slow subnormal numbers.
-        self._mean[np.abs(self._mean) < 1e-20] = 0
-        self._square += 0.01 * (gradient * gradient + 1e-20 - self._square)
-        spread = np.sqrt(self._square / (1 - 0.99**self._updates))
-        self.network.parameters -= self._rate / (1 - 0.9**self._updates) * self._mean / (spread + 1e-4)
+        # The tiny offset keeps the moments of unused symbols from decaying into slow subnormal numbers.
+        gradient += 1e-15
+        self._mean *= 0.9
+        self._mean += gradient
+        self._square *= 0.99
+        self._square += np.square(gradient, out=gradient)
+        of_mean, of_spread = 0.1 / (1 - 0.9**self._updates), math.sqrt(0.01 / (1 - 0.99**self._updates))
+        step = np.sqrt(self._square, out=gradient)
+        step += 1e-4 / of_spread
+        np.divide(self._mean, step, out=step)
+        step *= self._rate * of_mean / of_spread
+        self.network.parameters -= step
 
 
 def _odds(logits: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

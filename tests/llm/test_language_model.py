@@ -29,7 +29,7 @@ def plain_log_likelihood(network: Network, symbols) -> float:
         reset, update = (1 / (1 + np.exp(-driven[gate] - recalled[gate])) for gate in (0, 1))
         state = update * state + (1 - update) * np.tanh(driven[2] + reset * recalled[2])
         group, member = divmod(symbol, TINY.members)
-        for weights, chosen in ((network.to_class, group), (network.to_member[group], member)):
+        for weights, chosen in ((network.to_class, group), (network.to_member[group].T, member)):
             scores = np.exp(weights @ np.append(state, 1))
             total += math.log(scores[chosen] / scores.sum())
         previous = symbol

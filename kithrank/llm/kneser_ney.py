@@ -9,18 +9,20 @@ The model is stored so that a text's log probability is a plain sum over its wor
 n-gram's weight is what it adds to the backed-off estimate, plus the back-off cost of the word that follows it.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithrank.functions.rows import named
 from kithrank.llm.corpus import identified
-from kithrank.llm.weight_tables import DEFAULT_BROADCAST_ENTRIES, WeightTable, find_sorted
+from kithrank.llm.weight_tables import DEFAULT_BROADCAST_ENTRIES, WeightTable
 from kithrank.llm.word_batches import (
     BATCH_BYTES,
     END_HASH,
@@ -30,7 +32,6 @@ from kithrank.llm.word_batches import (
     ranges,
     small_batches,
     split_words,
-    tally,
 )
 from kithrank.operators.skew import top_per_group
 from kithrank.sources.scratch import materialize, materialized, snapshot
@@ -42,7 +43,7 @@ _LEAST_SHARE = 1e-6
 
 
 class Coder(NamedTuple):
-    """Turns texts into model keys. ``keys`` are the frequent words', sorted, and ``symbols`` ends in ``RARE``."""
+    """Turns texts into model keys. ``keys`` are the frequent words', and ``symbols`` theirs and then ``RARE``."""
 
     keys: np.ndarray
     symbols: np.ndarray
@@ -51,8 +52,7 @@ class Coder(NamedTuple):
 
     def ngrams(self, word_keys: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The longest n-gram that ends at each token, as the digits of one integer."""
-        encoded = pa.array(word_keys).dictionary_encode()
-        symbols = self.symbols[find_sorted(self.keys, encoded.dictionary.to_numpy())][encoded.indices.to_numpy()]
+        symbols = self.symbols.take(pc.index_in(word_keys, pa.array(self.keys)).fill_null(-1).to_numpy())
         offsets = offsets_of(lengths)
         symbols[offsets[1:] - 1] = END
         packed = symbols.copy()
@@ -62,9 +62,13 @@ class Coder(NamedTuple):
             packed |= symbols << self.bits * back
         return packed
 
+    def count_ngrams(self, words: Words, languages: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        word_keys, lengths = _word_keys(words, languages)
+        return _tally(languages, lengths, self.ngrams(word_keys, lengths))
+
     def model_keys(self, words: Words, languages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All keys whose weights add up to the log probability of each text, and how many each text has."""
-        word_keys, _, lengths = _word_keys(words, languages)
+        word_keys, lengths = _word_keys(words, languages)
         # Before each text's tokens comes a row for the n-grams of nothing but START, which are contexts only.
         tokens = ranges(offsets_of(lengths + 1)[:-1] + 1, lengths)
         packed = np.zeros(len(word_keys) + len(lengths), np.int64)
@@ -95,36 +99,49 @@ def fit_kneser_ney(
 ) -> KneserNeyModel:
     """Count all of ``docs``. Words keep their case and punctuation, and each text closes with an end token."""
     bits = (RARE + frequent_words).bit_length()
-    if order < 2 or bits * order > 48:
-        raise ValueError("the order must be at least 2, and an n-gram's symbols must fit into 48 bits")
+    if order < 2 or bits * order > 40:
+        raise ValueError("the order must be at least 2, and an n-gram's symbols must fit into 40 bits")
     texts = identified(docs, language=language_key()).drop("doc")
 
-    def counted(name: str, values) -> DataFrame:
+    def counted(name: str, tally: Callable[[Words, np.ndarray], tuple]) -> DataFrame:
         def count(piece: pa.RecordBatch) -> dict:
-            keys, language, lengths = _word_keys(split_words(piece["text"]), piece["language"].to_numpy())
-            return tally(language=language, **{name: values(keys, lengths)})
+            return dict(zip(("language", name, "n"), tally(split_words(piece["text"]), piece["language"].to_numpy())))
 
         per_piece = map_texts(texts, count, f"language long, {name} long, n long", BATCH_BYTES // 2)
         return per_piece.groupBy("language", name).agg(F.sum("n").alias("n"))
 
     with small_batches(docs.sparkSession):
-        words = snapshot(counted("key", lambda keys, _: keys), tokens=F.sum("n"))
+        words = snapshot(counted("key", _count_words), tokens=F.sum("n"))
         is_word = F.col("key").bitwiseXOR(F.col("language")) != END_HASH
         common = words.rows.where(is_word & (F.col("n") >= _LEAST_SHARE * (words.metrics["tokens"] or 0)))
         frequent = materialize(top_per_group(common, ["language"], [F.desc("n"), "key"], frequent_words))
         listed = frequent.toArrow().sort_by("key")
         symbols = np.append(listed["rank"].to_numpy().astype(np.int64), 0) + RARE
         coder = Coder(listed["key"].to_numpy(), symbols, order, bits)
-        entries = _entries(words.rows, frequent, counted("ngram", coder.ngrams), coder)
+        entries = _entries(words.rows, frequent, counted("ngram", coder.count_ngrams), coder)
     words.discard()
     return KneserNeyModel(coder, WeightTable(entries, broadcast_entries))
 
 
-def _word_keys(words: Words, languages: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The key and the language of every token, and the number of tokens of every text."""
+def _word_keys(words: Words, languages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The key of every token, and the number of tokens of every text."""
+    tokens = words.with_ends()
+    return tokens.hashes() ^ np.repeat(languages, tokens.lengths), tokens.lengths
+
+
+def _count_words(words: Words, languages: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     tokens = words.with_ends()
-    language = np.repeat(languages, tokens.lengths)
-    return tokens.hashes() ^ language, language, tokens.lengths
+    language, codes, counts = _tally(languages, tokens.lengths, tokens.codes.astype(np.int64))
+    return language, tokens.spelling_hashes[codes] ^ language, counts
+
+
+def _tally(languages: np.ndarray, lengths: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of a text's language and one of its ``values``, and their counts. Uses up ``values``."""
+    distinct, index = np.unique(languages, return_inverse=True)
+    values *= len(distinct)
+    values += np.repeat(index, lengths)
+    pairs, counts = np.unique(values, return_counts=True)
+    return distinct[pairs % len(distinct)], pairs // len(distinct), counts
 
 
 @materialized

@@ -58,8 +58,8 @@ class Alphabet(NamedTuple):
     first: int
     shared: int
 
-    def encode(self, words: Words, spelling_hashes: np.ndarray) -> np.ndarray:
-        places = find_sorted(self.hashes, spelling_hashes)
+    def encode(self, words: Words) -> np.ndarray:
+        places = find_sorted(self.hashes, words.spelling_hashes)
         by_outline = self.first + _outlines(words.spellings, self.shared)
         return np.where(places < 0, by_outline, self.symbols[places]).astype(np.int32)[words.codes]
 
@@ -88,7 +88,7 @@ def train_recurrent_model(docs: DataFrame, shape: Shape = Shape(), training: Tra
     def count(piece: pa.RecordBatch) -> dict:
         words = _tokens(piece)
         outlines = _outlines(words.spellings, shared)
-        return {"key": words.spelling_hashes(), "outline": outlines, "n": np.bincount(words.codes)}
+        return {"key": words.spelling_hashes, "outline": outlines, "n": np.bincount(words.codes)}
 
     with small_batches(docs.sparkSession):
         per_piece = map_texts(texts.select("text"), count, "key long, outline long, n long", BATCH_BYTES)
@@ -122,12 +122,11 @@ def score_documents(
     def counted(piece: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
         """Every word gets the share of an unseen one in its symbol. Adding each word's ``gain`` puts that right."""
         words = _tokens(piece)
-        hashes = words.spelling_hashes()
-        symbols = alphabet.encode(words, hashes)
+        symbols = alphabet.encode(words)
         shares = np.add.reduceat(unseen_share[symbols], offsets_of(words.lengths)[:-1])
         # Copying the identities lets go of the texts, which share their buffer.
         columns = {"doc": pa.concat_arrays([piece["doc"]]), "n_tokens": words.lengths, "shares": shares}
-        return pa.record_batch(columns | head.coded_sums(hashes, words.codes, words.lengths)), symbols
+        return pa.record_batch(columns | head.coded_sums(words.spelling_hashes, words.codes, words.lengths)), symbols
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A long text takes many steps however few lanes are left, so those of several pieces take them together."""
@@ -184,7 +183,7 @@ def _averaged_training(
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learner = Learner(Network(shape, parameters.copy()), rate, training.lanes, training.window)
         for words in map(_tokens, pieces(batches, BATCH_BYTES)):
-            learner.learn(alphabet.encode(words, words.spelling_hashes()))
+            learner.learn(alphabet.encode(words))
         if learner.tokens:
             places, tokens = np.arange(len(parameters), dtype=np.int32), np.full(len(parameters), learner.tokens)
             yield pa.record_batch({"place": places, "value": learner.network.parameters, "tokens": tokens})

@@ -122,8 +122,9 @@ def _window_measures(words: Words, width: int) -> dict:
     starts = ranges(offsets_of(words.lengths)[:-1], windows)
     hashes = window_hashes(words.hashes(), starts, width)
     in_text = hashes + np.repeat(np.arange(len(windows), dtype=np.uint64), windows)
-    kinds = pa.array(in_text).dictionary_encode().indices.to_numpy()
-    repeated = starts[np.bincount(kinds)[kinds] > 1]
+    ordered = np.sort(in_text)
+    twice = pa.array(ordered[1:][ordered[1:] == ordered[:-1]])
+    repeated = starts[pc.is_in(in_text, twice).to_numpy(zero_copy_only=False)]
     covered = np.zeros(len(words.codes), bool)
     for place in range(width):
         covered[repeated + place] = True

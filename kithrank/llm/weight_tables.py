@@ -66,10 +66,8 @@ class WeightTable:
         sizes = np.cumsum([count for _, count in histogram])
         cut = next((value for (value, _), size in zip(histogram, sizes) if size > broadcast_entries), -1)
 
-        head = entries.where(level > cut).drop("n").toArrow().sort_by("key")
-        # The place -1 of a missing key finds the 0 at the end.
-        weights = {name: np.append(head[name].to_numpy(), 0.0) for name in names}
-        arrays = entries.sparkSession.sparkContext.broadcast((head["key"].to_numpy(), weights))
+        arrays = entries.sparkSession.sparkContext.broadcast(_sorted_arrays(entries.where(level > cut), names))
+        pa.default_memory_pool().release_unused()
         self.head = SortedHashArrays(arrays, names, is_complete=cut < 0)
         self._tail = entries.where(level <= cut).drop("n")
 
@@ -81,3 +79,11 @@ class WeightTable:
         rest = found.groupBy("_row").agg(F.struct(*(F.sum(name).alias(name) for name in names)).alias("_rest"))
         whole = {name: F.col(name) + F.coalesce(F.col("_rest")[name], F.lit(0.0)) for name in names}
         return rows.drop("missed").join(rest, "_row", "left").withColumns(whole).drop("_row", "_rest")
+
+
+def _sorted_arrays(entries: DataFrame, names: list[str]) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """Each array of weights ends in a 0, which the place -1 of a missing key finds."""
+    head = entries.select("key", *names).toArrow()
+    keys = head["key"].to_numpy()
+    order = np.argsort(keys)
+    return keys[order], {name: np.append(head[name].to_numpy()[order], 0.0) for name in names}

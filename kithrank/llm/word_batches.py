@@ -19,33 +19,28 @@ from kithrank.session import temporary_settings
 
 PIECE_BYTES = 2 << 20
 BATCH_BYTES = 8 << 20
+END_HASH = int(np.uint64(xxhash.xxh3_64_intdigest(b"")).view(np.int64))
 
 # Tasks carry the code that they need, so executors do not have to have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 
 class Words(NamedTuple):
-    """The words of a batch of texts, end to end, as ``codes`` into the distinct ``spellings``."""
+    """The words of a batch of texts, end to end, as ``codes`` into the distinct ``spellings`` and their hashes."""
 
     spellings: pa.Array
+    spelling_hashes: np.ndarray
     codes: np.ndarray
     lengths: np.ndarray
 
-    def spelling_hashes(self) -> np.ndarray:
-        raw = self.spellings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, raw), np.uint64, len(raw)).view(np.int64)
-
     def hashes(self) -> np.ndarray:
-        return self.spelling_hashes()[self.codes]
+        return self.spelling_hashes.take(self.codes)
 
     def with_ends(self) -> "Words":
         """The same, with the empty word after every text to mark its end."""
         spellings = pa.concat_arrays([self.spellings, pa.array([""], self.spellings.type)])
         codes = np.insert(self.codes, np.cumsum(self.lengths), len(self.spellings))
-        return self._make((spellings, codes, self.lengths + 1))
-
-
-END_HASH = int(np.uint64(xxhash.xxh3_64_intdigest(b"")).view(np.int64))
+        return self._make((spellings, np.append(self.spelling_hashes, END_HASH), codes, self.lengths + 1))
 
 
 def split_words(texts: pa.Array) -> Words:
@@ -54,7 +49,9 @@ def split_words(texts: pa.Array) -> Words:
     words = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
     encoded = words.flatten().dictionary_encode()
     lengths = pc.list_value_length(words).fill_null(0).to_numpy().astype(np.int64)
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), lengths)
+    raw = encoded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, raw), np.uint64, len(raw)).view(np.int64)
+    return Words(encoded.dictionary, hashes, encoded.indices.to_numpy(), lengths)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -94,12 +91,6 @@ def window_hashes(hashes: np.ndarray, starts: np.ndarray, width: int) -> np.ndar
     return scramble(combined)
 
 
-def tally(**columns: np.ndarray) -> dict[str, pa.Array]:
-    """The distinct rows of the columns, with their number as ``n``."""
-    counted = pa.table(columns).group_by(list(columns), use_threads=False).aggregate([([], "count_all")])
-    return {name: counted[name].combine_chunks() for name in columns} | {"n": counted["count_all"].combine_chunks()}
-
-
 def pieces(batches: Iterable[pa.RecordBatch], piece_bytes: int) -> Iterator[pa.RecordBatch]:
     """The rows in pieces of about that much ``text``, which bounds a task's memory. A text is never cut."""
     for batch in batches:

@@ -28,8 +28,8 @@ def word_count(text: Column) -> Column:
 
 
 def plain_words(text: Column) -> Column:
-    """The lower-cased runs of letters and digits, which is a text without its case, punctuation and spacing."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    """The lower-cased runs of letters, marks, digits and underscores: a text without case, punctuation and spacing."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{javaUnicodeIdentifierPart}+"), 0)
 
 
 def identity() -> Column:

@@ -12,15 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithrank.functions.rows import let, named
+from kithrank.llm.copy_groups import content_key, copy_groups
 from kithrank.llm.corpus import WORD, identified, without
 from kithrank.llm.kneser_ney import KneserNeyModel, fit_kneser_ney, language_key
 from kithrank.llm.word_batches import (
     Words,
-    as_lists,
     measure_texts,
     offsets_of,
     ranges,
-    scramble,
     small_batches,
     split_words,
     sum_runs,
@@ -31,8 +30,6 @@ from kithrank.sources.scratch import materialize, materialized
 
 SYMBOLS = "[#*$%&|<>]"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-# Each of these odd numbers orders a text's windows in its own way, and the first window is one of the text's probes.
-_PROBE_ORDERS = scramble(np.arange(1, 9)) | np.uint64(1)
 
 
 @dataclass(frozen=True)
@@ -41,10 +38,11 @@ class QualityRules:
 
     It needs ``min_words``, of which at most ``max_repeat_percent`` lie in windows of ``repeat_window`` words that the
     text has twice. Its log perplexity must lie within its language's quartiles, widened by ``lower_fence`` and
-    ``upper_fence`` times their distance. A language with fewer than ``min_documents`` has no band.
+    ``upper_fence`` times their distance, which counts as at least ``min_spread``. A language with fewer than
+    ``min_documents`` original texts has no band.
 
-    The model knows text well that ``copies`` documents have, which is a matter for deduplication and says nothing of
-    quality. So the lower limit falls by the share of a document that is such text.
+    The model knows a passage well that ``copies`` different texts have, which is a matter for deduplication and says
+    nothing of quality. So the lower limit falls by the share of a document that is such text.
     """
 
     min_words: int = 20
@@ -54,6 +52,7 @@ class QualityRules:
     upper_fence: float = 3.0
     min_documents: int = 10
     copies: int = 5
+    min_spread: float = 0.02
 
 
 @materialized
@@ -63,23 +62,26 @@ def judge_quality(
     """Each document's ``COUNTS``, its ``perplexity``, its band, and whether it is ``kept``.
 
     ``base_failed`` says that it breaks a rule on counts. The bands come from all other documents. Without a
-    ``model``, one is fitted to ``docs``. A short text's perplexity is the noisier, so below its language's median
-    length the fences widen by the square root of the shortfall. A perplexity on a limit is inside.
+    ``model``, one is fitted to ``docs``. In both, a text with its copies and near copies counts once. A short text's
+    perplexity is the noisier, so below its language's median length the fences widen by the square root of the
+    shortfall. A perplexity on a limit is inside.
 
     A null or empty text has no words and fails, and texts of any length are read whole. A null ``lang`` is a language
     of its own. There is one row per input row, repeated ones included, and none for an empty table.
     """
-    model = model or fit_kneser_ney(docs)
+    groups = copy_groups(docs, rules.copies)
+    model = model or fit_kneser_ney(_originals(docs, groups))
     n_words, surprise = F.col("n_words"), F.col("surprise")
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     per_token = -F.col("weight") / (n_words + 1)
     verdicts = {"base_failed": (n_words < rules.min_words) | is_repetitive, "surprise": per_token}
     scored = materialize(_measured(docs, model, rules.repeat_window).withColumns(verdicts))
-    banded = salted_lookup(scored, _quartiles(scored, rules.min_documents), ["language"], ["doc"], "left")
-    banded = banded.join(_copied_shares(scored, rules.copies), "doc", "left").fillna({"copied": 0.0})
+    grouped = materialize(salted_lookup(scored, groups, ["content"], ["doc"]))
+    banded = salted_lookup(grouped, _quartiles(grouped, rules.min_documents), ["language"], ["doc"], "left")
 
     low, high = F.col("quartiles")[0], F.col("quartiles")[1]
-    reach = (high - low) * F.sqrt(F.greatest(F.col("usual_words") / (n_words + 1), F.lit(1.0)))
+    spread = F.greatest(high - low, F.lit(rules.min_spread))
+    reach = spread * F.sqrt(F.greatest(F.col("usual_words") / (n_words + 1), F.lit(1.0)))
     lower, upper = (low - rules.lower_fence * reach) * (1 - F.col("copied")), high + rules.upper_fence * reach
     kept = ~F.col("base_failed") & F.coalesce(F.round(surprise, 3).between(lower, upper), F.lit(True))
     figures = named(perplexity=10**surprise, min_perplexity=10**lower, max_perplexity=10**upper)
@@ -91,6 +93,12 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
     return without(docs, judge_quality(docs, rules).where(~F.col("kept")), also_by=["lang"])
 
 
+def _originals(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """One row for each text that is no near copy."""
+    texts = identified(docs, lang="lang", content=content_key()).drop("doc").distinct()
+    return texts.join(groups.where("is_original"), "content", "left_semi").withColumn("doc_id", F.col("content"))
+
+
 def _measured(docs: DataFrame, model: KneserNeyModel, repeat_window: int) -> DataFrame:
     """The counts of each document, and its log10 probability as ``weight``."""
     coder, head = model.coder, model.weights.head
@@ -102,11 +110,12 @@ def _measured(docs: DataFrame, model: KneserNeyModel, repeat_window: int) -> Dat
             "n_words": words.lengths,
             "word_chars": sum_runs(characters.to_numpy()[words.codes], words.lengths),
             "n_symbols": sum_runs(symbols.to_numpy()[words.codes], words.lengths),
-            **_window_measures(words, repeat_window),
+            "n_repeat_words": _repeated_words(words, repeat_window),
         } | head.sums(*coder.model_keys(words, piece["language"].to_numpy()))
 
-    texts = identified(docs, lang="lang", language=language_key()).withColumn("n_dup_lines", _repeated_lines())
-    schema = f"n_words long, word_chars long, n_symbols long, n_repeat_words long, probes array<bigint>, {head.schema}"
+    texts = identified(docs, lang="lang", language=language_key(), content=content_key())
+    texts = texts.withColumn("n_dup_lines", _repeated_lines())
+    schema = f"n_words long, word_chars long, n_symbols long, n_repeat_words long, {head.schema}"
     with small_batches(docs.sparkSession):
         return model.weights.completed(measure_texts(texts, measure, schema))
 
@@ -116,8 +125,8 @@ def _repeated_lines() -> Column:
     return let(worded, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))).cast("long")
 
 
-def _window_measures(words: Words, width: int) -> dict:
-    """For each text, how many words lie in a window that the text has more than once, and its min-hash ``probes``."""
+def _repeated_words(words: Words, width: int) -> np.ndarray:
+    """For each text, how many words lie in a window that the text has more than once."""
     windows = np.maximum(words.lengths - width + 1, 0)
     starts = ranges(offsets_of(words.lengths)[:-1], windows)
     hashes = window_hashes(words.hashes(), starts, width)
@@ -128,25 +137,13 @@ def _window_measures(words: Words, width: int) -> dict:
     covered = np.zeros(len(words.codes), bool)
     for place in range(width):
         covered[repeated + place] = True
-    firsts = offsets_of(windows)[:-1][windows > 0]
-    probes = np.column_stack([np.minimum.reduceat(hashes * order, firsts) for order in _PROBE_ORDERS])
-    return {
-        "n_repeat_words": sum_runs(covered, words.lengths),
-        "probes": as_lists(probes.ravel(), len(_PROBE_ORDERS) * (windows > 0)),
-    }
-
-
-def _copied_shares(scored: DataFrame, copies: int) -> DataFrame:
-    """The share of each document's probes that at least ``copies`` documents have, where it is above 0."""
-    probes = scored.select("doc", F.explode("probes").alias("probe"))
-    common = probes.groupBy("probe").count().where(F.col("count") >= copies)
-    copied = salted_lookup(probes, common, ["probe"], ["doc"]).groupBy("doc")
-    return copied.agg((F.count_distinct("probe") / len(_PROBE_ORDERS)).alias("copied"))
+    return sum_runs(covered, words.lengths)
 
 
 def _quartiles(scored: DataFrame, min_documents: int) -> DataFrame:
     """Per language, exact quantiles of rounded values, which Spark takes from histograms of bounded size."""
-    sound = scored.where(~F.col("base_failed")).groupBy("language")
+    originals = scored.where(F.col("is_original") & ~F.col("base_failed"))
+    sound = originals.dropDuplicates(["content"]).groupBy("language")
     figures = named(
         quartiles=F.percentile(F.round("surprise", 3), [0.25, 0.75]),
         usual_words=F.exp(F.median(F.round(F.log1p("n_words"), 2))),

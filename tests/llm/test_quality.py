@@ -35,17 +35,36 @@ def test_each_language_has_its_own_band(spark):
     clean = [(doc, text_of(doc, rng.randrange(20, 500)), "en") for doc in range(300)]
     # A language of few words, whose usual perplexity would be too low for the other one.
     clean += [(doc, " ".join(rng.choices("abcdefghijkl", k=200)), "xx") for doc in range(300, 400)]
-    # A text with so many copies that the model knows it well.
-    clean += [(-doc, text_of("copied", 200, "v") + " extra" * (doc % 2), "en") for doc in range(1, 80)]
+    # A sound text stays, however many copies it has.
+    clean += [(-doc, text_of("copied", 200) + " extra" * (doc % 2), "en") for doc in range(101, 180)]
     # Deliberately corrupted texts: gibberish, a table, and a text under the wrong language.
     junk = [
         (400, " ".join(f"q{rng.random()}" for _ in range(300)), "en"),
         (401, " | ".join(prose("table", 150)), "en"),
         (402, text_of("misplaced", 200), "xx"),
     ]
+    # Nor do copies save a text none of whose words belong to its language.
+    junk += [(-doc, text_of("copied", 200, "v") + " extra" * (doc % 2), "en") for doc in range(1, 80)]
     assert_rows(drop_low_quality(documents(spark, clean + junk)).select("doc_id"), [row[:1] for row in clean])
 
 
+@pytest.mark.parametrize("own_words", [0, 2])
+def test_copies_in_a_third_of_the_rows_change_no_verdict(spark, own_words):
+    clean = [(doc, text_of(doc, 100 + doc), "de" if doc < 60 else "en") for doc in range(400)]
+    copies = [(-doc, f"{clean[57][1]} {text_of(-doc, own_words)}", "de") for doc in range(1, 202)]
+    # Deliberately corrupted texts, made up for the test.
+    junk = [(doc, text_of(doc, 150, f"q{doc}"), "de") for doc in (400, 401)]
+    kept = drop_low_quality(documents(spark, clean + copies + junk))
+    assert_rows(kept.select("doc_id"), [row[:1] for row in clean + copies])
+
+
+def test_a_band_has_a_least_width(spark):
+    model = fit_kneser_ney(documents(spark, [(0, text_of(0, 500))]))
+    # Texts of unknown words only, which all have the same perplexity.
+    judged = judge_quality(documents(spark, [(doc, text_of(doc, 50, "v")) for doc in range(20)]), model=model)
+    assert judged.where("kept and max_perplexity > 1.2 * min_perplexity").count() == 20
+
+
 def test_odd_rows_and_counts(spark):
     eight, own = "a b c d e f g h ", [f"own{place}" for place in range(60)]
     texts = [

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithrank.functions.rows import named
+from kithrank.graph.components import contract_fully
+from kithrank.graph.contraction import final_labels
 from kithrank.llm.corpus import identified
 from kithrank.llm.word_batches import (
     as_lists,
@@ -32,10 +34,11 @@ def content_key() -> Column:
 
 @materialized
 def copy_groups(docs: DataFrame, copies: int) -> DataFrame:
-    """For each distinct ``content``: whether it ``is_original``, and the share of it that is much ``copied``.
+    """For each distinct ``content``: whether it ``is_original``, its much ``copied`` share, and its ``family``.
 
     A text is a near copy if texts of its language that come before it in hash order have half of its probes. A probe
-    is much copied if ``copies`` different texts have it.
+    is much copied if ``copies`` different texts have it. A text is of one family with the earlier text from which it
+    has the most probes, if those are at least a quarter.
     """
     content, first = F.col("content"), F.col("first")
     with small_batches(docs.sparkSession):
@@ -49,7 +52,16 @@ def copy_groups(docs: DataFrame, copies: int) -> DataFrame:
         copied=F.count_if(F.col("texts") >= copies) / len(_PROBE_ORDERS),
     )
     described = probed.select(content).join(shared.groupBy(content).agg(*shares), "content", "left").fillna(0.0)
-    return described.select(content, "copied", (F.col("borrowed") < 0.5).alias("is_original"))
+    related = described.join(_families(probed, shared), "content")
+    return related.select(content, "copied", "family", (F.col("borrowed") < 0.5).alias("is_original"))
+
+
+def _families(probed: DataFrame, shared: DataFrame) -> DataFrame:
+    loans = shared.where(F.col("first") != F.col("content")).groupBy("content", "first").count()
+    large = loans.where(4 * F.col("count") >= len(_PROBE_ORDERS)).groupBy(F.col("content").alias("neighbor"))
+    links = large.agg(F.max_by("first", F.struct("count", "first")).alias("node")).select("node", "neighbor")
+    labels = final_labels([probed.select(*named(node="content", label="content")), *contract_fully(links)])
+    return labels.select(*named(content="node", family="label"))
 
 
 def _probes(piece: pa.RecordBatch) -> dict:

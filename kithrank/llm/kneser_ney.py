@@ -1,17 +1,19 @@
 """An interpolated, modified Kneser-Ney model for each language (Chen and Goodman, 1998), counted by Spark.
 
-A language's most frequent words are symbols of their own. All other words are the symbol ``RARE`` in an n-gram, and
-divide its probability by their exact counts. Every word and n-gram is counted and none is pruned, yet a context has at
-most one row per symbol, so no step has a hot key. Nor can the model learn its own documents by heart, which would make
-their perplexities meaningless.
+Every word is a symbol of its own, known by its 64-bit hash, and every n-gram is counted and none pruned. Such a model
+learns its documents by heart, so it should score only texts that it has not counted.
+
+A model of sentence patterns keeps only a language's most frequent words apart. All others are the symbol ``RARE`` in
+its n-grams, and divide its probability by their exact counts.
 
 The model is stored so that a text's log probability is a plain sum over its words and its n-grams of all orders. An
 n-gram's weight is what it adds to the backed-off estimate, plus the back-off cost of the word that follows it.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import xor
 from typing import NamedTuple
 
 import numpy as np
@@ -30,56 +32,59 @@ from kithrank.llm.word_batches import (
     map_texts,
     offsets_of,
     ranges,
+    scramble,
     small_batches,
     split_words,
 )
-from kithrank.operators.skew import top_per_group
+from kithrank.operators.skew import salted_lookup, top_per_group
 from kithrank.sources.scratch import materialize, materialized, snapshot
 
-START, END, RARE = 0, 1, 2
+START, RARE = scramble(np.arange(1, 3)).view(np.int64).tolist()
 PSEUDO_COUNT = 0.5
-# A word needs this share of the corpus to be a symbol, so a million symbols suffice for any number of languages.
+# A frequent word needs this share of the corpus, so there are at most a million for any number of languages.
 _LEAST_SHARE = 1e-6
 
 
 class Coder(NamedTuple):
-    """Turns texts into model keys. ``keys`` are the frequent words', and ``symbols`` theirs and then ``RARE``."""
+    """Turns texts into model keys. With the keys of ``frequent`` words, all other words are ``RARE``."""
 
-    keys: np.ndarray
-    symbols: np.ndarray
+    frequent: np.ndarray | None
     order: int
-    bits: int
-
-    def ngrams(self, word_keys: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The longest n-gram that ends at each token, as the digits of one integer."""
-        symbols = self.symbols.take(pc.index_in(word_keys, pa.array(self.keys)).fill_null(-1).to_numpy())
-        offsets = offsets_of(lengths)
-        symbols[offsets[1:] - 1] = END
-        packed = symbols.copy()
-        for back in range(1, self.order):
-            symbols = np.roll(symbols, 1)
-            symbols[offsets[:-1]] = START
-            packed |= symbols << self.bits * back
-        return packed
-
-    def count_ngrams(self, words: Words, languages: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+
+    def ngrams(self, word_keys: np.ndarray, lengths: np.ndarray, languages: np.ndarray) -> list[np.ndarray]:
+        """The symbols of the longest n-gram that ends at each token, from the last to the first."""
+        offsets, symbols = offsets_of(lengths), [word_keys]
+        if self.frequent is not None:
+            is_own = pc.is_in(word_keys, pa.array(self.frequent)).to_numpy(zero_copy_only=False)
+            is_own[offsets[1:] - 1] = True
+            symbols = [np.where(is_own, word_keys, np.repeat(languages ^ RARE, lengths))]
+        for _ in range(1, self.order):
+            symbols.append(np.roll(symbols[-1], 1))
+            symbols[-1][offsets[:-1]] = languages ^ START
+        return symbols
+
+    def count_ngrams(self, words: Words, languages: np.ndarray) -> tuple[np.ndarray, ...]:
         word_keys, lengths = _word_keys(words, languages)
-        return _tally(languages, lengths, self.ngrams(word_keys, lengths))
+        symbols = self.ngrams(word_keys, lengths, languages)
+        codes = pa.array(_ngram_keys(symbols)).dictionary_encode().indices.to_numpy()
+        counts = np.bincount(codes)
+        places = np.empty_like(counts)
+        places[codes] = np.arange(len(codes))
+        return np.repeat(languages, lengths)[places], *(column[places] for column in symbols), counts
 
     def model_keys(self, words: Words, languages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All keys whose weights add up to the log probability of each text, and how many each text has."""
         word_keys, lengths = _word_keys(words, languages)
         # Before each text's tokens comes a row for the n-grams of nothing but START, which are contexts only.
         tokens = ranges(offsets_of(lengths + 1)[:-1] + 1, lengths)
-        packed = np.zeros(len(word_keys) + len(lengths), np.int64)
-        packed[tokens] = self.ngrams(word_keys, lengths)
-        language = np.repeat(languages, lengths + 1)
-        keys = np.empty((len(packed), self.order + 1), np.int64)
-        keys[:, 0] = language ^ END_HASH
-        keys[tokens, 0] = word_keys
+        symbols = np.tile(np.repeat(languages ^ START, lengths + 1), (self.order, 1))
+        symbols[:, tokens] = self.ngrams(word_keys, lengths, languages)
+        keys = np.empty((symbols.shape[1], self.order + 1), np.int64)
         for length in range(1, self.order + 1):
-            mark = 1 << self.bits * length
-            keys[:, length] = (packed & (mark - 1) | mark) ^ language
+            keys[:, length] = _ngram_keys(symbols[:length])
+        keys[:, 0] = keys[:, self.order]
+        # Where all words are symbols, each starts out as an unseen one. Otherwise it brings its share of RARE.
+        keys[tokens, 0] = np.repeat(_ngram_keys([languages ^ RARE]), lengths) if self.frequent is None else word_keys
         return keys.ravel(), (lengths + 1) * (self.order + 1)
 
 
@@ -89,40 +94,68 @@ class KneserNeyModel:
     weights: WeightTable
 
 
-def language_key() -> Column:
+def language_key(lang: Column | str = "lang") -> Column:
     """A hash of ``lang``, for which null is a language like any other."""
-    return F.xxhash64("lang", F.lit("language"))
+    return F.xxhash64(lang, F.lit("language"))
 
 
 def fit_kneser_ney(
-    docs: DataFrame, order: int = 3, frequent_words: int = 253, broadcast_entries: int = DEFAULT_BROADCAST_ENTRIES
+    docs: DataFrame,
+    order: int = 3,
+    frequent_words: int | None = None,
+    broadcast_entries: int = DEFAULT_BROADCAST_ENTRIES,
 ) -> KneserNeyModel:
-    """Count all of ``docs``. Words keep their case and punctuation, and each text closes with an end token."""
-    bits = (RARE + frequent_words).bit_length()
-    if order < 2 or bits * order > 40:
-        raise ValueError("the order must be at least 2, and an n-gram's symbols must fit into 40 bits")
+    """Count all of ``docs``. Words keep their case and punctuation, and each text closes with an end token.
+
+    The n-grams tell all words apart, unless a number of ``frequent_words`` asks for a model of sentence patterns.
+    """
+    if not 2 <= order <= 20:
+        raise ValueError("the order must lie between 2 and 20")
     texts = identified(docs, language=language_key()).drop("doc")
 
-    def counted(name: str, tally: Callable[[Words, np.ndarray], tuple]) -> DataFrame:
+    def counted(names: list[str], tally: Callable[[Words, np.ndarray], tuple]) -> DataFrame:
+        columns = ["language", *names, "n"]
+
         def count(piece: pa.RecordBatch) -> dict:
-            return dict(zip(("language", name, "n"), tally(split_words(piece["text"]), piece["language"].to_numpy())))
+            return dict(zip(columns, tally(split_words(piece["text"]), piece["language"].to_numpy())))
 
-        per_piece = map_texts(texts, count, f"language long, {name} long, n long", BATCH_BYTES // 2)
-        return per_piece.groupBy("language", name).agg(F.sum("n").alias("n"))
+        per_piece = map_texts(texts, count, ", ".join(f"{name} long" for name in columns), BATCH_BYTES // 2)
+        return per_piece.groupBy("language", *names).agg(F.sum("n").alias("n"))
 
     with small_batches(docs.sparkSession):
-        words = snapshot(counted("key", _count_words), tokens=F.sum("n"))
-        is_word = F.col("key").bitwiseXOR(F.col("language")) != END_HASH
-        common = words.rows.where(is_word & (F.col("n") >= _LEAST_SHARE * (words.metrics["tokens"] or 0)))
-        frequent = materialize(top_per_group(common, ["language"], [F.desc("n"), "key"], frequent_words))
-        listed = frequent.toArrow().sort_by("key")
-        symbols = np.append(listed["rank"].to_numpy().astype(np.int64), 0) + RARE
-        coder = Coder(listed["key"].to_numpy(), symbols, order, bits)
-        entries = _entries(words.rows, frequent, counted("ngram", coder.count_ngrams), coder)
-    words.discard()
+        if frequent_words is None:
+            coder = Coder(None, order)
+            entries = _entries(counted(_symbols(order), coder.count_ngrams), order)
+        else:
+            words = snapshot(counted(["key"], _count_words), tokens=F.sum("n"))
+            proper = words.rows.where(F.col("key").bitwiseXOR(F.col("language")) != END_HASH)
+            common = proper.where(F.col("n") >= _LEAST_SHARE * (words.metrics["tokens"] or 0))
+            frequent = materialize(top_per_group(common, ["language"], [F.desc("n"), "key"], frequent_words))
+            coder = Coder(frequent.toArrow()["key"].to_numpy(), order)
+            rare = proper.join(F.broadcast(frequent), "key", "left_anti")
+            entries = _entries(counted(_symbols(order), coder.count_ngrams), order, rare)
+            words.discard()
     return KneserNeyModel(coder, WeightTable(entries, broadcast_entries))
 
 
+def _symbols(length: int) -> list[str]:
+    """The columns of an n-gram, from its last symbol to its first."""
+    return [f"back{back}" for back in range(length)]
+
+
+def _ngram_keys(symbols: Sequence[np.ndarray]) -> np.ndarray:
+    """The XOR of an n-gram's length and its symbols, each rotated by its place."""
+    unsigned = enumerate(column.view(np.uint64) for column in symbols)
+    rotated = (column << np.uint64(back) | column >> np.uint64(-back % 64) for back, column in unsigned)
+    return reduce(xor, rotated).view(np.int64) ^ len(symbols)
+
+
+def _ngram_key(symbols: Sequence[str]) -> Column:
+    """The same as ``_ngram_keys``, for columns."""
+    rotated = (F.shiftleft(s, back).bitwiseOR(F.shiftrightunsigned(s, -back % 64)) for back, s in enumerate(symbols))
+    return reduce(lambda a, b: a.bitwiseXOR(b), rotated).bitwiseXOR(len(symbols))
+
+
 def _word_keys(words: Words, languages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The key of every token, and the number of tokens of every text."""
     tokens = words.with_ends()
@@ -145,55 +178,59 @@ def _tally(languages: np.ndarray, lengths: np.ndarray, values: np.ndarray) -> tu
 
 
 @materialized
-def _entries(words: DataFrame, frequent: DataFrame, longest: DataFrame, coder: Coder) -> DataFrame:
-    """The log10 ``weight`` of every ``key``, with its number of uses ``n``."""
-    n, ngram = F.col("n"), F.col("ngram")
-    is_rare = F.isnull("rank") & (F.col("key").bitwiseXOR(F.col("language")) != END_HASH)
-    ranked = words.join(F.broadcast(frequent.select("key", "rank")), "key", "left")
-    rare_mass = F.sum(F.when(is_rare, n + PSEUDO_COUNT).otherwise(0.0)) + PSEUDO_COUNT
-    languages = ranked.groupBy("language").agg(*named(symbols=F.count("rank") + RARE, rare_mass=rare_mass))
+def _entries(longest: DataFrame, order: int, rare: DataFrame | None = None) -> DataFrame:
+    """The log10 ``weight`` of every ``key``, with its number of uses ``n``. ``rare`` has the words that are RARE."""
+    n, probability = F.col("n"), F.col("probability")
 
-    def ending(length: int) -> Column:
-        return ngram.bitwiseAND((1 << coder.bits * length) - 1)
+    def entry(rows: DataFrame, symbols: list[str], factor: Column) -> DataFrame:
+        return rows.select(*named(key=_ngram_key(symbols), n=n, weight=F.log10(factor)))
 
-    def entry(rows: DataFrame, packed: Column, length: int, factor: Column) -> DataFrame:
-        key = packed.bitwiseOR(1 << coder.bits * length).bitwiseXOR(F.col("language"))
-        return rows.select(*named(key=key, n=n, weight=F.log10(factor)))
+    def is_symbol(name: str, symbol: int) -> Column:
+        return F.col(name) == F.col("language").bitwiseXOR(symbol)
 
     # Below the highest order, an n-gram counts once for each different symbol that it follows.
-    counts = {coder.order: materialize(longest).withColumn("count", n)}
-    for length in range(coder.order - 1, 0, -1):
-        shorter = counts[length + 1].groupBy("language", ending(length).alias("ngram"))
+    counts = {order: materialize(longest).withColumn("count", n)}
+    for length in range(order - 1, 0, -1):
+        shorter = counts[length + 1].groupBy("language", *_symbols(length))
         counts[length] = materialize(shorter.agg(*named(n=F.sum(n), count=F.count("*"))))
 
-    lower = materialize(_unigrams(counts[1], languages, coder.bits))
-    unseen_share = F.when(ngram == RARE, PSEUDO_COUNT / F.col("rare_mass")).otherwise(1.0)
-    parts = [entry(lower, ngram, 1, F.col("probability") * unseen_share)]
-    for length in range(2, coder.order + 1):
-        contexts = _contexts(counts[length], coder.bits)
-        shorter = lower.select("language", *named(ending=ngram, shorter="probability"))
+    lower, is_rare, gains = materialize(_unigrams(counts[1])), is_symbol("back0", RARE), []
+    if rare is None:
+        used = lower.withColumn("n", F.when(is_rare, F.col("tokens")).otherwise(n))
+        parts = [entry(used, _symbols(1), probability / F.when(is_rare, 1.0).otherwise(F.col("unseen")))]
+    else:
+        masses = rare.groupBy("language").agg((F.sum(n + PSEUDO_COUNT) + PSEUDO_COUNT).alias("rare_mass"))
+        unseen_share = F.coalesce(F.when(is_rare, PSEUDO_COUNT / F.col("rare_mass")), F.lit(1.0))
+        parts = [entry(lower.join(masses, "language", "left"), _symbols(1), probability * unseen_share)]
+        gains = [rare.select("key", n, F.log10(1 + n / PSEUDO_COUNT).alias("weight"))]
+    for length in range(2, order + 1):
+        symbols, contexts = _symbols(length), _contexts(counts[length], length)
+        shorter = lower.select("language", *symbols[:-1], probability.alias("shorter"))
         backed_off = F.col("backoff") * F.col("shorter")
-        discounted = _discounted(counts[length], contexts, coder.bits).withColumn("ending", ending(length - 1))
-        lower = discounted.join(shorter, ["language", "ending"]).withColumn("probability", F.col("own") + backed_off)
-        lower = materialize(lower) if length < coder.order else lower
-        parts += [
-            entry(contexts, F.col("context"), length - 1, F.col("backoff")),
-            entry(lower, ngram, length, F.col("probability") / backed_off),
-        ]
+        lower = _looked_up(_discounted(counts[length], contexts, length), shorter, symbols[:-1], symbols[-1])
+        lower = lower.withColumn("probability", F.col("own") + backed_off)
+        lower = materialize(lower) if length < order else lower
+        parts += [entry(contexts, symbols[1:], F.col("backoff")), entry(lower, symbols, probability / backed_off)]
 
     # The longest n-grams are never contexts, so only the shorter ones have two weights to add.
     *short, long = parts
     merged = reduce(DataFrame.unionByName, short).groupBy("key").agg(*named(n=F.max(n), weight=F.sum("weight")))
-    opening = entry(contexts.where(F.col("context") == START), F.col("context"), coder.order, F.lit(1.0))
-    gains = ranked.select("key", n, F.when(is_rare, F.log10(1 + n / PSEUDO_COUNT)).otherwise(0.0).alias("weight"))
-    return reduce(DataFrame.unionByName, [merged, long, opening, gains])
+    opening = entry(contexts.where(is_symbol("back1", START)), ["back1"] * order, F.lit(1.0))
+    return reduce(DataFrame.unionByName, [merged, long, opening, *gains])
+
 
+def _looked_up(ngrams: DataFrame, table: DataFrame, symbols: list[str], other_symbol: str) -> DataFrame:
+    """Join on the language and ``symbols``. A single common word stands in very many n-grams, so those are spread."""
+    keys = ["language", *symbols]
+    return ngrams.join(table, keys) if len(symbols) > 1 else salted_lookup(ngrams, table, keys, [other_symbol])
 
-def _contexts(counts: DataFrame, bits: int) -> DataFrame:
+
+def _contexts(counts: DataFrame, length: int) -> DataFrame:
     """Each context's ``total`` count, its language's three ``discounts``, and the ``backoff`` share that they free."""
+    context = ["language", *_symbols(length)[1:]]
     having = {times: F.col(f"having{times}") for times in (1, 2, 3, 4)}
     tallies = [F.count_if(F.col("count") == times).alias(f"having{times}") for times in having]
-    grouped = counts.groupBy("language", F.shiftright("ngram", bits).alias("context"))
+    grouped = counts.groupBy(context)
     contexts = materialize(grouped.agg(*named(n=F.sum("n"), total=F.sum("count"), followers=F.count("*")), *tallies))
 
     def discount(times: int) -> Column:
@@ -206,22 +243,24 @@ def _contexts(counts: DataFrame, bits: int) -> DataFrame:
     discounts, more = F.col("discounts"), F.col("followers") - having[1] - having[2]
     freed = discounts[0] * having[1] + discounts[1] * having[2] + discounts[2] * more
     backoff = (freed / F.col("total")).alias("backoff")
-    return contexts.join(by_language, "language").select("language", "context", "n", "total", discounts, backoff)
+    return contexts.join(F.broadcast(by_language), "language").select(*context, "n", "total", discounts, backoff)
 
 
-def _discounted(counts: DataFrame, contexts: DataFrame, bits: int) -> DataFrame:
+def _discounted(counts: DataFrame, contexts: DataFrame, length: int) -> DataFrame:
     """The n-grams with their context's ``backoff``, and the probability that they keep as their ``own``."""
-    count = F.col("count")
-    joined = counts.withColumn("context", F.shiftright("ngram", bits)).join(contexts.drop("n"), ["language", "context"])
+    count, symbols = F.col("count"), _symbols(length)
+    joined = _looked_up(counts, contexts.drop("n"), symbols[1:], symbols[0])
     own = (count - F.element_at("discounts", F.least(count, F.lit(3)).cast("int"))) / F.col("total")
-    return joined.select("language", "ngram", "n", "backoff", own.alias("own"))
-
-
-def _unigrams(counts: DataFrame, languages: DataFrame, bits: int) -> DataFrame:
-    """The ``probability`` of every symbol of a language, seen or not. Below this lies the uniform distribution."""
-    contexts = _contexts(counts, bits)
-    everything = languages.join(contexts.select("language", "backoff"), "language")
-    everything = everything.withColumn("ngram", F.explode(F.sequence(F.lit(END).cast("long"), "symbols")))
-    seen = _discounted(counts, contexts, bits).drop("backoff")
-    probability = F.col("own") + F.col("backoff") / F.col("symbols")
-    return everything.join(seen, ["language", "ngram"], "left").fillna(0).withColumn("probability", probability)
+    return joined.select("language", *symbols, "n", "backoff", own.alias("own"))
+
+
+def _unigrams(counts: DataFrame) -> DataFrame:
+    """The ``probability`` of every symbol seen, and of RARE, seen or not. Below this lies the uniform distribution."""
+    contexts, rare = materialize(_contexts(counts, 1)), F.col("language").bitwiseXOR(RARE)
+    sizes = counts.groupBy("language").agg((F.count_if(F.col("back0") != rare) + 1).alias("symbols"))
+    figures = named(tokens="n", unseen=F.col("backoff") / F.col("symbols"))
+    languages = contexts.join(sizes, "language").select("language", *figures)
+    blank = contexts.select("language", *named(back0=rare, n=F.lit(0), own=F.lit(0.0)))
+    everything = _discounted(counts, contexts, 1).drop("backoff").unionByName(blank).groupBy("language", "back0")
+    summed = everything.agg(*named(n=F.sum("n"), own=F.sum("own"))).join(F.broadcast(languages), "language")
+    return summed.withColumn("probability", F.col("own") + F.col("unseen"))

@@ -1,6 +1,9 @@
 """Rejecting documents by simple counts, and by how surprising they are to their language's n-gram model.
 
 Too high a perplexity means garbled text. Too low a one means filler, such as tables and lists of one pattern.
+
+Two models are asked. One has n-grams of all words, and sees words that do not belong together. The other has only the
+patterns that frequent words and marks form with the rest, and sees a table whatever words fill it.
 """
 
 from dataclasses import dataclass
@@ -26,10 +29,11 @@ from kithrank.llm.word_batches import (
     window_hashes,
 )
 from kithrank.operators.skew import salted_lookup
-from kithrank.sources.scratch import materialize, materialized
+from kithrank.sources.scratch import materialize, materialized, snapshot
 
 SYMBOLS = "[#*$%&|<>]"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+_PATTERN_WORDS = 253
 
 
 @dataclass(frozen=True)
@@ -41,8 +45,8 @@ class QualityRules:
     ``upper_fence`` times their distance, which counts as at least ``min_spread``. A language with fewer than
     ``min_documents`` original texts has no band.
 
-    The model knows a passage well that ``copies`` different texts have, which is a matter for deduplication and says
-    nothing of quality. So the lower limit falls by the share of a document that is such text.
+    The pattern model knows a passage well that ``copies`` different texts have, which is a matter for deduplication and
+    says nothing of quality. So the lower limit falls by the share of a document that is such text.
     """
 
     min_words: int = 20
@@ -66,25 +70,42 @@ def judge_quality(
     perplexity is the noisier, so below its language's median length the fences widen by the square root of the
     shortfall. A perplexity on a limit is inside.
 
+    The fitted model has two folds, and a text is scored by the one that has neither it nor its copies; if that fold has
+    nothing of the language, the perplexity is null. The limits of a pattern model hold too, and are given as
+    perplexities of the whole model. The lower limit is the pattern model's alone, since the whole model knows every
+    quoted passage by heart. A ``model`` that is passed in takes the place of both.
+
     A null or empty text has no words and fails, and texts of any length are read whole. A null ``lang`` is a language
     of its own. There is one row per input row, repeated ones included, and none for an empty table.
     """
     groups = copy_groups(docs, rules.copies)
-    model = model or fit_kneser_ney(_originals(docs, groups))
-    n_words, surprise = F.col("n_words"), F.col("surprise")
+    if model is None:
+        texts = snapshot(_distinct_texts(docs).join(groups, "content"))
+        groups = _held_out_weights(texts.rows)
+        model = fit_kneser_ney(texts.rows.where("is_original"), frequent_words=_PATTERN_WORDS)
+        texts.discard()
+    n_words, surprise, pattern_surprise = F.col("n_words"), F.col("surprise"), F.col("pattern_surprise")
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
-    per_token = -F.col("weight") / (n_words + 1)
-    verdicts = {"base_failed": (n_words < rules.min_words) | is_repetitive, "surprise": per_token}
-    scored = materialize(_measured(docs, model, rules.repeat_window).withColumns(verdicts))
-    grouped = materialize(salted_lookup(scored, groups, ["content"], ["doc"]))
-    banded = salted_lookup(grouped, _quartiles(grouped, rules.min_documents), ["language"], ["doc"], "left")
-
-    low, high = F.col("quartiles")[0], F.col("quartiles")[1]
-    spread = F.greatest(high - low, F.lit(rules.min_spread))
-    reach = spread * F.sqrt(F.greatest(F.col("usual_words") / (n_words + 1), F.lit(1.0)))
-    lower, upper = (low - rules.lower_fence * reach) * (1 - F.col("copied")), high + rules.upper_fence * reach
-    kept = ~F.col("base_failed") & F.coalesce(F.round(surprise, 3).between(lower, upper), F.lit(True))
-    figures = named(perplexity=10**surprise, min_perplexity=10**lower, max_perplexity=10**upper)
+    verdicts = {
+        "base_failed": (n_words < rules.min_words) | is_repetitive,
+        "surprise": -F.col("held_out" if "held_out" in groups.columns else "weight") / (n_words + 1),
+        "pattern_surprise": -F.col("weight") / (n_words + 1),
+    }
+    measured = materialize(_measured(docs, model, rules.repeat_window))
+    scored = materialize(salted_lookup(measured, groups, ["content"], ["doc"]).withColumns(verdicts))
+    banded = salted_lookup(scored, _quartiles(scored, rules.min_documents), ["language"], ["doc"], "left")
+
+    def limits(quartiles: str) -> tuple[Column, Column]:
+        low, high = F.col(quartiles)[0], F.col(quartiles)[1]
+        spread = F.greatest(high - low, F.lit(rules.min_spread))
+        reach = spread * F.sqrt(F.greatest(F.col("usual_words") / (n_words + 1), F.lit(1.0)))
+        return (low - rules.lower_fence * reach) * (1 - F.col("copied")), high + rules.upper_fence * reach
+
+    (lower, upper), (_, ceiling) = limits("pattern_quartiles"), limits("quartiles")
+    is_inside = F.round(pattern_surprise, 3).between(lower, upper) & (F.round(surprise, 3) <= ceiling)
+    kept, shift = ~F.col("base_failed") & F.coalesce(is_inside, F.lit(True)), surprise - pattern_surprise
+    least, most = lower + shift, F.least(upper + shift, ceiling)
+    figures = named(perplexity=10**surprise, min_perplexity=10**least, max_perplexity=10**most)
     return banded.select("doc.*", "lang", *COUNTS, "base_failed", kept.alias("kept"), *figures)
 
 
@@ -93,10 +114,27 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
     return without(docs, judge_quality(docs, rules).where(~F.col("kept")), also_by=["lang"])
 
 
-def _originals(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """One row for each text that is no near copy."""
+def _distinct_texts(docs: DataFrame) -> DataFrame:
+    """One document for each ``content``, which is also its ID."""
     texts = identified(docs, lang="lang", content=content_key()).drop("doc").distinct()
-    return texts.join(groups.where("is_original"), "content", "left_semi").withColumn("doc_id", F.col("content"))
+    return texts.withColumn("doc_id", F.col("content"))
+
+
+@materialized
+def _held_out_weights(texts: DataFrame) -> DataFrame:
+    """Each text's log10 probability, as ``held_out``, under the originals of the fold that its family is not in."""
+    fold = F.pmod(F.xxhash64("family", F.lit("fold")), F.lit(2))
+    model = fit_kneser_ney(texts.where("is_original").withColumn("lang", F.struct("lang", fold)))
+    coder, head = model.coder, model.weights.head
+
+    def weigh(piece: pa.RecordBatch) -> dict:
+        return head.sums(*coder.model_keys(split_words(piece["text"]), piece["language"].to_numpy()))
+
+    carried = {name: name for name in ("content", "copied", "is_original")}
+    crossed = identified(texts, language=language_key(F.struct("lang", 1 - fold)), **carried).drop("doc")
+    with small_batches(texts.sparkSession):
+        weighed = model.weights.completed(measure_texts(crossed, weigh, head.schema))
+    return weighed.select(*carried, F.nullif("weight", F.lit(0.0)).alias("held_out"))
 
 
 def _measured(docs: DataFrame, model: KneserNeyModel, repeat_window: int) -> DataFrame:
@@ -146,6 +184,7 @@ def _quartiles(scored: DataFrame, min_documents: int) -> DataFrame:
     sound = originals.dropDuplicates(["content"]).groupBy("language")
     figures = named(
         quartiles=F.percentile(F.round("surprise", 3), [0.25, 0.75]),
+        pattern_quartiles=F.percentile(F.round("pattern_surprise", 3), [0.25, 0.75]),
         usual_words=F.exp(F.median(F.round(F.log1p("n_words"), 2))),
         documents=F.count("*"),
     )

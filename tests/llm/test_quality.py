@@ -30,6 +30,32 @@ def test_perplexities_equal_the_textbook_recursion(spark, order, broadcast_entri
     assert_rows(judged, [(doc, plain[lang].perplexity(text)) for doc, text, lang in training + unseen])
 
 
+def test_by_default_every_word_is_a_symbol(spark):
+    training, unseen = ([(doc, text_of(doc, doc % 70)) for doc in ids] for ids in (range(100), range(100, 120)))
+    texts = [text for _, text in training]
+    plain = KneserNey(texts, 3, {word for text in texts for word in split(text)})
+    assert len(plain.frequent) > 500
+    model = fit_kneser_ney(documents(spark, training), broadcast_entries=300)
+    judged = judge_quality(documents(spark, training + unseen), model=model).select("doc_id", "perplexity")
+    assert_rows(judged, [(doc, plain.perplexity(text)) for doc, text in training + unseen])
+
+
+def test_a_salad_of_rare_words_is_rejected_with_its_copies(spark):
+    rng = random.Random(3)
+
+    def phrases():
+        common, rare = rng.choices(range(140), k=70), rng.choices(range(300), k=70)
+        return [word for a, b in zip(common, rare) for word in (f"a{a}", f"b{a}", f"rare{b}", f"rarer{b}")]
+
+    clean = [(doc, " ".join(phrases())) for doc in range(200)]
+    # Deliberately corrupted texts, made up for the test: the first one with its rare words shuffled, and near copies.
+    rare = [word for word in split(clean[0][1]) if word.startswith("rare")]
+    rng.shuffle(rare)
+    salad = " ".join(rare.pop() if word.startswith("rare") else word for word in split(clean[0][1]))
+    junk = [(200, salad)] + [(200 + doc, f"{salad} a{doc} b{doc} rare{doc} rarer{doc}") for doc in range(1, 9)]
+    assert_rows(drop_low_quality(documents(spark, clean + junk)).select("doc_id"), [row[:1] for row in clean])
+
+
 def test_each_language_has_its_own_band(spark):
     rng = random.Random(2)
     clean = [(doc, text_of(doc, rng.randrange(20, 500)), "en") for doc in range(300)]

@@ -5,6 +5,7 @@ the seeds that look at it, so with the right masks every overlap keeps at least
 and benchmark items are joined, and the words around each hit are then compared one by one.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -23,6 +24,9 @@ class SeedDesign:
     """An overlap is ``window`` words in a row of which at most ``substitutions`` differ.
 
     In a mask, 1 is a word that counts and 0 one that is ignored. Masks that could miss an overlap are refused.
+
+    An item shorter than a window is allowed its share of the substitutions, rounded down. It is cut into one piece
+    more than that, so one piece stays intact, and the pieces are its seeds.
     """
 
     window: int = 13
@@ -51,10 +55,15 @@ class SeedDesign:
         """How far a seed can lie from the start of its window."""
         return self.window - self.span
 
-    def seeds(self, words: Column, start: Column) -> Column:
-        """One row for each mask laid over ``words`` from index ``start``."""
-        picked = ([words[start + place] for place in places] for places in self.places)
-        return F.explode(F.array(*(F.xxhash64(F.lit(mask), *chosen) for mask, chosen in enumerate(picked))))
+    def allowed(self, length: Column) -> Column:
+        """How many words may differ in an overlap of that length."""
+        return F.floor(length * self.substitutions / self.window).cast("int")
+
+    def seeds(self, words: Column, start: Column, widths: Sequence[int] = ()) -> Column:
+        """One row for each mask, and for a piece of each of ``widths``, laid over ``words`` from index ``start``."""
+        picked = ([F.get(words, start + place) for place in places] for places in self.places)
+        masked = (F.xxhash64(F.lit(mask), *chosen) for mask, chosen in enumerate(picked))
+        return F.explode(F.array(*masked, *(_piece_seed(words, start, width) for width in widths)))
 
 
 @materialized
@@ -62,8 +71,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, design: SeedDesign = Se
     """Every window of a document that matches one of a benchmark item, ignoring case and punctuation.
 
     A row gives the window's ``first_word`` and exclusive ``end_word`` in the document, the ``item_id`` that it is
-    closest to (the smallest, in a tie) and its ``substitutions``. An item shorter than a window must occur whole and
-    unchanged. One shorter than a mask, or null, is no evidence and matches nothing. Repeated rows count once.
+    closest to (the smallest, in a tie) and its ``substitutions``. An item shorter than a window must occur whole, with
+    at most its share of the substitutions. Only one without words matches nothing. Repeated rows count once.
     """
     item_seeds = materialize(_item_seeds(benchmark, design))
     hits = materialize(_likely_hits(docs, item_seeds, design))
@@ -77,7 +86,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, design: SeedDesign = Se
     ]
     substitutions = sum(place.cast("int") for place in differs)
     fits = (first_word >= 0) & (first_word + length <= F.col("context_start") + F.size("context"))
-    verified = met.where(fits & (substitutions <= F.when(length == design.window, design.substitutions).otherwise(0)))
+    verified = met.where(fits & (substitutions <= design.allowed(length)))
 
     windows = verified.groupBy("doc", *named(first_word=first_word, end_word=first_word + length))
     closest = windows.agg(F.min(F.struct(substitutions.alias("substitutions"), "item_id")).alias("best"))
@@ -108,22 +117,34 @@ def _starts(words: Column, length: int) -> Column:
 
 
 def _item_seeds(benchmark: DataFrame, design: SeedDesign) -> DataFrame:
-    """Every ``seed`` of every distinct ``window``, with its ``shift`` from the window's start."""
+    """Every ``seed`` of every distinct ``window``, with its ``shift`` from the start, and a piece's ``width``."""
     words, window = F.col("words"), F.col("window")
     items = benchmark.select("item_id", computed_once(plain_words(F.col("text"))).alias("words"))
     last_start = F.greatest(F.size(words) - design.window, F.lit(0))
     started = items.withColumn("start", F.explode(F.sequence(F.lit(0), last_start)))
     windows = started.groupBy(F.slice(words, F.col("start") + 1, design.window).alias("window"))
-    shifted = windows.agg(F.min("item_id").alias("item_id")).withColumn("shift", _starts(window, design.span))
-    return shifted.withColumn("seed", design.seeds(window, F.col("shift")))
+    distinct, allowed = windows.agg(F.min("item_id").alias("item_id")), design.allowed(F.size(window))
+    shifted = distinct.where(F.size(window) == design.window).withColumn("shift", _starts(window, design.span))
+    masked = shifted.withColumn("seed", design.seeds(window, F.col("shift")))
+
+    width, short = F.col("width"), distinct.where(F.size(window).between(1, design.window - 1))
+    cut = short.withColumn("width", F.floor(F.size(window) / (allowed + 1)).cast("int"))
+    pieces = cut.withColumn("shift", F.explode(F.sequence(F.lit(0), allowed * width, width)))
+    seeded = pieces.withColumn("seed", _piece_seed(window, F.col("shift"), width))
+    return masked.unionByName(seeded, allowMissingColumns=True)
+
+
+def _piece_seed(words: Column, start: Column, width: Column | int) -> Column:
+    return F.xxhash64(F.slice(words, start + 1, width))
 
 
 def _likely_hits(docs: DataFrame, item_seeds: DataFrame, design: SeedDesign) -> DataFrame:
     """The documents' seeds that pass the benchmark's Bloom filter, with the words around them. Nothing else moves."""
     words, position = F.col("words"), F.col("position")
     texts = identified(docs).select("doc", computed_once(plain_words(F.col("text"))).alias("words"))
-    seeded = texts.withColumn("position", _starts(words, design.span)).withColumn("seed", design.seeds(words, position))
-    passed = sieved(seeded, item_seeds, "seed")
-    start = F.greatest(position - design.slack, F.lit(0))
+    widths = sorted(width for (width,) in item_seeds.select("width").dropna().distinct().collect())
+    placed = texts.withColumn("position", _starts(words, min([design.span, *widths])))
+    passed = sieved(placed.withColumn("seed", design.seeds(words, position, widths)), item_seeds, "seed")
+    start = F.greatest(position - (design.window - 1 if widths else design.slack), F.lit(0))
     context = named(context_start=start, context=F.slice(words, start + 1, position - start + design.window))
     return passed.select("doc", position, "seed", *context)

@@ -31,12 +31,12 @@ def test_overlaps_equal_brute_force(spark):
 
     expected = []
     for doc_id, words in enumerate(texts):
-        for item_id, item in enumerate(items[1:], 1):
+        for item_id, item in enumerate(items):
             length = min(len(item), 13)
             for start in range(len(words) - length + 1):
                 shifts = range(len(item) - length + 1)
                 changes = min(sum(map(str.__ne__, words[start : start + length], item[shift:])) for shift in shifts)
-                if changes <= (2 if length == 13 else 0):
+                if changes <= 2 * length // 13:
                     expected.append((doc_id, start, start + length, item_id, changes))
 
     docs = documents(spark, [(doc_id, ",\n".join(words).upper()) for doc_id, words in enumerate(texts)])
@@ -45,6 +45,19 @@ def test_overlaps_equal_brute_force(spark):
     assert_rows(found.drop("text_hash"), expected)
 
 
+def test_short_items_are_found_with_their_share_of_substitutions(spark):
+    items = {length: [f"item{length}word{place}" for place in range(length)] for length in range(1, 13)}
+    cases = []
+    for length, item in items.items():
+        for changed in [set(), *({place} for place in range(length)), {0, length - 1}]:
+            text = " ".join("changed" if place in changed else word for place, word in enumerate(item))
+            found = [length] if len(changed) <= (length >= 7) else []
+            cases += [(text, found), (f"{text_of(length, 20)} {text}", found)]
+    docs = documents(spark, [(doc_id, text) for doc_id, (text, _) in enumerate(cases)])
+    report = contamination_report(docs, benchmark(spark, [(length, " ".join(item)) for length, item in items.items()]))
+    assert_rows(report.select("doc_id", "item_ids"), [(doc_id, found) for doc_id, (_, found) in enumerate(cases)])
+
+
 def test_odd_rows(spark):
     ending = " ".join(LONG_TEXT.split()[-13:])
     items = [(2, ending), (1, ending), (3, None), (4, ""), (None, text_of("twice", 60))]

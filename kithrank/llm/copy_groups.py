@@ -34,7 +34,7 @@ def content_key() -> Column:
 
 @materialized
 def copy_groups(docs: DataFrame, copies: int) -> DataFrame:
-    """For each distinct ``content``: whether it ``is_original``, its much ``copied`` share, and its ``family``.
+    """For each ``content``: its ``rows``, whether it ``is_original``, its much ``copied`` share, and its ``family``.
 
     A text is a near copy if texts of its language that come before it in hash order have half of its probes. A probe
     is much copied if ``copies`` different texts have it. A text is of one family with the earlier text from which it
@@ -43,7 +43,8 @@ def copy_groups(docs: DataFrame, copies: int) -> DataFrame:
     content, first = F.col("content"), F.col("first")
     with small_batches(docs.sparkSession):
         texts = identified(docs, content=content_key(), lang="lang").drop("doc")
-        probed = materialize(measure_texts(texts, _probes, "probes array<bigint>").distinct())
+        each_row = measure_texts(texts, _probes, "probes array<bigint>")
+        probed = materialize(each_row.groupBy(each_row.columns).agg(F.count("*").alias("rows")))
     probes = probed.withColumn("probe", F.explode("probes")).select(content, F.xxhash64("lang", "probe").alias("probe"))
     holders = probes.groupBy("probe").agg(*named(texts=F.count("*"), first=F.min(content))).where(F.col("texts") > 1)
     shared = materialize(salted_lookup(probes, holders, ["probe"], ["content"]))
@@ -51,9 +52,9 @@ def copy_groups(docs: DataFrame, copies: int) -> DataFrame:
         borrowed=F.count_if(first != content) / len(_PROBE_ORDERS),
         copied=F.count_if(F.col("texts") >= copies) / len(_PROBE_ORDERS),
     )
-    described = probed.select(content).join(shared.groupBy(content).agg(*shares), "content", "left").fillna(0.0)
+    described = probed.select(content, "rows").join(shared.groupBy(content).agg(*shares), "content", "left").fillna(0.0)
     related = described.join(_families(probed, shared), "content")
-    return related.select(content, "copied", "family", (F.col("borrowed") < 0.5).alias("is_original"))
+    return related.select(content, "rows", "copied", "family", (F.col("borrowed") < 0.5).alias("is_original"))
 
 
 def _families(probed: DataFrame, shared: DataFrame) -> DataFrame:

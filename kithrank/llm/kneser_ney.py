@@ -37,7 +37,7 @@ from kithrank.llm.word_batches import (
     split_words,
 )
 from kithrank.operators.skew import salted_lookup, top_per_group
-from kithrank.sources.scratch import materialize, materialized, snapshot
+from kithrank.sources.scratch import Snapshot, materialize, materialized, snapshot
 
 START, RARE = scramble(np.arange(1, 3)).view(np.int64).tolist()
 PSEUDO_COUNT = 0.5
@@ -99,45 +99,53 @@ def language_key(lang: Column | str = "lang") -> Column:
     return F.xxhash64(lang, F.lit("language"))
 
 
+def word_counts(docs: DataFrame) -> Snapshot:
+    """The uses ``n`` of each word's ``key`` in each ``language``, ends included, with their sum as ``tokens``."""
+    with small_batches(docs.sparkSession):
+        return snapshot(_counted(docs, ["key"], _count_words), tokens=F.sum("n"))
+
+
 def fit_kneser_ney(
     docs: DataFrame,
     order: int = 3,
     frequent_words: int | None = None,
     broadcast_entries: int = DEFAULT_BROADCAST_ENTRIES,
+    counts: Snapshot | None = None,
 ) -> KneserNeyModel:
     """Count all of ``docs``. Words keep their case and punctuation, and each text closes with an end token.
 
-    The n-grams tell all words apart, unless a number of ``frequent_words`` asks for a model of sentence patterns.
+    The n-grams tell all words apart, unless a number of ``frequent_words`` asks for a model of sentence patterns. That
+    takes a pass less if the ``word_counts`` of ``docs`` are given as ``counts``.
     """
     if not 2 <= order <= 20:
         raise ValueError("the order must lie between 2 and 20")
-    texts = identified(docs, language=language_key()).drop("doc")
-
-    def counted(names: list[str], tally: Callable[[Words, np.ndarray], tuple]) -> DataFrame:
-        columns = ["language", *names, "n"]
-
-        def count(piece: pa.RecordBatch) -> dict:
-            return dict(zip(columns, tally(split_words(piece["text"]), piece["language"].to_numpy())))
-
-        per_piece = map_texts(texts, count, ", ".join(f"{name} long" for name in columns), BATCH_BYTES // 2)
-        return per_piece.groupBy("language", *names).agg(F.sum("n").alias("n"))
-
     with small_batches(docs.sparkSession):
         if frequent_words is None:
             coder = Coder(None, order)
-            entries = _entries(counted(_symbols(order), coder.count_ngrams), order)
+            entries = _entries(_counted(docs, _symbols(order), coder.count_ngrams), order)
         else:
-            words = snapshot(counted(["key"], _count_words), tokens=F.sum("n"))
+            words = counts or word_counts(docs)
             proper = words.rows.where(F.col("key").bitwiseXOR(F.col("language")) != END_HASH)
             common = proper.where(F.col("n") >= _LEAST_SHARE * (words.metrics["tokens"] or 0))
             frequent = materialize(top_per_group(common, ["language"], [F.desc("n"), "key"], frequent_words))
             coder = Coder(frequent.toArrow()["key"].to_numpy(), order)
             rare = proper.join(F.broadcast(frequent), "key", "left_anti")
-            entries = _entries(counted(_symbols(order), coder.count_ngrams), order, rare)
-            words.discard()
+            entries = _entries(_counted(docs, _symbols(order), coder.count_ngrams), order, rare)
+            if counts is None:
+                words.discard()
     return KneserNeyModel(coder, WeightTable(entries, broadcast_entries))
 
 
+def _counted(docs: DataFrame, names: list[str], tally: Callable[[Words, np.ndarray], tuple]) -> DataFrame:
+    texts, columns = identified(docs, language=language_key()).drop("doc"), ["language", *names, "n"]
+
+    def count(piece: pa.RecordBatch) -> dict:
+        return dict(zip(columns, tally(split_words(piece["text"]), piece["language"].to_numpy())))
+
+    per_piece = map_texts(texts, count, ", ".join(f"{name} long" for name in columns), BATCH_BYTES // 2)
+    return per_piece.groupBy("language", *names).agg(F.sum("n").alias("n"))
+
+
 def _symbols(length: int) -> list[str]:
     """The columns of an n-gram, from its last symbol to its first."""
     return [f"back{back}" for back in range(length)]

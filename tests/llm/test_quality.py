@@ -10,6 +10,7 @@ from kithrank.llm.quality import COUNTS, drop_low_quality, judge_quality
 from tests.llm.brute_force import KneserNey, text_counts
 from tests.llm.texts import ODD_ROWS, documents, prose, split, text_of, with_clashing_columns
 from tests.support.compare import assert_rows
+from tests.support.traffic import scratch_bytes
 
 
 @pytest.mark.parametrize("order, broadcast_entries", [(3, 10**6), (4, 150), (2, 0)])
@@ -107,3 +108,9 @@ def test_odd_rows_and_counts(spark):
     expected = [(row[0], *text_counts(row[1]), fails, not fails) for row, fails in zip(rows, failed)]
     assert_rows(judged.select("doc_id", *COUNTS, "base_failed", "kept"), expected)
     assert judge_quality(documents(spark, [])).isEmpty()
+
+
+def test_judging_stores_only_a_few_bytes_for_each_word(spark):
+    rng, words = random.Random(8), [f"word{number}" for number in range(2000)]
+    docs = documents(spark, [(doc, " ".join(rng.choices(words, k=2000))) for doc in range(200)])
+    assert 0 < scratch_bytes(lambda: judge_quality(docs)) < 10 * 200 * 2000

@@ -86,8 +86,9 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
 
     def scan(piece: pa.RecordBatch) -> dict:
         texts = piece["text"]
-        cued = pc.if_else(pc.match_substring_regex(texts, any_cue, ignore_case=True), texts, None)
-        found = [list(_matches(text, wordings, cues)) if text else [] for text in cued.to_pylist()]
+        # A piece is a slice of a batch, and Arrow's if_else with a null reads past the end of sliced strings.
+        has_cue = pc.match_substring_regex(texts, any_cue, ignore_case=True).to_pylist()
+        found = [list(_matches(texts[at].as_py(), wordings, cues)) if cued else [] for at, cued in enumerate(has_cue)]
         fields = [(name, pa.type_for_alias(kind.replace("long", "int64"))) for name, kind in _MATCH_FIELDS.items()]
         return {"matches": pa.array(found, pa.list_(pa.struct(fields)))}
 

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from kithrank.llm import corpus
 from kithrank.llm.license_templates import TEMPLATES
 from kithrank.llm.licenses import scan_licenses
 from kithrank.llm.patience import align, longest_increasing
@@ -68,3 +69,12 @@ def test_odd_rows(spark):
     found = scan_licenses(with_clashing_columns(documents(spark, rows))).orderBy("coverage").collect()
     assert [(row.license, row.coverage) for row in found] == [(None, 0)] * len(ODD_ROWS) + [("CC-BY-NC-4.0", 1)] * 2
     assert scan_licenses(documents(spark, [])).isEmpty()
+
+
+def test_notices_are_found_in_every_piece_of_a_large_batch(spark, monkeypatch):
+    monkeypatch.setattr(corpus, "use_all_cores", lambda docs: docs.coalesce(1))
+    notice = "Licensed under CC BY-NC 4.0"
+    rows = [(doc_id, f"{'é' * (100_000 + doc_id)} {notice}") for doc_id in range(40)]
+    found = scan_licenses(documents(spark, rows)).orderBy("doc_id").collect()
+    spans = [[(match.license, match.start, match.end) for match in row.matches] for row in found]
+    assert spans == [[("CC-BY-NC-4.0", len(text) - len(notice), len(text))] for _, text in rows]

@@ -2,22 +2,20 @@
 
 The model is fitted by collapsed variational updates (CVB0; Asuncion, Welling, Smyth and Teh, 2009). Every use of a tag
 is shared out among the topics, and each pass shares it again by the sums for its account and for its tag. Those sums
-are tables that are joined, so every account and every tag takes part, however many there are.
+are exchanged between blocks of accounts, so every account and every tag takes part, however many there are.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithrank.functions.rows import computed_once, named, record
+from kithrank.learning.topic_passes import ACCOUNT_PRIOR, TAG_PRIOR, shared_again
+from kithrank.operators.blocks import BLOCK_ROWS, in_blocks
 from kithrank.operators.hashtags import tags_in_use
 from kithrank.operators.skew import hot_groups, salted_join, top_per_group
-from kithrank.sources.scratch import Snapshot, snapshot
-
-# The Dirichlet priors: the uses of each topic that every account, and every tag, is credited with beforehand.
-_ACCOUNT_PRIOR = 0.1
-_TAG_PRIOR = 0.01
+from kithrank.sources.scratch import snapshot
 
 
 class Topics(NamedTuple):
@@ -30,31 +28,30 @@ class Topics(NamedTuple):
     mixes: DataFrame
 
 
-def hashtag_topics(user_hashtags: DataFrame, topics: int = 20, tags_per_topic: int = 10, passes: int = 20) -> Topics:
-    """Learn ``topics`` topics, with accounts as documents and their uses of hashtags as words."""
+def hashtag_topics(
+    user_hashtags: DataFrame, topics: int = 20, tags_per_topic: int = 10, passes: int = 20, block_rows: int = BLOCK_ROWS
+) -> Topics:
+    """Learn ``topics`` topics, with accounts as documents and their uses of hashtags as words.
+
+    A task holds about ``block_rows`` rows, which has no effect on the model beyond rounding.
+    """
     uses, every_topic = tags_in_use(user_hashtags), range(topics)
-    hot = {key: hot_groups(uses, [key]) for key in ("user_id", "hashtag")}
     sums = F.array(*(F.sum(F.col("tag_count") * F.col("shares")[topic]) for topic in every_topic))
 
-    def shared_out(rows: DataFrame, odds: list[Column]) -> Snapshot:
-        weighed = rows.select(*uses.columns, computed_once(F.array(*odds)).alias("odds"))
-        totalled = weighed.withColumn("total", computed_once(sum(F.col("odds")[topic] for topic in every_topic)))
-        shares = F.array(*(F.col("odds")[topic] / F.col("total") for topic in every_topic))
-        return snapshot(totalled.select(*uses.columns, shares.alias("shares")), sizes=sums)
-
     # An account starts out leaning to a topic that it has in common with those who have the same main tag.
     main_tag = F.max(record(uses="tag_count", lot=F.xxhash64("hashtag")))
     leanings = uses.groupBy("user_id").agg(F.pmod(main_tag.lot, F.lit(topics)).alias("leaning"))
     noise = [1 + F.pmod(F.xxhash64("hashtag", F.lit(topic)), F.lit(100)) / 100 for topic in every_topic]
     first_odds = [noise[topic] + topics * (F.col("leaning") == topic).cast("int") for topic in every_topic]
-    state = shared_out(salted_join(leanings, uses, ["user_id"], hot["user_id"]), first_odds)
+    dealt, blocks = in_blocks(uses.select("user_id", "hashtag", "tag_count"), block_rows)
+    leaning = salted_join(leanings, dealt, ["user_id"], hot_groups(uses, ["user_id"]))
+    weighed = leaning.select(*dealt.columns, computed_once(F.array(*first_odds)).alias("odds"))
+    weighed = weighed.withColumn("total", computed_once(sum(F.col("odds")[topic] for topic in every_topic)))
+    first_shares = F.array(*(F.col("odds")[topic] / F.col("total") for topic in every_topic)).alias("shares")
 
-    own, account, tag, size = map(F.col, ("shares", "of_user_id", "of_hashtag", "sizes"))
-    smoothing = _TAG_PRIOR * uses.select("hashtag").distinct().count()
-    odds = [
-        (account[k] - own[k] + _ACCOUNT_PRIOR) * (tag[k] - own[k] + _TAG_PRIOR) / (size[k] - own[k] + smoothing)
-        for k in every_topic
-    ]
+    account, tag, size = map(F.col, ("of_user_id", "of_hashtag", "sizes"))
+    smoothing = TAG_PRIOR * uses.select("hashtag").distinct().count()
+    state = snapshot(shared_again(weighed.select(*dealt.columns, first_shares), blocks, passes, smoothing), sizes=sums)
 
     def with_sizes(rows: DataFrame) -> DataFrame:
         return rows.withColumn("sizes", computed_once(F.lit(state.metrics["sizes"]).cast("array<double>")))
@@ -62,20 +59,13 @@ def hashtag_topics(user_hashtags: DataFrame, topics: int = 20, tags_per_topic: i
     def summed_by(key: str) -> DataFrame:
         return state.rows.groupBy(key).agg(sums.alias(f"of_{key}"))
 
-    for _ in range(passes if state.count else 0):
-        rows = state.rows
-        for key in hot:
-            rows = salted_join(summed_by(key), rows, [key], hot[key])
-        previous, state = state, shared_out(with_sizes(rows), odds)
-        previous.discard()
-
-    weights = F.zip_with(tag, size, lambda used, total: F.round((used + _TAG_PRIOR) / (total + smoothing), 12))
+    weights = F.zip_with(tag, size, lambda used, total: F.round((used + TAG_PRIOR) / (total + smoothing), 12))
     by_topic = with_sizes(summed_by("hashtag")).select("hashtag", F.posexplode(weights).alias("topic_id", "weight"))
     main_tags = top_per_group(by_topic, ["topic_id"], [F.desc("weight"), "hashtag"], tags_per_topic)
 
     totalled = summed_by("user_id").withColumn("total", computed_once(sum(account[k] for k in every_topic)))
-    total = F.col("total") + topics * _ACCOUNT_PRIOR
-    shares = F.transform(account, lambda used, topic: record(weight=(used + _ACCOUNT_PRIOR) / total, topic_id=topic))
+    total = F.col("total") + topics * ACCOUNT_PRIOR
+    shares = F.transform(account, lambda used, topic: record(weight=(used + ACCOUNT_PRIOR) / total, topic_id=topic))
     mixes = totalled.select("user_id", F.posexplode(F.sort_array(shares, asc=False)))
     return Topics(
         main_tags.select("topic_id", "rank", "hashtag", "weight"),

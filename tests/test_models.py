@@ -15,12 +15,15 @@ from kithrank.learning.new_contacts import learned_contact_suggestions
 from kithrank.learning.repeat_contact import predict_repeat_contact
 from kithrank.learning.tag_suggestions import suggest_hashtags
 from kithrank.learning.topics import hashtag_topics
+from kithrank.operators.skew import HOT_KEY_SETTING
 from kithrank.queries import models
 from kithrank.queries.inputs import Inputs
 from kithrank.schemas import TWEET, USER_HASHTAGS
+from kithrank.session import temporary_settings
 from tests.support import brute_force
 from tests.support.builders import contacts_of, frame, tweet
 from tests.support.compare import assert_rows, duck, rows, stated
+from tests.support.traffic import scratch_bytes
 
 EDGE = "recipient_id long, sender_id long"
 
@@ -210,6 +213,24 @@ def test_a_topic_of_only_rare_tags_is_recovered_among_very_many_tags(spark):
     assert 10 in Counter(topic for topic, _, tag, _ in found if tag.startswith("niche")).values()
 
 
+def test_topics_do_not_depend_on_the_blocks(spark):
+    tag_rows = planted_interests(3, 30) + [(-1, f"own{tag}", 2) for tag in range(90)]
+
+    def mixes(**options):
+        return hashtag_topics(frame(spark, USER_HASHTAGS.schema, tag_rows), 3, passes=9, **options).mixes.drop("rank")
+
+    in_one_block = rows(mixes())
+    with temporary_settings(spark, {HOT_KEY_SETTING: 60}):
+        assert_rows(mixes(block_rows=len(tag_rows) // 9), in_one_block)
+
+
+def test_a_pass_over_the_topics_does_not_store_the_shares_of_every_use(spark):
+    dice = random.Random(7)
+    tag_rows = [(user, f"tag{tag}", dice.randint(1, 9)) for user in range(500) for tag in dice.sample(range(200), 6)]
+    stored = scratch_bytes(lambda: hashtag_topics(frame(spark, USER_HASHTAGS.schema, tag_rows), passes=7))
+    assert 0 < stored < 2 * len(tag_rows) * 20 * 8
+
+
 def test_every_account_gets_a_unit_vector(spark, data_dir):
     found = dict(rows(models.user_graph_embeddings(spark, data_dir)))
     everyone = "SELECT unnest([user_id, contacted_user_id]) FROM stored_contacts"

@@ -1,13 +1,16 @@
 """Accounts with similar hashtags, found without comparing every account with every other."""
 
 import logging
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithrank.functions.numbers import or_zero
 from kithrank.functions.rows import named
+from kithrank.operators.blocks import by_block, joins_within_blocks
 from kithrank.operators.hashtags import common_tags, tags_in_use
+from kithrank.operators.sieve import sieved
 from kithrank.operators.skew import hot_groups, lookup_join, number_rows, salted_join, top_per_group
 from kithrank.schemas import PAIR
 from kithrank.sources.reports import publish_report
@@ -20,6 +23,10 @@ _DEEPENING = 4
 _LEADING_TAGS = 4
 # Accounts with up to this many tags are matched on two tags at a time.
 _FEW_TAGS = 12
+# A vector of up to this many tags travels as one value.
+_MAP_TAGS = 128
+# The accounts of a block have about this many tags together.
+_BLOCK_TAGS = 50_000
 # Keeps a float error from pushing a required overlap past a whole number.
 _SLACK = 1e-9
 
@@ -67,7 +74,8 @@ def interest_neighbors(user_hashtags: DataFrame, limit: int = 5, quality: float
     postings = materialize(number_rows(vectors, ["hashtag"], by_weight, "position", hot_groups(vectors, ["hashtag"])))
     depth = max(_FIRST_DEPTH, limit + 1)
     first_pairs = _listed(vectors, postings, 0, depth).unionByName(_look_alikes(postings, limit))
-    nearest = _nearest(_cosines(first_pairs, postings), limit)
+    whole = _whole_vectors(vectors)
+    nearest = _nearest(_cosines(first_pairs, postings, *whole), limit)
     ceilings = snapshot(_ceilings(vectors, postings, depth))
     while True:
         progress = snapshot(_progress(nearest.rows, ceilings.rows), found=F.sum("found"), possible=F.sum("possible"))
@@ -80,7 +88,7 @@ def interest_neighbors(user_hashtags: DataFrame, limit: int = 5, quality: float
         searching, superseded = vectors.join(unproven, "user_id", "left_semi"), (nearest, ceilings, progress)
         deeper, depth = _listed(searching, postings, depth, depth * _DEEPENING), depth * _DEEPENING
         unseen = deeper.join(nearest.rows, ["user_id", "neighbor_id"], "left_anti")
-        nearest = _nearest(_cosines(unseen, postings).unionByName(nearest.rows.drop("rank")), limit)
+        nearest = _nearest(_cosines(unseen, postings, *whole).unionByName(nearest.rows.drop("rank")), limit)
         # Those who did not go deeper keep the ceiling of the depth at which they stopped.
         resting = ceilings.rows.join(unproven, "user_id", "left_anti")
         ceilings = snapshot(resting.unionByName(_ceilings(searching, postings, depth)))
@@ -161,12 +169,50 @@ def _look_alikes(postings: DataFrame, each_side: int) -> DataFrame:
     return line.withColumn("place", beside).join(others, ["main", "place"]).select("user_id", "neighbor_id")
 
 
-@materialized
-def _cosines(met: DataFrame, postings: DataFrame) -> DataFrame:
+def _whole_vectors(vectors: DataFrame) -> tuple[Snapshot, Snapshot]:
+    """The ``vector`` of each account as one map, and apart from them the accounts that have too many tags for that."""
+    large = snapshot(vectors.groupBy("user_id").count().where(F.col("count") > _MAP_TAGS).drop("count"))
+    small = vectors.join(large.rows, "user_id", "left_anti").where(F.col("hashtag").isNotNull()).repartition("user_id")
+    weights = small.groupBy("user_id", "hashtag").agg(F.sum("weight").alias("weight"))
+    vector = F.map_from_entries(F.sort_array(F.collect_list(F.struct("hashtag", "weight"))))
+    return snapshot(weights.groupBy("user_id").agg(vector.alias("vector")), tags=F.sum(F.size("vector"))), large
+
+
+def _cosines(met: DataFrame, postings: DataFrame, maps: Snapshot, large: Snapshot) -> DataFrame:
     """The exact ``similarity`` of each distinct pair of two accounts."""
-    pairs = materialize(met.where(F.col("user_id") != F.col("neighbor_id")).distinct())
+    with joins_within_blocks(met.sparkSession):
+        return _products(met, postings, maps, large)
+
+
+@materialized
+def _products(met: DataFrame, postings: DataFrame, maps: Snapshot, large: Snapshot) -> DataFrame:
+    """A pair is shuffled once, to its account's block, and each of the ``maps`` goes once to every block that needs it.
+
+    Only the pairs of ``large`` accounts are joined tag by tag.
+    """
+    blocks = math.ceil((maps.metrics["tags"] or 1) / _BLOCK_TAGS)
+    block = F.pmod(F.xxhash64("user_id"), F.lit(blocks))
+    ends, pairs = ["user_id", "neighbor_id"], met.where(F.col("user_id") != F.col("neighbor_id"))
+
+    def add_product(total: Column, entry: Column) -> Column:
+        return total + entry["value"] * or_zero(F.try_element_at("mine", entry["key"]))
+
+    dealt = pairs.join(large.rows, "user_id", "left_anti").withColumn("block", block)
+    theirs = dealt.drop("user_id").distinct().join(maps.rows.toDF("neighbor_id", "theirs"), "neighbor_id")
+    mine, with_both = maps.rows.toDF("user_id", "mine").withColumn("block", block), by_block(dealt, blocks).distinct()
+    for end, table in zip(ends, (mine, theirs)):
+        with_both = with_both.join(by_block(table, blocks).hint("shuffle_hash"), ["block", end])
+    product = F.aggregate(F.map_entries("theirs"), F.lit(0.0), add_product)
+    of_small = with_both.select(*ends, product.alias("similarity"))
+    if not large.count:
+        return of_small
+
+    def with_large(end: str) -> DataFrame:
+        return sieved(pairs, large.rows.toDF(end), end).join(large.rows.toDF(end), end, "left_semi").select(ends)
+
+    others = materialize(with_large("user_id").union(with_large("neighbor_id")).distinct())
     cosine = F.sum(F.col("first_value") * F.col("second_value"))
-    return common_tags(pairs, postings, "weight").groupBy("user_id", "neighbor_id").agg(cosine.alias("similarity"))
+    return of_small.unionByName(common_tags(others, postings, "weight").groupBy(ends).agg(cosine.alias("similarity")))
 
 
 def _nearest(compared: DataFrame, limit: int) -> Snapshot:

@@ -65,6 +65,20 @@ def test_the_pairs_compared_grow_in_step_with_the_accounts(spark, monkeypatch):
     assert compared[4] < 5 * compared[1]
 
 
+def test_only_the_pairs_of_large_accounts_are_joined_tag_by_tag(spark, monkeypatch):
+    joined, common_tags = [], similarity.common_tags
+
+    def recording(pairs, *arguments):
+        joined.extend(rows(pairs))
+        return common_tags(pairs, *arguments)
+
+    monkeypatch.setattr(similarity, "common_tags", recording)
+    tag_rows = [(account, f"tag{account + tag}", 1 + tag) for account in range(60) for tag in range(3)]
+    tag_rows += [(-1, f"tag{tag}", 1) for tag in range(200)]
+    assert_near_neighbors(rows(interest_neighbors(frame(spark, USER_HASHTAGS.schema, tag_rows))), tag_rows)
+    assert joined and all(-1 in pair for pair in joined)
+
+
 def test_weekly_audience_is_close_to_the_exact_one(spark, data_dir):
     estimated = rows(reports.approx_weekly_audience(spark, data_dir))
     exact = sorted(stated("exact_weekly_audience", data_dir))

@@ -2,7 +2,8 @@
 
 A reply may come arbitrarily late and join two sessions into one, so no session is ever final and a watermark could
 close none. Each pair's sessions are therefore kept in keyed state, at most one per half hour however busy the pair is.
-A batch loads the state of just its own pairs, and writes only the sessions that changed.
+Pairs are dealt into groups that share an entry, because a call into Python costs far more than a pair's sessions do.
+A batch loads the state of just its own groups, and writes only the sessions that changed.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,7 +18,7 @@ from kithrank.functions.rows import named
 from kithrank.operators.cleaning import valid_deliveries, with_readable_time
 from kithrank.operators.contacts import reply_edges
 from kithrank.schemas import LONG, TIMESTAMP, Layout, struct
-from kithrank.sources.batch_tables import DELETED, UPDATED, KeyedTable
+from kithrank.sources.batch_tables import DELETED, UPDATED, AppendTable, KeyedTable
 from kithrank.streaming.job import StreamJob
 
 SESSIONS = Layout(
@@ -31,40 +32,55 @@ SESSIONS = Layout(
 _CHANGE = struct(**dict.fromkeys([*SESSIONS.columns, "is_gone"], LONG))
 
 
-def reply_sessions(deliveries: DataFrame, path: str, max_gap: int = 1800) -> StreamJob:
-    """Keep one row per session, open ones included. ``max_gap`` is the longest pause within one, in seconds."""
+def reply_sessions(deliveries: DataFrame, path: str, max_gap: int = 1800, groups: int = 4096) -> StreamJob:
+    """Keep one row per session, open ones included. ``max_gap`` is the longest pause within one, in seconds.
+
+    A session takes 48 bytes in the state of one of the ``groups``, so billions of sessions call for more groups. State
+    depends on their number, so the first start stores it for all later ones.
+    """
+    spark = deliveries.sparkSession
+    stored_groups = AppendTable(spark, f"{path}/groups", struct(groups=LONG))
+    stored_groups.append(spark.range(1, numPartitions=1).select(F.lit(groups).alias("groups")), "first start")
+    group = F.pmod(F.xxhash64("user_a", "user_b"), F.lit(stored_groups.read().first().groups))
     sender, recipient = F.col("sender_id"), F.col("recipient_id")
     between_two = with_readable_time(reply_edges(valid_deliveries(deliveries)).where(sender != recipient))
     parties = named(user_a=F.least(sender, recipient), user_b=F.greatest(sender, recipient), from_a=sender < recipient)
-    pairs = between_two.select("tweet_id", "second", *parties).distinct().groupBy("user_a", "user_b")
-    changes = pairs.applyInPandasWithState(
+    replies = between_two.select("tweet_id", "second", *parties).distinct().withColumn("group", group)
+    changes = replies.groupBy("group").applyInPandasWithState(
         _tracker(max_gap), _CHANGE, "sessions binary", "append", GroupStateTimeout.NoTimeout
     )
     times = {name: F.timestamp_seconds(name) for name in ("started_at", "ended_at")}
     outcome = F.when(F.col("is_gone") == 1, DELETED).otherwise(UPDATED)
-    table = KeyedTable(deliveries.sparkSession, path, SESSIONS)
+    table = KeyedTable(spark, path, SESSIONS)
     return StreamJob(changes.withColumns(times | {"outcome": outcome}), table, table.upsert)
 
 
 def _tracker(max_gap: int) -> Callable:
-    """The state function. A session is a row of its first and last second and its replies from either side."""
-
-    def joined(pieces: np.ndarray) -> np.ndarray:
-        pieces = pieces[np.argsort(pieces[:, 0])]
-        ends = np.maximum.accumulate(pieces[:, 1])
-        openings = np.flatnonzero(np.append(True, pieces[1:, 0] - ends[:-1] > max_gap))
-        replies = np.add.reduceat(pieces[:, 2:], openings)
-        return np.column_stack([pieces[openings, 0], np.maximum.reduceat(ends, openings), replies])
+    """The state function. A session is a row of its pair, its first and last second, and either side's replies."""
 
-    def track(pair: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        sessions = np.frombuffer(state.get[0] if state.exists else b"", np.int64).reshape(-1, 4)
-        before = {session[0]: session for session in sessions.tolist()}
+    def track(group: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        sessions = before = np.frombuffer(state.get[0] if state.exists else b"", np.int64).reshape(-1, 6)
+        successors = np.arange(len(before))
         for replies in batches:
-            second, from_a = replies["second"].to_numpy(), replies["from_a"].to_numpy(bool)
-            sessions = joined(np.vstack([sessions, np.column_stack([second, second, from_a, ~from_a])]))
+            columns = [replies[name].to_numpy(np.int64) for name in ("user_a", "user_b", "second", "second", "from_a")]
+            sessions, places = joined(np.vstack([sessions, np.column_stack([*columns, 1 - columns[-1]])]))
+            successors = places[successors]
         state.update((sessions.tobytes(),))
-        changed = [[*pair, *session, 0] for session in sessions.tolist() if before.pop(session[0], None) != session]
-        gone = [[*pair, *session, 1] for session in before.values()]
-        yield pd.DataFrame(np.array(changed + gone, np.int64), columns=_CHANGE.names)
+        is_same = sessions[successors] == before
+        changed, gone = np.delete(sessions, successors[is_same.all(axis=1)], axis=0), before[~is_same[:, 2]]
+        is_gone = np.repeat([0, 1], [len(changed), len(gone)])
+        yield pd.DataFrame(np.column_stack([np.vstack([changed, gone]), is_gone]), columns=_CHANGE.names)
+
+    def joined(pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sessions that the pieces make up, and which of them each piece went into."""
+        order = np.lexsort(pieces.T[[2, 1, 0]])
+        ordered, places = pieces[order], np.empty_like(order)
+        # With starts and ends each in their own order, a pause lies wherever a start is far behind the end before it.
+        ends = pieces[np.lexsort(pieces.T[[3, 1, 0]]), 3]
+        is_other_pair = (ordered[1:, :2] != ordered[:-1, :2]).any(axis=1)
+        opens = np.append(True, is_other_pair | (ordered[1:, 2] - ends[:-1] > max_gap))
+        openings, places[order] = np.flatnonzero(opens), np.cumsum(opens) - 1
+        replies = np.add.reduceat(ordered[:, 4:], openings)
+        return np.column_stack([ordered[openings, :3], np.maximum.reduceat(ends, openings), replies]), places
 
     return track

@@ -92,6 +92,19 @@ def test_a_late_reply_joins_two_sessions(feed):
     assert_rows(table, [(1, 2, clock(-5), clock(3600), 2, 2), (1, 2, clock(5401), clock(5401), 1, 0)])
 
 
+def test_many_pairs_share_an_entry_of_state_and_keep_their_own_sessions(spark, feed, tmp_path):
+    def replies(*times):
+        return [tweet(10_000 * user + at, at=at, reply_to_user_id=user) for user in range(2, 40) for at in times]
+
+    feed(partial(sessions.reply_sessions, groups=3), [DELIVERY], replies(0, 3600, 9000))
+    # A restart keeps the groups of the first start.
+    table = feed(sessions.reply_sessions, [DELIVERY], replies(1800)[:20])
+    apart, joined = [(0, 0, 1), (3600, 3600, 1), (9000, 9000, 1)], [(0, 3600, 3), (9000, 9000, 1)]
+    spans = [(user, *span) for user in range(2, 40) for span in (joined if user < 22 else apart)]
+    assert_rows(table, [(1, user, clock(start), clock(end), count, 0) for user, start, end, count in spans])
+    assert spark.read.format("statestore").load(f"{tmp_path}/table/_checkpoint").count() == 3
+
+
 def test_follow_ups_are_matched_across_batches_and_appended_once(feed):
     deliver = partial(feed, requests.request_follow_ups, [REQUEST, DELIVERY])
     deliver([request(1, 1), request(2, 1, contact_type="x")], [tweet(n, at=n, rt_user_id=9) for n in (-1, 0)])

@@ -4,7 +4,7 @@ import math
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithrank.session import shuffle_partitions, temporary_settings
@@ -12,7 +12,8 @@ from kithrank.sources.scratch import scratch_folder, scratch_path
 from kithrank.streaming.job import StreamJob
 
 # Adaptive execution does not resize stateful shuffles, so they are sized from the input.
-_ROWS_PER_PARTITION = 50_000
+_LEAST_ROWS_PER_PARTITION = 50_000
+_ROWS_PER_PARTITION = 1_000_000
 _MIN_PARTITIONS = 4
 _MIN_WAVES = 3
 
@@ -39,7 +40,7 @@ def replay(
     wave_of_row = F.size(F.filter(F.lit(ends or []).cast("array<long>"), lambda end: end < position))
     waiting = [_filed_by_wave(table.withColumn("_wave", wave_of_row)) for table in tables]
 
-    partitions = min(max(math.ceil(rows / _ROWS_PER_PARTITION), _MIN_PARTITIONS), shuffle_partitions(spark))
+    partitions = _state_partitions(spark, rows)
     settings = {"spark.sql.shuffle.partitions": partitions, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
     for wave in range(waves):
         for table, inbox in zip(waiting, inboxes):
@@ -50,6 +51,16 @@ def replay(
     return job.table.read()
 
 
+def _state_partitions(spark: SparkSession, rows: int) -> int:
+    """Small partitions until every core has one, and large ones from there on.
+
+    Each task reports figures for the state stores of all partitions, so what the driver receives grows with the square
+    of their number.
+    """
+    for_all_cores = min(math.ceil(rows / _LEAST_ROWS_PER_PARTITION), spark.sparkContext.defaultParallelism)
+    return min(max(math.ceil(rows / _ROWS_PER_PARTITION), for_all_cores, _MIN_PARTITIONS), shuffle_partitions(spark))
+
+
 def _filed_by_wave(rows: DataFrame) -> DataFrame:
     """The rows as read from one folder per wave, so that sending a wave does not read the others."""
     path = scratch_path(rows.sparkSession, "backlog")

@@ -2,17 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithrank.functions.numbers import or_zero
 from kithrank.functions.rows import named, record, rows_of
 from kithrank.graph.links import links
 from kithrank.operators.quantiles import histogram, percentile
-from kithrank.operators.requests import distinct_questions, well_formed_requests
-from kithrank.operators.skew import top_per_group
+from kithrank.operators.requests import QUESTION, distinct_questions, well_formed_requests
+from kithrank.operators.skew import lookup_join, top_per_group
 from kithrank.plans.recommendations import Candidates, recommend
 from kithrank.schemas import PAIR, ServingTables
+from kithrank.sources.scratch import materialize
 
 
 def recommendation_exposure(requests: DataFrame, tables: ServingTables) -> DataFrame:
@@ -74,12 +75,22 @@ def changed_answers(requests: DataFrame, before: ServingTables, after: ServingTa
     """The requests that two states of the tables answer differently, and how.
 
     Contacts have ``entered`` or ``dropped`` from the list, ``moved`` to another rank, or are ``reworded``,
-    which means shown with another name, description or text.
+    which means shown with another name, description or text. Those are compared by a 64-bit hash. Of the
+    requests that ask the same question, one is compared and the others share its result.
     """
+    asked = well_formed_requests(requests).select("request_id", *QUESTION)
+    # The lists of rows that share an ID run together, so such rows stand for nobody else.
+    is_alone = F.count("request_id").over(Window.partitionBy("request_id")) == 1
+    alone = materialize(asked.withColumn("is_alone", is_alone).where("is_alone").drop("is_alone"))
+    firsts = distinct_questions(alone).select(*QUESTION, F.col("request_id").alias("first_id"))
+    paired = lookup_join(alone, firsts, QUESTION).select("request_id", "first_id")
+    repeats = materialize(paired.where(F.col("request_id") != F.col("first_id")))
+    compared_requests = materialize(requests.join(repeats, "request_id", "left_anti"))
 
     def listed(tables: ServingTables, name: str) -> DataFrame:
-        entry = record(rank="rank", shown=F.struct("screen_name", "description", "tweet_text"))
-        return recommend(requests, tables).select("request_id", "contacted_user_id", entry.alias(name))
+        entry = record(rank="rank", shown=F.xxhash64("screen_name", "description", "tweet_text"))
+        lists = recommend(compared_requests, tables, hashed=True)
+        return lists.select("request_id", "contacted_user_id", entry.alias(name))
 
     old, new = F.col("old"), F.col("new")
     compared = listed(before, "old").join(listed(after, "new"), ["request_id", "contacted_user_id"], "full")
@@ -90,7 +101,9 @@ def changed_answers(requests: DataFrame, before: ServingTables, after: ServingTa
         reworded=F.count_if(old.shown != new.shown),
         top_changed=F.bool_or(old.rank.eqNullSafe(1) != new.rank.eqNullSafe(1)),
     )
-    return compared.where(~old.eqNullSafe(new)).groupBy("request_id").agg(*measures)
+    changes = materialize(compared.where(~old.eqNullSafe(new)).groupBy("request_id").agg(*measures))
+    handed_on = repeats.join(changes.withColumnRenamed("request_id", "first_id"), "first_id")
+    return changes.unionByName(handed_on.drop("first_id"))
 
 
 def _weighted_candidates(requests: DataFrame, tables: ServingTables) -> Candidates:

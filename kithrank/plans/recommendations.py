@@ -55,19 +55,28 @@ class Candidates:
         return rank_candidates(self.scored, self.long_lists)
 
 
-def recommend(requests: DataFrame, tables: ServingTables) -> DataFrame:
-    """Every candidate of every request, ranked. Invalid requests give no rows."""
+def recommend(requests: DataFrame, tables: ServingTables, hashed: bool = False) -> DataFrame:
+    """Every candidate of every request, ranked. Invalid requests give no rows.
+
+    For lists that are only compared, ``hashed`` gives 64-bit hashes in place of names, descriptions and texts.
+    """
     well_formed = well_formed_requests(requests)
     hot_users = hot_matches(well_formed, tables.contacts, ["user_id"])
-    return recommend_from_offers(well_formed, _offers(well_formed, tables), hot_users, tables.users)
+    return recommend_from_offers(well_formed, _offers(well_formed, tables), hot_users, tables.users, hashed)
 
 
 def recommend_from_offers(
-    well_formed: DataFrame, offers: DataFrame, hot_users: HotKeys, users: DataFrame | None = None
+    well_formed: DataFrame, offers: DataFrame, hot_users: HotKeys, users: DataFrame | None = None, hashed: bool = False
 ) -> DataFrame:
     """Rank once per distinct question, and hand each list to all who asked. ``users`` adds profiles to bare offers."""
-    ranked = Candidates(distinct_questions(well_formed), offers, hot_users).ranked
-    lists = (ranked if users is None else attach_profiles(ranked, users)).select(*QUESTION, *RECOMMENDATION[1:])
+
+    def shortened(rows: DataFrame, *names: str) -> DataFrame:
+        return rows.withColumns({name: F.xxhash64(name) for name in names}) if hashed else rows
+
+    candidates = Candidates(distinct_questions(well_formed), offers, hot_users)
+    ranked = rank_candidates(shortened(candidates.scored, "tweet_text"), candidates.long_lists)
+    profiled = ranked if users is None else attach_profiles(ranked, users)
+    lists = shortened(profiled, "screen_name", "description").select(*QUESTION, *RECOMMENDATION[1:])
     asked = well_formed.select("request_id", *QUESTION)
     return salted_join(asked, materialize(lists) if hot_users else lists, QUESTION, hot_users).select(RECOMMENDATION)
 

@@ -1,7 +1,8 @@
 """Interest segments by spherical k-means.
 
-Vectors and centers are both tables keyed by hashtag and meet in a join. Nothing the size of the vocabulary
-is ever collected or broadcast, so no tag has to be dropped or hashed together with another.
+Vectors and centers are both tables keyed by hashtag. They meet in a join within blocks of accounts, so that an
+account's products are added up before they are shuffled. Nothing the size of the vocabulary is ever collected or
+broadcast, so no tag has to be dropped or hashed together with another.
 """
 
 import logging
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 from kithrank.analytics.similarity import interest_vectors
 from kithrank.functions.numbers import round_half_up
 from kithrank.functions.rows import named
-from kithrank.operators.skew import HotKeys, first_per_group, hot_groups, salted_join
+from kithrank.operators.blocks import by_block, in_blocks, joins_within_blocks
+from kithrank.operators.skew import first_per_group
 from kithrank.sources.scratch import Snapshot, materialize, snapshot
 
 log = logging.getLogger(__name__)
@@ -35,27 +37,27 @@ def user_interest_clusters(
     distinct vectors for each cluster, all clusters must also be in use and none may hold a majority. A search that
     has not got there after ``max_iterations`` fails.
     """
-    vectors = materialize(interest_vectors(user_hashtags))
-    hot_tags = hot_groups(vectors, ["hashtag"])
+    vectors, blocks = in_blocks(materialize(interest_vectors(user_hashtags)))
+    routes = materialize(vectors.select("hashtag", "block").distinct())
     fingerprints = vectors.groupBy("user_id").agg(F.bit_xor(F.xxhash64("hashtag", F.round("weight", _DECIMALS))))
     must_balance = fingerprints.drop("user_id").distinct().count() >= min_variety * clusters
     main_tags = first_per_group(vectors, ["user_id"], [F.desc("weight"), "hashtag"])
     assignment = main_tags.select("user_id", F.pmod(F.hash("hashtag"), F.lit(clusters)).alias("cluster_id"))
-    fit = _measure(vectors, assignment, clusters, hot_tags)
+    fit = _measure(vectors, assignment, clusters, routes, blocks)
     for iteration in range(max_iterations):
         log.info("iteration %d: %d of %d accounts would move", iteration, fit.metrics["discontent"], fit.count)
         spare = _spare_clusters(fit.metrics["sizes"]) if must_balance else []
         if not spare and fit.metrics["discontent"] <= _MAX_DISCONTENT * fit.count:
             return fit.rows.select("user_id", "tag_total", "cluster_id", "similarity")
-        chosen = _share_largest(fit.metrics["sizes"], spare) if spare else _nearest_center()
+        chosen = _share_largest(fit.metrics["sizes"], spare) if spare else F.col("nearest")
         assignment = fit.rows.select("user_id", chosen.alias("cluster_id"))
-        previous, fit = fit, _measure(vectors, assignment, clusters, hot_tags)
+        previous, fit = fit, _measure(vectors, assignment, clusters, routes, blocks)
         previous.discard()
     raise RuntimeError(f"the clusters were not settled and balanced after {max_iterations} iterations")
 
 
-def _measure(vectors: DataFrame, assignment: DataFrame, clusters: int, hot_tags: HotKeys) -> Snapshot:
-    """Every account's ``cosines`` to the centers that the assignment gives."""
+def _measure(vectors: DataFrame, assignment: DataFrame, clusters: int, routes: DataFrame, blocks: int) -> Snapshot:
+    """Every account's ``similarity`` to its center under the assignment, and the ``nearest`` center to move to."""
     weight, cluster = F.col("weight"), F.col("cluster_id")
     members = vectors.join(assignment, "user_id")
     sums = F.array(*(F.sum(F.when(cluster == index, weight).otherwise(0.0)) for index in range(clusters)))
@@ -66,14 +68,16 @@ def _measure(vectors: DataFrame, assignment: DataFrame, clusters: int, hot_tags:
     products = F.array(*(F.sum(weight * coordinate) for coordinate in coordinates))
     lengths = F.lit([math.sqrt(square or 1.0) for square in centers.metrics["squares"]])
     cosines = F.zip_with(products, lengths, lambda product, length: round_half_up(product / length, _DECIMALS))
-    compared = salted_join(centers.rows, members, ["hashtag"], hot_tags).groupBy("user_id", "cluster_id").agg(
-        *named(tag_total=F.count("*"), cosines=cosines)
-    )
-    fit = snapshot(
-        compared.withColumn("similarity", F.get("cosines", cluster)),
-        discontent=F.count_if(_is_discontent()),
-        sizes=F.array(*(F.count_if(cluster == index) for index in range(clusters))),
-    )
+    sent = by_block(routes.join(centers.rows, "hashtag"), blocks).hint("shuffle_hash")
+    met = by_block(vectors, blocks).join(sent, ["block", "hashtag"])
+    compared = met.groupBy("user_id").agg(*named(tag_total=F.count("*"), cosines=cosines)).join(assignment, "user_id")
+    judged = compared.withColumn("similarity", F.get("cosines", cluster)).withColumn("nearest", _nearest_center())
+    with joins_within_blocks(vectors.sparkSession):
+        fit = snapshot(
+            judged.drop("cosines"),
+            discontent=F.count_if(F.col("nearest") != cluster),
+            sizes=F.array(*(F.count_if(cluster == index) for index in range(clusters))),
+        )
     centers.discard()
     return fit
 

@@ -311,7 +311,8 @@ def _probabilities(layout: _Layout, totals: _Totals, grams: _Trigrams, sent: np.
     of_bigrams = _continuations(bigram_of, grams.counts, len(bigrams))
     of_unigrams = totals.followed[:, np.where(layout.is_ranked(last), last, -1)].astype(np.int64)
     told, hot = find_sorted(_pair_keys(middle, last), _pair_keys(*sent[4:])), np.flatnonzero(layout.is_hot(middle))
-    of_unigrams[:, told], of_bigrams[:, told] = sent[:2], sent[2:4]
+    of_unigrams[:, told] += sent[:2]
+    of_bigrams[:, told] = sent[2:4]
 
     def freed_by(figures: np.ndarray, discounts: np.ndarray) -> np.ndarray:
         return (figures[:, 1:] * discounts[:, [0, 1, 2, 2, 2]]).sum(axis=1)

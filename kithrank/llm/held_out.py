@@ -115,7 +115,8 @@ def held_out_weights(
 
     with small_batches(texts.sparkSession):
         counts = reduce(DataFrame.unionByName, map(counted, range(_COUNTING_SLICES)))
-        totals = texts.sparkSession.sparkContext.broadcast(_totals(layout, counts))
+        # A broadcast carries no code, so it must not hold a class of this package.
+        totals = texts.sparkSession.sparkContext.broadcast(tuple(_totals(layout, counts)))
         weights = reduce(DataFrame.unionByName, map(scored, range(_SCORING_SLICES)))
     for shared in (layout.vocabulary, totals):
         shared.destroy()
@@ -294,7 +295,8 @@ def _totals(layout: _Layout, tallies: DataFrame) -> _Totals:
 def _score(layout: _Layout, shared: Broadcast, rows: pa.Table) -> pa.Table:
     """What the bucket's tokens cost each text. The names of the texts pass through."""
     grams, passed = _trigrams(rows), [rows.filter(pc.equal(rows["kind"], _NAMES))]
-    costs = np.rint(-np.log10(_probabilities(layout, shared.value, grams, opened_whole(rows, _COUNTS, 6))) / _UNIT)
+    probabilities = _probabilities(layout, _Totals(*shared.value), grams, opened_whole(rows, _COUNTS, 6))
+    costs = np.rint(-np.log10(probabilities) / _UNIT)
     for numbers, roles, first, middle, last in opened(rows, _TOKENS):
         places = find_sorted(grams.keys, _pair_keys(_pair_keys(first, middle), last))
         starts = np.flatnonzero(np.append(True, numbers[1:] != numbers[:-1]))

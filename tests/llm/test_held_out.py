@@ -1,5 +1,7 @@
 """Scores under the other fold against the textbook recursion, however the work is divided."""
 
+import pickle
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from kithrank.llm import held_out, parcels
 from kithrank.llm.kneser_ney import language_key, word_counts
 from tests.llm.brute_force import KneserNey
-from tests.llm.texts import split, text_of
+from tests.llm.texts import documents, split, text_of
 from tests.support.compare import assert_rows
 
 
@@ -31,6 +33,15 @@ def test_each_fold_is_scored_by_the_originals_of_the_other(spark, broadcast_word
     assert_rows(weights, expected)
 
 
+def test_broadcasts_can_be_read_without_this_package(spark, monkeypatch):
+    sent, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(value) or broadcast(value))
+    docs = documents(spark, [(0, "a b"), (1, "b a")])
+    roles = {"content": F.col("doc_id"), "fold": F.col("doc_id"), "is_original": F.lit(True)}
+    held_out.held_out_weights(docs.withColumns(roles | {"language": language_key()}), word_counts(docs).rows)
+    assert sent and b"kithrank" not in pickle.dumps(sent)
+
+
 def test_parcels_give_back_any_integers_in_order():
     rng = np.random.default_rng(1)
     values, buckets = rng.integers(-(2**63), 2**63, (3, 999)) >> rng.integers(0, 64, (3, 999)), rng.integers(0, 7, 999)

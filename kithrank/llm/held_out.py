@@ -33,6 +33,8 @@ from kithrank.session import shuffle_partitions
 from kithrank.sources.scratch import materialize, materialized
 
 _COUNTING_SLICES, _SCORING_SLICES = 2, 3
+# A task works through its bucket's words in so many shares, and holds the working arrays of only one.
+_SHARES = 8
 _TOKENS, _COUNTS, _NAMES, _COSTS = range(4)
 # Log probabilities travel as whole multiples of this.
 _UNIT = 2.0**-36
@@ -83,6 +85,9 @@ class _Trigrams(NamedTuple):
     last: np.ndarray
     counts: np.ndarray
 
+    def at(self, places: np.ndarray) -> "_Trigrams":
+        return self._make(column.take(places, axis=-1) for column in self)
+
 
 @materialized
 def held_out_weights(
@@ -198,25 +203,34 @@ def _pair_keys(firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A place of each distinct key, in key order, and for every key which of those it is."""
     order = np.argsort(keys)
-    ordered, codes = keys[order], np.empty_like(order)
-    is_new = np.append(True, ordered[1:] != ordered[:-1])[: len(keys)]
-    codes[order] = np.cumsum(is_new) - 1
+    codes = keys[order]
+    is_new = np.append(True, codes[1:] != codes[:-1])[: len(keys)]
+    codes[order] = np.cumsum(is_new)
+    codes -= 1
     return order[is_new], codes
 
 
 def _trigrams(rows: pa.Table) -> _Trigrams:
     """Count a bucket chunk by chunk, so that a passage with very many copies takes the memory of one."""
-    table = np.empty((7, 0), np.int64)
-    for _, roles, first, middle, last in opened(rows, _TOKENS):
-        columns = [_pair_keys(_pair_keys(first, middle), last), roles >> 2, first, middle, last]
-        columns += [roles & 3 == fold for fold in (0, 1)]
-        if table.size:
-            columns = list(map(np.concatenate, zip(table, columns)))
-        places, codes = _distinct(columns[0])
-        table = np.empty((7, len(places)), np.int64)
-        for at, column in enumerate(columns):
-            table[at] = column[places] if at < 5 else np.bincount(codes, column)
-    return _Trigrams(*table[:5], table[5:])
+    table = list(np.empty((7, 0), np.int64))
+    for chunk in opened(rows, _TOKENS):
+        columns = [_trigram_keys(chunk), chunk[1] >> 2, *chunk[2:], *(chunk[1] & 3 == fold for fold in (0, 1))]
+        chunk.clear()
+        _merge(table, columns)
+    return _Trigrams(*table[:5], np.stack(table[5:]))
+
+
+def _trigram_keys(tokens: list[np.ndarray]) -> np.ndarray:
+    first, middle, last = tokens[2:]
+    return _pair_keys(_pair_keys(first, middle), last)
+
+
+def _merge(table: list[np.ndarray], columns: list[np.ndarray]) -> None:
+    """Add more trigrams to the ``table``. Their ``columns`` are used up, so that only one is held twice at a time."""
+    places, codes = _distinct(np.append(table[0], columns[0]))
+    for at in range(len(table)):
+        table[at] = np.append(table[at], columns.pop(0))
+        table[at] = table[at][places] if at < 5 else np.bincount(codes, table[at]).astype(np.int64)
 
 
 def _continuations(codes: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
@@ -230,7 +244,26 @@ def _count(layout: _Layout, rows: pa.Table) -> pa.Table:
     Bigrams after a hot word are also tallied under that ``word``. Length 0 holds the unigrams of ranked words, whose
     counts may have to be added up over several buckets.
     """
-    grams = _trigrams(rows)
+    counted = (_count_share(layout, share) for share in _by_last_word(_trigrams(rows)))
+    tallies, buckets, *columns = map(np.hstack, zip(*counted))
+    # Bigrams compress best where those of one middle word lie together.
+    order = np.argsort(_pair_keys(*columns[4:]))
+    sent = parcels(_COUNTS, buckets[order], [column[order] for column in columns])
+    return pa.concat_tables([pa.table(sent), pa.table(dict(zip(_TALLY, tallies)))], promote_options="default")
+
+
+def _by_last_word(grams: _Trigrams) -> Iterator[_Trigrams]:
+    shares = _share_of(grams.last)
+    return (grams.at(np.flatnonzero(shares == share)) for share in range(_SHARES))
+
+
+def _share_of(words: np.ndarray) -> np.ndarray:
+    """A lot for each word that is independent of its bucket."""
+    return bucket_of(words ^ START, _SHARES)
+
+
+def _count_share(layout: _Layout, grams: _Trigrams) -> list[np.ndarray]:
+    """From all trigrams of some last words: the tallies, and the buckets and columns of the counts to send."""
     bigrams, bigram_of = _distinct(_pair_keys(grams.middle, grams.last))
     places, unigram_of = _distinct(grams.last[bigrams])
     unigrams = bigrams[places]
@@ -263,8 +296,7 @@ def _count(layout: _Layout, rows: pa.Table) -> pa.Table:
         *tally(1, unigrams[~is_ranked], of_unigrams[:, ~is_ranked]),
         *tally(0, unigrams[is_ranked], of_unigrams[:, is_ranked], grams.last),
     ])
-    both = [pa.table(parcels(_COUNTS, buckets[once], columns)), pa.table(dict(zip(_TALLY, tallies)))]
-    return pa.concat_tables(both, promote_options="default")
+    return [tallies, buckets[once], *columns]
 
 
 def _totals(layout: _Layout, tallies: DataFrame) -> _Totals:
@@ -294,15 +326,28 @@ def _totals(layout: _Layout, tallies: DataFrame) -> _Totals:
 
 def _score(layout: _Layout, shared: Broadcast, rows: pa.Table) -> pa.Table:
     """What the bucket's tokens cost each text. The names of the texts pass through."""
-    grams, passed = _trigrams(rows), [rows.filter(pc.equal(rows["kind"], _NAMES))]
-    probabilities = _probabilities(layout, _Totals(*shared.value), grams, opened_whole(rows, _COUNTS, 6))
-    costs = np.rint(-np.log10(probabilities) / _UNIT)
-    for numbers, roles, first, middle, last in opened(rows, _TOKENS):
-        places = find_sorted(grams.keys, _pair_keys(_pair_keys(first, middle), last))
+    keys, costs = _costs(layout, _Totals(*shared.value), _trigrams(rows), opened_whole(rows, _COUNTS, 6))
+
+    def by_text(chunk: list[np.ndarray]) -> pa.Table:
+        numbers, folds, wanted = chunk[0], (~chunk[1] & 1).astype(np.int8), _trigram_keys(chunk)
+        chunk.clear()
         starts = np.flatnonzero(np.append(True, numbers[1:] != numbers[:-1]))
-        sums = np.add.reduceat(costs[~roles & 1, places].astype(np.int64), starts)
-        passed.append(pa.table(parcels(_COSTS, _home(layout, numbers[starts]), [numbers[starts], sums])))
-    return pa.concat_tables(passed, promote_options="default")
+        sums = np.add.reduceat(costs[folds, find_sorted(keys, wanted)], starts)
+        return pa.table(parcels(_COSTS, _home(layout, numbers[starts]), [numbers[starts], sums]))
+
+    names = rows.filter(pc.equal(rows["kind"], _NAMES))
+    return pa.concat_tables([names, *map(by_text, opened(rows, _TOKENS))], promote_options="default")
+
+
+def _costs(layout: _Layout, totals: _Totals, grams: _Trigrams, sent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of the trigrams, and what they cost under each fold. Those of one middle word need no others."""
+    costs = np.empty_like(grams.counts)
+    shares, sent_shares = _share_of(grams.middle), _share_of(sent[4])
+    for share in range(_SHARES):
+        places = np.flatnonzero(shares == share)
+        probabilities = _probabilities(layout, totals, grams.at(places), sent[:, sent_shares == share])
+        costs[:, places] = np.rint(-np.log10(probabilities) / _UNIT)
+    return grams.keys, costs
 
 
 def _probabilities(layout: _Layout, totals: _Totals, grams: _Trigrams, sent: np.ndarray) -> np.ndarray:

@@ -41,19 +41,24 @@ def parcels(kind: int, buckets: np.ndarray, columns: Sequence[np.ndarray]) -> pa
     })
 
 
-def opened(rows: pa.Table, kind: int) -> Iterator[np.ndarray]:
-    """The contents of the parcels of one kind, in chunks of bounded size with the shape (columns, rows)."""
+def opened(rows: pa.Table, kind: int) -> Iterator[list[np.ndarray]]:
+    """The contents of the parcels of one kind, in chunks of bounded size whose columns can be let go one by one."""
     codec, waiting, held = pa.Codec("zstd"), [], 0
+
+    def chunk() -> list[np.ndarray]:
+        columns = list(map(np.concatenate, zip(*waiting)))
+        waiting.clear()
+        return columns
+
     for place in np.flatnonzero(pc.equal(rows["kind"], kind)).tolist():
         waiting.append(_values(codec.decompress(rows["parcel"][place].as_buffer(), rows["size"][place].as_py())))
         np.cumsum(waiting[-1][0], out=waiting[-1][0])
         held += waiting[-1].shape[1]
         if held >= _CHUNK_ROWS:
-            chunk, waiting, held = np.hstack(waiting), [], 0
-            yield chunk
+            held = 0
+            yield chunk()
     if waiting:
-        chunk, waiting = np.hstack(waiting), []
-        yield chunk
+        yield chunk()
 
 
 def opened_whole(rows: pa.Table, kind: int, columns: int) -> np.ndarray:

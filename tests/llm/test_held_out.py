@@ -1,6 +1,8 @@
 """Scores under the other fold against the textbook recursion, however the work is divided."""
 
 import pickle
+import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from kithrank.llm import held_out, parcels
 from kithrank.llm.kneser_ney import language_key, word_counts
+from kithrank.llm.word_batches import split_words
 from tests.llm.brute_force import KneserNey
 from tests.llm.texts import documents, split, text_of
 from tests.support.compare import assert_rows
@@ -56,3 +59,30 @@ def test_counting_in_chunks_gives_the_same_trigrams(monkeypatch):
     whole = held_out._trigrams(packed)
     monkeypatch.setattr(parcels, "_CHUNK_ROWS", 200)
     assert len(whole.keys) == 64 and all(map(np.array_equal, whole, held_out._trigrams(packed)))
+
+
+@pytest.mark.parametrize("step", ["count", "score"])
+def test_a_bucket_takes_less_than_three_times_the_memory_of_its_tokens(step):
+    rng, size, words = np.random.default_rng(3), 400_000, 5000
+    tokens = np.vstack([np.arange(size) // 500, rng.integers(0, 2, size), rng.integers(0, words, (3, size))])
+    rows = pa.table(parcels.parcels(held_out._TOKENS, np.arange(size) // 4000, tokens))
+    layout = held_out._Layout(np.zeros(1, np.int64), None, words, np.full(3, 2), 4)
+    totals = np.ones((2, words + 1), np.uint8), np.ones((2, 3, 6)), np.ones((2, 4, 2, 6)), np.full((2, 4, 2, 3), 0.5)
+    tracemalloc.start()
+    try:
+        if step == "count":
+            held_out._count(layout, rows)
+        else:
+            held_out._score(layout, SimpleNamespace(value=totals), rows)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 3 * tokens.nbytes
+
+
+def test_words_are_split_outside_the_pool_that_keeps_freed_memory():
+    texts = pa.array([text_of(doc, 500) for doc in range(100)])
+    before = pa.default_memory_pool().total_bytes_allocated()
+    assert split_words(texts).lengths.sum() == 50_000
+    taken = pa.default_memory_pool().total_bytes_allocated() - before
+    assert taken < texts.nbytes or pa.default_memory_pool().backend_name == "system"

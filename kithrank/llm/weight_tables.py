@@ -13,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithrank.llm.word_batches import as_lists, offsets_of
+from kithrank.llm.word_batches import as_lists, offsets_of, rough_order
 from kithrank.sources.scratch import materialize
 
 DEFAULT_BROADCAST_ENTRIES = 2_000_000
@@ -49,9 +49,10 @@ def find_sorted(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The place of each key in a sorted array, or -1. Searching in key order keeps the array in the cache."""
     places = np.full(len(keys), -1)
     if len(known):
-        order = np.argsort(keys)
-        nearest = np.searchsorted(known, keys[order]).clip(max=len(known) - 1)
-        places[order] = np.where(known[nearest] == keys[order], nearest, -1)
+        order = rough_order(keys)
+        wanted = keys.take(order)
+        nearest = np.searchsorted(known, wanted).clip(max=len(known) - 1)
+        places[order] = np.where(known.take(nearest) == wanted, nearest, -1)
     return places
 
 

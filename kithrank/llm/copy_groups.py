@@ -10,6 +10,7 @@ from kithrank.graph.components import contract_fully
 from kithrank.graph.contraction import final_labels
 from kithrank.llm.corpus import identified
 from kithrank.llm.word_batches import (
+    BATCH_BYTES,
     as_lists,
     measure_texts,
     offsets_of,
@@ -43,7 +44,7 @@ def copy_groups(docs: DataFrame, copies: int) -> DataFrame:
     content, first = F.col("content"), F.col("first")
     with small_batches(docs.sparkSession):
         texts = identified(docs, content=content_key(), lang="lang").drop("doc")
-        each_row = measure_texts(texts, _probes, "probes array<bigint>")
+        each_row = measure_texts(texts, _probes, "probes array<bigint>", BATCH_BYTES // 2)
         probed = materialize(each_row.groupBy(each_row.columns).agg(F.count("*").alias("rows")))
     probes = probed.withColumn("probe", F.explode("probes")).select(content, F.xxhash64("lang", "probe").alias("probe"))
     holders = probes.groupBy("probe").agg(*named(texts=F.count("*"), first=F.min(content))).where(F.col("texts") > 1)

@@ -8,7 +8,8 @@ it is many times the size of the corpus. Here the tokens are shuffled instead, a
 
 A word too frequent for one task is spread by the word before it. What a task of the second step then cannot count, and
 the counts of words that are not broadcast, the first step sends to it. Both steps take the words in a few slices, one
-after the other, so that only a part of the tokens is on disk at any time. None of these divisions changes a score.
+after the other, so that only a part of the trigrams is on disk at any time. Every slice reads the ``coded_texts``, so
+the texts are split into words just once. None of these divisions changes a score.
 """
 
 import math
@@ -24,15 +25,17 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithrank.functions.rows import named
-from kithrank.llm.kneser_ney import START
-from kithrank.llm.parcels import PARCELS, bucket_of, opened, opened_whole, parcels
+from kithrank.llm.coded_texts import START, Block, CodedTexts, code_texts, read_blocks, word_numbers
+from kithrank.llm.parcels import PARCELS, bucket_of, gathered, opened, opened_whole, parcels, scaled
 from kithrank.llm.weight_tables import find_sorted
-from kithrank.llm.word_batches import BATCH_BYTES, END_HASH, offsets_of, pieces, scramble, small_batches, split_words
-from kithrank.session import shuffle_partitions
+from kithrank.llm.word_batches import END_HASH, SPREAD, distinct_hashes, offsets_of, scramble, small_batches
 from kithrank.sources.scratch import materialize, materialized
 
-_COUNTING_SLICES, _SCORING_SLICES = 2, 3
+_COUNTING_SLICES, _SCORING_SLICES = 4, 6
+# A small corpus takes fewer slices, of about so many buckets.
+_LEAST_SLICE_BUCKETS = 12
+# So many tokens are gathered before they are made into parcels.
+_DEALT_TOKENS = 1 << 18
 # A task works through its bucket's words in so many shares, and holds the working arrays of only one.
 _SHARES = 8
 _TOKENS, _COUNTS, _NAMES, _COSTS = range(4)
@@ -44,12 +47,12 @@ _TALLY = ("length", "language", "fold", "word", "count", "n")
 class _Layout(NamedTuple):
     """How tokens are coded and dealt out.
 
-    ``vocabulary`` has the sorted keys of the most used words and their ranks, which stand for them. Any other word
-    stands as its key. The first ranks are hot, and are spread over so many ``parts``.
+    The ``ranked`` words stand as their ranks, and the start of a text as its language's entry in ``starts``. The first
+    ranks are hot, and are spread over so many ``parts``.
     """
 
     languages: np.ndarray
-    vocabulary: Broadcast
+    starts: np.ndarray
     ranked: int
     parts: np.ndarray
     buckets: int
@@ -62,8 +65,10 @@ class _Layout(NamedTuple):
 
     def bucket(self, words: np.ndarray, before: np.ndarray) -> np.ndarray:
         keys, hot = words.copy(), np.flatnonzero(self.is_hot(words))
-        keys[hot] += before[hot] % self.parts[words[hot]] << 32
-        return bucket_of(keys, self.buckets)
+        ranks = words.take(hot)
+        keys[hot] = ranks + (before.take(hot) % self.parts.take(ranks) << 32)
+        keys *= SPREAD
+        return scaled(keys, self.buckets)
 
 
 class _Totals(NamedTuple):
@@ -91,62 +96,57 @@ class _Trigrams(NamedTuple):
 
 @materialized
 def held_out_weights(
-    texts: DataFrame, words: DataFrame, broadcast_words: int = 1 << 20, bucket_tokens: int = 500_000
+    texts: DataFrame,
+    words: DataFrame,
+    broadcast_words: int = 1 << 20,
+    bucket_tokens: int = 500_000,
+    coded: CodedTexts | None = None,
 ) -> DataFrame:
     """The log10 probability of each ``content``, as ``held_out``, under the originals of the other ``fold``.
 
     ``texts`` has a unique ``content``, ``text``, ``language``, ``is_original`` and a ``fold`` of 0 or 1. It is read
-    several times and never shuffled. ``words`` are the ``word_counts`` of the originals. Where the other fold has
-    nothing of a text's language, the weight is null.
+    once, or not at all if it is also given as ``coded``. ``words`` are the ``word_counts`` of the originals. Where the
+    other fold has nothing of a text's language, the weight is null.
     """
-    layout = _layout(texts, words, broadcast_words, bucket_tokens)
-    tasks = max(shuffle_partitions(texts.sparkSession), layout.buckets // 32)
+    stored = coded or code_texts(texts, words, broadcast_words)
+    layout = _layout(stored, words, bucket_tokens)
+    tasks = max(2 * texts.sparkSession.sparkContext.defaultParallelism, layout.buckets // 32)
+    most_slices = math.ceil(layout.buckets / _LEAST_SLICE_BUCKETS)
+    counting, scoring = min(_COUNTING_SLICES, most_slices), min(_SCORING_SLICES, most_slices)
 
     def tokens(part: int, slices: int, numbered: bool) -> DataFrame:
-        return texts.mapInArrow(partial(_deal, layout, part, slices, numbered), PARCELS)
+        return stored.blocks.rows.mapInArrow(partial(_deal, layout, part, slices, numbered), PARCELS)
 
     def by_bucket(rows: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         return rows.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(lambda table: work(table), schema)
 
     def counted(part: int) -> DataFrame:
         schema = ", ".join([PARCELS, *(f"{name} long" for name in _TALLY)])
-        return materialize(by_bucket(tokens(part, _COUNTING_SLICES, False), partial(_count, layout), schema))
+        return materialize(by_bucket(tokens(part, counting, False), partial(_count, layout), schema))
 
     def scored(part: int) -> DataFrame:
-        dealt = tokens(part, _SCORING_SLICES, True)
-        sent = counts.where(F.col("bucket") % _SCORING_SLICES == part).select(dealt.columns)
+        dealt = tokens(part, scoring, True)
+        sent = counts.where(F.col("bucket") % scoring == part).select(dealt.columns)
         costs = by_bucket(dealt.unionByName(sent), partial(_score, layout, totals), PARCELS)
         return materialize(by_bucket(costs, _add_up, "content long, weight double"))
 
     with small_batches(texts.sparkSession):
-        counts = reduce(DataFrame.unionByName, map(counted, range(_COUNTING_SLICES)))
+        counts = reduce(DataFrame.unionByName, map(counted, range(counting)))
         # A broadcast carries no code, so it must not hold a class of this package.
         totals = texts.sparkSession.sparkContext.broadcast(tuple(_totals(layout, counts)))
-        weights = reduce(DataFrame.unionByName, map(scored, range(_SCORING_SLICES)))
-    for shared in (layout.vocabulary, totals):
-        shared.destroy()
+        weights = reduce(DataFrame.unionByName, map(scored, range(scoring)))
+    totals.destroy()
+    if coded is None:
+        stored.discard()
     return weights.groupBy("content").agg(F.nullif(F.sum("weight"), F.lit(0.0)).alias("held_out"))
 
 
-def _layout(texts: DataFrame, words: DataFrame, broadcast_words: int, bucket_tokens: int) -> _Layout:
-    language = F.col("language")
-    ends = words.where(F.col("key").bitwiseXOR(language) == END_HASH)
-    symbols = words.unionByName(ends.withColumn("key", language.bitwiseXOR(START)))
-    # Words of like frequency are ordered by lot, so that a small histogram finds a line close to the limit.
-    level = F.floor(4 * F.log2("n")) * 16 + F.pmod("key", F.lit(16))
-    histogram = sorted(symbols.groupBy(level).agg(F.count("*"), F.sum("n")).collect(), reverse=True)
-    sizes = np.cumsum([count for _, count, _ in histogram])
-    cut = next((row[0] for row, size in zip(histogram, sizes) if size > broadcast_words), -1)
-    head = symbols.where(level > cut).select("key", "n").toArrow().sort_by([("n", "descending"), ("key", "ascending")])
-    keys, parts = head["key"].to_numpy(), -(-2 * head["n"].to_numpy() // bucket_tokens)
-    ranks = np.argsort(keys).astype(np.int32)
-    return _Layout(
-        np.sort(ends.select(language).toArrow()["language"].to_numpy()),
-        texts.sparkSession.sparkContext.broadcast((keys[ranks], ranks)),
-        len(keys),
-        parts[parts > 1],
-        max(math.ceil(sum(tokens for _, _, tokens in histogram) / bucket_tokens), 1),
-    )
+def _layout(coded: CodedTexts, words: DataFrame, bucket_tokens: int) -> _Layout:
+    ends = words.where(F.col("key").bitwiseXOR(F.col("language")) == END_HASH)
+    languages = np.sort(ends.select("language").toArrow()["language"].to_numpy())
+    starts = np.append(word_numbers(coded.vocabulary, languages ^ START), START)
+    parts, buckets = -(-2 * coded.uses // bucket_tokens), max(math.ceil(coded.tokens / bucket_tokens), 1)
+    return _Layout(languages, starts, len(coded.uses), parts[parts > 1], buckets)
 
 
 def _deal(
@@ -157,38 +157,34 @@ def _deal(
     A role is the language's place times 4, plus the fold, plus 2 if the text is not counted. The languages without
     any original share the last place.
     """
-    known, ranks = layout.vocabulary.value
+    is_in_slice, names = np.arange(layout.buckets) % slices == part, []
 
-    def coded(keys: np.ndarray) -> np.ndarray:
-        places = find_sorted(known, keys)
-        keys[places >= 0] = ranks[places[places >= 0]]
-        return keys
-
-    def trigrams(texts: pa.RecordBatch, language: int, numbers: np.ndarray) -> list[np.ndarray]:
-        tokens = split_words(texts["text"]).with_ends()
-        codes, starts = coded(np.append(tokens.spelling_hashes, START) ^ language), offsets_of(tokens.lengths)[:-1]
-        words = [codes.take(tokens.codes)]
+    def trigrams(block: Block) -> list[np.ndarray]:
+        places = find_sorted(layout.languages, block.language) % (len(layout.languages) + 1)
+        words, offsets = [block.words], offsets_of(block.lengths)
         for _ in range(2):
             words.insert(0, np.roll(words[0], 1))
-            words[0][starts] = codes[-1]
+            words[0][offsets[:-1]] = layout.starts[places]
         buckets = layout.bucket(words[1], words[0]) if numbered else layout.bucket(words[2], words[1])
-        chosen = np.flatnonzero(buckets % slices == part)
-        place = find_sorted(layout.languages, np.array([language]))[0] % (len(layout.languages) + 1)
-        roles = 4 * place + texts["fold"].to_numpy() + 2 * ~texts["is_original"].to_numpy(zero_copy_only=False)
-        lengths = np.diff(np.searchsorted(chosen, offsets_of(tokens.lengths)))
-        return [buckets[chosen], numbers.repeat(lengths), roles.repeat(lengths), *(word[chosen] for word in words)]
-
-    for piece in pieces(batches, BATCH_BYTES // 2):
-        piece = piece.sort_by("language")
-        contents = piece["content"].to_numpy()
-        # Numbers in a row compress far better than contents do, and those of two pieces lie far apart.
-        numbers = ((xxhash.xxh3_64_intdigest(contents.tobytes()) - 2**63) + np.arange(len(contents))) * numbered
-        runs = zip(*np.unique(piece["language"].to_numpy(), True, return_counts=True))
-        found = [trigrams(piece.slice(at, size), language, numbers[at : at + size]) for language, at, size in runs]
-        buckets, *columns = map(np.concatenate, zip(*found))
-        yield parcels(_TOKENS, buckets, columns)
+        chosen = np.flatnonzero(is_in_slice.take(buckets))
+        roles, lengths = 4 * places + block.fold + 2 * (1 - block.is_original), np.diff(chosen.searchsorted(offsets))
+        # Numbers in a row compress far better than contents do, and those of two blocks lie far apart.
+        numbers = ((xxhash.xxh3_64_intdigest(block.content.tobytes()) - 2**63) + np.arange(len(roles))) * numbered
         if numbered:
-            yield parcels(_NAMES, _home(layout, numbers), [numbers, contents])
+            names.append(np.stack([numbers, block.content]))
+        of_texts = (column.repeat(lengths) for column in (numbers, roles))
+        return [buckets.take(chosen), *of_texts, *(word.take(chosen) for word in words)]
+
+    def named_so_far() -> Iterator[pa.RecordBatch]:
+        if names:
+            columns = np.hstack(names)
+            names.clear()
+            yield parcels(_NAMES, _home(layout, columns[0]), columns)
+
+    for buckets, *columns in gathered(map(trigrams, read_blocks(batches)), _DEALT_TOKENS):
+        yield parcels(_TOKENS, buckets, columns)
+        yield from named_so_far()
+    yield from named_so_far()
 
 
 def _home(layout: _Layout, numbers: np.ndarray) -> np.ndarray:
@@ -197,17 +193,10 @@ def _home(layout: _Layout, numbers: np.ndarray) -> np.ndarray:
 
 
 def _pair_keys(firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
-    return scramble(firsts ^ START).view(np.int64) + seconds
-
-
-def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A place of each distinct key, in key order, and for every key which of those it is."""
-    order = np.argsort(keys)
-    codes = keys[order]
-    is_new = np.append(True, codes[1:] != codes[:-1])[: len(keys)]
-    codes[order] = np.cumsum(is_new)
-    codes -= 1
-    return order[is_new], codes
+    keys = scramble(firsts ^ START).view(np.int64)
+    keys += seconds
+    keys *= SPREAD
+    return keys
 
 
 def _trigrams(rows: pa.Table) -> _Trigrams:
@@ -227,7 +216,7 @@ def _trigram_keys(tokens: list[np.ndarray]) -> np.ndarray:
 
 def _merge(table: list[np.ndarray], columns: list[np.ndarray]) -> None:
     """Add more trigrams to the ``table``. Their ``columns`` are used up, so that only one is held twice at a time."""
-    places, codes = _distinct(np.append(table[0], columns[0]))
+    places, codes = distinct_hashes(np.append(table[0], columns[0]))
     for at in range(len(table)):
         table[at] = np.append(table[at], columns.pop(0))
         table[at] = table[at][places] if at < 5 else np.bincount(codes, table[at]).astype(np.int64)
@@ -235,7 +224,7 @@ def _merge(table: list[np.ndarray], columns: list[np.ndarray]) -> None:
 
 def _continuations(codes: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
     """For each fold, in how many different longer n-grams each shorter one occurs."""
-    return np.stack([np.bincount(codes[of_fold > 0], minlength=size) for of_fold in counts])
+    return np.stack([np.bincount(codes.compress(of_fold > 0), minlength=size) for of_fold in counts])
 
 
 def _count(layout: _Layout, rows: pa.Table) -> pa.Table:
@@ -247,7 +236,7 @@ def _count(layout: _Layout, rows: pa.Table) -> pa.Table:
     counted = (_count_share(layout, share) for share in _by_last_word(_trigrams(rows)))
     tallies, buckets, *columns = map(np.hstack, zip(*counted))
     # Bigrams compress best where those of one middle word lie together.
-    order = np.argsort(_pair_keys(*columns[4:]))
+    order = np.argsort(columns[4] * SPREAD + columns[5])
     sent = parcels(_COUNTS, buckets[order], [column[order] for column in columns])
     return pa.concat_tables([pa.table(sent), pa.table(dict(zip(_TALLY, tallies)))], promote_options="default")
 
@@ -264,30 +253,28 @@ def _share_of(words: np.ndarray) -> np.ndarray:
 
 def _count_share(layout: _Layout, grams: _Trigrams) -> list[np.ndarray]:
     """From all trigrams of some last words: the tallies, and the buckets and columns of the counts to send."""
-    bigrams, bigram_of = _distinct(_pair_keys(grams.middle, grams.last))
-    places, unigram_of = _distinct(grams.last[bigrams])
+    bigrams, bigram_of = distinct_hashes(_pair_keys(grams.middle, grams.last))
+    places, unigram_of = distinct_hashes(grams.last[bigrams] * SPREAD)
     unigrams = bigrams[places]
     of_bigrams = _continuations(bigram_of, grams.counts, len(bigrams))
     of_unigrams = _continuations(unigram_of, of_bigrams, len(unigrams))
 
     lacking = np.flatnonzero(layout.is_hot(grams.middle) | ~layout.is_ranked(grams.last))
     buckets = layout.bucket(grams.middle[lacking], grams.first[lacking])
-    once, _ = _distinct(bigram_of[lacking] * layout.buckets + buckets)
+    once, _ = distinct_hashes((bigram_of[lacking] * layout.buckets + buckets) * SPREAD)
     sent, bigram = lacking[once], bigram_of[lacking[once]]
     followed = of_unigrams[:, unigram_of[bigram]] * ~layout.is_ranked(grams.last[sent])
     columns = [*followed, *of_bigrams[:, bigram], grams.middle[sent], grams.last[sent]]
 
     def tally(length: int, at: np.ndarray, counts: np.ndarray, words: np.ndarray | None = None) -> Iterator[np.ndarray]:
+        owners = grams.language[at] + (0 if words is None else (words[at] + 1) * languages)
         for fold, of_fold in enumerate(counts):
-            seen, count = at[of_fold > 0], of_fold[of_fold > 0]
-            language, word = grams.language[seen], np.full(len(seen), -1) if words is None else words[seen]
-            keys = (language if words is None else word) * (count.max(initial=0) + 1) + count
-            codes = pa.array(keys).dictionary_encode().indices.to_numpy()
-            n = np.bincount(codes)
-            one = np.empty_like(n)
-            one[codes] = np.arange(len(codes))
-            yield np.stack(np.broadcast_arrays(length, language[one], fold, word[one], count[one], n))
+            span = of_fold.max(initial=0) + 1
+            keys, n = np.unique((owners * span + of_fold).compress(of_fold > 0), return_counts=True)
+            word, language = np.divmod(keys // span, languages)
+            yield np.stack(np.broadcast_arrays(length, language, fold, word - 1, keys % span, n))
 
+    languages = len(layout.languages) + 1
     is_ranked, is_hot = layout.is_ranked(grams.last[unigrams]), layout.is_hot(grams.middle[bigrams])
     tallies = np.hstack([
         *tally(3, np.arange(len(grams.keys)), grams.counts),
@@ -345,21 +332,24 @@ def _costs(layout: _Layout, totals: _Totals, grams: _Trigrams, sent: np.ndarray)
     shares, sent_shares = _share_of(grams.middle), _share_of(sent[4])
     for share in range(_SHARES):
         places = np.flatnonzero(shares == share)
-        probabilities = _probabilities(layout, totals, grams.at(places), sent[:, sent_shares == share])
-        costs[:, places] = np.rint(-np.log10(probabilities) / _UNIT)
+        probabilities = _probabilities(layout, totals, grams.at(places), sent.compress(sent_shares == share, axis=1))
+        for of_fold, under_fold in zip(costs, probabilities):
+            of_fold[places] = np.rint(np.log(under_fold) * (-1 / math.log(10) / _UNIT)).astype(np.int64)
     return grams.keys, costs
 
 
 def _probabilities(layout: _Layout, totals: _Totals, grams: _Trigrams, sent: np.ndarray) -> np.ndarray:
     """For each fold, the probability of each trigram's last word; 1 if the fold has nothing of its language."""
-    bigrams, bigram_of = _distinct(_pair_keys(grams.middle, grams.last))
+    bigrams, bigram_of = distinct_hashes(_pair_keys(grams.middle, grams.last))
     language, middle, last = grams.language[bigrams], grams.middle[bigrams], grams.last[bigrams]
-    (_, long_context), (_, short_context) = _distinct(_pair_keys(grams.first, grams.middle)), _distinct(middle)
+    _, long_context = distinct_hashes(_pair_keys(grams.first, grams.middle))
+    _, short_context = distinct_hashes(middle * SPREAD)
     of_bigrams = _continuations(bigram_of, grams.counts, len(bigrams))
-    of_unigrams = totals.followed[:, np.where(layout.is_ranked(last), last, -1)].astype(np.int64)
+    of_unigrams = totals.followed.take(np.where(layout.is_ranked(last), last, -1), axis=1).astype(np.int64)
     told, hot = find_sorted(_pair_keys(middle, last), _pair_keys(*sent[4:])), np.flatnonzero(layout.is_hot(middle))
-    of_unigrams[:, told] += sent[:2]
-    of_bigrams[:, told] = sent[2:4]
+    for fold in (0, 1):
+        of_unigrams[fold][told] += sent[fold]
+        of_bigrams[fold][told] = sent[2 + fold]
 
     def freed_by(figures: np.ndarray, discounts: np.ndarray) -> np.ndarray:
         return (figures[:, 1:] * discounts[:, [0, 1, 2, 2, 2]]).sum(axis=1)

@@ -13,7 +13,6 @@ n-gram's weight is what it adds to the backed-off estimate, plus the back-off co
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import xor
 from typing import NamedTuple
 
 import numpy as np
@@ -23,23 +22,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithrank.functions.rows import named
+from kithrank.llm.coded_texts import RARE, START, CodedTexts
 from kithrank.llm.corpus import identified
 from kithrank.llm.weight_tables import DEFAULT_BROADCAST_ENTRIES, WeightTable
 from kithrank.llm.word_batches import (
     BATCH_BYTES,
     END_HASH,
     Words,
+    distinct_hashes,
     map_texts,
     offsets_of,
-    ranges,
-    scramble,
     small_batches,
     split_words,
 )
 from kithrank.operators.skew import salted_lookup, top_per_group
 from kithrank.sources.scratch import Snapshot, materialize, materialized, snapshot
 
-START, RARE = scramble(np.arange(1, 3)).view(np.int64).tolist()
 PSEUDO_COUNT = 0.5
 # A frequent word needs this share of the corpus, so there are at most a million for any number of languages.
 _LEAST_SHARE = 1e-6
@@ -51,41 +49,46 @@ class Coder(NamedTuple):
     frequent: np.ndarray | None
     order: int
 
-    def ngrams(self, word_keys: np.ndarray, lengths: np.ndarray, languages: np.ndarray) -> list[np.ndarray]:
+    def ngrams(self, word_keys: np.ndarray, is_own: np.ndarray, lengths: np.ndarray, languages: np.ndarray) -> list:
         """The symbols of the longest n-gram that ends at each token, from the last to the first."""
-        offsets, symbols = offsets_of(lengths), [word_keys]
-        if self.frequent is not None:
-            is_own = pc.is_in(word_keys, pa.array(self.frequent)).to_numpy(zero_copy_only=False)
-            is_own[offsets[1:] - 1] = True
-            symbols = [np.where(is_own, word_keys, np.repeat(languages ^ RARE, lengths))]
+        offsets = offsets_of(lengths)
+        symbols = [np.where(is_own, word_keys, np.repeat(languages ^ RARE, lengths))]
+        symbols[0][offsets[1:] - 1] = languages ^ END_HASH
         for _ in range(1, self.order):
             symbols.append(np.roll(symbols[-1], 1))
             symbols[-1][offsets[:-1]] = languages ^ START
         return symbols
 
-    def count_ngrams(self, words: Words, languages: np.ndarray) -> tuple[np.ndarray, ...]:
-        word_keys, lengths = _word_keys(words, languages)
-        symbols = self.ngrams(word_keys, lengths, languages)
-        codes = pa.array(_ngram_keys(symbols)).dictionary_encode().indices.to_numpy()
-        counts = np.bincount(codes)
-        places = np.empty_like(counts)
-        places[codes] = np.arange(len(codes))
-        return np.repeat(languages, lengths)[places], *(column[places] for column in symbols), counts
-
-    def model_keys(self, words: Words, languages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All keys whose weights add up to the log probability of each text, and how many each text has."""
+    def is_own(self, word_keys: np.ndarray) -> np.ndarray:
+        """Which words are symbols of their own."""
+        if self.frequent is None:
+            return np.ones(len(word_keys), bool)
+        return pc.is_in(word_keys, pa.array(self.frequent)).to_numpy(zero_copy_only=False)
+
+    def count_ngrams(self, word_keys: np.ndarray, lengths: np.ndarray, languages: np.ndarray) -> tuple[np.ndarray, ...]:
+        symbols = self.ngrams(word_keys, self.is_own(word_keys), lengths, languages)
+        places, codes = distinct_hashes(_ngram_keys(symbols))
+        return np.repeat(languages, lengths)[places], *(column[places] for column in symbols), np.bincount(codes)
+
+    def model_keys(self, words: Words, languages: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct keys, the codes of those whose weights add up to each text's log probability, and their number."""
         word_keys, lengths = _word_keys(words, languages)
-        # Before each text's tokens comes a row for the n-grams of nothing but START, which are contexts only.
-        tokens = ranges(offsets_of(lengths + 1)[:-1] + 1, lengths)
-        symbols = np.tile(np.repeat(languages ^ START, lengths + 1), (self.order, 1))
-        symbols[:, tokens] = self.ngrams(word_keys, lengths, languages)
-        keys = np.empty((symbols.shape[1], self.order + 1), np.int64)
-        for length in range(1, self.order + 1):
-            keys[:, length] = _ngram_keys(symbols[:length])
-        keys[:, 0] = keys[:, self.order]
+        places, word_of = distinct_hashes(word_keys)
+        own, starts = word_keys[places], offsets_of(lengths)[:-1]
+        symbols = self.ngrams(word_keys, self.is_own(own).take(word_of), lengths, languages)
         # Where all words are symbols, each starts out as an unseen one. Otherwise it brings its share of RARE.
-        keys[tokens, 0] = np.repeat(_ngram_keys([languages ^ RARE]), lengths) if self.frequent is None else word_keys
-        return keys.ravel(), (lengths + 1) * (self.order + 1)
+        if self.frequent is None:
+            own = np.repeat(_ngram_keys([languages ^ RARE]), lengths)[places]
+        # Before each text's tokens comes a row for the n-grams of nothing but START, which are contexts only.
+        symbols = [np.insert(column, starts, languages ^ START) for column in symbols]
+        places, ngram_of = distinct_hashes(_ngram_keys(symbols))
+        symbols = [column[places] for column in symbols]
+        keys = np.concatenate([own, *(_ngram_keys(symbols[:length]) for length in range(1, self.order + 1))])
+        distinct, code_of = distinct_hashes(keys)
+        by_length = code_of[len(own) :].reshape(self.order, -1)
+        codes = np.column_stack([by_length[-1], *by_length]).take(ngram_of, axis=0)
+        codes[:, 0] = np.insert(code_of.take(word_of), starts, codes[offsets_of(lengths + 1)[:-1], 0])
+        return keys[distinct], codes.ravel(), (lengths + 1) * (self.order + 1)
 
 
 @dataclass(frozen=True)
@@ -111,26 +114,29 @@ def fit_kneser_ney(
     frequent_words: int | None = None,
     broadcast_entries: int = DEFAULT_BROADCAST_ENTRIES,
     counts: Snapshot | None = None,
+    coded: CodedTexts | None = None,
 ) -> KneserNeyModel:
     """Count all of ``docs``. Words keep their case and punctuation, and each text closes with an end token.
 
     The n-grams tell all words apart, unless a number of ``frequent_words`` asks for a model of sentence patterns. That
-    takes a pass less if the ``word_counts`` of ``docs`` are given as ``counts``.
+    takes a pass less if the ``word_counts`` of ``docs`` are given as ``counts``. If ``docs`` are the originals of some
+    ``coded`` texts, the n-grams are counted from those.
     """
     if not 2 <= order <= 20:
         raise ValueError("the order must lie between 2 and 20")
     with small_batches(docs.sparkSession):
         if frequent_words is None:
             coder = Coder(None, order)
-            entries = _entries(_counted(docs, _symbols(order), coder.count_ngrams), order)
+            entries = _entries(_counted_ngrams(docs, coded, coder), order)
         else:
             words = counts or word_counts(docs)
-            proper = words.rows.where(F.col("key").bitwiseXOR(F.col("language")) != END_HASH)
-            common = proper.where(F.col("n") >= _LEAST_SHARE * (words.metrics["tokens"] or 0))
+            is_proper = F.col("key").bitwiseXOR(F.col("language")) != END_HASH
+            common = words.rows.where(is_proper & (F.col("n") >= _LEAST_SHARE * (words.metrics["tokens"] or 0)))
             frequent = materialize(top_per_group(common, ["language"], [F.desc("n"), "key"], frequent_words))
             coder = Coder(frequent.toArrow()["key"].to_numpy(), order)
-            rare = proper.join(F.broadcast(frequent), "key", "left_anti")
-            entries = _entries(_counted(docs, _symbols(order), coder.count_ngrams), order, rare)
+            ranked = words.rows.join(F.broadcast(frequent.select("key", "rank")), "key", "left")
+            marked = ranked.withColumn("is_rare", is_proper & F.isnull("rank"))
+            entries = _entries(_counted_ngrams(docs, coded, coder), order, marked)
             if counts is None:
                 words.discard()
     return KneserNeyModel(coder, WeightTable(entries, broadcast_entries))
@@ -146,6 +152,16 @@ def _counted(docs: DataFrame, names: list[str], tally: Callable[[Words, np.ndarr
     return per_piece.groupBy("language", *names).agg(F.sum("n").alias("n"))
 
 
+def _counted_ngrams(docs: DataFrame, coded: CodedTexts | None, coder: Coder) -> DataFrame:
+    names = _symbols(coder.order)
+    if coded is None:
+        return _counted(docs, names, lambda words, own: coder.count_ngrams(*_word_keys(words, own), own))
+    columns = ["language", *names, "n"]
+    schema = ", ".join(f"{name} long" for name in columns)
+    per_chunk = coded.map_originals(lambda *texts: dict(zip(columns, coder.count_ngrams(*texts))), schema)
+    return per_chunk.groupBy("language", *names).agg(F.sum("n").alias("n"))
+
+
 def _symbols(length: int) -> list[str]:
     """The columns of an n-gram, from its last symbol to its first."""
     return [f"back{back}" for back in range(length)]
@@ -153,9 +169,11 @@ def _symbols(length: int) -> list[str]:
 
 def _ngram_keys(symbols: Sequence[np.ndarray]) -> np.ndarray:
     """The XOR of an n-gram's length and its symbols, each rotated by its place."""
-    unsigned = enumerate(column.view(np.uint64) for column in symbols)
-    rotated = (column << np.uint64(back) | column >> np.uint64(-back % 64) for back, column in unsigned)
-    return reduce(xor, rotated).view(np.int64) ^ len(symbols)
+    keys = symbols[0].view(np.uint64) ^ np.uint64(len(symbols))
+    for back, column in enumerate(symbols[1:], 1):
+        keys ^= column.view(np.uint64) << np.uint64(back)
+        keys ^= column.view(np.uint64) >> np.uint64(64 - back)
+    return keys.view(np.int64)
 
 
 def _ngram_key(symbols: Sequence[str]) -> Column:
@@ -186,8 +204,8 @@ def _tally(languages: np.ndarray, lengths: np.ndarray, values: np.ndarray) -> tu
 
 
 @materialized
-def _entries(longest: DataFrame, order: int, rare: DataFrame | None = None) -> DataFrame:
-    """The log10 ``weight`` of every ``key``, with its number of uses ``n``. ``rare`` has the words that are RARE."""
+def _entries(longest: DataFrame, order: int, words: DataFrame | None = None) -> DataFrame:
+    """The log10 ``weight`` of every ``key``, with its number of uses ``n``. ``words`` tell which ``is_rare``."""
     n, probability = F.col("n"), F.col("probability")
 
     def entry(rows: DataFrame, symbols: list[str], factor: Column) -> DataFrame:
@@ -203,14 +221,17 @@ def _entries(longest: DataFrame, order: int, rare: DataFrame | None = None) -> D
         counts[length] = materialize(shorter.agg(*named(n=F.sum(n), count=F.count("*"))))
 
     lower, is_rare, gains = materialize(_unigrams(counts[1])), is_symbol("back0", RARE), []
-    if rare is None:
+    if words is None:
         used = lower.withColumn("n", F.when(is_rare, F.col("tokens")).otherwise(n))
         parts = [entry(used, _symbols(1), probability / F.when(is_rare, 1.0).otherwise(F.col("unseen")))]
     else:
+        rare = words.where("is_rare")
         masses = rare.groupBy("language").agg((F.sum(n + PSEUDO_COUNT) + PSEUDO_COUNT).alias("rare_mass"))
         unseen_share = F.coalesce(F.when(is_rare, PSEUDO_COUNT / F.col("rare_mass")), F.lit(1.0))
         parts = [entry(lower.join(masses, "language", "left"), _symbols(1), probability * unseen_share)]
-        gains = [rare.select("key", n, F.log10(1 + n / PSEUDO_COUNT).alias("weight"))]
+        # The other words weigh nothing, but without an entry each of their uses would be looked up by a join.
+        gain = F.when(F.col("is_rare"), F.log10(1 + n / PSEUDO_COUNT)).otherwise(0.0)
+        gains = [words.select("key", n, gain.alias("weight"))]
     for length in range(2, order + 1):
         symbols, contexts = _symbols(length), _contexts(counts[length], length)
         shorter = lower.select("language", *symbols[:-1], probability.alias("shorter"))

@@ -4,7 +4,7 @@ A Spark row of a few numbers takes over twenty bytes in a shuffle. A parcel hold
 column by column and byte by byte, which compresses to about what the numbers say.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,73 +12,93 @@ import pyarrow.compute as pc
 
 from kithrank.llm.word_batches import scramble
 
-PARCELS = "bucket int, kind int, size long, parcel binary"
+PARCELS = "bucket int, kind int, parcel binary"
 _NARROW_BYTES = 3
+_HEADER_BYTES = 12
 _CHUNK_ROWS = 1 << 20
 
 
 def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
-    return (scramble(keys) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+    return scaled(scramble(keys), buckets)
+
+
+def scaled(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """A number below ``buckets`` from the leading bits of each hash."""
+    lots = hashes.view(np.uint64) >> np.uint64(32)
+    lots *= np.uint64(buckets)
+    lots >>= np.uint64(32)
+    return lots.astype(np.min_scalar_type(buckets))
 
 
 def parcels(kind: int, buckets: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
     """One row of ``PARCELS`` per bucket. Rows keep their order, and the first column is stored as its steps."""
-    order, codec = np.argsort(buckets, kind="stable"), pa.Codec("zstd", 1)
-    counts = np.bincount(buckets)
+    order, counts, bodies = np.argsort(buckets, kind="stable"), np.bincount(buckets), []
     filled, ends = np.flatnonzero(counts), np.cumsum(counts)
-    ordered, sizes, bodies = [column.take(order) for column in columns], [], []
     for start, end in zip((ends - counts)[filled].tolist(), ends[filled].tolist()):
-        values = np.stack([column[start:end] for column in ordered], dtype="<i8")
+        values = np.stack([column.take(order[start:end]) for column in columns], dtype="<i8")
         values[0, 1:] = np.diff(values[0])
-        parts = _byte_planes(values)
-        sizes.append(sum(map(len, parts)))
-        bodies.append(codec.compress(b"".join(parts), asbytes=True))
+        bodies.append(wrapped(values))
     return pa.record_batch({
         "bucket": filled.astype(np.int32),
         "kind": np.full(len(filled), kind, np.int32),
-        "size": pa.array(sizes, pa.int64()),
         "parcel": pa.array(bodies, pa.binary()),
     })
 
 
-def opened(rows: pa.Table, kind: int) -> Iterator[list[np.ndarray]]:
-    """The contents of the parcels of one kind, in chunks of bounded size whose columns can be let go one by one."""
-    codec, waiting, held = pa.Codec("zstd"), [], 0
+def gathered(tables: Iterable[Sequence[np.ndarray]], rows: int) -> Iterator[list[np.ndarray]]:
+    """Small tables joined into chunks of about so many ``rows``, whose columns can be let go one by one."""
+    waiting, held = [], 0
 
     def chunk() -> list[np.ndarray]:
         columns = list(map(np.concatenate, zip(*waiting)))
         waiting.clear()
         return columns
 
-    for place in np.flatnonzero(pc.equal(rows["kind"], kind)).tolist():
-        waiting.append(_values(codec.decompress(rows["parcel"][place].as_buffer(), rows["size"][place].as_py())))
-        np.cumsum(waiting[-1][0], out=waiting[-1][0])
-        held += waiting[-1].shape[1]
-        if held >= _CHUNK_ROWS:
+    for table in tables:
+        waiting.append(table)
+        held += len(table[0])
+        if held >= rows:
             held = 0
             yield chunk()
-    if waiting:
+    if held:
         yield chunk()
 
 
+def opened(rows: pa.Table, kind: int) -> Iterator[list[np.ndarray]]:
+    """The contents of the parcels of one kind, in chunks of bounded size."""
+    bodies = rows["parcel"]
+
+    def contents(place: int) -> np.ndarray:
+        values = unwrapped(bodies[place].as_buffer())
+        np.cumsum(values[0], out=values[0])
+        return values
+
+    return gathered(map(contents, np.flatnonzero(pc.equal(rows["kind"], kind)).tolist()), _CHUNK_ROWS)
+
+
 def opened_whole(rows: pa.Table, kind: int, columns: int) -> np.ndarray:
     return np.hstack([np.empty((columns, 0), np.int64), *opened(rows, kind)])
 
 
-def _byte_planes(values: np.ndarray) -> list[bytes]:
-    """The shape, which values are wide, the low bytes of all values, and the high bytes of the wide ones."""
+def wrapped(values: np.ndarray) -> bytes:
+    """A table of integers as its shape, which values are wide, the low bytes of all, and the high bytes of the wide."""
     is_wide, raw = values.view("<u8").ravel() >= 1 << 8 * _NARROW_BYTES, values.view(np.uint8).reshape(-1, 8)
-    high = values.ravel()[is_wide].view(np.uint8).reshape(-1, 8)[:, _NARROW_BYTES:]
-    parts = np.array(values.shape, "<i8"), np.packbits(is_wide), raw[:, :_NARROW_BYTES].T, high.T
-    return [np.ascontiguousarray(part).tobytes() for part in parts]
+    high = values.ravel().compress(is_wide).view(np.uint8).reshape(-1, 8)[:, _NARROW_BYTES:]
+    # Compressed alone, each plane gets a code that suits it.
+    codec, planes = pa.Codec("zstd", 1), (np.packbits(is_wide), *raw[:, :_NARROW_BYTES].T, high.T)
+    frames = (codec.compress(np.ascontiguousarray(plane).ravel(), asbytes=True) for plane in planes)
+    return b"".join([np.array([*values.shape, len(high)], "<u4").tobytes(), *frames])
 
 
-def _values(planes: pa.Buffer) -> np.ndarray:
-    columns, rows = np.frombuffer(planes, "<i8", 2).tolist()
+def unwrapped(body: pa.Buffer) -> np.ndarray:
+    """The table that was ``wrapped``."""
+    columns, rows, wide_values = np.frombuffer(body, "<u4", 3).tolist()
     size = columns * rows
-    flags, low, high = np.split(np.frombuffer(planes, np.uint8)[16:], np.cumsum([-(-size // 8), _NARROW_BYTES * size]))
+    ends = np.cumsum([-(-size // 8), _NARROW_BYTES * size, (8 - _NARROW_BYTES) * wide_values]).tolist()
+    planes = pa.Codec("zstd").decompress(body[_HEADER_BYTES:], ends[-1], asbytes=True)
+    flags, low, high = np.split(np.frombuffer(planes, np.uint8), ends[:-1])
     raw, wide = np.zeros((size, 8), np.uint8), np.flatnonzero(np.unpackbits(flags).view(bool))
     for byte, plane in enumerate(low.reshape(_NARROW_BYTES, size)):
         raw[:, byte] = plane
-    raw[wide, _NARROW_BYTES:] = high.reshape(8 - _NARROW_BYTES, len(wide)).T
+    raw[wide, _NARROW_BYTES:] = high.reshape(8 - _NARROW_BYTES, wide_values).T
     return raw.view("<i8").reshape(columns, rows)

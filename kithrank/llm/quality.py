@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithrank.functions.rows import computed_once, let, named
+from kithrank.llm.coded_texts import code_texts
 from kithrank.llm.copy_groups import content_key, copy_groups
 from kithrank.llm.corpus import WORD, identified, without
 from kithrank.llm.held_out import held_out_weights
@@ -129,10 +130,13 @@ def _fitted(docs: DataFrame, groups: DataFrame) -> tuple[DataFrame, KneserNeyMod
     originals = texts.where(is_original).withColumn("doc_id", content)
     words = word_counts(originals)
     roles = named(language=language_key(), fold=F.pmod(F.xxhash64("family", F.lit("fold")), F.lit(2)))
-    weights = held_out_weights(texts.select(content, "text", is_original, *roles), words.rows)
-    model = fit_kneser_ney(originals, frequent_words=_PATTERN_WORDS, counts=words)
-    words.discard()
+    texts = texts.select(content, "text", is_original, *roles)
+    coded = code_texts(texts, words.rows)
     grouped.discard()
+    weights = held_out_weights(texts, words.rows, coded=coded)
+    model = fit_kneser_ney(originals, frequent_words=_PATTERN_WORDS, counts=words, coded=coded)
+    words.discard()
+    coded.discard()
     return groups.select(content, "copied", is_original).join(weights, "content"), model
 
 
@@ -148,7 +152,7 @@ def _measured(docs: DataFrame, model: KneserNeyModel, repeat_window: int) -> Dat
             "word_chars": sum_runs(characters.to_numpy()[words.codes], words.lengths),
             "n_symbols": sum_runs(symbols.to_numpy()[words.codes], words.lengths),
             "n_repeat_words": _repeated_words(words, repeat_window),
-        } | head.sums(*coder.model_keys(words, piece["language"].to_numpy()))
+        } | head.coded_sums(*coder.model_keys(words, piece["language"].to_numpy()))
 
     texts = identified(docs, lang="lang", language=language_key(), content=content_key())
     texts = texts.withColumn("n_dup_lines", _repeated_lines())

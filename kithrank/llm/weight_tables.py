@@ -30,19 +30,13 @@ class SortedHashArrays(NamedTuple):
     def schema(self) -> str:
         return ", ".join([*(f"{name} double" for name in self.names), "missed array<bigint>"])
 
-    def sums(self, keys: np.ndarray, lengths: np.ndarray) -> dict:
-        """For each non-empty run of ``keys``, the sums of the weights found, and the keys ``missed``."""
-        encoded = pa.array(keys).dictionary_encode()
-        return self.coded_sums(encoded.dictionary.to_numpy(), encoded.indices.to_numpy(), lengths)
-
     def coded_sums(self, distinct: np.ndarray, codes: np.ndarray, lengths: np.ndarray) -> dict:
-        """The ``sums`` for the keys ``distinct[codes]``."""
+        """For each non-empty run of ``distinct[codes]``, the sums of the weights found, and the keys ``missed``."""
         known, weights = self.arrays.value
-        places, starts = find_sorted(known, distinct), offsets_of(lengths)[:-1]
-        sums = {name: np.add.reduceat(weights[name][places].take(codes), starts) for name in self.names}
-        is_missed = ((places < 0) & (not self.is_complete)).take(codes)
-        misses = np.add.reduceat(is_missed, starts, dtype=np.int64)
-        return sums | {"missed": as_lists(distinct[codes[is_missed]], misses)}
+        places, offsets = find_sorted(known, distinct), offsets_of(lengths)
+        sums = {name: np.add.reduceat(weights[name][places].take(codes), offsets[:-1]) for name in self.names}
+        missed = np.flatnonzero(((places < 0) & (not self.is_complete)).take(codes))
+        return sums | {"missed": as_lists(distinct[codes[missed]], np.diff(missed.searchsorted(offsets)))}
 
 
 def find_sorted(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -73,7 +67,7 @@ class WeightTable:
         self._tail = entries.where(level <= cut).drop("n")
 
     def completed(self, partial: DataFrame) -> DataFrame:
-        """Rows with the columns of ``head.sums``, after the weights of the missed keys have been added."""
+        """Rows with the columns of ``head.coded_sums``, after the weights of the missed keys have been added."""
         names = self.head.names
         rows = materialize(partial.withColumn("_row", F.monotonically_increasing_id()))
         found = rows.select("_row", F.explode("missed").alias("key")).join(self._tail, "key")

@@ -36,6 +36,21 @@ def test_each_fold_is_scored_by_the_originals_of_the_other(spark, broadcast_word
     assert_rows(weights, expected)
 
 
+def test_texts_are_read_once_however_many_slices_there_are(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    docs = documents(spark, [(doc, text_of(doc, 30)) for doc in range(40)])
+    roles = {"content": F.col("doc_id"), "fold": F.col("doc_id") % 2, "is_original": F.lit(True)}
+    texts = docs.mapInArrow(counting, docs.schema).withColumns(roles | {"language": language_key()})
+    weights = held_out.held_out_weights(texts, word_counts(docs).rows, bucket_tokens=80)
+    assert weights.where("held_out < 0").count() == reads.value == 40
+
+
 def test_broadcasts_can_be_read_without_this_package(spark, monkeypatch):
     sent, broadcast = [], spark.sparkContext.broadcast
     monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(value) or broadcast(value))

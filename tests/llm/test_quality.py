@@ -3,10 +3,15 @@
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from kithrank.llm.kneser_ney import fit_kneser_ney
+from kithrank.llm.coded_texts import code_texts
+from kithrank.llm.kneser_ney import fit_kneser_ney, language_key, word_counts
 from kithrank.llm.quality import COUNTS, drop_low_quality, judge_quality
+from kithrank.llm.word_batches import split_words
 from tests.llm.brute_force import KneserNey, text_counts
 from tests.llm.texts import ODD_ROWS, documents, prose, split, text_of, with_clashing_columns
 from tests.support.compare import assert_rows
@@ -41,6 +46,23 @@ def test_by_default_every_word_is_a_symbol(spark):
     assert_rows(judged, [(doc, plain.perplexity(text)) for doc, text in training + unseen])
 
 
+def test_patterns_of_coded_originals_have_every_key_of_their_texts(spark):
+    rows = [(doc, text_of(doc, doc % 70)) for doc in range(100)]
+    roles = {"content": F.col("doc_id"), "fold": F.lit(0), "is_original": F.col("doc_id") < 80}
+    docs = documents(spark, rows).withColumns(roles | {"language": language_key()})
+    originals, texts = docs.where("is_original"), [text for _, text in rows[:80]]
+    counts = word_counts(originals)
+    model = fit_kneser_ney(originals, 2, frequent_words=1, counts=counts, coded=code_texts(docs, counts.rows, 50))
+
+    keys = model.coder.model_keys(split_words(pa.array(texts)), np.full(len(texts), docs.first().language))
+    found = model.weights.head._replace(is_complete=False).coded_sums(*keys)
+    assert len(found["missed"].flatten()) == 0
+    (commonest, most), (_, fewer) = Counter(word for text in texts for word in split(text)).most_common(2)
+    plain = KneserNey(texts, 2, {commonest})
+    expected = [-np.log10(plain.perplexity(text)) * (len(split(text)) + 1) for text in texts]
+    assert most > fewer and found["weight"] == pytest.approx(expected)
+
+
 def test_a_salad_of_rare_words_is_rejected_with_its_copies(spark):
     rng = random.Random(3)
 

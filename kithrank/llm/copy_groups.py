@@ -12,12 +12,12 @@ from kithrank.llm.corpus import identified
 from kithrank.llm.word_batches import (
     BATCH_BYTES,
     as_lists,
+    hashed_words,
     measure_texts,
     offsets_of,
     ranges,
     scramble,
     small_batches,
-    split_words,
     window_hashes,
 )
 from kithrank.operators.skew import salted_lookup
@@ -67,9 +67,9 @@ def _families(probed: DataFrame, shared: DataFrame) -> DataFrame:
 
 
 def _probes(piece: pa.RecordBatch) -> dict:
-    words = split_words(piece["text"])
-    windows = np.maximum(words.lengths - _WINDOW + 1, 0)
-    hashes = window_hashes(words.hashes(), ranges(offsets_of(words.lengths)[:-1], windows), _WINDOW)
+    words, lengths = hashed_words(piece["text"])
+    windows = np.maximum(lengths - _WINDOW + 1, 0)
+    hashes = window_hashes(words, ranges(offsets_of(lengths)[:-1], windows), _WINDOW)
     firsts = offsets_of(windows)[:-1][windows > 0]
     probes = np.column_stack([np.minimum.reduceat(hashes * order, firsts) for order in _PROBE_ORDERS])
     return {"probes": as_lists(probes.ravel(), len(_PROBE_ORDERS) * (windows > 0))}

@@ -15,6 +15,7 @@ the texts are split into words just once. None of these divisions changes a scor
 import math
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
+from itertools import chain, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from kithrank.llm.coded_texts import START, Block, CodedTexts, code_texts, read_blocks, word_numbers
 from kithrank.llm.parcels import PARCELS, bucket_of, gathered, opened, opened_whole, parcels, scaled
 from kithrank.llm.weight_tables import find_sorted
-from kithrank.llm.word_batches import END_HASH, SPREAD, distinct_hashes, offsets_of, scramble, small_batches
+from kithrank.llm.word_batches import END_HASH, SPREAD, blockwise, distinct_hashes, offsets_of, scramble, small_batches
 from kithrank.sources.scratch import materialize, materialized
 
 _COUNTING_SLICES, _SCORING_SLICES = 4, 6
@@ -36,8 +37,11 @@ _COUNTING_SLICES, _SCORING_SLICES = 4, 6
 _LEAST_SLICE_BUCKETS = 12
 # So many tokens are gathered before they are made into parcels.
 _DEALT_TOKENS = 1 << 18
-# A task works through its bucket's words in so many shares, and holds the working arrays of only one.
-_SHARES = 8
+# A task works through its bucket's words in shares, and holds the working arrays of only one, which fit the cache.
+# The bits of a trigram's key above these are its share.
+_KEY_BITS = 61
+_SHARES = range(-4, 4)
+_MIDDLE, _LAST = 1, 2
 _TOKENS, _COUNTS, _NAMES, _COSTS = range(4)
 # Log probabilities travel as whole multiples of this.
 _UNIT = 2.0**-36
@@ -90,8 +94,19 @@ class _Trigrams(NamedTuple):
     last: np.ndarray
     counts: np.ndarray
 
-    def at(self, places: np.ndarray) -> "_Trigrams":
-        return self._make(column.take(places, axis=-1) for column in self)
+    def by_share(self) -> Iterator["_Trigrams"]:
+        starts = self.keys.searchsorted([share << _KEY_BITS for share in _SHARES])
+        for start, end in pairwise([*starts, len(self.keys)]):
+            yield self._make(column[..., start:end] for column in self)
+
+
+class _Uses(NamedTuple):
+    """Tokens, as their texts' ``numbers`` and ``starts``, the ``folds`` that score them, and their trigrams' places."""
+
+    numbers: np.ndarray
+    starts: np.ndarray
+    folds: np.ndarray
+    places: np.ndarray
 
 
 @materialized
@@ -115,7 +130,7 @@ def held_out_weights(
     counting, scoring = min(_COUNTING_SLICES, most_slices), min(_SCORING_SLICES, most_slices)
 
     def tokens(part: int, slices: int, numbered: bool) -> DataFrame:
-        return stored.blocks.rows.mapInArrow(partial(_deal, layout, part, slices, numbered), PARCELS)
+        return stored.blocks.rows.coalesce(tasks).mapInArrow(partial(_deal, layout, part, slices, numbered), PARCELS)
 
     def by_bucket(rows: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         return rows.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(lambda table: work(table), schema)
@@ -157,7 +172,7 @@ def _deal(
     A role is the language's place times 4, plus the fold, plus 2 if the text is not counted. The languages without
     any original share the last place.
     """
-    is_in_slice, names = np.arange(layout.buckets) % slices == part, []
+    is_in_slice, by, names = np.arange(layout.buckets) % slices == part, _MIDDLE if numbered else _LAST, []
 
     def trigrams(block: Block) -> list[np.ndarray]:
         places = find_sorted(layout.languages, block.language) % (len(layout.languages) + 1)
@@ -165,7 +180,7 @@ def _deal(
         for _ in range(2):
             words.insert(0, np.roll(words[0], 1))
             words[0][offsets[:-1]] = layout.starts[places]
-        buckets = layout.bucket(words[1], words[0]) if numbered else layout.bucket(words[2], words[1])
+        buckets = blockwise(layout.bucket, words[by], words[by - 1])
         chosen = np.flatnonzero(is_in_slice.take(buckets))
         roles, lengths = 4 * places + block.fold + 2 * (1 - block.is_original), np.diff(chosen.searchsorted(offsets))
         # Numbers in a row compress far better than contents do, and those of two blocks lie far apart.
@@ -200,26 +215,70 @@ def _pair_keys(firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
 
 
 def _trigrams(rows: pa.Table) -> _Trigrams:
-    """Count a bucket chunk by chunk, so that a passage with very many copies takes the memory of one."""
-    table = list(np.empty((7, 0), np.int64))
+    """A bucket's trigrams, with those of one last word in the same share."""
+    return _counted(rows, _LAST)[0]
+
+
+def _counted(rows: pa.Table, by: int) -> tuple[_Trigrams, Iterator[_Uses]]:
+    """Count a bucket chunk by chunk, so that a passage with very many copies takes the memory of one.
+
+    The uses of the last chunk, which is mostly the only one, are known from counting. The others are read again.
+    """
+    tables, last, chunks = [list(np.empty((7, 0), np.int64)) for _ in _SHARES], [], 0
     for chunk in opened(rows, _TOKENS):
-        columns = [_trigram_keys(chunk), chunk[1] >> 2, *chunk[2:], *(chunk[1] & 3 == fold for fold in (0, 1))]
+        last, chunks = [_Uses(*_texts_of(chunk), _merge_shares(tables, chunk, by))], chunks + 1
+    columns = [np.concatenate([table.pop(0) for table in tables]) for _ in range(5)]
+    grams = _Trigrams(*columns, np.concatenate([table[fold] for fold in (0, 1) for table in tables]).reshape(2, -1))
+
+    def looked_up(chunk: list[np.ndarray]) -> _Uses:
+        texts, keys = _texts_of(chunk), _trigram_keys(chunk, by)
         chunk.clear()
-        _merge(table, columns)
-    return _Trigrams(*table[:5], np.stack(table[5:]))
+        return _Uses(*texts, find_sorted(known, keys))
+
+    known = grams.keys
+    return grams, chain(map(looked_up, islice(opened(rows, _TOKENS), chunks - len(last))), last)
 
 
-def _trigram_keys(tokens: list[np.ndarray]) -> np.ndarray:
-    first, middle, last = tokens[2:]
-    return _pair_keys(_pair_keys(first, middle), last)
+def _texts_of(tokens: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    numbers, roles = tokens[:2]
+    starts = np.flatnonzero(np.append(True, numbers[1:] != numbers[:-1]))
+    return numbers[starts], starts, ~roles.astype(np.int8) & 1
 
 
-def _merge(table: list[np.ndarray], columns: list[np.ndarray]) -> None:
-    """Add more trigrams to the ``table``. Their ``columns`` are used up, so that only one is held twice at a time."""
-    places, codes = distinct_hashes(np.append(table[0], columns[0]))
-    for at in range(len(table)):
-        table[at] = np.append(table[at], columns.pop(0))
-        table[at] = table[at][places] if at < 5 else np.bincount(codes, table[at]).astype(np.int64)
+def _trigram_keys(tokens: list[np.ndarray], by: int) -> np.ndarray:
+    """A hash of each trigram, which begins with the share of its word at the place ``by``."""
+
+    def keys(*words: np.ndarray) -> np.ndarray:
+        hashes = _pair_keys(_pair_keys(*words[:2]), words[2])
+        return hashes & (1 << _KEY_BITS) - 1 | _share_of(words[by]) << _KEY_BITS
+
+    return blockwise(keys, *tokens[2:])
+
+
+def _merge_shares(tables: list[list[np.ndarray]], tokens: list[np.ndarray], by: int) -> np.ndarray:
+    """Add ``tokens``, which are used up, to the tables of their shares, and give their places in all those together."""
+    tokens[0] = _trigram_keys(tokens, by)
+    shares = (tokens[0] >> _KEY_BITS).astype(np.int8)
+    chosen = [np.flatnonzero(shares == share) for share in _SHARES]
+    columns = [list(map(tokens.pop(0).take, chosen)) for _ in range(len(tokens))]
+    most = len(shares) + sum(len(table[0]) for table in tables)
+    places, before = np.empty(len(shares), np.min_scalar_type(most)), 0
+    for table in tables:
+        keys, roles, *words = (column.pop(0) for column in columns)
+        codes = _merge(table, [keys, roles >> 2, *words, *(roles & 3 == fold for fold in (0, 1))])
+        places[chosen.pop(0)] = before + codes
+        before += len(table[0])
+    return places
+
+
+def _merge(table: list[np.ndarray], columns: list[np.ndarray]) -> np.ndarray:
+    """Add more trigrams to the ``table``, and give their places in it."""
+    earlier = len(table[0])
+    columns = list(map(np.append, table, columns)) if earlier else columns
+    places, codes = distinct_hashes(columns[0])
+    table[:5] = (column.take(places) for column in columns[:5])
+    table[5:] = (np.bincount(codes, column).astype(np.int64) for column in columns[5:])
+    return codes[earlier:]
 
 
 def _continuations(codes: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
@@ -233,7 +292,7 @@ def _count(layout: _Layout, rows: pa.Table) -> pa.Table:
     Bigrams after a hot word are also tallied under that ``word``. Length 0 holds the unigrams of ranked words, whose
     counts may have to be added up over several buckets.
     """
-    counted = (_count_share(layout, share) for share in _by_last_word(_trigrams(rows)))
+    counted = (_count_share(layout, share) for share in _trigrams(rows).by_share())
     tallies, buckets, *columns = map(np.hstack, zip(*counted))
     # Bigrams compress best where those of one middle word lie together.
     order = np.argsort(columns[4] * SPREAD + columns[5])
@@ -241,14 +300,9 @@ def _count(layout: _Layout, rows: pa.Table) -> pa.Table:
     return pa.concat_tables([pa.table(sent), pa.table(dict(zip(_TALLY, tallies)))], promote_options="default")
 
 
-def _by_last_word(grams: _Trigrams) -> Iterator[_Trigrams]:
-    shares = _share_of(grams.last)
-    return (grams.at(np.flatnonzero(shares == share)) for share in range(_SHARES))
-
-
 def _share_of(words: np.ndarray) -> np.ndarray:
     """A lot for each word that is independent of its bucket."""
-    return bucket_of(words ^ START, _SHARES)
+    return scramble(words ^ START).view(np.int64) >> _KEY_BITS
 
 
 def _count_share(layout: _Layout, grams: _Trigrams) -> list[np.ndarray]:
@@ -313,40 +367,38 @@ def _totals(layout: _Layout, tallies: DataFrame) -> _Totals:
 
 def _score(layout: _Layout, shared: Broadcast, rows: pa.Table) -> pa.Table:
     """What the bucket's tokens cost each text. The names of the texts pass through."""
-    keys, costs = _costs(layout, _Totals(*shared.value), _trigrams(rows), opened_whole(rows, _COUNTS, 6))
+    grams, uses = _counted(rows, _MIDDLE)
+    costs = _costs(layout, _Totals(*shared.value), grams, opened_whole(rows, _COUNTS, 6))
+    del grams
 
-    def by_text(chunk: list[np.ndarray]) -> pa.Table:
-        numbers, folds, wanted = chunk[0], (~chunk[1] & 1).astype(np.int8), _trigram_keys(chunk)
-        chunk.clear()
-        starts = np.flatnonzero(np.append(True, numbers[1:] != numbers[:-1]))
-        sums = np.add.reduceat(costs[folds, find_sorted(keys, wanted)], starts)
-        return pa.table(parcels(_COSTS, _home(layout, numbers[starts]), [numbers[starts], sums]))
+    def by_text(chunk: _Uses) -> pa.Table:
+        sums = np.add.reduceat(costs[chunk.folds, chunk.places], chunk.starts)
+        return pa.table(parcels(_COSTS, _home(layout, chunk.numbers), [chunk.numbers, sums]))
 
     names = rows.filter(pc.equal(rows["kind"], _NAMES))
-    return pa.concat_tables([names, *map(by_text, opened(rows, _TOKENS))], promote_options="default")
+    return pa.concat_tables([names, *map(by_text, uses)], promote_options="default")
 
 
-def _costs(layout: _Layout, totals: _Totals, grams: _Trigrams, sent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of the trigrams, and what they cost under each fold. Those of one middle word need no others."""
-    costs = np.empty_like(grams.counts)
-    shares, sent_shares = _share_of(grams.middle), _share_of(sent[4])
-    for share in range(_SHARES):
-        places = np.flatnonzero(shares == share)
-        probabilities = _probabilities(layout, totals, grams.at(places), sent.compress(sent_shares == share, axis=1))
-        for of_fold, under_fold in zip(costs, probabilities):
-            of_fold[places] = np.rint(np.log(under_fold) * (-1 / math.log(10) / _UNIT)).astype(np.int64)
-    return grams.keys, costs
+def _costs(layout: _Layout, totals: _Totals, grams: _Trigrams, sent: np.ndarray) -> np.ndarray:
+    """What the trigrams cost under each fold, written over their counts. Those of one middle word need no others."""
+    sent_shares = _share_of(sent[4]).astype(np.int8)
+    for share, own in zip(_SHARES, grams.by_share()):
+        probabilities = _probabilities(layout, totals, own, sent.compress(sent_shares == share, axis=1))
+        own.counts[:] = np.rint(np.log(probabilities) * (-1 / math.log(10) / _UNIT))
+    return grams.counts
 
 
 def _probabilities(layout: _Layout, totals: _Totals, grams: _Trigrams, sent: np.ndarray) -> np.ndarray:
     """For each fold, the probability of each trigram's last word; 1 if the fold has nothing of its language."""
-    bigrams, bigram_of = distinct_hashes(_pair_keys(grams.middle, grams.last))
+    pairs = _pair_keys(grams.middle, grams.last)
+    bigrams, bigram_of = distinct_hashes(pairs)
     language, middle, last = grams.language[bigrams], grams.middle[bigrams], grams.last[bigrams]
     _, long_context = distinct_hashes(_pair_keys(grams.first, grams.middle))
-    _, short_context = distinct_hashes(middle * SPREAD)
+    contexts, short_context = distinct_hashes(middle * SPREAD)
     of_bigrams = _continuations(bigram_of, grams.counts, len(bigrams))
     of_unigrams = totals.followed.take(np.where(layout.is_ranked(last), last, -1), axis=1).astype(np.int64)
-    told, hot = find_sorted(_pair_keys(middle, last), _pair_keys(*sent[4:])), np.flatnonzero(layout.is_hot(middle))
+    told = find_sorted(pairs[bigrams], _pair_keys(*sent[4:]))
+    hot = np.flatnonzero(layout.is_hot(middle[contexts]))
     for fold in (0, 1):
         of_unigrams[fold][told] += sent[fold]
         of_bigrams[fold][told] = sent[2 + fold]
@@ -365,11 +417,11 @@ def _probabilities(layout: _Layout, totals: _Totals, grams: _Trigrams, sent: np.
         kept, uniform = counts - discount_of(counts, language, discounts[1]), 1 / (figures[:, 1:].sum(axis=1) + 1)
         lower = interpolated(kept, freed_by(figures, discounts[1])[language], figures[language, 0], uniform[language])
 
-        counts, figures = of_bigrams[fold], totals.hot_contexts[fold, middle[hot]]
+        counts, figures = of_bigrams[fold], totals.hot_contexts[fold, middle[contexts[hot]]]
         taken = discount_of(counts, language, discounts[2])
-        freed, total = (np.bincount(short_context, values)[short_context] for values in (taken, counts))
-        freed[hot], total[hot] = freed_by(figures, discounts[2][language[hot]]), figures[:, 0]
-        lower = interpolated(counts - taken, freed, total, lower)
+        freed, total = (np.bincount(short_context, values) for values in (taken, counts))
+        freed[hot], total[hot] = freed_by(figures, discounts[2][language[contexts[hot]]]), figures[:, 0]
+        lower = interpolated(counts - taken, freed[short_context], total[short_context], lower)
 
         counts = grams.counts[fold]
         taken = discount_of(counts, grams.language, discounts[3])

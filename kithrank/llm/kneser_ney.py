@@ -29,6 +29,7 @@ from kithrank.llm.word_batches import (
     BATCH_BYTES,
     END_HASH,
     Words,
+    blockwise,
     distinct_hashes,
     map_texts,
     offsets_of,
@@ -169,6 +170,10 @@ def _symbols(length: int) -> list[str]:
 
 def _ngram_keys(symbols: Sequence[np.ndarray]) -> np.ndarray:
     """The XOR of an n-gram's length and its symbols, each rotated by its place."""
+    return blockwise(_rotated_together, *symbols)
+
+
+def _rotated_together(*symbols: np.ndarray) -> np.ndarray:
     keys = symbols[0].view(np.uint64) ^ np.uint64(len(symbols))
     for back, column in enumerate(symbols[1:], 1):
         keys ^= column.view(np.uint64) << np.uint64(back)

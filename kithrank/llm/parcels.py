@@ -5,6 +5,7 @@ column by column and byte by byte, which compresses to about what the numbers sa
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +34,11 @@ def scaled(hashes: np.ndarray, buckets: int) -> np.ndarray:
 def parcels(kind: int, buckets: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
     """One row of ``PARCELS`` per bucket. Rows keep their order, and the first column is stored as its steps."""
     order, counts, bodies = np.argsort(buckets, kind="stable"), np.bincount(buckets), []
-    filled, ends = np.flatnonzero(counts), np.cumsum(counts)
+    filled, ends, table = np.flatnonzero(counts), np.cumsum(counts), np.empty((len(columns), len(order)), "<i8")
+    for at, column in enumerate(columns):
+        table[at] = column.take(order)
     for start, end in zip((ends - counts)[filled].tolist(), ends[filled].tolist()):
-        values = np.stack([column.take(order[start:end]) for column in columns], dtype="<i8")
+        values = table[:, start:end]
         values[0, 1:] = np.diff(values[0])
         bodies.append(wrapped(values))
     return pa.record_batch({
@@ -82,11 +85,13 @@ def opened_whole(rows: pa.Table, kind: int, columns: int) -> np.ndarray:
 
 def wrapped(values: np.ndarray) -> bytes:
     """A table of integers as its shape, which values are wide, the low bytes of all, and the high bytes of the wide."""
-    is_wide, raw = values.view("<u8").ravel() >= 1 << 8 * _NARROW_BYTES, values.view(np.uint8).reshape(-1, 8)
-    high = values.ravel().compress(is_wide).view(np.uint8).reshape(-1, 8)[:, _NARROW_BYTES:]
+    flat = values.ravel()
+    is_wide, narrow = flat.view("<u8") >= 1 << 8 * _NARROW_BYTES, flat.astype(np.uint32)
+    low = ((narrow >> 8 * byte).astype(np.uint8) for byte in range(_NARROW_BYTES))
+    high = flat.compress(is_wide).view(np.uint8).reshape(-1, 8)[:, _NARROW_BYTES:]
     # Compressed alone, each plane gets a code that suits it.
-    codec, planes = pa.Codec("zstd", 1), (np.packbits(is_wide), *raw[:, :_NARROW_BYTES].T, high.T)
-    frames = (codec.compress(np.ascontiguousarray(plane).ravel(), asbytes=True) for plane in planes)
+    codec, planes = pa.Codec("zstd", 1), (np.packbits(is_wide), *low, high.T.ravel())
+    frames = (codec.compress(plane, asbytes=True) for plane in planes)
     return b"".join([np.array([*values.shape, len(high)], "<u4").tobytes(), *frames])
 
 
@@ -94,11 +99,19 @@ def unwrapped(body: pa.Buffer) -> np.ndarray:
     """The table that was ``wrapped``."""
     columns, rows, wide_values = np.frombuffer(body, "<u4", 3).tolist()
     size = columns * rows
-    ends = np.cumsum([-(-size // 8), _NARROW_BYTES * size, (8 - _NARROW_BYTES) * wide_values]).tolist()
-    planes = pa.Codec("zstd").decompress(body[_HEADER_BYTES:], ends[-1], asbytes=True)
-    flags, low, high = np.split(np.frombuffer(planes, np.uint8), ends[:-1])
-    raw, wide = np.zeros((size, 8), np.uint8), np.flatnonzero(np.unpackbits(flags).view(bool))
-    for byte, plane in enumerate(low.reshape(_NARROW_BYTES, size)):
-        raw[:, byte] = plane
-    raw[wide, _NARROW_BYTES:] = high.reshape(8 - _NARROW_BYTES, wide_values).T
-    return raw.view("<i8").reshape(columns, rows)
+    ends = list(accumulate([0, -(-size // 8), _NARROW_BYTES * size, (8 - _NARROW_BYTES) * wide_values]))
+    planes = np.frombuffer(pa.Codec("zstd").decompress(body[_HEADER_BYTES:], ends[-1], asbytes=True), np.uint8)
+    flags, low, high = (planes[start:end] for start, end in pairwise(ends))
+    values = _joined(low.reshape(_NARROW_BYTES, size), np.uint32).astype(np.int64)
+    wide = np.flatnonzero(np.unpackbits(flags).view(bool))
+    values[wide] |= _joined(high.reshape(8 - _NARROW_BYTES, wide_values), np.int64) << 8 * _NARROW_BYTES
+    return values.reshape(columns, rows)
+
+
+def _joined(planes: np.ndarray, kind: type) -> np.ndarray:
+    """The numbers whose bytes lie in these planes, the lowest first."""
+    values = planes[-1].astype(kind)
+    for plane in planes[-2::-1]:
+        values <<= 8
+        values |= plane
+    return values

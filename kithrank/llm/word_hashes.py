@@ -5,6 +5,8 @@ import xxhash
 
 # What XXH3 derives from its default secret for inputs of 4 to 8 bytes, and for the two ends of 9 to 16 bytes.
 _SHORT_KEY, _FIRST_KEY, _LAST_KEY = 0xC73AB174C5ECD5A2, 0x6782737BEA4239B9, 0xAF56BC3B0996523A
+# The same for 1 to 3 bytes.
+_TINY_KEY = 0x87275A9B
 _LOW_HALF = 0xFFFFFFFF
 
 
@@ -16,17 +18,26 @@ def eight_bytes(content: np.ndarray, starts: np.ndarray) -> np.ndarray:
 def word_hashes(content: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """``xxh3_64`` of each run of ``content``, which must go on for eight bytes after the last."""
     sizes, hashes, raw = (ends - starts).view(np.uint64), np.empty(len(starts), np.uint64), content.data
-    short, medium = np.flatnonzero((sizes >= 4) & (sizes <= 8)), np.flatnonzero((sizes > 8) & (sizes <= 16))
-    for at, mixed, width in ((short, _short_hashes, 4), (medium, _medium_hashes, 8)):
-        hashes[at] = mixed(eight_bytes(content, starts[at]), eight_bytes(content, ends[at] - width), sizes[at])
-    others = np.flatnonzero((sizes < 4) | (sizes > 16))
+    for mixed, least, most in ((_tiny_hashes, 1, 3), (_short_hashes, 4, 8)):
+        at = np.flatnonzero((sizes >= least) & (sizes <= most))
+        hashes[at] = mixed(eight_bytes(content, starts[at]), sizes[at])
+    at = np.flatnonzero((sizes > 8) & (sizes <= 16))
+    hashes[at] = _medium_hashes(eight_bytes(content, starts[at]), eight_bytes(content, ends[at] - 8), sizes[at])
+    others = np.flatnonzero((sizes == 0) | (sizes > 16))
     words = map(raw.__getitem__, map(slice, starts[others].tolist(), ends[others].tolist()))
     hashes[others] = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(others))
     return hashes.view(np.int64)
 
 
-def _short_hashes(first: np.ndarray, last: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    mixed = (first << 32 | last & _LOW_HALF) ^ _SHORT_KEY
+def _tiny_hashes(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    middle, last = (first >> 8 * place & 0xFF for place in (sizes >> 1, sizes - 1))
+    mixed = ((middle << 24 | (first & 0xFF) << 16 | sizes << 8 | last) ^ _TINY_KEY) * 0xC2B2AE3D27D4EB4F
+    mixed = (mixed ^ mixed >> 29) * 0x165667B19E3779F9
+    return mixed ^ mixed >> 32
+
+
+def _short_hashes(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    mixed = (first << 32 | first >> 8 * (sizes - 4) & _LOW_HALF) ^ _SHORT_KEY
     mixed = (mixed ^ (mixed << 49 | mixed >> 15) ^ (mixed << 24 | mixed >> 40)) * 0x9FB21C651E98DF25
     mixed = (mixed ^ ((mixed >> 35) + sizes)) * 0x9FB21C651E98DF25
     return mixed ^ mixed >> 28

@@ -76,6 +76,22 @@ def test_counting_in_chunks_gives_the_same_trigrams(monkeypatch):
     assert len(whole.keys) == 64 and all(map(np.array_equal, whole, held_out._trigrams(packed)))
 
 
+def test_scoring_unpacks_a_bucket_once_and_gives_the_same_costs_in_chunks(monkeypatch):
+    rng, size, words, unpacked, unwrapped = np.random.default_rng(4), 900, 12, [], parcels.unwrapped
+    tokens = np.vstack([np.arange(size) // 40, rng.integers(0, 4, size), rng.integers(0, words, (3, size))])
+    rows = pa.table(parcels.parcels(held_out._TOKENS, np.arange(size) // 100, tokens))
+    layout = held_out._Layout(np.zeros(1, np.int64), None, words, np.full(3, 2), 4)
+    totals = np.ones((2, words + 1), np.uint8), np.ones((2, 3, 6)), np.ones((2, 4, 2, 6)), np.full((2, 4, 2, 3), 0.5)
+    monkeypatch.setattr(parcels, "unwrapped", lambda body: unpacked.append(body) or unwrapped(body))
+    whole = held_out._score(layout, SimpleNamespace(value=totals), rows)
+    assert len(unpacked) == len(rows)
+
+    monkeypatch.setattr(parcels, "_CHUNK_ROWS", 200)
+    chunked = held_out._score(layout, SimpleNamespace(value=totals), rows)
+    costs = [np.bincount(*parcels.opened_whole(table, held_out._COSTS, 2)) for table in (whole, chunked)]
+    assert len(chunked) > len(whole) and np.array_equal(*costs)
+
+
 @pytest.mark.parametrize("step", ["count", "score"])
 def test_a_bucket_takes_less_than_three_times_the_memory_of_its_tokens(step):
     rng, size, words = np.random.default_rng(3), 400_000, 5000

@@ -9,7 +9,7 @@ import pytest
 import xxhash
 
 from kithrank.llm.corpus import WORD
-from kithrank.llm.word_batches import distinct_hashes, split_words
+from kithrank.llm.word_batches import distinct_hashes, hashed_words, split_words
 
 
 def assert_split_like_the_pattern(texts: pa.Array):
@@ -48,6 +48,15 @@ def test_words_of_usual_size_take_no_python_call_each(monkeypatch):
     assert len(split_words(texts).spellings) == 5000 and not calls
 
 
+@pytest.mark.parametrize("count", [0, 1, 4000])
+def test_words_hashed_one_by_one_equal_those_hashed_as_distinct_ones(count):
+    rng = random.Random(2)
+    texts = pa.array(["".join(rng.choices("abc\0ж𝒳  ", k=rng.randrange(150))) for _ in range(count)], pa.string())
+    assert_split_like_the_pattern(texts)
+    words, (hashes, lengths) = split_words(texts), hashed_words(texts)
+    assert np.array_equal(hashes, words.hashes()) and np.array_equal(lengths, words.lengths)
+
+
 @pytest.mark.parametrize("bits", [3, 14, 63])
 def test_distinct_hashes_are_exact_where_leading_bits_agree(bits):
     rng = np.random.default_rng(bits)
